@@ -70,17 +70,18 @@ def frequent_items(events: DataFrame, min_share: float = NOTICEABLE_SHARE) -> Da
     """
     tracked = round(16 / min_share)
     merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
-    merged = (
+    partly_merged = (
         events.withColumn("merger", merger)
         .groupBy("merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("sketch"),
             F.count("*").alias("events"),
         )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            F.sum("events").alias("total_events"),
-        )
+    )
+    # One group rather than none: without a key, Spark fails to combine an empty partition.
+    merged = partly_merged.groupBy(F.col("merger") >= 0).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("events").alias("total_events"),
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {round(2 / min_share)})"))
     found = merged.select(leaders.alias("item_id", "estimated_count"), "total_events")

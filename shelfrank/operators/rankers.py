@@ -2,6 +2,7 @@
 
 import json
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -105,7 +106,8 @@ def fit_ranker(rows: DataFrame, features: Sequence[str], settings: Boosting) ->
     shared_root(spark)
     size = rows.count()
     if not size:
-        raise ValueError("no training rows: no candidate was touched on the target day")
+        warnings.warn("no training rows; the ranker will score all rows alike", stacklevel=2)
+        rows, size = _uninformative_rows(spark, features), 2
     partitions = max(
         min(math.ceil(size / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism),
         math.ceil(size / _MAX_PARTITION_ROWS),
@@ -130,6 +132,12 @@ def fit_ranker(rows: DataFrame, features: Sequence[str], settings: Boosting) ->
     return Ranker(learner.fit(examples), tuple(features), settings)
 
 
+def _uninformative_rows(spark: SparkSession, features: Sequence[str]) -> DataFrame:
+    """One row of each label, equal in everything else."""
+    constants = dict.fromkeys(("user_id", "item_id", "copies", *features), F.lit(1))
+    return spark.range(2).toDF("label").withColumns(constants)
+
+
 def area_under_roc(scored: DataFrame, score: str = "probability") -> float | None:
     """The exact chance that a positive row outscores a negative one; ``None`` without both."""
     if scored.select("label").distinct().count() < 2:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import side_by_side
-from shelfrank.functions.clock import HOLDOUT_DAY, SERVING_DAY
+from shelfrank.functions.clock import HOLDOUT_DAY, LOG_DAYS, SERVING_DAY
 from shelfrank.operators import cooccurrence as co
 from shelfrank.operators.events import of_items, of_users
 from shelfrank.operators.histories import interactions, item_popularity
@@ -99,9 +99,9 @@ class CooccurrenceState:
         self.interactions = workspace.table(f"{name}/interactions", key=_TOUCH)
         self.pairs = workspace.table(f"{name}/pairs", key=_PAIR)
 
-    def start(self, events: DataFrame) -> None:
+    def start(self, events: DataFrame, tag: str = "initial") -> None:
         """Store the first state, unless there is one."""
-        self.interactions.replace(interactions(events), "initial")
+        self.interactions.replace(interactions(events), tag)
         if not self.pairs.exists():
             touches = co.damped_touches(self.interactions.read(), self._users)
             self.pairs.replace(co.supported_pairs(touches))
@@ -136,7 +136,8 @@ def refresh_item_index(
 ) -> DataFrame:
     """Fold one more day into the stored co-occurrence and index, and report every row's change.
 
-    The first call also stores the state for the days before. Only changed rows are written.
+    The first call also stores the state for the days before, and later calls first catch up on
+    days that were skipped. Only changed rows of the index are written.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     state = CooccurrenceState(workspace, "rolling")
@@ -147,13 +148,19 @@ def refresh_item_index(
         links = links if sources is None else of_items(links, sources)
         return neighbor_index(links, item_popularity(state.interactions.read()))
 
-    state.start(workspace.training.history(new_day))
+    started = (day for day in range(LOG_DAYS) if state.interactions.holds(f"before-{day}"))
+    first_day = next(started, new_day)
+    if new_day < first_day:
+        raise ValueError(f"day {new_day} was already part of the first stored state")
+    state.start(workspace.training.history(first_day), f"before-{first_day}")
     index.replace(current_index(), "initial")
 
-    tag, arrivals = f"day-{new_day}", workspace.training.truth(new_day)
-    if not index.holds(tag):
+    for day in range(first_day, new_day + 1):
+        tag, arrivals = f"day-{day}", workspace.training.truth(day)
+        if index.holds(tag):
+            continue
         state.fold_in(arrivals, tag)
         affected = state.affected_items(arrivals)
         old, new = of_items(index.read(), affected), materialize(current_index(affected))
         index.upsert(changed_rows(old, new, _PAIR), tag, clear=old.join(new, _PAIR, "left_anti"))
-    return index_changes(index.read(before=tag), index.read())
+    return index_changes(*(index.read(before=f"day-{day}") for day in (new_day, new_day + 1)))

@@ -13,6 +13,8 @@ from shelfrank.sources import schemas
 EVENT_FILE, USER_FILE, ITEM_FILE = "user_behavior.csv", "user.csv", "item.csv"
 
 _PADDING = " \t\r"
+_BYTE_ORDER_MARK = "\ufeff"
+_SERIALS_PER_PARTITION = 2**33
 # The most digits that are certain to fit each integer type.
 _MAX_DIGITS = {"bigint": 18, "int": 9}
 
@@ -34,7 +36,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def file_lines(delivery: DataFrame, file_name: str, ordered: bool) -> DataFrame:
     """One file's lines out of a delivery that came as a table, ready to be written as text."""
     lines = delivery.where(F.col("file_name") == file_name)
-    return (lines.orderBy("line_id") if ordered else lines).select("line_text")
+    lines = lines.orderBy("line_id") if ordered else lines
+    # Readers drop a byte order mark that opens a file, so a line that opens a part gets a spare.
+    opens_part = F.monotonically_increasing_id() % _SERIALS_PER_PARTITION == 0
+    spare = F.when(opens_part & F.col("line_text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return lines.select(F.concat_ws("", spare, "line_text").alias("line_text"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -42,7 +42,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
         stream.close()
 

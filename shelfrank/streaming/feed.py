@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.events import valid_events
 from shelfrank.plans.workspace import Workspace
-from shelfrank.sources import schemas
+from shelfrank.sources import folders, schemas
 from shelfrank.sources.scratch import materialize, scratch_scope
 
 FEED_TABLE = "behavior_feed.parquet"
@@ -63,9 +63,10 @@ def consume(
         with scratch_scope():
             apply(materialize(batch, into=workspace.spark), f"batch-{number}")
 
+    progress = f"{workspace.root}/live/{name}/progress"
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{workspace.root}/live/{name}/progress")
+        .option("checkpointLocation", progress)
         .foreachBatch(handle)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -75,6 +76,9 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+    if not folders.entries(workspace.spark, f"{progress}/commits"):
+        # No file has arrived yet. An empty batch still gives readers tables to open.
+        apply(workspace.spark.createDataFrame([], stream.schema), "no-batch")
 
 
 @contextmanager
