@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,3 +25,13 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
             for action in actions
         ]
         return [action.result() for action in running]
+
+
+class shared_property(cached_property):
+    """A cached property that actions running side by side compute only once between them."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

@@ -5,7 +5,7 @@ comparisons of points are exact, so rankings do not depend on the order in which
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -34,6 +34,11 @@ class DecayRamp:
     first_day: int
     last_day: int
 
+    @classmethod
+    def over(cls, days: Collection[int]) -> "DecayRamp":
+        """The ramp from the first to the last of ``days``."""
+        return cls(min(days, default=0), max(days, default=0))
+
     def points(self, weights: Mapping[str, int] = RETRIEVAL_WEIGHTS) -> Column:
         """A row's base weight times the hours from the foot of the ramp to its ``ts``."""
         return behavior_weight(weights) * (clock.log_hour() - clock.HOURS_PER_DAY * self.first_day)

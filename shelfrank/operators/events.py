@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import clock
-from shelfrank.functions.weights import BEHAVIORS, FULL_RAMP, RETRIEVAL_WEIGHTS, DecayRamp
+from shelfrank.functions.weights import BEHAVIORS, RETRIEVAL_WEIGHTS, DecayRamp
 from shelfrank.operators.skew import lookup_join
 from shelfrank.sources import schemas
 
@@ -79,10 +79,9 @@ def behavior_one_hot(events: DataFrame) -> DataFrame:
     return events.withColumns({name: (F.col("behavior") == name).cast("int") for name in BEHAVIORS})
 
 
-def decay_ramp(events: DataFrame) -> DecayRamp:
-    """The ramp from the first to the last day that has events."""
-    first, last = events.agg(F.min("day"), F.max("day")).first()
-    return FULL_RAMP if first is None else DecayRamp(first, last)
+def day_ends(events: DataFrame) -> dict[int, int]:
+    """The last ``ts`` of each day of some valid events: at most one entry per day of the log."""
+    return dict(events.groupBy("day").agg(F.max("ts")).collect())
 
 
 def time_decay(

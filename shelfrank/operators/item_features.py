@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import clock
 from shelfrank.functions.numbers import denoised
 from shelfrank.functions.weights import DecayRamp
-from shelfrank.operators.events import age_buckets, per_entity
+from shelfrank.operators.events import age_buckets, day_ends, per_entity
 from shelfrank.operators.skew import lookup_join, number_rows
 from shelfrank.sources.schemas import USER_ATTRIBUTES
 
@@ -123,7 +123,7 @@ def entity_recency(history: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("entity", "entity_id")
         .agg(F.max("ts").alias("last_ts"))
     )
-    gap = history.agg(F.max("ts")).scalar() - F.col("last_ts")
+    gap = per_item.agg(F.max("ts")).scalar() - F.col("last_ts")
     return latest.select("entity", "entity_id", gap.alias("last_time")).withColumn(
         "last_time_hour", clock.hour_of_day("last_time")
     )
@@ -135,11 +135,11 @@ def item_snapshots(events: DataFrame, target_days: Sequence[int]) -> DataFrame:
     The log is reduced to one row per item and day, and running totals over those serve all
     target days. Each day's weights use the ramp of its own history, so nothing later leaks in.
     """
-    day_ends = dict(events.groupBy("day").agg(F.max("ts")).collect())
-    first_day = min(day_ends, default=0)
+    ends = day_ends(events)
+    ramp = DecayRamp.over(ends)
     daily = events.groupBy("item_id", "day").agg(
         F.count("*").alias("events"),
-        F.sum(DecayRamp(first_day, first_day).points()).alias("points"),
+        F.sum(ramp.points()).alias("points"),
         F.max("ts").alias("last_ts"),
     )
     timeline = Window.partitionBy("item_id").orderBy("day")
@@ -155,9 +155,9 @@ def item_snapshots(events: DataFrame, target_days: Sequence[int]) -> DataFrame:
     snapshots = running.select("*", in_force).where(F.col("target_day").isin(*target_days))
 
     item_sum, history_end = F.lit(None).cast("double"), F.lit(None).cast("long")
-    for day, end in sorted(day_ends.items()):
+    for day, end in sorted(ends.items()):
         is_past = F.col("target_day") > day
-        weight = DecayRamp(first_day, day).weight(F.col("points"))
+        weight = DecayRamp(ramp.first_day, day).weight(F.col("points"))
         item_sum = F.when(is_past, weight).otherwise(item_sum)
         history_end = F.when(is_past, end).otherwise(history_end)
     return snapshots.select(

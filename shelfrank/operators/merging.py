@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.skew import lookup_join
+
+
+def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``.
+
+    The batch is the side that Spark may broadcast here. While it is small, a large table is
+    only scanned, where a left or anti join from the batch would shuffle all of it.
+    """
+    return lookup_join(table, batch.select(*key).distinct(), *key, how="left_semi")
+
 
 def overlay(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """One row per key of either table. Where both have it, the later row wins whole."""

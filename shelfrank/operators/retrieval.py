@@ -7,7 +7,9 @@ and are unpacked, reduced and cut there. The paths of users with long histories
 ``(user, candidate)`` across the whole cluster instead. Both routes give the same answer.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import fixed_point, share
@@ -60,15 +62,24 @@ def top_candidates(
     not rounded. ``explain`` adds each candidate's best path (``source_item_id``, ``preference``,
     ``similarity``) and its ``path_count``.
     """
-    routes = _scored_by_route(profiles, index, decimals, explain, local_width)
-    return union_all(top_k(route, "user_id", _best_first(), k) for route in routes)
+    local, *scattered = _routes(profiles, index, decimals, local_width)
+    contenders = _paths(_with_entry_bar(local, k), decimals)
+    if not explain:
+        contenders = contenders.where(F.col("strength") >= F.col("bar"))
+    return union_all(
+        top_k(_best_paths(paths, explain), "user_id", _best_first(), k)
+        for paths in (contenders, *(_paths(route, decimals) for route in scattered))
+    )
 
 
 def all_candidates(
     profiles: DataFrame, index: DataFrame, *, local_width: int = LOCAL_WIDTH
 ) -> DataFrame:
     """Like :func:`top_candidates` without a cut, for finding out what the cut loses."""
-    local, *scattered = _scored_by_route(profiles, index, SIMILARITY_DECIMALS, False, local_width)
+    local, *scattered = (
+        _best_paths(_paths(route, SIMILARITY_DECIMALS), explain=False)
+        for route in _routes(profiles, index, SIMILARITY_DECIMALS, local_width)
+    )
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(*_best_first())) - 1
     numbered = union_all(
         [
@@ -79,71 +90,85 @@ def all_candidates(
     return numbered.withColumn("position", F.col("place") + 1).drop("place")
 
 
-def _best_first() -> list:
+def _best_first() -> list[Column | str]:
     return [F.desc("score"), "item_id"]
 
 
-def _scored_by_route(
-    profiles: DataFrame, index: DataFrame, decimals: int | None, explain: bool, local_width: int
+def _routes(
+    profiles: DataFrame, index: DataFrame, decimals: int | None, local_width: int
 ) -> list[DataFrame]:
-    """Scored candidates of ordinary users, followed by those of wide users if there are any."""
-    unit = 1 if decimals is None else 10**decimals
+    """History rows with their neighbour lists: of ordinary users, then of wide ones if any."""
     lists = _neighbor_lists(index, decimals)
-
-    def scored(rows: DataFrame, *task_key: str) -> DataFrame:
-        linked = spread(lookup_join(rows, lists, "item_id"), *task_key)
-        return _best_paths(_paths(linked, unit), explain)
-
     is_wide = F.col("width") > local_width
-    routes = [scored(profiles.where(~is_wide), "user_id")]
+    routes = [spread(lookup_join(profiles.where(~is_wide), lists, "item_id"), "user_id")]
     if not profiles.where(is_wide).isEmpty():
-        routes.append(scored(profiles.where(is_wide), "user_id", "item_id"))
+        wide = lookup_join(profiles.where(is_wide), lists, "item_id")
+        routes.append(spread(wide, "user_id", "item_id"))
     return routes
 
 
 def _neighbor_lists(index: DataFrame, decimals: int | None) -> DataFrame:
-    """The index with one row per item. A row is as long as the index's cap on neighbours."""
+    """The index with one row per item, most similar first. The index's cap bounds a row."""
     similarity = F.col("similarity")
     units = similarity if decimals is None else fixed_point(similarity, decimals).cast("int")
-    links = F.collect_list(F.struct("neighbor_id", units.alias("units")))
+    links = F.sort_array(F.collect_list(F.struct(units.alias("units"), "neighbor_id")), asc=False)
     nested = index.groupBy("item_id").agg(links.alias("links"))
     return nested.select("item_id", F.col("links.neighbor_id").alias("neighbor_ids"), "links.units")
 
 
-def _paths(linked: DataFrame, unit: int) -> DataFrame:
-    """All paths, and a path of infinite score from each history item to itself.
+def _with_entry_bar(linked: DataFrame, k: int) -> DataFrame:
+    """Add a ``bar`` that the user's ``k``-th best candidate is certain to reach.
+
+    The first ``k + width`` entries of any one list hold at least ``k`` unseen items, so a path
+    weaker than the last of those cannot make the cut and need not be aggregated.
+    """
+    assured = F.col("points") * F.get("units", (F.col("width") + (k - 1)).cast("int"))
+    bar = F.max(assured).over(Window.partitionBy("user_id"))
+    return linked.withColumn("bar", F.coalesce(bar, F.lit(-math.inf)))
+
+
+def _paths(linked: DataFrame, decimals: int | None) -> DataFrame:
+    """All paths, and a path of infinite ``strength`` from each history item to itself.
 
     The latter marks the item as seen within the same aggregation that finds the best path, so
     no anti-join is needed.
     """
+    unit = 10 ** (decimals or 0)
     reachable = F.when(F.isnotnull("points"), F.col("neighbor_ids"))
     targets = F.concat(F.coalesce(reachable, F.array()), F.array("item_id"))
     steps = linked.select("*", F.posexplode(targets).alias("link", "target"))
     units = F.get("units", F.col("link"))
-    worth = share(F.col("points") * units, F.col("total_points") * unit)
-    return steps.select(
-        "user_id",
-        F.col("target").alias("item_id"),
-        F.when(F.col("target") == F.col("item_id"), float("inf")).otherwise(worth).alias("score"),
-        F.col("item_id").alias("source_item_id"),
-        share(F.col("points"), F.col("total_points")).alias("preference"),
-        (units / unit).alias("similarity"),
+    is_seen = F.col("target") == F.col("item_id")
+    return steps.withColumns(
+        {
+            "strength": F.when(is_seen, math.inf).otherwise(F.col("points") * units),
+            "full_strength": F.greatest("total_points", F.lit(1)) * unit,
+            "preference": share(F.col("points"), F.col("total_points")),
+            "similarity": units / unit,
+            "source_item_id": F.col("item_id"),
+            "item_id": F.col("target"),
+        }
     )
 
 
 def _best_paths(paths: DataFrame, explain: bool) -> DataFrame:
-    measures = [F.max("score").alias("score")]
+    measures = [F.max(F.col("strength") / F.col("full_strength")).alias("score")]
     if explain:
         reason = ("source_item_id", "preference", "similarity")
-        best = F.min(F.struct(-F.col("score"), *reason))
+        best = F.min(F.struct(-F.col("strength"), *reason))
         measures += [*(best[name].alias(name) for name in reason), F.count("*").alias("path_count")]
-    return paths.groupBy("user_id", "item_id").agg(*measures).where(F.col("score") < float("inf"))
+    return paths.groupBy("user_id", "item_id").agg(*measures).where(F.col("score") < math.inf)
 
 
 def label_candidates(candidates: DataFrame, truth: DataFrame) -> DataFrame:
     """Add ``label``: 1 if the user has any event on the item in ``truth``, else 0."""
     touched = truth.select("user_id", "item_id").distinct().withColumn("label", F.lit(1))
-    return candidates.join(touched, ["user_id", "item_id"], "left").fillna({"label": 0})
+    return binarize_labels(candidates.join(touched, ["user_id", "item_id"], "left"))
+
+
+def binarize_labels(candidates: DataFrame) -> DataFrame:
+    """Make ``label`` 0 where it is missing or zero, and 1 elsewhere."""
+    return candidates.withColumn("label", F.when(F.col("label") != 0, 1).otherwise(0))
 
 
 def nest_candidates(candidates: DataFrame) -> DataFrame:

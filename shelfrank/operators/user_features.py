@@ -27,14 +27,14 @@ def user_affinity(
     items: DataFrame,
     ramp: DecayRamp,
     target_day: int,
+    history_end: int,
     recent_days: tuple[int, int] = RECENT_DAYS,
 ) -> DataFrame:
     """Per user, ``dimension`` and ``dimension_id``: all history, yesterday, recent days, recency.
 
     All three dimensions and all periods come out of one aggregation. ``lasttime`` is the seconds
-    from the group's last event to the last event of anyone in ``history``.
+    from the group's last event to ``history_end``.
     """
-    history_end = history.agg(F.max("ts")).scalar()
     days_back = target_day - F.col("day")
     periods = {
         "_yestday": days_back == 1,

@@ -19,11 +19,13 @@ from shelfrank.operators.feature_matrix import (
     ItemSide,
     assemble_features,
 )
+from shelfrank.operators.retrieval import binarize_labels
 from shelfrank.operators.sampling import downsample_negatives
 from shelfrank.operators.skew import lookup_join
 from shelfrank.operators.user_features import user_affinity
 from shelfrank.plans.retrieval import labelled_candidates, serving_candidates, training_candidates
 from shelfrank.plans.workspace import PreparedDataset, Workspace
+from shelfrank.sources.datasets import read_candidate_shards
 from shelfrank.sources.schemas import ITEM_ATTRIBUTES
 from shelfrank.sources.scratch import materialize
 
@@ -91,7 +93,8 @@ def affinity_features(workspace: Workspace, target_day: int) -> DataFrame:
 
 
 def _affinity(dataset: PreparedDataset, target_day: int) -> DataFrame:
-    return user_affinity(dataset.history(target_day), dataset.items, dataset.ramp, target_day)
+    history, end = dataset.history(target_day), dataset.history_end(target_day)
+    return user_affinity(history, dataset.items, dataset.ramp, target_day, end)
 
 
 def _per_item(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:
@@ -133,17 +136,22 @@ def _with_serving_features(
     return assemble_features(rows, serving.users, per_item, affinity)
 
 
-def training_set(workspace: Workspace, target_day: int = HOLDOUT_DAY) -> DataFrame:
-    """Stage: all positive candidates and ten negatives for each, with the ranking features."""
-
-    def sample() -> DataFrame:
-        return materialize(downsample_negatives(training_candidates(workspace, target_day)))
+def _training_rows(
+    workspace: Workspace, labelled: Callable[[], DataFrame], target_day: int
+) -> DataFrame:
+    """Sample first, so that features are joined only to the rows that are kept."""
+    rows = with_training_features(
+        workspace, lambda: materialize(downsample_negatives(labelled())), target_day
+    )
+    return rows.select("user_id", "item_id", "label", "copies", *MAIN_FEATURES)
 
-    def build() -> DataFrame:
-        rows = with_training_features(workspace, sample, target_day)
-        return rows.select("user_id", "item_id", "label", "copies", *MAIN_FEATURES)
 
-    return workspace.stage(f"day_{target_day}/training_set", build)
+def training_set(workspace: Workspace, target_day: int = HOLDOUT_DAY) -> DataFrame:
+    """Stage: all positive candidates and ten negatives for each, with the ranking features."""
+    labelled = partial(training_candidates, workspace, target_day)
+    return workspace.stage(
+        f"day_{target_day}/training_set", lambda: _training_rows(workspace, labelled, target_day)
+    )
 
 
 def holdout_rows(workspace: Workspace) -> DataFrame:
@@ -220,6 +228,26 @@ def build_training_set(
     return training_set(Workspace(spark, data_dir, work_dir), target_day)
 
 
+def training_set_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    candidate_files: str,
+    work_dir: str | None = None,
+    target_day: int = HOLDOUT_DAY,
+) -> DataFrame:
+    """Build a training table from labelled candidates that were retrieved elsewhere.
+
+    ``candidate_files`` is a folder or pattern of CSV files with user, item, score and label. Any
+    label other than empty or zero is positive, and a candidate that comes again counts once.
+    """
+    shards = binarize_labels(read_candidate_shards(spark, candidate_files))
+    labelled = shards.groupBy("user_id", "item_id").agg(
+        F.max("score").alias("score"), F.max("label").alias("label")
+    )
+    workspace = Workspace(spark, data_dir, work_dir)
+    return _training_rows(workspace, partial(materialize, labelled), target_day)
+
+
 def holdout_candidate_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 from shelfrank.plans.ingestion_sql import valid, weighted
 from shelfrank.plans.retrieval_sql import SERVING_CANDIDATES, labelled_candidates
 
+_PERIODS = ("", "_yestday", "_5days")
+
 
 def _statistics(entity: str, key: str, moments: bool) -> str:
     shape = f"""
@@ -124,12 +126,13 @@ def _with_features(rows: str, log: str, users: str, catalog: str, target_day: in
         joins.append(
             f"recency {name}_age ON {name}_age.entity = '{name}' AND {name}_age.entity_id = {key}"
         )
-    columns += [f"to_category.{n} AS user_to_category_{n}" for n in ("count_yestday", "count_5days")]
+    columns += [f"to_category.count{days} AS user_to_category_count{days}" for days in _PERIODS[1:]]
+    counts = [f"count_{behavior}{days}" for days in _PERIODS for behavior in ("pv", "buy")]
     for name in ("category", "shop", "brand"):
         columns.append(f"to_{name}.event_count AS user_to_{name}_count")
         columns.append(f"to_{name}.weight_sum AS user_to_{name}_sum")
-        counts = [f"count_{b}{period}" for period in ("", "_yestday", "_5days") for b in ("pv", "buy")]
-        columns += [f"to_{name}.{n} AS user_to_{name}_{n}" for n in (*counts, "lasttime", "lastday")]
+        for measure in (*counts, "lasttime", "lastday"):
+            columns.append(f"to_{name}.{measure} AS user_to_{name}_{measure}")
         joins.append(
             f"affinity to_{name} ON to_{name}.dimension = '{name}'"
             f" AND to_{name}.user_id = c.user_id AND to_{name}.dimension_id = shelf.{name}"
@@ -151,18 +154,20 @@ def _with_features(rows: str, log: str, users: str, catalog: str, target_day: in
 
 _SAMPLED_CANDIDATES = f"""(
     WITH labelled AS MATERIALIZED {labelled_candidates("behavior_log", 15)},
-    draws AS (
-        SELECT ('0x' || md5('1024:' || draw)[:15])::BIGINT % negatives AS ticket, count(*) AS copies
+    drawn AS (
+        SELECT ('0x' || md5('1024:' || draw)[:15])::BIGINT % negatives AS number, count(*) AS copies
         FROM (SELECT unnest(range(10 * count(*) FILTER (label = 1))) AS draw,
                      count(*) FILTER (label = 0) AS negatives FROM labelled)
         WHERE negatives > 0 GROUP BY ALL
+    ), deck AS (
+        SELECT *, row_number() OVER (ORDER BY md5('1024:' || user_id || ':' || item_id)) AS turn
+        FROM labelled WHERE label = 0
     )
     SELECT *, 1::BIGINT AS copies FROM labelled WHERE label = 1
     UNION ALL
-    SELECT * EXCLUDE (ticket)
-    FROM (SELECT *, row_number() OVER (ORDER BY user_id, item_id) - 1 AS ticket
-          FROM labelled WHERE label = 0)
-    JOIN draws USING (ticket)
+    SELECT * EXCLUDE (turn)
+    FROM deck JOIN (SELECT row_number() OVER (ORDER BY number) AS turn, copies FROM drawn)
+        USING (turn)
 )"""
 
 _SERVING_TABLES = ("serving_log", "serving_shoppers", "serving_catalog")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import side_by_side
 from shelfrank.functions.clock import HOLDOUT_DAY, LOG_DAYS, SERVING_DAY
 from shelfrank.operators import cooccurrence as co
-from shelfrank.operators.events import of_items, of_users
+from shelfrank.operators.events import of_items
 from shelfrank.operators.histories import interactions, item_popularity
 from shelfrank.operators.index import index_changes, neighbor_index, rounded_weights
-from shelfrank.operators.merging import changed_rows
+from shelfrank.operators.merging import changed_rows, matching
 from shelfrank.operators.skew import lookup_join, union_all
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.scratch import materialize
@@ -108,15 +108,15 @@ class CooccurrenceState:
 
     def affected_items(self, events: DataFrame) -> DataFrame:
         """The items whose pairs or popularity change with ``events``, once those are counted."""
-        acting = events.select("user_id").distinct()
-        return materialize(of_users(self.interactions.read(), acting).select("item_id").distinct())
+        histories = matching(self.interactions.read(), events, "user_id")
+        return materialize(histories.select("item_id").distinct())
 
     def fold_in(self, events: DataFrame, tag: str) -> None:
         """Count ``events``. After a stop, a repeat with the same ``tag`` does only what is left."""
         if self.pairs.holds(tag):
             return
         arrived = interactions(events)
-        earlier = self.interactions.read().join(arrived, _TOUCH, "left_semi")
+        earlier = matching(self.interactions.read(), events, *_TOUCH)
         totals = earlier.unionByName(arrived).groupBy(*_TOUCH).agg(F.sum("events").alias("events"))
         self.interactions.upsert(totals, tag)
 

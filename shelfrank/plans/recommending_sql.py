@@ -95,7 +95,8 @@ def heuristic_lists(target_day: int) -> str:
                item_id, 'segment'
         FROM offers
         ANTI JOIN own USING (user_id, item_id)
-        ANTI JOIN (SELECT user_id, category FROM {_interest(target_day)} JOIN shelves USING (item_id))
+        ANTI JOIN (SELECT user_id, category
+                   FROM {_interest(target_day)} JOIN shelves USING (item_id))
             USING (user_id, category)
         LEFT JOIN (SELECT user_id, count(*) AS length FROM own GROUP BY ALL) USING (user_id)
         QUALIFY position <= 50

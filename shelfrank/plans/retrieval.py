@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.concurrency import side_by_side
 from shelfrank.functions.clock import HOLDOUT_DAY, SERVING_DAY
 from shelfrank.operators import retrieval
-from shelfrank.operators.events import of_users
 from shelfrank.operators.lists import LIST_LENGTH
+from shelfrank.operators.merging import matching
 from shelfrank.operators.retrieval import SERVING_CANDIDATES, TRAINING_CANDIDATES
 from shelfrank.plans.indexing import item_index
 from shelfrank.plans.workspace import PreparedDataset, Workspace
@@ -22,7 +22,7 @@ def target_cohort(rows: DataFrame, dataset: PreparedDataset, target_day: int) ->
     """The rows of the users to predict for: those active on a held-out day, else everybody."""
     if target_day >= SERVING_DAY:
         return rows
-    return of_users(rows, dataset.truth(target_day).select("user_id").distinct())
+    return matching(rows, dataset.truth(target_day), "user_id")
 
 
 def cohort_profiles(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:

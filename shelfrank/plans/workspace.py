@@ -1,13 +1,13 @@
 """What every job starts from: the two datasets and a work folder."""
 
 from collections.abc import Callable
-from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.concurrency import shared_property
 from shelfrank.functions.weights import DecayRamp
-from shelfrank.operators.events import decay_ramp, temporal_split, valid_events
+from shelfrank.operators.events import day_ends, temporal_split, valid_events
 from shelfrank.operators.histories import interactions
 from shelfrank.sources import folders, schemas
 from shelfrank.sources.datasets import Dataset
@@ -25,9 +25,9 @@ class PreparedDataset(Dataset):
     def __init__(self, spark: SparkSession, log_path: str, users_path: str, items_path: str):
         super().__init__(spark, log_path, users_path, items_path)
         self._interactions: dict[int, DataFrame] = {}
-        self._lock = Lock()
+        self._locks: dict[int, Lock] = {}
 
-    @cached_property
+    @shared_property
     def events(self) -> DataFrame:
         """The valid rows of the log, with their day."""
         return valid_events(self.log)
@@ -36,10 +36,19 @@ class PreparedDataset(Dataset):
         """Take the events from a stored table of valid rows instead of the raw log."""
         self.events = prepared.select(*schemas.EVENTS.names, "day")
 
-    @cached_property
+    @shared_property
+    def day_ends(self) -> dict[int, int]:
+        """The last ``ts`` of each day that has events."""
+        return day_ends(self.events)
+
+    @property
     def ramp(self) -> DecayRamp:
         """The time decay of the whole log."""
-        return decay_ramp(self.events)
+        return DecayRamp.over(self.day_ends)
+
+    def history_end(self, target_day: int) -> int:
+        """The last ``ts`` before ``target_day``, from which recency is measured."""
+        return max((end for day, end in self.day_ends.items() if day < target_day), default=0)
 
     def history(self, target_day: int) -> DataFrame:
         """The events before ``target_day``."""
@@ -51,7 +60,7 @@ class PreparedDataset(Dataset):
 
     def interactions(self, target_day: int) -> DataFrame:
         """The history as one row per user and item, computed once for all steps of a job."""
-        with self._lock:
+        with self._locks.setdefault(target_day, Lock()):
             if target_day not in self._interactions:
                 reduced = interactions(self.history(target_day), self.ramp.points())
                 self._interactions[target_day] = materialize(reduced)

@@ -1,11 +1,11 @@
 """A dataset is a behaviour log, a user table and an item catalog."""
 
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfrank.concurrency import shared_property
 from shelfrank.sources import delivery, folders, schemas
 
 # The Parquet tables (log, users, catalog) of each dataset in a data folder.
@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return schemas.conform(spark.read.parquet(path), schema, path)
 
 
+def read_candidate_shards(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Labelled candidates from CSV files with a header, as one table. Columns go by position."""
+    return spark.read.csv(paths, schemas.CANDIDATE_SHARD, header=True, mode="FAILFAST")
+
+
 class Dataset:
     """Three inputs, each opened on first use. A path that ends in ``.csv`` is a CSV delivery."""
 
@@ -40,7 +45,7 @@ class Dataset:
             return cls(spark, *(f"{data_dir}/{name}/{file}" for file in files))
         return cls(spark, *(f"{data_dir}/{table}.parquet" for table in DATASET_TABLES[name]))
 
-    @cached_property
+    @shared_property
     def log(self) -> DataFrame:
         """The raw log, invalid rows included."""
         if not self.log_path.endswith(".csv"):
@@ -48,12 +53,12 @@ class Dataset:
         lines = delivery.read_lines(self.spark, self.log_path)
         return delivery.parse_lines(lines, schemas.EVENTS).select(*schemas.EVENTS.names)
 
-    @cached_property
+    @shared_property
     def users(self) -> DataFrame:
         """One row per listed user."""
         return self._records(self.users_path, schemas.USERS)
 
-    @cached_property
+    @shared_property
     def items(self) -> DataFrame:
         """One row per catalogued item."""
         return self._records(self.items_path, schemas.ITEMS)

@@ -1,9 +1,17 @@
 """Declared schemas of the inputs, and the check that holds a table to them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-_INT, _LONG, _STRING = IntegerType(), LongType(), StringType()
+_INT, _LONG, _DOUBLE, _STRING = IntegerType(), LongType(), DoubleType(), StringType()
 
 
 def _columns(**types: DataType) -> StructType:
@@ -18,6 +26,7 @@ FEED = _columns(
 )
 DELIVERY_LINES = _columns(line_id=_LONG, file_name=_STRING, line_text=_STRING)
 TEXT_LINES = _columns(line_text=_STRING)
+CANDIDATE_SHARD = _columns(user_id=_LONG, item_id=_LONG, score=_DOUBLE, label=_DOUBLE)
 
 USER_ATTRIBUTES = ("sex", "age", "ability")
 ITEM_ATTRIBUTES = ("category", "shop", "brand")

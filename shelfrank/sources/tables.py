@@ -60,7 +60,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self._key = list(key)
+        self.key = list(key)
         self._partition_by = list(partition_by)
         self._format = file_format
         names = [name for name in folders.entries(spark, path) if name.startswith("commit=")]
@@ -94,7 +94,7 @@ class Table:
 
     def append(self, frame: DataFrame, tag: str) -> "Table":
         """Add the rows of ``frame``."""
-        if self._key:
+        if self.key:
             raise ValueError(f"{self.path} has a key; upsert into it")
         if not self.exists():
             return self.replace(frame, tag)
@@ -108,14 +108,14 @@ class Table:
 
         Only the changes are written, so the cost follows their size and not the table's.
         """
-        if not self._key:
+        if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         if not self.exists():
             return self.replace(frame, tag)
         schema = self._schema(self._commits[-1])
         changes = conform(frame, schema, self.path).withColumn("_live", F.lit(True))
         if clear is not None:
-            tombstones = clear.select(*self._key, F.lit(False).alias("_live"))
+            tombstones = clear.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._store("upsert", changes, schema, tag)
         if len(self._current()) > UPSERTS_PER_VERSION:
@@ -131,10 +131,10 @@ class Table:
         if not upserts:
             return base.select(*schema.names)
         changes = self._scan(upserts, StructType(list(schema)).add("_live", "boolean"))
-        newest = changes.groupBy(*self._key).agg(F.max("commit").alias("commit"))
+        newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
         if len(upserts) > 1:
-            changes = changes.join(newest, [*self._key, "commit"], "left_semi")
-        kept = base.join(newest, self._key, "left_anti").select(*schema.names)
+            changes = changes.join(newest, [*self.key, "commit"], "left_semi")
+        kept = base.join(newest, self.key, "left_anti").select(*schema.names)
         return kept.unionByName(changes.where("_live").select(*schema.names))
 
     def superseded(self) -> list[str]:

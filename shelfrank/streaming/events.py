@@ -11,6 +11,7 @@ from shelfrank.functions import clock
 from shelfrank.operators.events import enrich, invalid_events, valid_events
 from shelfrank.operators.histories import latest_interactions
 from shelfrank.operators.lists import HOT_ITEMS
+from shelfrank.operators.merging import matching
 from shelfrank.operators.skew import top_k
 from shelfrank.plans.workspace import Workspace
 from shelfrank.streaming.feed import consume, counted_feed, read_feed, valid_feed
@@ -23,12 +24,13 @@ def stream_ingest_feed(
 ) -> DataFrame:
     """Load the feed into an enriched event table exactly once, quarantining invalid events."""
     workspace = Workspace(spark, data_dir, work_dir)
-    users, items = workspace.training.users, workspace.training.items
     table = workspace.table("live/ingest/events", partition_by=["day"])
     quarantine = workspace.table("live/ingest/quarantine")
 
     def store(arrivals: DataFrame, tag: str) -> None:
         quarantine.append(invalid_events(arrivals), tag)
+        users = matching(workspace.training.users, arrivals, "user_id")
+        items = matching(workspace.training.items, arrivals, "item_id")
         table.append(enrich(valid_events(arrivals).drop("received_ts"), users, items), tag)
 
     consume(workspace, "ingest", read_feed(workspace).dropDuplicates(["event_id"]), store, every)
@@ -46,7 +48,7 @@ def stream_latest_interactions(
 
     def store(arrivals: DataFrame, tag: str) -> None:
         arrived = latest_interactions(arrivals)
-        rivals = table.read().join(arrived, key, "left_semi")
+        rivals = matching(table.read(), arrivals, *key)
         table.upsert(latest_interactions(arrived.unionByName(rivals)), tag)
 
     consume(workspace, "latest_interactions", valid_feed(workspace), store, every)
@@ -102,7 +104,7 @@ def stream_hourly_traffic(
 
     def store(changed: DataFrame, tag: str) -> None:
         per_user.upsert(changed, tag)
-        touched = per_user.read().join(changed.select(*hour).distinct(), hour, "left_semi")
+        touched = matching(per_user.read(), changed, *hour)
         totals = touched.groupBy(*hour).agg(
             F.sum("on_time_events").alias("on_time_events"),
             F.sum("late_events").alias("late_events"),

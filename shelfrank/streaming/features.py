@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.clock import SERVING_DAY
-from shelfrank.functions.weights import FULL_RAMP
+from shelfrank.functions.weights import BEHAVIORS, FULL_RAMP
 from shelfrank.operators.events import per_entity
+from shelfrank.operators.merging import matching
+from shelfrank.operators.skew import lookup_join
 from shelfrank.operators.user_features import RECENT_DAYS, behavior_counts
 from shelfrank.plans.workspace import Workspace
-from shelfrank.streaming.feed import consume, counted_feed
+from shelfrank.streaming.feed import accumulate, consume, counted_feed
 
 
 def stream_entity_features(
@@ -20,20 +22,27 @@ def stream_entity_features(
     everyone with every batch, so that is worked out on reading.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    key = ["entity", "entity_id"]
-    table = workspace.table("live/entity_features/features", key=key)
-    totals = (
-        per_entity(counted_feed(workspace).join(workspace.training.items, "item_id", "left"))
-        .groupBy(*key)
-        .agg(
+    table = workspace.table("live/entity_features/features", key=["entity", "entity_id"])
+
+    def store(arrivals: DataFrame, tag: str) -> None:
+        per_item = arrivals.groupBy("item_id").agg(
             F.count("*").alias("event_count"),
-            FULL_RAMP.weight(F.sum(FULL_RAMP.points())).alias("weight_sum"),
+            F.sum(FULL_RAMP.points()).alias("points"),
             F.max("ts").alias("last_ts"),
         )
-    )
-    consume(workspace, "entity_features", totals, table.upsert, every)
+        items = matching(workspace.training.items, arrivals, "item_id")
+        rows = per_entity(per_item.join(items, "item_id", "left"))
+        accumulate(table, rows, tag, event_count=F.sum, points=F.sum, last_ts=F.max)
+
+    events = counted_feed(workspace).select("item_id", "behavior", "ts")
+    consume(workspace, "entity_features", events, store, every)
     newest = table.read().agg(F.max("last_ts")).scalar()
-    return table.read().withColumn("last_time", newest - F.col("last_ts")).drop("last_ts")
+    return table.read().select(
+        *table.key,
+        "event_count",
+        FULL_RAMP.weight(F.col("points")).alias("weight_sum"),
+        (newest - F.col("last_ts")).alias("last_time"),
+    )
 
 
 def stream_affinity_windows(
@@ -46,13 +55,17 @@ def stream_affinity_windows(
     categories = workspace.training.items.where(F.isnotnull("category"))
     farthest, nearest = RECENT_DAYS
     target_days = F.explode(F.sequence(F.col("day") + nearest, F.col("day") + farthest))
-    counts = (
-        counted_feed(workspace)
-        .join(categories, "item_id")
-        .withColumn("target_day", target_days)
-        .where(F.col("target_day") <= SERVING_DAY)
-        .groupBy(*key)
-        .agg(F.count("*").alias("event_count"), *behavior_counts())
-    )
-    consume(workspace, "affinity_windows", counts, table.upsert, every)
+    sums = dict.fromkeys(["event_count", *(f"count_{behavior}" for behavior in BEHAVIORS)], F.sum)
+
+    def store(arrivals: DataFrame, tag: str) -> None:
+        daily = (
+            lookup_join(arrivals, matching(categories, arrivals, "item_id"), "item_id", how="inner")
+            .groupBy("user_id", "category", "day")
+            .agg(F.count("*").alias("event_count"), *behavior_counts())
+        )
+        rows = daily.withColumn("target_day", target_days).where(F.col("target_day") <= SERVING_DAY)
+        accumulate(table, rows, tag, **sums)
+
+    events = counted_feed(workspace).select("user_id", "item_id", "behavior", "day")
+    consume(workspace, "affinity_windows", events, store, every)
     return table.read()

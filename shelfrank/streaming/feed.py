@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfrank.operators.events import valid_events
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources import folders, schemas
 from shelfrank.sources.scratch import materialize, scratch_scope
+from shelfrank.sources.tables import Table
 
 FEED_TABLE = "behavior_feed.parquet"
 
@@ -81,6 +82,20 @@ def consume(
         apply(workspace.spark.createDataFrame([], stream.schema), "no-batch")
 
 
+def accumulate(table: Table, rows: DataFrame, tag: str, **merges: Callable[[str], Column]) -> None:
+    """Upsert a batch's ``rows`` combined with the stored ones, each column by its aggregate."""
+
+    def combined(parts: DataFrame) -> DataFrame:
+        measures = (merge(name).alias(name) for name, merge in merges.items())
+        return parts.groupBy(*table.key).agg(*measures)
+
+    totals = combined(rows)
+    if table.exists():
+        totals = materialize(totals)
+        totals = combined(totals.unionByName(table.read().join(totals, table.key, "left_semi")))
+    table.upsert(totals, tag)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, while a stream takes its copy of them."""

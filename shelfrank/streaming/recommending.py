@@ -7,9 +7,10 @@ from shelfrank.functions import clock
 from shelfrank.functions.clock import HOLDOUT_DAY, SERVING_DAY
 from shelfrank.functions.weights import FULL_RAMP
 from shelfrank.operators import retrieval
-from shelfrank.operators.events import day_window, of_users
+from shelfrank.operators.events import day_window
 from shelfrank.operators.index import rounded_weights
 from shelfrank.operators.lists import LIST_LENGTH
+from shelfrank.operators.merging import matching
 from shelfrank.operators.metrics import hourly_recall
 from shelfrank.plans.indexing import CooccurrenceState, item_index
 from shelfrank.plans.retrieval import known_items
@@ -28,10 +29,10 @@ def _weighted_feed(workspace: Workspace) -> DataFrame:
 def _refresh_profiles(table: Table, arrivals: DataFrame, items: DataFrame, tag: str) -> DataFrame:
     """Replace the stored profiles of the users in ``arrivals``, and return those profiles."""
     if table.exists():
-        earlier = of_users(table.read(), arrivals.select("user_id").distinct())
+        earlier = matching(table.read(), arrivals, "user_id")
         arrivals = arrivals.unionByName(earlier.select(*arrivals.columns))
-    peaks = arrivals.groupBy(*_TOUCH).agg(F.max("points").alias("points"))
-    profiles = materialize(retrieval.user_profiles(peaks, items))
+    peaks = materialize(arrivals.groupBy(*_TOUCH).agg(F.max("points").alias("points")))
+    profiles = materialize(retrieval.user_profiles(peaks, matching(items, peaks, "item_id")))
     table.upsert(profiles, tag)
     return profiles
 
@@ -62,7 +63,8 @@ def stream_recommendations(
 
     def store(arrivals: DataFrame, tag: str) -> None:
         refreshed = _refresh_profiles(profiles, arrivals, items, tag)
-        best = retrieval.top_candidates(refreshed, index, LIST_LENGTH)
+        reachable = matching(index, refreshed, "item_id")
+        best = retrieval.top_candidates(refreshed, reachable, LIST_LENGTH)
         acting = arrivals.select("user_id").distinct()
         lists.upsert(best.select("user_id", "position", "item_id", "score"), tag, clear=acting)
 
@@ -93,7 +95,6 @@ def stream_recall_monitor(
         return retrieval.user_profiles(history, known_items(workspace))
 
     known = workspace.stage(f"day_{HOLDOUT_DAY}/all_profiles", profiles)
-    returning = materialize(known.select("user_id").distinct())
     lists = workspace.stage(
         f"day_{HOLDOUT_DAY}/all_lists",
         lambda: retrieval.top_candidates(known, item_index(workspace, HOLDOUT_DAY), LIST_LENGTH),
@@ -102,10 +103,11 @@ def stream_recall_monitor(
     figures = workspace.table("live/recall_monitor/figures")
 
     def store(arrivals: DataFrame, tag: str) -> None:
+        history = matching(known, arrivals, "user_id")
         novel = (
-            of_users(arrivals, returning)
-            .join(known, _TOUCH, "left_anti")
-            .join(lists, _TOUCH, "left")
+            matching(arrivals, history, "user_id")
+            .join(history, _TOUCH, "left_anti")
+            .join(matching(lists, arrivals, *_TOUCH), _TOUCH, "left")
             .select(*_TOUCH, "hour", F.isnotnull("position").alias("hit"))
         )
         figures.replace(hourly_recall(pairs.upsert(novel, tag).read()), tag)

@@ -36,7 +36,12 @@ def small_shop() -> dict[str, list[tuple]]:
         (2, 20, "pv", at(15, 5)),
         (4, 10, "pv", at(15, 6)),
     ]
-    return {"behavior_log": log, "shoppers": users, "item_catalog": items, "serving_shoppers": users}
+    return {
+        "behavior_log": log,
+        "shoppers": users,
+        "item_catalog": items,
+        "serving_shoppers": users,
+    }
 
 
 def awkward_market() -> dict[str, list[tuple]]:
@@ -83,10 +88,11 @@ def awkward_market() -> dict[str, list[tuple]]:
         ]
         return events + events[:20] + edge_cases + invalid
 
-    feed = [
-        (number, *event, at(16) if number % 9 == 0 else (event[3] or 0) % at(16) + 3599 + number % 3)
-        for number, event in enumerate(log(250, 0))
-    ]
+    def received(number: int, ts: int | None) -> int:
+        """Days late, or within a second of counting as late."""
+        return at(16) if number % 9 == 0 else (ts or 0) % at(16) + 3599 + number % 3
+
+    feed = [(n, *event, received(n, event[3])) for n, event in enumerate(log(250, 0))]
     return {
         "behavior_log": log(800, 2),
         "shoppers": users(user_ids[:10] + user_ids[13:]),

@@ -9,10 +9,11 @@ from shelfrank.operators.feature_matrix import MAIN_FEATURES, SECOND_FEATURES
 from shelfrank.operators.item_features import entity_moments
 from shelfrank.operators.sampling import downsample_negatives
 from shelfrank.operators.user_features import user_affinity
-from shelfrank.plans.features import holdout_candidate_features
+from shelfrank.plans import features_sql, retrieval_sql
+from shelfrank.plans.features import holdout_candidate_features, training_set_from_files
 from shelfrank.sources import schemas
 from tests import samples
-from tests.support import assert_same_rows, at, rows, write_tables
+from tests.support import assert_same_rows, at, rows, sql_frame, sql_table, write_tables
 
 
 def labelled(spark, positives: int, negatives: int):
@@ -28,12 +29,14 @@ def test_the_feature_lists():
     assert len(set(SECOND_FEATURES) & set(MAIN_FEATURES)) == len(SECOND_FEATURES) == 36
 
 
-@pytest.mark.parametrize(("recent_days", "count"), [((4, 1), 2 + 4 + 8 + 16), ((5, 2), 1 + 2 + 4 + 8)])
+@pytest.mark.parametrize(
+    ("recent_days", "count"), [((4, 1), 2 + 4 + 8 + 16), ((5, 2), 1 + 2 + 4 + 8)]
+)
 def test_the_recent_period_covers_exactly_its_days(spark, recent_days, count):
     log = [(1, 1, "pv", at(10 + day)) for day in range(5) for _ in range(2**day)]
     history = valid_events(spark.createDataFrame(log, schemas.EVENTS))
     items = spark.createDataFrame([(1, 5, None, None)], schemas.ITEMS)
-    affinity = user_affinity(history, items, FULL_RAMP, 15, recent_days)
+    affinity = user_affinity(history, items, FULL_RAMP, 15, at(14), recent_days)
     assert rows(affinity, "event_count", "count_yestday", "count_5days") == [(31, 16, count)]
 
 
@@ -41,7 +44,8 @@ def test_moments_of_equal_symmetric_skewed_and_huge_groups(spark):
     bins = [(1, 7, 3), (2, 1, 1), (2, 2, 1), (2, 3, 1), (3, 1, 1), (3, 2, 1), (3, 6, 1)]
     bins += [(4, 1, 10**12), (4, 3, 10**12)]
     histogram = spark.createDataFrame(bins, "item_id long, points long, events long")
-    moments = entity_moments(histogram.withColumn("points", F.expr("points * 408")), "item_id", FULL_RAMP)
+    whole_weights = histogram.withColumn("points", F.col("points") * 408)
+    moments = entity_moments(whole_weights, "item_id", FULL_RAMP)
     assert rows(moments, "item_id", "item_median", "item_std", "item_skew") == [
         (1, 7.0, 0.0, 0.0),
         (2, 2.0, 1.0, 0.0),
@@ -51,12 +55,14 @@ def test_moments_of_equal_symmetric_skewed_and_huge_groups(spark):
 
 
 def test_what_happens_on_the_target_day_changes_no_feature(spark, awkward, awkward_work, tmp_path):
+    def altered(event: tuple) -> tuple:
+        user, _, behavior, ts = event
+        on_the_day = None not in event and at(15) <= ts < at(16)
+        return (user, 101, behavior, at(15, 5)) if on_the_day else event
+
     tables = samples.awkward_market()
     for name in ("behavior_log", "serving_log"):
-        tables[name] = [
-            (user, 101, behavior, at(15, 5)) if ts and at(15) <= ts < at(16) else (user, item, behavior, ts)
-            for user, item, behavior, ts in tables[name]
-        ]
+        tables[name] = [altered(event) for event in tables[name]]
     assert_same_rows(
         holdout_candidate_features(spark, write_tables(tmp_path, **tables)).drop("label"),
         holdout_candidate_features(spark, awkward, awkward_work).drop("label"),
@@ -78,3 +84,19 @@ def test_the_sample_depends_on_the_seed_and_not_on_partitioning(spark):
     sample = rows(downsample_negatives(candidates))
     assert rows(downsample_negatives(candidates.repartition(3, "user_id"))) == sample
     assert rows(downsample_negatives(candidates, seed=1)) != sample
+
+
+def test_a_deck_that_comes_up_short_is_cut_deeper(spark):
+    # With two draws from so many rows, about every third seed finds too few under its threshold.
+    for seed in range(6):
+        sample = downsample_negatives(labelled(spark, 1, 5000), ratio=2, seed=seed)
+        assert rows(sample.groupBy("label").sum("copies")) == [(0, 2), (1, 1)]
+
+
+def test_candidate_files_give_the_same_training_table(spark, awkward, awkward_work, tmp_path):
+    found = sql_frame(awkward, retrieval_sql.TRAINING_CANDIDATES).drop(columns="position")
+    found["label"] = found.label.map({1: 2.5})
+    for number, shard in enumerate([found[::2], found[1::2], found.dropna()]):
+        shard.to_csv(tmp_path / f"shard-{number}.csv", index=False, header=list("abcd"))
+    built = training_set_from_files(spark, awkward, f"{tmp_path}/shard-*.csv", awkward_work)
+    assert_same_rows(built, sql_table(awkward, features_sql.TRAINING_SET))

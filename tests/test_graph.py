@@ -47,7 +47,8 @@ def test_a_long_chain_is_one_component_and_one_way_links_do_not_count(spark):
     links = [(a, b, 0.5, 1) for a, b in zip(chain, chain[1:])]
     links += [(b, a, 0.5, 10) for a, b, _, _ in links]
     index = spark.createDataFrame(links + [(-1, 0, 0.5, 1), (0, -1, 0.5, 11)], INDEX)
-    found = graph.connected_components(index.select("item_id").distinct(), graph.mutual_links(index))
+    items = index.select("item_id").distinct()
+    found = graph.connected_components(items, graph.mutual_links(index))
     assert rows(found) == [(-1, -1, 1)] + [(item, 0, 2000) for item in range(2000)]
 
 

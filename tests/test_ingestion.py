@@ -60,9 +60,10 @@ def test_loading_again_writes_nothing(spark, awkward, tmp_path, job):
 
 def test_a_later_delivery_adds_events_and_updates_users(spark, tmp_path):
     work = str(tmp_path / "work")
+    view = ("user_behavior.csv", "1,2,pv,3")
     deliveries = {
-        "monday": [("user_behavior.csv", "1,2,pv,3"), ("user.csv", "1,0,20,1"), ("user.csv", "2,,,")],
-        "tuesday": [("user_behavior.csv", "1,2,pv,3"), ("user.csv", "1,1,,2")],
+        "monday": [view, ("user.csv", "1,0,20,1"), ("user.csv", "2,,,")],
+        "tuesday": [view, ("user.csv", "1,1,,2")],
     }
     for name, lines in deliveries.items():
         numbered = [(number, *line) for number, line in enumerate(lines)]
@@ -82,8 +83,8 @@ def test_an_input_of_the_wrong_type_stops_the_job(spark, tmp_path):
 
 def test_a_dataset_of_csv_files_gives_the_same_results(spark, small_shop, tmp_path):
     (tmp_path / "training").mkdir()
-    names = {"user_behavior.csv": "behavior_log", "user.csv": "shoppers", "item.csv": "item_catalog"}
-    for file, table in names.items():
+    files = (delivery.EVENT_FILE, delivery.USER_FILE, delivery.ITEM_FILE)
+    for file, table in zip(files, ("behavior_log", "shoppers", "item_catalog")):
         lines = [",".join(map(str, row)).replace("None", "") for row in samples.small_shop()[table]]
         (tmp_path / "training" / file).write_text("\r\n".join([*lines, "a stray line"]))
     assert_same_rows(
