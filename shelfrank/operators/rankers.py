@@ -142,4 +142,6 @@ def area_under_roc(scored: DataFrame, score: str = "probability") -> float | Non
     """The exact chance that a positive row outscores a negative one; ``None`` without both."""
     if scored.select("label").distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(scored)
+    area = BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(scored)
+    # Without the noise of summation, two models that order the rows equally well tie exactly.
+    return round(area, 12)

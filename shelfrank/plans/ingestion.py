@@ -35,7 +35,7 @@ def ingest_behavior_files(
     """
     workspace = Workspace(spark, data_dir, work_dir)
     lines, tag = _delivered_lines(workspace, delivery.EVENT_FILE, ordered=False)
-    parsed = delivery.parse_lines(lines, schemas.EVENTS)
+    parsed = delivery.parse_lines(lines.drop("place"), schemas.EVENTS)
     checked = parsed.withColumn("fault", F.coalesce("fault", log.first_fault()))
     accepted = checked.where(F.isnull("fault")).select(*schemas.EVENTS.names)
     table = workspace.table("ingested/events", partition_by=["day"])

@@ -50,7 +50,7 @@ class Dataset:
         """The raw log, invalid rows included."""
         if not self.log_path.endswith(".csv"):
             return read_table(self.spark, self.log_path, schemas.EVENTS)
-        lines = delivery.read_lines(self.spark, self.log_path)
+        lines = delivery.read_lines(self.spark, self.log_path).drop("place")
         return delivery.parse_lines(lines, schemas.EVENTS).select(*schemas.EVENTS.names)
 
     @shared_property

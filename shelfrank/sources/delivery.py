@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfrank.sources import schemas
+from shelfrank.sources.scratch import materialize
 
 EVENT_FILE, USER_FILE, ITEM_FILE = "user_behavior.csv", "user.csv", "item.csv"
 
@@ -46,7 +47,8 @@ def file_lines(delivery: DataFrame, file_name: str, ordered: bool) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema`` and a ``fault``, which is null for a well-formed line.
 
-    An empty field is null, and so is every field of a line with a fault.
+    An empty field is null, and so is every field of a line with a fault. The result is stored:
+    a later filter would otherwise be pushed through it, and split each line dozens of times.
     """
     split = lines.withColumn("_fields", F.split("line_text", ","))
     texts = [F.btrim(F.get("_fields", place), F.lit(_PADDING)) for place in range(len(schema))]
@@ -59,7 +61,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         field.name: F.when(F.isnull("fault") & (text != ""), text).try_cast(field.dataType)
         for field, text in fields
     }
-    return split.withColumn("fault", fault).withColumns(values).drop("_fields")
+    return materialize(split.withColumn("fault", fault).withColumns(values).drop("_fields"))
 
 
 def _malformed(field: StructField, text: Column) -> Column:
