@@ -74,14 +74,22 @@ class Workspace:
     is loaded if the work folder has it and built otherwise. Jobs that share a work folder thus
     share their stages, and a stopped job resumes where it was. Without ``work_dir``, a job gets
     a new scratch folder and builds all that it needs.
+
+    ``serving_dir`` takes the serving dataset from another folder than the training dataset.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        serving_dir: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.root = work_dir or scratch_folder(spark)
         self.training = PreparedDataset.open(spark, data_dir, "training")
-        self.serving = PreparedDataset.open(spark, data_dir, "serving")
+        self.serving = PreparedDataset.open(spark, serving_dir or data_dir, "serving")
         self._is_claimed = work_dir is None
         self._tables: dict[str, Table] = {}
         self._locks: dict[str, Lock] = {}

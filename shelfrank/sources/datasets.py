@@ -38,11 +38,13 @@ class Dataset:
     def open(cls, spark: SparkSession, data_dir: str, name: str) -> Self:
         """The ``training`` or ``serving`` dataset of a data folder.
 
-        It is either a subfolder of that name with the three CSV files, or three Parquet tables.
+        It is the three CSV files in a subfolder of that name or in the folder itself, or else
+        three Parquet tables.
         """
-        if folders.exists(spark, f"{data_dir}/{name}/{delivery.EVENT_FILE}"):
-            files = (delivery.EVENT_FILE, delivery.USER_FILE, delivery.ITEM_FILE)
-            return cls(spark, *(f"{data_dir}/{name}/{file}" for file in files))
+        files = (delivery.EVENT_FILE, delivery.USER_FILE, delivery.ITEM_FILE)
+        for folder in (f"{data_dir}/{name}", data_dir):
+            if folders.exists(spark, f"{folder}/{delivery.EVENT_FILE}"):
+                return cls(spark, *(f"{folder}/{file}" for file in files))
         return cls(spark, *(f"{data_dir}/{table}.parquet" for table in DATASET_TABLES[name]))
 
     @shared_property

@@ -6,6 +6,7 @@ They go through Hadoop, so a path may name HDFS, an object store or a shared mou
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -50,13 +51,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the present state of a file or folder, taken without reading its data."""
     system, location = _resolve(spark, path)
-    status, summary = system.getFileStatus(location), system.getContentSummary(location)
-    facts = (
-        status.getPath().toString(),
-        status.getModificationTime(),
-        summary.getFileCount(),
-        summary.getLength(),
-    )
+    status = system.getFileStatus(location)
+    facts = [status.getPath().toString()]
+    if status.isFile():
+        facts += [status.getLen(), status.getModificationTime()]
+    else:
+        # Object stores make up a folder's own time, so only its files can tell.
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        facts += files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 

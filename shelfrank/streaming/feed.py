@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 def read_feed(workspace: Workspace) -> DataFrame:
     """The feed as a stream, redeliveries and invalid events included."""
@@ -71,7 +74,7 @@ def consume(
         .foreachBatch(handle)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(workspace.spark, STATE_SETTINGS):
+    with _starting, _default_settings(workspace.spark, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -69,8 +69,3 @@ def awkward_work(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """All tables, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="session")
-def empty_work(tmp_path_factory) -> str:
-    return str(tmp_path_factory.mktemp("empty-work"))

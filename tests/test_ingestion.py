@@ -1,5 +1,6 @@
 """Quarantines, schema checks, CSV datasets, and loading the same thing twice."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,11 +9,11 @@ import pytest
 
 from shelfrank.plans import histories, ingestion, recommending
 from shelfrank.plans.workspace import Workspace
-from shelfrank.sources import delivery, schemas
+from shelfrank.sources import delivery, folders, schemas
 from shelfrank.sources.submission import InvalidSubmission, verify_submission
 from shelfrank.sources.tables import Table
 from tests import samples
-from tests.support import assert_same_rows, rows, write_tables
+from tests.support import assert_same_rows, lists_by_user, rows, write_tables
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -81,18 +82,40 @@ def test_an_input_of_the_wrong_type_stops_the_job(spark, tmp_path):
         ingestion.prepare_event_log(spark, data)
 
 
+def write_csv_dataset(folder: Path, *tables: list[tuple]) -> str:
+    folder.mkdir()
+    for file, table in zip((delivery.EVENT_FILE, delivery.USER_FILE, delivery.ITEM_FILE), tables):
+        lines = [",".join(map(str, row)).replace("None", "") for row in table]
+        (folder / file).write_text("\r\n".join([*lines, "a stray line"]))
+    return str(folder)
+
+
 def test_a_dataset_of_csv_files_gives_the_same_results(spark, small_shop, tmp_path):
-    (tmp_path / "training").mkdir()
-    files = (delivery.EVENT_FILE, delivery.USER_FILE, delivery.ITEM_FILE)
-    for file, table in zip(files, ("behavior_log", "shoppers", "item_catalog")):
-        lines = [",".join(map(str, row)).replace("None", "") for row in samples.small_shop()[table]]
-        (tmp_path / "training" / file).write_text("\r\n".join([*lines, "a stray line"]))
+    write_csv_dataset(tmp_path / "training", *samples.small_shop().values())
     assert_same_rows(
         ingestion.prepare_event_log(spark, str(tmp_path)),
         ingestion.prepare_event_log(spark, small_shop),
     )
 
 
+def test_the_two_datasets_can_lie_in_different_folders(spark, tmp_path):
+    earlier = write_csv_dataset(tmp_path / "earlier", *samples.small_shop().values())
+    later = write_csv_dataset(tmp_path / "later", [(9, 40, "buy", 3600)], [(9, 0, 30, 1)], [])
+    lists = recommending.recommend_heuristic(spark, earlier, serving_dir=later)
+    assert lists_by_user(lists) == {9: [40, 30, 10, 20, 60]}
+
+
+def test_a_folders_fingerprint_follows_the_files_in_it(spark, tmp_path):
+    part = tmp_path / "day=1" / "part-0"
+    part.parent.mkdir()
+    part.write_text("first")
+    before = folders.fingerprint(spark, str(tmp_path))
+    os.utime(tmp_path, (0, 0))
+    assert folders.fingerprint(spark, str(tmp_path)) == before
+    part.write_text("second")
+    assert folders.fingerprint(spark, str(tmp_path)) != before
+
+
 def test_the_last_line_wins_when_a_file_is_split_across_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4KB"})
     (tmp_path / "user.csv").write_text("\n".join(f"{n % 3},0,{n},1" for n in range(3000)))
