@@ -23,14 +23,21 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.events import of_users
 from shelfrank.operators.histories import user_activity
-from shelfrank.operators.skew import lookup_join, spread, top_k, union_all
+from shelfrank.operators.skew import (
+    lookup_join,
+    partition_count,
+    salted_join,
+    spread,
+    top_k,
+    union_all,
+)
 from shelfrank.sources.scratch import materialize
 
 MIN_SUPPORT = 1.5
 
 # These four shape the work and never the result.
 TILE_ITEMS = 256
-LANE_USERS = 20_000
+MIN_LANE_USERS = 1000
 CRAWLER_WIDTH = 2048
 MAX_HELD_BACK = 64
 
@@ -45,7 +52,7 @@ def damped_touches(interactions: DataFrame, users: DataFrame) -> DataFrame:
     per_user = of_users(user_activity(interactions), users).select(
         "user_id", (1 / F.log1p("activity")).alias("weight"), "width"
     )
-    return lookup_join(interactions.select("user_id", "item_id"), per_user, "user_id", how="inner")
+    return salted_join(interactions.select("user_id", "item_id"), "inner", user_id=per_user)
 
 
 def cooccurrence(touches: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -75,14 +82,17 @@ def supported_pairs(
     min_support: float = MIN_SUPPORT,
     *,
     tile_items: int = TILE_ITEMS,
-    lane_users: int = LANE_USERS,
+    min_lane_users: int = MIN_LANE_USERS,
     crawler_width: int = CRAWLER_WIDTH,
 ) -> DataFrame:
     """The same rows as ``prune_cooccurrence(cooccurrence(touches), min_support)``."""
     touches = materialize(touches)
-    frequent = _frequent_touches(touches, min_support, lane_users)
     is_crawler = F.col("width") > crawler_width
-    if touches.where(is_crawler).isEmpty():
+    size, has_crawlers = touches.agg(F.count("*"), F.bool_or(is_crawler)).first()
+    # An item is split only if it would fill more than a quarter of a task.
+    lane_users = max(min_lane_users, size // (4 * partition_count(touches.sparkSession)))
+    frequent = _frequent_touches(touches, min_support, lane_users)
+    if not has_crawlers:
         return _pairs_above(frequent, min_support, tile_items)
 
     reserve = min_support * 2 / 3
@@ -104,7 +114,7 @@ def _frequent_touches(touches: DataFrame, min_support: float, lane_users: int) -
         .where(F.col("support") > min_support - _SLACK)
     )
     lane = F.when(F.col("lanes") == 1, 0).otherwise(1 + F.pmod(F.xxhash64("user_id"), "lanes"))
-    frequent = lookup_join(touches, audiences, "item_id", how="inner")
+    frequent = salted_join(touches, "inner", item_id=audiences)
     return frequent.select(*touches.columns, lane.cast("int").alias("lane"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.weights import DecayRamp
 from shelfrank.operators.cooccurrence import MIN_SUPPORT, supported_pairs
 from shelfrank.operators.events import of_items, per_entity
-from shelfrank.operators.skew import lookup_join, spread
+from shelfrank.operators.skew import lookup_join, salted_join, spread
 from shelfrank.sources.scratch import materialize
 
 # A reach sketch keeps 2**13 hashes: exact below that, about 1.1% standard error above.
@@ -52,7 +52,7 @@ def entity_reach(sketches: DataFrame, **periods: tuple[int, int]) -> DataFrame:
 
 def weight_medians(events: DataFrame, items: DataFrame, ramp: DecayRamp) -> DataFrame:
     """The median weight per item and category, from quantile summaries merged across tasks."""
-    rows = lookup_join(events.select("item_id", ramp.points().alias("points")), items, "item_id")
+    rows = salted_join(events.withColumn("points", ramp.points()), item_id=items)
     median = ramp.weight(F.percentile_approx("points", 0.5, MEDIAN_ACCURACY))
     return (
         per_entity(rows, ["item", "category"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import clock
 from shelfrank.functions.weights import BEHAVIORS, RETRIEVAL_WEIGHTS, DecayRamp
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import lookup_join, salted_join
 from shelfrank.sources import schemas
 
 AGE_BUCKET_YEARS = 10
@@ -100,7 +100,7 @@ def age_buckets(users: DataFrame, width: int = AGE_BUCKET_YEARS) -> DataFrame:
 def enrich(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Attach item and user attributes. Rows of unlisted users and items stay, with nulls."""
     people = age_buckets(users).withColumnRenamed("age", "age_bucket")
-    return lookup_join(lookup_join(rows, items, "item_id"), people, "user_id")
+    return salted_join(rows, item_id=items, user_id=people)
 
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:

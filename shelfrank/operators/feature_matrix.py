@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import ENTITY_COLUMNS, age_buckets
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import salted_join
 from shelfrank.sources.schemas import ITEM_ATTRIBUTES, USER_ATTRIBUTES
 
 
@@ -91,20 +91,18 @@ class ItemSide:
 
         These joins run at the size of the catalog, so candidates need only one.
         """
-        wide = self.of("item").join(self.audiences(), "item_id", "left")
-        wide = wide.join(items, "item_id", "full")
-        wide = lookup_join(wide, self.static["category"], "category")
-        for entity in ("shop", "brand"):
-            wide = lookup_join(wide, self.of(entity), entity)
-        return wide
+        shelved = salted_join(
+            items, category=self.static["category"], shop=self.of("shop"), brand=self.of("brand")
+        )
+        own = self.of("item").join(self.audiences(), "item_id", "left")
+        return own.join(shelved, "item_id", "full")
 
 
 def assemble_features(
     candidates: DataFrame, users: DataFrame, item_features: DataFrame, affinity: DataFrame
 ) -> DataFrame:
     """Attach user attributes, :meth:`ItemSide.per_item` and affinities. A miss gives nulls."""
-    rows = lookup_join(candidates, age_buckets(users), "user_id")
-    rows = lookup_join(rows, item_features, "item_id")
+    rows = salted_join(candidates, user_id=age_buckets(users), item_id=item_features)
     peers = {
         f"user_to_{name}_count": F.try_element_at(f"events_by_{name}", F.col(name))
         for name in USER_ATTRIBUTES

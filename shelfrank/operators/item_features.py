@@ -14,7 +14,7 @@ from shelfrank.functions import clock
 from shelfrank.functions.numbers import denoised
 from shelfrank.functions.weights import DecayRamp
 from shelfrank.operators.events import age_buckets, day_ends, per_entity
-from shelfrank.operators.skew import lookup_join, number_rows
+from shelfrank.operators.skew import lookup_join, number_rows, salted_join
 from shelfrank.sources.schemas import USER_ATTRIBUTES
 
 
@@ -102,9 +102,8 @@ def item_rank_in_category(items: DataFrame, item_counts: DataFrame) -> DataFrame
 
 def item_demographics(history: DataFrame, users: DataFrame) -> DataFrame:
     """Events per item and known sex, age bucket or purchasing power of the user."""
-    touches = history.select("user_id", "item_id")
     return (
-        lookup_join(touches, age_buckets(users), "user_id", how="inner")
+        salted_join(history, "inner", user_id=age_buckets(users))
         .unpivot("item_id", list(USER_ATTRIBUTES), "attribute", "attribute_value")
         .where(F.isnotnull("attribute_value"))
         .groupBy("item_id", "attribute", "attribute_value")

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import fixed_point, share
 from shelfrank.operators.index import SIMILARITY_DECIMALS
-from shelfrank.operators.skew import lookup_join, number_rows, spread, top_k, union_all
+from shelfrank.operators.skew import (
+    fits_broadcast,
+    lookup_join,
+    number_rows,
+    salted_join,
+    spread,
+    top_k,
+    union_all,
+)
 
 TRAINING_CANDIDATES = 301
 SERVING_CANDIDATES = 326
@@ -99,11 +107,16 @@ def _routes(
 ) -> list[DataFrame]:
     """History rows with their neighbour lists: of ordinary users, then of wide ones if any."""
     lists = _neighbor_lists(index, decimals)
+
+    def linked(rows: DataFrame, *task_key: str) -> DataFrame:
+        if fits_broadcast(lists):
+            return spread(rows, *task_key).join(F.broadcast(lists), "item_id", "left")
+        return spread(salted_join(rows, item_id=lists), *task_key)
+
     is_wide = F.col("width") > local_width
-    routes = [spread(lookup_join(profiles.where(~is_wide), lists, "item_id"), "user_id")]
+    routes = [linked(profiles.where(~is_wide), "user_id")]
     if not profiles.where(is_wide).isEmpty():
-        wide = lookup_join(profiles.where(is_wide), lists, "item_id")
-        routes.append(spread(wide, "user_id", "item_id"))
+        routes.append(linked(profiles.where(is_wide), "user_id", "item_id"))
     return routes
 
 

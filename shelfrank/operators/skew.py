@@ -4,14 +4,65 @@ Behaviour logs are lopsided: a promoted item, a crawler or one huge category can
 all rows. Aggregations cope through map-side combining. These helpers cover the other cases.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.sources.scratch import materialize
 
+# The most frequent keys of a sample are salted. Any other key holds under 1 / 256 of the rows.
+SALTED_KEYS = 256
+_SAMPLED_SHARE = 0.01
+_SALTS_PER_PARTITION = 16
+
+
+def salted_join(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
+    """Join each of ``tables`` on the integer column it is passed as, spreading out hot keys.
+
+    A table within the session's broadcast limit is broadcast. Otherwise the rows of the hottest
+    keys are dealt over many partitions, and only the table's rows for those keys are repeated.
+    Finding them takes a pass over one column, so this is for ``rows`` that come straight from
+    files; :func:`lookup_join` is for rows that are costly to produce.
+    """
+    joined = rows
+    for key, table in tables.items():
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table), key, how)
+            continue
+        salts = _salt_counts(rows, key)
+        dealt = joined.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return _own_columns_first(joined, rows)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark estimates from the files is within the broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _salt_counts(rows: DataFrame, key: str) -> Column:
+    """How many salts a value of ``key`` gets: 1, or more in proportion to its share of a sample."""
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*"))
+    hottest = counts.toDF("key", "size").orderBy(F.desc("size"), "key").limit(SALTED_KEYS + 1)
+    # The rollup's grand total is the largest count, so it comes first.
+    (_, total), *sizes = hottest.collect() or [(None, 0)]
+    slices = _SALTS_PER_PARTITION * partition_count(rows.sparkSession)
+    salts = {value: math.ceil(slices * size / total) for value, size in sizes}
+    for_nulls = salts.pop(None, 1)
+    table = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
+    for_hot_keys = table.cast("map<long, int>")[F.col(key)]
+    return F.when(F.isnull(key), for_nulls).when(F.col(key).isin(*salts), for_hot_keys).otherwise(1)
+
+
+def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    own = rows.columns
+    return joined.select(*own, *(name for name in joined.columns if name not in own))
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join on ``keys`` in the shape that lets adaptive execution split a hot key.
@@ -26,9 +77,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left"
     complement = F.bitwise_not(first)
     left = rows.withColumn("_key", complement)
     right = table.withColumn("_key", complement).drop(first)
-    joined = left.join(right, ["_key", *others], how)
-    added = [name for name in joined.columns if name not in left.columns]
-    return joined.select(*rows.columns, *added)
+    return _own_columns_first(left.join(right, ["_key", *others], how).drop("_key"), rows)
+
+
+def partition_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -37,9 +92,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input bytes, and would pack a small input that is
     about to fan out into a few long tasks. An explicit partition count prevents that.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(partition_count(frame.sparkSession), *keys)
 
 
 def top_k(

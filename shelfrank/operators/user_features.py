@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.weights import BEHAVIORS, DecayRamp
 from shelfrank.operators.events import per_entity
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import salted_join
 from shelfrank.sources.schemas import ITEM_ATTRIBUTES
 
 # The recent period, as its first and last day counted back from the target day.
@@ -48,7 +48,7 @@ def user_affinity(
             *behavior_counts(suffix, period),
         )
     ]
-    rows = per_entity(lookup_join(history, items, "item_id", how="inner"), ITEM_ATTRIBUTES)
+    rows = per_entity(salted_join(history, "inner", item_id=items), ITEM_ATTRIBUTES)
     affinity = rows.groupBy(
         "user_id", F.col("entity").alias("dimension"), F.col("entity_id").alias("dimension_id")
     ).agg(

@@ -21,7 +21,7 @@ from shelfrank.operators.feature_matrix import (
 )
 from shelfrank.operators.retrieval import binarize_labels
 from shelfrank.operators.sampling import downsample_negatives
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import salted_join
 from shelfrank.operators.user_features import user_affinity
 from shelfrank.plans.retrieval import labelled_candidates, serving_candidates, training_candidates
 from shelfrank.plans.workspace import PreparedDataset, Workspace
@@ -168,10 +168,9 @@ def serving_rows(workspace: Workspace) -> DataFrame:
 def static_feature_rows(workspace: Workspace, target_day: int) -> DataFrame:
     """The four static tables joined into one row per catalogued or touched item."""
     tables = static_features(workspace, target_day)
-    rows = tables["item"].join(workspace.training.items, "item_id", "full")
-    for entity in ITEM_ATTRIBUTES:
-        rows = lookup_join(rows, tables[entity], entity)
-    return rows.select("item_id", *STATIC_FEATURES)
+    shelves = {entity: tables[entity] for entity in ITEM_ATTRIBUTES}
+    shelved = salted_join(workspace.training.items, **shelves)
+    return tables["item"].join(shelved, "item_id", "full").select("item_id", *STATIC_FEATURES)
 
 
 def build_static_features(

@@ -16,7 +16,7 @@ def sequences(workspace: Workspace) -> DataFrame:
     """Stage: each listed user's distinct items in time order."""
     training = workspace.training
     return workspace.stage(
-        "sequences", lambda: histories.user_sequences(of_users(training.events, training.users))
+        "sequences", lambda: of_users(histories.user_sequences(training.events), training.users)
     )
 
 

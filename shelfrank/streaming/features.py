@@ -7,7 +7,7 @@ from shelfrank.functions.clock import SERVING_DAY
 from shelfrank.functions.weights import BEHAVIORS, FULL_RAMP
 from shelfrank.operators.events import per_entity
 from shelfrank.operators.merging import matching
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import salted_join
 from shelfrank.operators.user_features import RECENT_DAYS, behavior_counts
 from shelfrank.plans.workspace import Workspace
 from shelfrank.streaming.feed import accumulate, consume, counted_feed
@@ -59,7 +59,7 @@ def stream_affinity_windows(
 
     def store(arrivals: DataFrame, tag: str) -> None:
         daily = (
-            lookup_join(arrivals, matching(categories, arrivals, "item_id"), "item_id", how="inner")
+            salted_join(arrivals, "inner", item_id=matching(categories, arrivals, "item_id"))
             .groupBy("user_id", "category", "day")
             .agg(F.count("*").alias("event_count"), *behavior_counts())
         )

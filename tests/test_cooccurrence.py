@@ -57,7 +57,7 @@ def crawled_histories() -> list[set[int]]:
 
 @pytest.mark.parametrize(
     "shape",
-    [{}, {"tile_items": 4}, {"lane_users": 3}, {"crawler_width": 10, "tile_items": 7}],
+    [{}, {"tile_items": 4}, {"min_lane_users": 3}, {"crawler_width": 10, "tile_items": 7}],
     ids=["plain", "tiles", "lanes", "crawlers"],
 )
 def test_supported_pairs_equal_brute_force(spark, crawled_histories, shape):
@@ -74,7 +74,7 @@ def test_supported_pairs_equal_brute_force(spark, crawled_histories, shape):
     limit=st.integers(1, 6),
 )
 def test_any_shape_gives_the_same_pairs(spark, histories, min_support, limit):
-    shape = {"tile_items": limit, "lane_users": limit, "crawler_width": limit}
+    shape = {"tile_items": limit, "min_lane_users": limit, "crawler_width": limit}
     found = co.supported_pairs(touches_of(spark, histories), min_support, **shape)
     assert as_dict(found) == approx(brute_force(histories, min_support))
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators import retrieval
-from shelfrank.operators.skew import lookup_join, number_rows, top_k
+from shelfrank.operators.skew import lookup_join, number_rows, salted_join, top_k
 from shelfrank.plans import features, recommending
 from shelfrank.plans.retrieval import profiles_and_index
 from shelfrank.plans.workspace import Workspace
@@ -33,6 +33,33 @@ def lopsided(spark):
     return spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_balances_a_join_without_adaptive_execution(spark, lopsided, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = spark.range(900).selectExpr("id AS key", "-id AS attribute")
+    joined = salted_join(lopsided, how, key=table)
+    assert_same_rows(joined, lopsided.join(table, "key", how))
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
+@pytest.mark.parametrize("size", [0, 3, 3000])
+def test_salting_keeps_rows_with_null_and_extreme_keys(spark, configure, size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = (None, -(2**63), 7)
+    left = spark.createDataFrame([(n, keys[n % 3]) for n in range(size)], "number int, key long")
+    table = spark.createDataFrame([(key, 1) for key in keys], "key long, attribute int")
+    expected = [(n, keys[n % 3], 1 if n % 3 else None) for n in range(size)]
+    assert rows(salted_join(left, key=table)) == expected
+
+
+def test_a_table_is_broadcast_only_within_the_limit(spark, lopsided, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10KB"})
+    small, large = (spark.range(size).toDF("key") for size in (1000, 100_000))
+    assert "_salt" not in final_plan(salted_join(lopsided, key=small))
+    assert "Broadcast" not in final_plan(salted_join(lopsided, key=large))
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(lopsided, configure):
     configure(SMALL_THRESHOLDS)
     sizes = lopsided.groupBy("key").count()

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,7 +31,9 @@ class Channel:
         return [places[part::count] for part in range(count)]
 
     def deliver(self, places: list[int]) -> None:
-        pq.write_table(self._events.take(places), self._inbox / f"from-{places[0]}.parquet")
+        hidden = self._inbox / ".arriving"
+        pq.write_table(self._events.take(places), hidden)
+        hidden.rename(self._inbox / f"from-{places[0]}.parquet")
 
 
 # The table that each job writes last in a batch, after which nothing else is left to redo.
@@ -70,6 +74,22 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward, tmp_path, mo
     assert len(list(work.glob("live/*/lists/*batch-*"))) == 4
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
+    channel, work = Channel(awkward, tmp_path / "data"), tmp_path / "work"
+    job = events.stream_hourly_traffic
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, channel.data_dir, str(work), every="200 milliseconds")
+        deadline = time.monotonic() + 120
+        for number, part in enumerate(channel.shuffled_parts(2)):
+            channel.deliver(part)
+            commit = work / f"live/hourly_traffic/progress/commits/{number}"
+            while not (commit.exists() or running.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(running.result(), sql_table(awkward, STREAMING_JOBS[job]))
+
+
 def test_invalid_events_are_quarantined_once(spark, awkward, tmp_path):
     stored = events.stream_ingest_feed(spark, awkward, str(tmp_path))
     rejected = Table(spark, f"{tmp_path}/live/ingest/quarantine").read()
