@@ -31,6 +31,7 @@ from shelfrank.operators.skew import (
     top_k,
     union_all,
 )
+from shelfrank.sources.schemas import ITEM_PAIR, USER_ITEM
 from shelfrank.sources.scratch import materialize
 
 MIN_SUPPORT = 1.5
@@ -41,7 +42,6 @@ MIN_LANE_USERS = 1000
 CRAWLER_WIDTH = 2048
 MAX_HELD_BACK = 64
 
-_PAIR = ["item_id", "neighbor_id"]
 _HASH_RANGE = 2**31
 # Sums that decide what may be skipped get this much room for floating-point error.
 _SLACK = 1e-9
@@ -63,7 +63,7 @@ def cooccurrence(touches: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
 
 def merge_cooccurrence(parts: Iterable[DataFrame]) -> DataFrame:
     """Add up unpruned tables that were counted over different users."""
-    return union_all(parts).groupBy(*_PAIR).agg(F.sum("co_weight").alias("co_weight"))
+    return union_all(parts).groupBy(*ITEM_PAIR).agg(F.sum("co_weight").alias("co_weight"))
 
 
 def prune_cooccurrence(pairs: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -73,8 +73,8 @@ def prune_cooccurrence(pairs: DataFrame, min_support: float = MIN_SUPPORT) -> Da
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its items swapped."""
-    ends = F.stack(F.lit(2), "item_id", "neighbor_id", "neighbor_id", "item_id").alias(*_PAIR)
-    return pairs.select(ends, *(name for name in pairs.columns if name not in _PAIR))
+    ends = F.stack(F.lit(2), "item_id", "neighbor_id", "neighbor_id", "item_id").alias(*ITEM_PAIR)
+    return pairs.select(ends, *(name for name in pairs.columns if name not in ITEM_PAIR))
 
 
 def supported_pairs(
@@ -99,7 +99,7 @@ def supported_pairs(
     crawled = materialize(frequent.where(is_crawler))
     held_back = materialize(_within_reserve(crawled, reserve))
     paired = frequent.where(~is_crawler).unionByName(
-        crawled.join(held_back, ["user_id", "item_id"], "left_anti")
+        crawled.join(held_back, USER_ITEM, "left_anti")
     )
     hopeful = materialize(_pairs_above(paired, min_support - reserve - _SLACK, tile_items))
     owed = _held_back_weights(hopeful, held_back, crawled)
@@ -188,12 +188,12 @@ def _within_reserve(crawled: DataFrame, reserve: float) -> DataFrame:
 
 def _held_back_weights(pairs: DataFrame, held_back: DataFrame, crawled: DataFrame) -> DataFrame:
     """One row per pair and crawler who touched both items but was held back on at least one."""
-    ends = both_directions(pairs.select(*_PAIR))
+    ends = both_directions(pairs.select(*ITEM_PAIR))
     suspects = lookup_join(ends, held_back, "item_id", how="inner")
     other_end = crawled.select("user_id", F.col("item_id").alias("neighbor_id"))
     return (
         suspects.join(other_end, ["user_id", "neighbor_id"], "left_semi")
-        .select(*_ascending(*_PAIR), "user_id", F.col("weight").alias("co_weight"))
+        .select(*_ascending(*ITEM_PAIR), "user_id", F.col("weight").alias("co_weight"))
         .distinct()
         .drop("user_id")
     )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.clock import HOURS_PER_DAY
 from shelfrank.operators.skew import lookup_join
-
-_PAIR = ["user_id", "item_id"]
+from shelfrank.sources.schemas import USER_ITEM
 
 
 def novel_truth(truth: DataFrame, known: DataFrame) -> DataFrame:
@@ -16,7 +15,7 @@ def novel_truth(truth: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` holds the distinct ``(user_id, item_id)`` pairs of the history.
     """
-    novel = truth.select(*_PAIR).distinct().join(known, _PAIR, "left_anti")
+    novel = truth.select(*USER_ITEM).distinct().join(known, USER_ITEM, "left_anti")
     returning = known.select("user_id").distinct().withColumn("has_history", F.lit(True))
     return lookup_join(novel, returning, "user_id").fillna({"has_history": False})
 
@@ -27,7 +26,7 @@ def list_hits(lists: DataFrame, wanted: DataFrame, cutoffs: Sequence[int] = ())
     ``hits_at_<cutoff>`` counts only the head of the list. A user without a list stays, with no
     hits; leaving such users out would overstate recall.
     """
-    marked = lists.join(wanted.select(*_PAIR, F.lit(True).alias("hit")), _PAIR, "left")
+    marked = lists.join(wanted.select(*USER_ITEM, F.lit(True).alias("hit")), USER_ITEM, "left")
     listed = marked.groupBy("user_id").agg(
         F.count("*").alias("list_length"),
         F.count("hit").alias("hits"),

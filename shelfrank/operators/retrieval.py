@@ -23,6 +23,7 @@ from shelfrank.operators.skew import (
     top_k,
     union_all,
 )
+from shelfrank.sources.schemas import USER_ITEM
 
 TRAINING_CANDIDATES = 301
 SERVING_CANDIDATES = 326
@@ -176,7 +177,7 @@ def _best_paths(paths: DataFrame, explain: bool) -> DataFrame:
 def label_candidates(candidates: DataFrame, truth: DataFrame) -> DataFrame:
     """Add ``label``: 1 if the user has any event on the item in ``truth``, else 0."""
     touched = truth.select("user_id", "item_id").distinct().withColumn("label", F.lit(1))
-    return binarize_labels(candidates.join(touched, ["user_id", "item_id"], "left"))
+    return binarize_labels(candidates.join(touched, USER_ITEM, "left"))
 
 
 def binarize_labels(candidates: DataFrame) -> DataFrame:

@@ -14,13 +14,11 @@ from shelfrank.operators.index import index_changes, neighbor_index, rounded_wei
 from shelfrank.operators.merging import changed_rows, matching
 from shelfrank.operators.skew import lookup_join, union_all
 from shelfrank.plans.workspace import Workspace
+from shelfrank.sources.schemas import ITEM_PAIR, USER_ITEM
 from shelfrank.sources.scratch import materialize
 
 USER_GROUPS = 8
 
-_PAIR = ["item_id", "neighbor_id"]
-_TOUCH = ["user_id", "item_id"]
-
 
 def item_index(workspace: Workspace, target_day: int) -> DataFrame:
     """Stage: the neighbour index of the training history before ``target_day``."""
@@ -96,8 +94,8 @@ class CooccurrenceState:
 
     def __init__(self, workspace: Workspace, name: str):
         self._users = workspace.training.users
-        self.interactions = workspace.table(f"{name}/interactions", key=_TOUCH)
-        self.pairs = workspace.table(f"{name}/pairs", key=_PAIR)
+        self.interactions = workspace.table(f"{name}/interactions", key=USER_ITEM)
+        self.pairs = workspace.table(f"{name}/pairs", key=ITEM_PAIR)
 
     def start(self, events: DataFrame, tag: str = "initial") -> None:
         """Store the first state, unless there is one."""
@@ -115,11 +113,7 @@ class CooccurrenceState:
         """Count ``events``. After a stop, a repeat with the same ``tag`` does only what is left."""
         if self.pairs.holds(tag):
             return
-        arrived = interactions(events)
-        earlier = matching(self.interactions.read(), events, *_TOUCH)
-        totals = earlier.unionByName(arrived).groupBy(*_TOUCH).agg(F.sum("events").alias("events"))
-        self.interactions.upsert(totals, tag)
-
+        self.interactions.accumulate(interactions(events), tag, events=F.sum)
         affected = self.affected_items(events)
         touches = of_items(co.damped_touches(self.interactions.read(), self._users), affected)
         outdated = lookup_join(
@@ -141,7 +135,7 @@ def refresh_item_index(
     """
     workspace = Workspace(spark, data_dir, work_dir)
     state = CooccurrenceState(workspace, "rolling")
-    index = workspace.table("rolling/index", key=_PAIR)
+    index = workspace.table("rolling/index", key=ITEM_PAIR)
 
     def current_index(sources: DataFrame | None = None) -> DataFrame:
         links = co.both_directions(state.pairs.read())
@@ -162,5 +156,6 @@ def refresh_item_index(
         state.fold_in(arrivals, tag)
         affected = state.affected_items(arrivals)
         old, new = of_items(index.read(), affected), materialize(current_index(affected))
-        index.upsert(changed_rows(old, new, _PAIR), tag, clear=old.join(new, _PAIR, "left_anti"))
+        removed = old.join(new, ITEM_PAIR, "left_anti")
+        index.upsert(changed_rows(old, new, ITEM_PAIR), tag, clear=removed)
     return index_changes(*(index.read(before=f"day-{day}") for day in (new_day, new_day + 1)))

@@ -31,6 +31,10 @@ CANDIDATE_SHARD = _columns(user_id=_LONG, item_id=_LONG, score=_DOUBLE, label=_D
 USER_ATTRIBUTES = ("sex", "age", "ability")
 ITEM_ATTRIBUTES = ("category", "shop", "brand")
 
+# The keys of most derived tables.
+USER_ITEM = ["user_id", "item_id"]
+ITEM_PAIR = ["item_id", "neighbor_id"]
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -12,18 +12,19 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.sources import folders
 from shelfrank.sources.schemas import conform
+from shelfrank.sources.scratch import materialize
 
 # Readers merge upserts on the fly; this many are folded into a new full version.
 UPSERTS_PER_VERSION = 16
 
 _MARKER = "_COMMITTED"
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}, "text": {}}
 
 
@@ -42,11 +43,17 @@ class _Commit(NamedTuple):
         return f"commit={self.number:08d}.{self.kind}.{self.tag}"
 
 
+class _Layout(NamedTuple):
+    schema: StructType
+    key: list[str]
+    file_format: str
+
+
 class Table:
     """A table in the folder ``path``.
 
-    ``key`` names the columns by which :meth:`upsert` replaces rows. The schema is stored with
-    every write, and rows that are appended or upserted are held to it.
+    ``key`` names the columns by which :meth:`upsert` replaces rows. Schema, key and format are
+    stored with every write: a reader needs only the path, and new rows are held to the schema.
     """
 
     def __init__(
@@ -98,7 +105,7 @@ class Table:
             raise ValueError(f"{self.path} has a key; upsert into it")
         if not self.exists():
             return self.replace(frame, tag)
-        schema = self._schema(self._commits[-1])
+        schema = self._layout(self._commits[-1]).schema
         return self._store("append", conform(frame, schema, self.path), schema, tag)
 
     def upsert(
@@ -112,7 +119,7 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         if not self.exists():
             return self.replace(frame, tag)
-        schema = self._schema(self._commits[-1])
+        schema = self._layout(self._commits[-1]).schema
         changes = conform(frame, schema, self.path).withColumn("_live", F.lit(True))
         if clear is not None:
             tombstones = clear.select(*self.key, F.lit(False).alias("_live"))
@@ -122,19 +129,37 @@ class Table:
             self.replace(self.read())
         return self
 
+    def accumulate(self, rows: DataFrame, tag: str, **merges: Callable[[str], Column]) -> "Table":
+        """Upsert ``rows`` combined with the stored ones by key, each column by its aggregate."""
+        if self.holds(tag):
+            return self
+        measures = [merge(name).alias(name) for name, merge in merges.items()]
+        totals = rows.groupBy(*self.key).agg(*measures)
+        if self.exists():
+            arrived = materialize(totals)
+            earlier = self.read().join(arrived, self.key, "left_semi")
+            totals = arrived.unionByName(earlier).groupBy(*self.key).agg(*measures)
+        return self.upsert(totals, tag)
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, now or as they were before the write tagged ``before``."""
         current = self._current(before)
         upserts = [commit for commit in current if commit.kind == "upsert"]
-        schema = self._schema(current[-1])
-        base = self._scan([commit for commit in current if commit not in upserts], schema)
+        schema, key, file_format = self._layout(current[-1])
+
+        def scan(commits: list[_Commit], columns: StructType) -> DataFrame:
+            paths = [f"{self.path}/{commit.folder}" for commit in commits]
+            options = {"basePath": self.path, **_FORMAT_OPTIONS[file_format]}
+            return self.spark.read.load(paths, file_format, columns, **options)
+
+        base = scan([commit for commit in current if commit not in upserts], schema)
         if not upserts:
             return base.select(*schema.names)
-        changes = self._scan(upserts, StructType(list(schema)).add("_live", "boolean"))
-        newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
+        changes = scan(upserts, StructType(list(schema)).add("_live", "boolean"))
+        newest = changes.groupBy(*key).agg(F.max("commit").alias("commit"))
         if len(upserts) > 1:
-            changes = changes.join(newest, [*self.key, "commit"], "left_semi")
-        kept = base.join(newest, self.key, "left_anti").select(*schema.names)
+            changes = changes.join(newest, [*key, "commit"], "left_semi")
+        kept = base.join(newest, key, "left_anti").select(*schema.names)
         return kept.unionByName(changes.where("_live").select(*schema.names))
 
     def superseded(self) -> list[str]:
@@ -150,24 +175,17 @@ class Table:
         versions = [place for place, commit in enumerate(commits) if commit.kind == "full"]
         return commits[max(versions, default=0) :]
 
-    def _schema(self, commit: _Commit) -> StructType:
-        stored = folders.read_text(self.spark, f"{self.path}/{commit.folder}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(stored))
-
-    def _scan(self, commits: list[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.load(
-            [f"{self.path}/{commit.folder}" for commit in commits],
-            format=self._format,
-            schema=schema,
-            basePath=self.path,
-            **_FORMAT_OPTIONS[self._format],
-        )
+    def _layout(self, commit: _Commit) -> _Layout:
+        path = f"{self.path}/{commit.folder}/{_LAYOUT_FILE}"
+        stored = json.loads(folders.read_text(self.spark, path))
+        return _Layout(StructType.fromJson(stored["schema"]), stored["key"], stored["format"])
 
     def _store(self, kind: str, frame: DataFrame, schema: StructType, tag: str | None) -> "Table":
         def write(folder: str) -> None:
             options = _FORMAT_OPTIONS[self._format]
             frame.write.save(folder, self._format, partitionBy=self._partition_by, **options)
-            folders.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
+            layout = {"schema": schema.jsonValue(), "key": self.key, "format": self._format}
+            folders.write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
 
         return self._commit(kind, write, tag)
 

@@ -10,7 +10,7 @@ from shelfrank.operators.merging import matching
 from shelfrank.operators.skew import salted_join
 from shelfrank.operators.user_features import RECENT_DAYS, behavior_counts
 from shelfrank.plans.workspace import Workspace
-from shelfrank.streaming.feed import accumulate, consume, counted_feed
+from shelfrank.streaming.feed import consume, counted_feed
 
 
 def stream_entity_features(
@@ -32,7 +32,7 @@ def stream_entity_features(
         )
         items = matching(workspace.training.items, arrivals, "item_id")
         rows = per_entity(per_item.join(items, "item_id", "left"))
-        accumulate(table, rows, tag, event_count=F.sum, points=F.sum, last_ts=F.max)
+        table.accumulate(rows, tag, event_count=F.sum, points=F.sum, last_ts=F.max)
 
     events = counted_feed(workspace).select("item_id", "behavior", "ts")
     consume(workspace, "entity_features", events, store, every)
@@ -64,7 +64,7 @@ def stream_affinity_windows(
             .agg(F.count("*").alias("event_count"), *behavior_counts())
         )
         rows = daily.withColumn("target_day", target_days).where(F.col("target_day") <= SERVING_DAY)
-        accumulate(table, rows, tag, **sums)
+        table.accumulate(rows, tag, **sums)
 
     events = counted_feed(workspace).select("user_id", "item_id", "behavior", "day")
     consume(workspace, "affinity_windows", events, store, every)

@@ -15,15 +15,14 @@ from shelfrank.operators.metrics import hourly_recall
 from shelfrank.plans.indexing import CooccurrenceState, item_index
 from shelfrank.plans.retrieval import known_items
 from shelfrank.plans.workspace import Workspace
+from shelfrank.sources.schemas import USER_ITEM
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Table
 from shelfrank.streaming.feed import consume, counted_feed, valid_feed
 
-_TOUCH = ["user_id", "item_id"]
-
 
 def _weighted_feed(workspace: Workspace) -> DataFrame:
-    return valid_feed(workspace).select(*_TOUCH, FULL_RAMP.points().alias("points"))
+    return valid_feed(workspace).select(*USER_ITEM, FULL_RAMP.points().alias("points"))
 
 
 def _refresh_profiles(table: Table, arrivals: DataFrame, items: DataFrame, tag: str) -> DataFrame:
@@ -31,7 +30,7 @@ def _refresh_profiles(table: Table, arrivals: DataFrame, items: DataFrame, tag:
     if table.exists():
         earlier = matching(table.read(), arrivals, "user_id")
         arrivals = arrivals.unionByName(earlier.select(*arrivals.columns))
-    peaks = materialize(arrivals.groupBy(*_TOUCH).agg(F.max("points").alias("points")))
+    peaks = materialize(arrivals.groupBy(*USER_ITEM).agg(F.max("points").alias("points")))
     profiles = materialize(retrieval.user_profiles(peaks, matching(items, peaks, "item_id")))
     table.upsert(profiles, tag)
     return profiles
@@ -49,7 +48,7 @@ def stream_user_profiles(
 
     consume(workspace, "user_profiles", _weighted_feed(workspace), store, every)
     peak = FULL_RAMP.weight(F.col("points")).alias("peak_weight")
-    return retrieval.preferences(table.read()).select(*_TOUCH, peak, "preference")
+    return retrieval.preferences(table.read()).select(*USER_ITEM, peak, "preference")
 
 
 def stream_recommendations(
@@ -79,7 +78,7 @@ def stream_cooccurrence(
     workspace = Workspace(spark, data_dir, work_dir)
     state = CooccurrenceState(workspace, "live/cooccurrence")
     state.start(workspace.training.events)
-    arrivals = counted_feed(workspace).select(*_TOUCH)
+    arrivals = counted_feed(workspace).select(*USER_ITEM)
     consume(workspace, "cooccurrence", arrivals, state.fold_in, every)
     return rounded_weights(state.pairs.read())
 
@@ -99,22 +98,22 @@ def stream_recall_monitor(
         f"day_{HOLDOUT_DAY}/all_lists",
         lambda: retrieval.top_candidates(known, item_index(workspace, HOLDOUT_DAY), LIST_LENGTH),
     )
-    pairs = workspace.table("live/recall_monitor/novel_pairs", key=_TOUCH)
+    pairs = workspace.table("live/recall_monitor/novel_pairs", key=USER_ITEM)
     figures = workspace.table("live/recall_monitor/figures")
 
     def store(arrivals: DataFrame, tag: str) -> None:
         history = matching(known, arrivals, "user_id")
         novel = (
             matching(arrivals, history, "user_id")
-            .join(history, _TOUCH, "left_anti")
-            .join(matching(lists, arrivals, *_TOUCH), _TOUCH, "left")
-            .select(*_TOUCH, "hour", F.isnotnull("position").alias("hit"))
+            .join(history, USER_ITEM, "left_anti")
+            .join(matching(lists, arrivals, *USER_ITEM), USER_ITEM, "left")
+            .select(*USER_ITEM, "hour", F.isnotnull("position").alias("hit"))
         )
         figures.replace(hourly_recall(pairs.upsert(novel, tag).read()), tag)
 
     first_touches = (
         day_window(valid_feed(workspace), HOLDOUT_DAY, HOLDOUT_DAY)
-        .groupBy(*_TOUCH)
+        .groupBy(*USER_ITEM)
         .agg(F.min(clock.hour_of_day()).alias("hour"))
     )
     consume(workspace, "recall_monitor", first_touches, store, every)

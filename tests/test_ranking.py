@@ -141,7 +141,7 @@ def test_the_production_lists_are_the_best_blends_filled_up(spark, market, marke
     assert_same_rows(lists.where("source = 'ranked'").select(*columns), best.select(*columns))
     fills = f"FROM ({recommending_sql.RETRIEVAL_LISTS}) WHERE source != 'retrieval'"
     assert_same_rows(lists.where("blend IS NULL").drop("blend"), sql_table(market, fills))
-    lines = Table(spark, f"{tmp_path}/out", file_format="text").read()
+    lines = Table(spark, f"{tmp_path}/out").read()
     assert lines.count() == lists.select("user_id").distinct().count()
 
 
