@@ -13,6 +13,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests of executor loss may hit one stage several times before they notice.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Far from UTC and with daylight saving: no result may depend on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
