@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -13,6 +14,24 @@ from shelfrank.session import build_session
 
 _PREVIEW_ROWS = 20
 
+_OPTION_HELP = {
+    "data_dir": "the folder with the input tables",
+    "serving_dir": "a folder with the serving dataset, if it is not in the data folder",
+    "work_dir": "where stages and tables are kept; without it, nothing outlasts the job",
+    "output_dir": "where the result files go; by default into the work folder",
+    "target_day": "the day to predict; only earlier days are used",
+    "first_target_day": "the first day to make a snapshot for",
+    "last_target_day": "the last day to make a snapshot for",
+    "new_day": "the day whose events are folded in",
+    "recent_from": "the first day of the recent period",
+    "list_length": "the number of candidates per user",
+    "candidate_files": "a folder or pattern of CSV files with labelled candidates",
+    "first_model": "a LightGBM or CatBoost file to use as the main ranker",
+    "second_model": "a LightGBM or CatBoost file to use as the second ranker",
+    "restart_after": "the stage after which the run stops and resumes",
+    "every": "keep running, and look for new files at this interval, such as '1 minute'",
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions of the job packages whose parameters start with ``spark, data_dir``."""
@@ -46,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
                 type=parameter.annotation if parameter.annotation in (int, float) else str,
                 required=is_required,
                 default=None if is_required else parameter.default,
+                help=_OPTION_HELP[parameter.name],
             )
         command.add_argument("--save", help="write the result to this new folder, as Parquet")
     return parser
@@ -55,6 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if save:
         result.write.parquet(save)

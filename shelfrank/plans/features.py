@@ -87,14 +87,15 @@ def affinity_features(workspace: Workspace, target_day: int) -> DataFrame:
     """Stage: the training users' affinities, stored in one partition per dimension."""
     return workspace.stage(
         f"day_{target_day}/features/affinity",
-        lambda: _affinity(workspace.training, target_day),
+        lambda: _affinity(workspace, workspace.training, target_day),
         partition_by=["dimension"],
     )
 
 
-def _affinity(dataset: PreparedDataset, target_day: int) -> DataFrame:
+def _affinity(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:
     history, end = dataset.history(target_day), dataset.history_end(target_day)
-    return user_affinity(history, dataset.items, dataset.ramp, target_day, end)
+    recent_days = workspace.settings.recent_days
+    return user_affinity(history, dataset.items, dataset.ramp, target_day, end, recent_days)
 
 
 def _per_item(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:
@@ -130,7 +131,7 @@ def _with_serving_features(
         [
             lambda: materialize(candidates()),
             lambda: _per_item(workspace, serving, target_day),
-            lambda: materialize(_affinity(serving, target_day)),
+            lambda: materialize(_affinity(workspace, serving, target_day)),
         ],
     )
     return assemble_features(rows, serving.users, per_item, affinity)

@@ -24,9 +24,10 @@ def item_index(workspace: Workspace, target_day: int) -> DataFrame:
     """Stage: the neighbour index of the training history before ``target_day``."""
 
     def build() -> DataFrame:
-        history = workspace.training.interactions(target_day)
-        pairs = co.supported_pairs(co.damped_touches(history, workspace.training.users))
-        return neighbor_index(co.both_directions(pairs), item_popularity(history))
+        history, settings = workspace.training.interactions(target_day), workspace.settings
+        touches = co.damped_touches(history, workspace.training.users)
+        links = co.both_directions(co.supported_pairs(touches, settings.min_support))
+        return neighbor_index(links, item_popularity(history), settings.neighbor_cap)
 
     return workspace.stage(f"day_{target_day}/index", build)
 
@@ -77,10 +78,8 @@ def merge_and_prune_cooccurrence(
     merged = workspace.stage(
         "cooccurrence/merged", lambda: co.merge_cooccurrence(partial_cooccurrence(workspace))
     )
-    return workspace.stage(
-        "cooccurrence/pruned",
-        lambda: co.both_directions(rounded_weights(co.prune_cooccurrence(merged))),
-    )
+    kept = co.prune_cooccurrence(merged, workspace.settings.min_support)
+    return workspace.stage("cooccurrence/pruned", lambda: co.both_directions(rounded_weights(kept)))
 
 
 class CooccurrenceState:
@@ -94,6 +93,7 @@ class CooccurrenceState:
 
     def __init__(self, workspace: Workspace, name: str):
         self._users = workspace.training.users
+        self._min_support = workspace.settings.min_support
         self.interactions = workspace.table(f"{name}/interactions", key=USER_ITEM)
         self.pairs = workspace.table(f"{name}/pairs", key=ITEM_PAIR)
 
@@ -102,7 +102,7 @@ class CooccurrenceState:
         self.interactions.replace(interactions(events), tag)
         if not self.pairs.exists():
             touches = co.damped_touches(self.interactions.read(), self._users)
-            self.pairs.replace(co.supported_pairs(touches))
+            self.pairs.replace(co.supported_pairs(touches, self._min_support))
 
     def affected_items(self, events: DataFrame) -> DataFrame:
         """The items whose pairs or popularity change with ``events``, once those are counted."""
@@ -122,7 +122,7 @@ class CooccurrenceState:
             "neighbor_id",
             how="left_semi",
         )
-        self.pairs.upsert(co.supported_pairs(touches), tag, clear=outdated)
+        self.pairs.upsert(co.supported_pairs(touches, self._min_support), tag, clear=outdated)
 
 
 def refresh_item_index(
@@ -140,7 +140,8 @@ def refresh_item_index(
     def current_index(sources: DataFrame | None = None) -> DataFrame:
         links = co.both_directions(state.pairs.read())
         links = links if sources is None else of_items(links, sources)
-        return neighbor_index(links, item_popularity(state.interactions.read()))
+        popularity = item_popularity(state.interactions.read())
+        return neighbor_index(links, popularity, workspace.settings.neighbor_cap)
 
     started = (day for day in range(LOG_DAYS) if state.interactions.holds(f"before-{day}"))
     first_day = next(started, new_day)

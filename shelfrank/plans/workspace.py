@@ -9,14 +9,17 @@ from shelfrank.concurrency import shared_property
 from shelfrank.functions.weights import DecayRamp
 from shelfrank.operators.events import day_ends, temporal_split, valid_events
 from shelfrank.operators.histories import interactions
+from shelfrank.plans.settings import Settings
 from shelfrank.sources import folders, schemas
 from shelfrank.sources.datasets import Dataset
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.tables import Table
 
+_CLAIMS = "_BUILT_FROM"
+
 
 class StaleWorkFolder(RuntimeError):
-    """The work folder holds stages that were built from other training data."""
+    """The work folder holds stages that were built from other training data or settings."""
 
 
 class PreparedDataset(Dataset):
@@ -88,6 +91,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.root = work_dir or scratch_folder(spark)
+        self.settings = Settings.of_folder(spark, self.root)
         self.training = PreparedDataset.open(spark, data_dir, "training")
         self.serving = PreparedDataset.open(spark, serving_dir or data_dir, "serving")
         self._is_claimed = work_dir is None
@@ -115,13 +119,15 @@ class Workspace:
             return table if table.exists() else fill(table)
 
     def _claim(self) -> None:
-        """Tie the work folder to the training data. A scorer that has no such data just loads."""
-        path = f"{self.root}/_TRAINING_DATA"
-        with self._locks.setdefault(path, Lock()):
-            if not self._is_claimed and (fingerprint := self.training.fingerprint()):
-                claims = folders.entries(self.spark, path)
-                if not claims:
-                    folders.write_text(self.spark, f"{path}/{fingerprint}")
-                elif claims != [fingerprint]:
-                    raise StaleWorkFolder(f"{self.root} was built from other training data")
+        """Tie the work folder to its settings and, unless it only serves, to the training data."""
+        with self._locks.setdefault(_CLAIMS, Lock()):
+            if self._is_claimed:
+                return
+            facts = {"settings": repr(self.settings), "training_data": self.training.fingerprint()}
+            for name, fact in facts.items():
+                path = f"{self.root}/{_CLAIMS}/{name}"
+                if fact and not folders.exists(self.spark, path):
+                    folders.write_text(self.spark, path, fact)
+                elif fact and folders.read_text(self.spark, path) != fact:
+                    raise StaleWorkFolder(f"{self.root} was built from other {name}")
             self._is_claimed = True

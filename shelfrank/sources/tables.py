@@ -8,6 +8,8 @@ writer at a time.
 """
 
 import json
+import logging
+import time
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
@@ -20,6 +22,8 @@ from shelfrank.sources import folders
 from shelfrank.sources.schemas import conform
 from shelfrank.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # Readers merge upserts on the fly; this many are folded into a new full version.
 UPSERTS_PER_VERSION = 16
 
@@ -190,10 +194,14 @@ class Table:
         return self._commit(kind, write, tag)
 
     def _commit(self, kind: str, write: Callable[[str], None], tag: str | None) -> "Table":
-        if not self.holds(tag):
-            self._last_number += 1
-            commit = _Commit(self._last_number, kind, tag or "untagged")
-            write(f"{self.path}/{commit.folder}")
-            folders.write_text(self.spark, f"{self.path}/{commit.folder}/{_MARKER}")
-            self._commits.append(commit)
+        if self.holds(tag):
+            _log.info("%s already holds %s", self.path, tag)
+            return self
+        self._last_number += 1
+        commit = _Commit(self._last_number, kind, tag or "untagged")
+        folder, start = f"{self.path}/{commit.folder}", time.monotonic()
+        write(folder)
+        folders.write_text(self.spark, f"{folder}/{_MARKER}")
+        self._commits.append(commit)
+        _log.info("wrote %s in %.1f s", folder, time.monotonic() - start)
         return self

@@ -8,7 +8,7 @@ from shelfrank.functions.weights import BEHAVIORS, FULL_RAMP
 from shelfrank.operators.events import per_entity
 from shelfrank.operators.merging import matching
 from shelfrank.operators.skew import salted_join
-from shelfrank.operators.user_features import RECENT_DAYS, behavior_counts
+from shelfrank.operators.user_features import behavior_counts
 from shelfrank.plans.workspace import Workspace
 from shelfrank.streaming.feed import consume, counted_feed
 
@@ -53,7 +53,7 @@ def stream_affinity_windows(
     key = ["target_day", "user_id", "category"]
     table = workspace.table("live/affinity_windows/counts", key=key)
     categories = workspace.training.items.where(F.isnotnull("category"))
-    farthest, nearest = RECENT_DAYS
+    farthest, nearest = workspace.settings.recent_days
     target_days = F.explode(F.sequence(F.col("day") + nearest, F.col("day") + farthest))
     sums = dict.fromkeys(["event_count", *(f"count_{behavior}" for behavior in BEHAVIORS)], F.sum)
 
