@@ -24,13 +24,14 @@ def stream_ingest_feed(
 ) -> DataFrame:
     """Load the feed into an enriched event table exactly once, quarantining invalid events."""
     workspace = Workspace(spark, data_dir, work_dir)
+    all_users, catalog = workspace.training.users, workspace.training.items
     table = workspace.table("live/ingest/events", partition_by=["day"])
     quarantine = workspace.table("live/ingest/quarantine")
 
     def store(arrivals: DataFrame, tag: str) -> None:
         quarantine.append(invalid_events(arrivals), tag)
-        users = matching(workspace.training.users, arrivals, "user_id")
-        items = matching(workspace.training.items, arrivals, "item_id")
+        users = matching(all_users, arrivals, "user_id")
+        items = matching(catalog, arrivals, "item_id")
         table.append(enrich(valid_events(arrivals).drop("received_ts"), users, items), tag)
 
     consume(workspace, "ingest", read_feed(workspace).dropDuplicates(["event_id"]), store, every)

@@ -22,6 +22,7 @@ def stream_entity_features(
     everyone with every batch, so that is worked out on reading.
     """
     workspace = Workspace(spark, data_dir, work_dir)
+    catalog = workspace.training.items
     table = workspace.table("live/entity_features/features", key=["entity", "entity_id"])
 
     def store(arrivals: DataFrame, tag: str) -> None:
@@ -30,7 +31,7 @@ def stream_entity_features(
             F.sum(FULL_RAMP.points()).alias("points"),
             F.max("ts").alias("last_ts"),
         )
-        items = matching(workspace.training.items, arrivals, "item_id")
+        items = matching(catalog, arrivals, "item_id")
         rows = per_entity(per_item.join(items, "item_id", "left"))
         table.accumulate(rows, tag, event_count=F.sum, points=F.sum, last_ts=F.max)
 

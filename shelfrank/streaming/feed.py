@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators.events import valid_events
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources import folders, schemas
+from shelfrank.sources.datasets import read_table
 from shelfrank.sources.scratch import materialize, scratch_scope
 
 FEED_TABLE = "behavior_feed.parquet"
@@ -29,7 +30,12 @@ _starting = Lock()
 
 def read_feed(workspace: Workspace) -> DataFrame:
     """The feed as a stream, redeliveries and invalid events included."""
-    spark = workspace.spark
+    spark, path = workspace.spark, f"{workspace.data_dir}/{FEED_TABLE}"
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(path)
+    if any(not name.startswith((".", "_")) for name in folders.entries(spark, path)):
+        # A stream would read a missing column as nulls and find every event invalid.
+        read_table(spark, path, schemas.FEED)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schemas.FEED).option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the name matches a single file as well as a folder that files arrive in.
@@ -58,6 +64,8 @@ def consume(
     Progress is kept in the work folder. After a stop, Spark replays the unfinished batch under
     the same tag, and tables skip the writes they already hold. The call returns once the feed is
     caught up, unless ``every`` gives an interval such as ``"1 minute"`` at which to keep going.
+
+    Scratch data made by ``apply`` is removed after each batch, so open inputs beforehand.
     """
 
     def handle(batch: DataFrame, number: int) -> None:

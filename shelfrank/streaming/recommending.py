@@ -41,10 +41,11 @@ def stream_user_profiles(
 ) -> DataFrame:
     """Keep every user's peak weights and normalised item preferences current."""
     workspace = Workspace(spark, data_dir, work_dir)
+    catalog = workspace.training.items
     table = workspace.table("live/user_profiles/profiles", key=["user_id"])
 
     def store(arrivals: DataFrame, tag: str) -> None:
-        _refresh_profiles(table, arrivals, workspace.training.items, tag)
+        _refresh_profiles(table, arrivals, catalog, tag)
 
     consume(workspace, "user_profiles", _weighted_feed(workspace), store, every)
     peak = FULL_RAMP.weight(F.col("points")).alias("peak_weight")

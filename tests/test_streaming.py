@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfrank.sources.schemas import SchemaMismatch
 from shelfrank.sources.tables import Table
-from shelfrank.streaming import events, feed, recommending
+from shelfrank.streaming import events, features, feed, recommending
 from tests.definitions import STREAMING_JOBS
 from tests.support import assert_same_rows, at, rows, sql_table, stop_before_commit, write_tables
 
@@ -90,6 +91,35 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path
     assert_same_rows(running.result(), sql_table(awkward, STREAMING_JOBS[job]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [events.stream_ingest_feed, features.stream_entity_features, recommending.stream_user_profiles],
+)
+def test_tables_parsed_from_csv_outlast_the_first_batch(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(feed, "BATCH_BYTES_PER_CORE", 1)
+    source = write_tables(
+        tmp_path / "source",
+        shoppers=[(7, 1, 30, 2)],
+        item_catalog=[(10, 1, 2, 3)],
+        behavior_feed=[(1, 7, 10, "pv", at(2), at(2)), (2, 7, 10, "cart", at(3), at(3))],
+    )
+    channel = Channel(source, tmp_path / "data")
+    files = {"user.csv": "7,1,30,2", "item.csv": "10,1,2,3", "user_behavior.csv": ""}
+    for name, text in files.items():
+        Path(channel.data_dir, name).write_text(text)
+    channel.deliver([0])
+    channel.deliver([1])
+    assert_same_rows(job(spark, channel.data_dir), sql_table(source, STREAMING_JOBS[job]))
+
+
+def test_a_missing_or_misshapen_feed_stops_the_job(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        events.stream_daily_hot_items(spark, str(tmp_path))
+    spark.range(1).toDF("event_id").write.parquet(str(tmp_path / feed.FEED_TABLE))
+    with pytest.raises(SchemaMismatch, match="received_ts"):
+        events.stream_daily_hot_items(spark, str(tmp_path))
+
+
 def test_invalid_events_are_quarantined_once(spark, awkward, tmp_path):
     stored = events.stream_ingest_feed(spark, awkward, str(tmp_path))
     rejected = Table(spark, f"{tmp_path}/live/ingest/quarantine").read()
