@@ -131,7 +131,8 @@ def refresh_item_index(
     """Fold one more day into the stored co-occurrence and index, and report every row's change.
 
     The first call also stores the state for the days before, and later calls first catch up on
-    days that were skipped. Only changed rows of the index are written.
+    days that were skipped. A day is read once, so wait for its late events before folding it in.
+    Only changed rows of the index are written.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     state = CooccurrenceState(workspace, "rolling")

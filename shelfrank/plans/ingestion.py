@@ -14,14 +14,14 @@ from shelfrank.plans.workspace import PreparedDataset, Workspace
 from shelfrank.sources import delivery, folders, schemas
 from shelfrank.sources.datasets import read_table
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import Table
+from shelfrank.sources.tables import Table, content_tag
 
 
 def _delivered_lines(workspace: Workspace, file_name: str, ordered: bool) -> tuple[DataFrame, str]:
     """Lay one delivered file out on disk. Returns its lines and the tag of the delivery."""
     spark, path = workspace.spark, f"{workspace.data_dir}/csv_lines.parquet"
-    tag = folders.fingerprint(spark, path)
-    lines = delivery.file_lines(read_table(spark, path, schemas.DELIVERY_LINES), file_name, ordered)
+    delivered = read_table(spark, path, schemas.DELIVERY_LINES)
+    tag, lines = content_tag(delivered), delivery.file_lines(delivered, file_name, ordered)
     landed = workspace.table(f"landing/{tag}/{file_name}", file_format="text").replace(lines, tag)
     return delivery.read_lines(spark, landed.location()), tag
 
@@ -131,7 +131,7 @@ def merge_shoppers(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def append_log(table: Table, name: str, dataset: PreparedDataset) -> None:
     """Append a dataset's valid events, unless the table already holds this very log."""
     rows = dataset.events.select(F.lit(name).alias("dataset"), "*")
-    table.append(rows, f"{name}-{folders.fingerprint(table.spark, dataset.log_path)}")
+    table.append(rows, f"{name}-{content_tag(rows)}")
 
 
 def append_logs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -32,6 +32,13 @@ _LAYOUT_FILE = "_layout.json"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}, "text": {}}
 
 
+def content_tag(rows: DataFrame) -> str:
+    """A tag that depends only on the rows, so a delivery is recognised even under another name."""
+    digest = F.xxhash64(*rows.columns).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(digest)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 class _Commit(NamedTuple):
     number: int
     kind: str

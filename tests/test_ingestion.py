@@ -1,6 +1,7 @@
 """Quarantines, schema checks, CSV datasets, and loading the same thing twice."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -59,6 +60,13 @@ def test_loading_again_writes_nothing(spark, awkward, tmp_path, job):
     assert files_in(tmp_path) == written
 
 
+@pytest.mark.parametrize("job", [ingestion.ingest_behavior_files, ingestion.append_logs])
+def test_a_copy_of_loaded_events_adds_no_rows(spark, awkward, tmp_path, job):
+    copy = shutil.copytree(awkward, tmp_path / "sent-again")
+    first = job(spark, awkward, str(tmp_path / "work")).toArrow()
+    assert_same_rows(job(spark, str(copy), str(tmp_path / "work")), first)
+
+
 def test_a_later_delivery_adds_events_and_updates_users(spark, tmp_path):
     work = str(tmp_path / "work")
     view = ("user_behavior.csv", "1,2,pv,3")
