@@ -101,18 +101,46 @@ class ItemSide:
 def assemble_features(
     candidates: DataFrame, users: DataFrame, item_features: DataFrame, affinity: DataFrame
 ) -> DataFrame:
-    """Attach user attributes, :meth:`ItemSide.per_item` and affinities. A miss gives nulls."""
-    rows = salted_join(candidates, user_id=age_buckets(users), item_id=item_features)
-    peers = {
-        f"user_to_{name}_count": F.try_element_at(f"events_by_{name}", F.col(name))
-        for name in USER_ATTRIBUTES
-    }
-    rows = rows.withColumns(peers).drop(*(f"events_by_{name}" for name in USER_ATTRIBUTES))
+    """Attach user attributes, :meth:`ItemSide.per_item` and affinities. A miss gives nulls.
+
+    The item's many features are joined last, so they are never shuffled with the candidates.
+    Each table passes through the joins as one array, and all are unpacked in a single projection
+    that Spark does not fuse with the joins. Fused over so many columns, the generated code takes
+    the JVM longer to compile than most runs last.
+    """
+    shelves = item_features.select("item_id", *ITEM_ATTRIBUTES)
+    rows = salted_join(candidates, user_id=age_buckets(users), item_id=shelves)
+    features = []
+
     measures = affinity.drop("user_id", "dimension", "dimension_id").columns
+    endings = {"event_count": "count", "weight_sum": "sum"}
     for dimension in ITEM_ATTRIBUTES:
-        short = {"event_count": "count", "weight_sum": "sum"}
-        names = {name: f"user_to_{dimension}_{short.get(name, name)}" for name in measures}
+        names = {name: f"user_to_{dimension}_{endings.get(name, name)}" for name in measures}
         table = affinity.where(F.col("dimension") == dimension).drop("dimension")
         table = table.withColumnsRenamed({"dimension_id": dimension, **names})
-        rows = rows.join(table, ["user_id", dimension], "left")
-    return rows
+        packed, unpacking = _packed(table, ["user_id", dimension], f"of_{dimension}")
+        rows = rows.join(packed, ["user_id", dimension], "left")
+        features += unpacking
+
+    audiences = {name: f"events_by_{name}" for name in USER_ATTRIBUTES}
+    per_item = item_features.drop(*ITEM_ATTRIBUTES)
+    packed, unpacking = _packed(per_item, ["item_id", *audiences.values()], "of_item")
+    rows = salted_join(rows, origin=candidates, item_id=packed)
+    # The lambda is what keeps the projection out of whole-stage code generation.
+    peers = [
+        f"get(map_values(map_filter({counts}, (kind, events) -> kind = {name})), 0)"
+        f" AS user_to_{name}_count"
+        for name, counts in audiences.items()
+    ]
+    return rows.selectExpr(*candidates.columns, *USER_ATTRIBUTES, *unpacking, *peers, *features)
+
+
+def _packed(table: DataFrame, kept: list[str], name: str) -> tuple[DataFrame, list[str]]:
+    """``table`` with its other columns as one array, and the expressions that restore them."""
+    columns = table.drop(*kept).dtypes
+    values = ", ".join(f"double({column})" for column, _ in columns)
+    unpacking = [
+        f"CAST({name}[{place}] AS {kind}) AS {column}"
+        for place, (column, kind) in enumerate(columns)
+    ]
+    return table.selectExpr(*kept, f"array({values}) AS {name}"), unpacking

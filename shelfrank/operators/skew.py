@@ -19,21 +19,23 @@ _SAMPLED_SHARE = 0.01
 _SALTS_PER_PARTITION = 16
 
 
-def salted_join(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
+def salted_join(
+    rows: DataFrame, how: str = "left", *, origin: DataFrame | None = None, **tables: DataFrame
+) -> DataFrame:
     """Join each of ``tables`` on the integer column it is passed as, spreading out hot keys.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of the hottest
     keys are dealt over many partitions, and only the table's rows for those keys are repeated.
     Finding them takes a pass over one column, so this is for ``rows`` that come straight from
-    files; :func:`lookup_join` is for rows that are costly to produce.
+    files, or that only add columns to such an ``origin``. Otherwise use :func:`lookup_join`.
     """
-    joined = rows
+    joined, origin = rows, rows if origin is None else origin
     for key, table in tables.items():
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
             continue
-        salts = _salt_counts(rows, key)
-        dealt = joined.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        salts = _salt_counts(origin, key)
+        dealt = joined.withColumn("_salt", F.pmod(F.hash(*origin.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = dealt.join(repeated, [key, "_salt"], how).drop("_salt")
     return _own_columns_first(joined, rows)

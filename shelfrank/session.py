@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions, shuffles report only average block sizes and would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Fused over dozens of feature columns, generated methods take the JVM very long to compile.
-    "spark.sql.codegen.maxFields": "32",
     # One job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.
