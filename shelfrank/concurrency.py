@@ -2,16 +2,21 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
 from typing import Any
+from weakref import WeakValueDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_path_locks = WeakValueDictionary()
+_path_locks_guard = Lock()
+
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run ``actions`` at once and return their results in order.
@@ -27,6 +32,12 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [action.result() for action in running]
 
 
+def exclusive(path: str) -> AbstractContextManager:
+    """The lock with which all jobs of this process take turns at ``path``."""
+    with _path_locks_guard:
+        return _path_locks.setdefault(path, Lock())
+
+
 class shared_property(cached_property):
     """A cached property that actions running side by side compute only once between them."""
 

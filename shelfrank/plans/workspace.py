@@ -5,7 +5,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.concurrency import shared_property
+from shelfrank.concurrency import exclusive, shared_property
 from shelfrank.functions.weights import DecayRamp
 from shelfrank.operators.events import day_ends, temporal_split, valid_events
 from shelfrank.operators.histories import interactions
@@ -95,14 +95,10 @@ class Workspace:
         self.training = PreparedDataset.open(spark, data_dir, "training")
         self.serving = PreparedDataset.open(spark, serving_dir or data_dir, "serving")
         self._is_claimed = work_dir is None
-        self._tables: dict[str, Table] = {}
-        self._locks: dict[str, Lock] = {}
 
     def table(self, name: str, **layout) -> Table:
         """The stored table ``name``; see :class:`Table` for the layout options."""
-        if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", **layout)
-        return self._tables[name]
+        return Table(self.spark, f"{self.root}/{name}", **layout)
 
     def stage(self, name: str, build: Callable[[], DataFrame], **layout) -> DataFrame:
         """The stored rows of a stage, calling ``build`` only if they are not there yet."""
@@ -114,13 +110,13 @@ class Workspace:
 
     def _finished(self, name: str, fill: Callable[[Table], Table], layout: dict) -> Table:
         self._claim()
-        with self._locks.setdefault(name, Lock()):
+        with exclusive(f"{self.root}/{name}"):
             table = self.table(name, **layout)
             return table if table.exists() else fill(table)
 
     def _claim(self) -> None:
         """Tie the work folder to its settings and, unless it only serves, to the training data."""
-        with self._locks.setdefault(_CLAIMS, Lock()):
+        with exclusive(f"{self.root}/{_CLAIMS}"):
             if self._is_claimed:
                 return
             facts = {"settings": repr(self.settings), "training_data": self.training.fingerprint()}

@@ -1,7 +1,11 @@
 """Fixtures that all test modules share."""
 
+from functools import partial
+
 import pytest
 
+from shelfrank.concurrency import side_by_side
+from shelfrank.plans import embedding, ranking
 from shelfrank.session import build_session
 from tests import samples
 from tests.support import shared_data, write_tables
@@ -50,6 +54,14 @@ def market_work(tmp_path_factory) -> str:
     return str(tmp_path_factory.mktemp("market-work"))
 
 
+@pytest.fixture(scope="session")
+def trained(spark, market, market_work) -> dict:
+    """The results of the jobs that train full-size rankers. Together they take as long as one."""
+    jobs = (ranking.blend_ranker_scores, ranking.tune_ranker, embedding.rank_with_embedding_feature)
+    runs = [partial(job, spark, market, market_work) for job in jobs]
+    return dict(zip(jobs, side_by_side(spark, runs)))
+
+
 @pytest.fixture(scope="session")
 def small_shop(tmp_path_factory) -> str:
     """Sixteen events whose results were worked out by hand."""

@@ -93,8 +93,8 @@ def test_a_zero_probability_blends_to_zero(spark):
     assert rows(pairs.select(*blends).distinct()) == [(0.0, 0.0, 0.0)]
 
 
-def test_blends_follow_from_the_two_probabilities(spark, market, market_work):
-    scored = ranking.blend_ranker_scores(spark, market, market_work)
+def test_blends_follow_from_the_two_probabilities(market, trained):
+    scored = trained[ranking.blend_ranker_scores]
     expected = f"SELECT user_id, item_id FROM ({retrieval_sql.SERVING_CANDIDATES})"
     assert_same_rows(scored.select("user_id", "item_id"), sql_table(market, expected))
     found = scored.toPandas().sort_values(["blend", "item_id"], ascending=[False, True])
@@ -158,8 +158,8 @@ def test_offline_evaluation_and_the_comparison_of_blends(spark, market, market_w
     assert methods.recall.between(methods.recall["retrieval"], exact.candidate_recall).all()
 
 
-def test_tuning_stores_the_model_that_validates_best(spark, market, market_work):
-    trials = ranking.tune_ranker(spark, market, market_work).toPandas()
+def test_tuning_stores_the_model_that_validates_best(spark, market, market_work, trained):
+    trials = trained[ranking.tune_ranker].toPandas()
     assert set(zip(trials.depth, trials.rounds)) == {(d, r) for d in (3, 5) for r in (30, 100, 300)}
     day_14, day_15 = (
         sql_frame(market, f"FROM {retrieval_sql.labelled_candidates('behavior_log', day)}")
