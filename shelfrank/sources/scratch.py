@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def lasting_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder that lasts until Spark exits."""
+    return OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/shelfrank-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts until Spark exits or the enclosing :func:`scratch_scope` ends."""
-    folder = OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/shelfrank-{uuid.uuid4().hex}")
+    folder = lasting_folder(spark)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder.path
@@ -55,6 +61,24 @@ def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame
     to another session.
     """
     spark = into or frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(spark), spark)
+
+
+def releases_scratch(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize the result of ``step``, then remove all that it materialized on the way.
+
+    The first argument of ``step`` has to be a DataFrame.
+    """
+
+    @wraps(step)
+    def tidy_step(first: DataFrame, *others, **options) -> DataFrame:
+        folder = scratch_folder(first.sparkSession)
+        with scratch_scope():
+            return _stored(step(first, *others, **options), folder, first.sparkSession)
+
+    return tidy_step
+
+
+def _stored(frame: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{folder}/rows")
