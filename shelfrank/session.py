@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +24,16 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("shelfrank").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session leaves open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
