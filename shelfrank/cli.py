@@ -5,13 +5,16 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelfrank import plans, streaming
 from shelfrank.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PREVIEW_ROWS = 20
 
 _OPTION_HELP = {
@@ -20,39 +23,51 @@ _OPTION_HELP = {
     "work_dir": "where stages and tables are kept; without it, nothing outlasts the job",
     "output_dir": "where the result files go; by default into the work folder",
     "target_day": "the day to predict; only earlier days are used",
-    "first_target_day": "the first day to make a snapshot for",
-    "last_target_day": "the last day to make a snapshot for",
+    "first_target_day": "the first of several target days",
+    "last_target_day": "the last of several target days",
     "new_day": "the day whose events are folded in",
     "recent_from": "the first day of the recent period",
     "list_length": "the number of candidates per user",
     "candidate_files": "a folder or pattern of CSV files with labelled candidates",
-    "first_model": "a LightGBM or CatBoost file to use as the main ranker",
-    "second_model": "a LightGBM or CatBoost file to use as the second ranker",
+    "model_file": "a saved ranker, or a LightGBM or CatBoost file, to be measured",
+    "first_model": "a saved ranker, or a LightGBM or CatBoost file, to use as the main ranker",
+    "second_model": "a saved ranker, or a LightGBM or CatBoost file, to use as the second ranker",
     "restart_after": "the stage after which the run stops and resumes",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of the job packages whose parameters start with ``spark, data_dir``."""
-    modules = [
+def find_jobs() -> Jobs:
+    """The batch and streaming jobs of the recommender."""
+    return jobs_in(
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
-    ]
+        if not module.name.endswith("_sql")
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """The functions of ``modules`` whose parameters start with ``spark, data_dir``."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
     }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of the recommender's command line."""
+    return parser_for("shelfrank", find_jobs(), _OPTION_HELP)
+
+
+def parser_for(program: str, jobs: Jobs, option_help: dict[str, str]) -> argparse.ArgumentParser:
     """A parser whose result holds the chosen ``job``, ``save`` and the job's own arguments."""
-    parser = argparse.ArgumentParser(prog="shelfrank", description="Run a recommendation job.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -65,15 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
                 type=parameter.annotation if parameter.annotation in (int, float) else str,
                 required=is_required,
                 default=None if is_required else parameter.default,
-                help=_OPTION_HELP[parameter.name],
+                help=option_help[parameter.name],
             )
         command.add_argument("--save", help="write the result to this new folder, as Parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run a job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
