@@ -44,6 +44,11 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """A binary array as Python values, several times faster than Arrow's own conversion."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def multipliers(count: int, purpose: str) -> np.ndarray:
     """Odd 64-bit constants for hashing, the same on every machine and unrelated across purposes."""
     drawn = (xxhash.xxh64_intdigest(purpose.encode(), seed) | 1 for seed in range(count))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfrank.llm import files
-from shelfrank.llm.arrays import binary_array, offsets_of, weighted_slices
+from shelfrank.llm.arrays import binary_array, byte_strings, offsets_of, weighted_slices
 from shelfrank.llm.corpus import doc_id, whole_text
 from shelfrank.llm.seekable import FrameReader, FrameWriter
 from shelfrank.llm.tasks import SLICE_BYTES, Batches, bounded_broadcast, map_batches, slices, tuples
@@ -70,7 +70,7 @@ class TextEncoder:
             ids = [encoding.ids for encoding in found]
             flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
             offsets = offsets_of(list(map(len, ids))) * TOKEN_ID.itemsize
-            packed += binary_array(flat, offsets).to_pylist()
+            packed += byte_strings(binary_array(flat, offsets))
         return packed
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.arrays import binary_array, flat_bytes
+from shelfrank.llm.arrays import binary_array, byte_strings, flat_bytes
 
 # Token ids travel in binary columns, packed as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -60,16 +60,19 @@ class WordCache:
         content, text_offsets = flat_bytes(texts)
         starts = word_starts(content, text_offsets)
         words = binary_array(content, starts).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = pa.array(self._look_up(byte_strings(words.dictionary)), pa.large_binary())
         ids, word_offsets = flat_bytes(distinct.take(words.indices))
         return binary_array(ids, word_offsets[np.searchsorted(starts, text_offsets)])
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._bytes > self._max_bytes:
             self._known, self._bytes = {}, 0
-        known = self._known
-        if new := [word for word in words if word not in known]:
+        found = list(map(self._known.get, words))
+        if missing := [place for place, ids in enumerate(found) if ids is None]:
+            new = [words[place] for place in missing]
             encoded = self._encode_words(new)
-            known.update(zip(new, encoded, strict=True))
+            self._known.update(zip(new, encoded, strict=True))
             self._bytes += sum(map(len, new + encoded)) + _BYTES_PER_ENTRY * len(new)
-        return [known[word] for word in words]
+            for place, ids in zip(missing, encoded):
+                found[place] = ids
+        return found
