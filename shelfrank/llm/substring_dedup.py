@@ -27,11 +27,14 @@ from shelfrank.llm.corpus import doc_id, whole_text
 from shelfrank.llm.groups import SaltedGroups
 from shelfrank.llm.shingles import run_anchors, run_hashes, word_hashes
 from shelfrank.llm.tasks import Batches, map_batches, slices, tuples
+from shelfrank.session import default_settings
 from shelfrank.sources.scratch import materialize, releases_scratch
 
 # A document is its id and, in case the id is used for several texts, a short hash of its text.
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = "struct<start: int, stop: int>"
+# Each step is stored, so its shuffle files need not wait for the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _GAPS = re.compile(rb"(\s+)")
 
 
@@ -68,7 +71,8 @@ def remove_repeats(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     text = whole_text().cast("binary")
     texts = docs.select(doc_id(), F.hash(text).alias("version"), text.alias("text"))
-    marked = texts.join(_repeats_by_document(texts, rules), _DOCUMENT, "left")
+    with default_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        marked = texts.join(_repeats_by_document(texts, rules), _DOCUMENT, "left")
     return map_batches(
         marked.drop("version"),
         _cut,
