@@ -4,12 +4,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import multipliers
 from shelfrank.llm.groups import SaltedGroups
-from shelfrank.llm.tasks import Batches, map_batches
+from shelfrank.llm.tasks import Batches, in_tasks_for, map_batches
 from shelfrank.sources.scratch import materialize, releases_scratch
 
 CHUNK_LINKS = 1 << 19
@@ -24,24 +24,25 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     next pass, and is the only thing that has to meet in one task: once per chunk, however many
     links it has. Centres are drawn anew in each pass, so even a chain shrinks geometrically.
     """
-    passes = []
-    while not passes or not links.isEmpty():
-        nearby = links.repartitionByRange(*links.columns) if passes else links
+    links, passes = materialize(links), []
+    while (count := links.count()) or not passes:
+        nearby = in_tasks_for(links.repartitionByRange(*links.columns), count, chunk_links)
         contract = partial(_contract, chunk_links=chunk_links, seed=len(passes))
         stars = map_batches(
             nearby.sortWithinPartitions(*links.columns), contract, "centre long, node long"
         )
-        chosen = F.min("centre").over(Window.partitionBy("node"))
-        stars = materialize(stars.distinct().withColumn("component", chosen))
-        passes.append(stars.where(F.col("centre") == F.col("component")).drop("centre"))
-        links = stars.where(F.col("centre") != F.col("component")).select("component", "centre")
+        nodes = stars.groupBy("node").agg(F.collect_set("centre").alias("centres"))
+        nodes = nodes.withColumn("component", F.array_min("centres"))
+        nodes = materialize(in_tasks_for(nodes, count))
+        passes.append((nodes.drop("centres"), count))
+        links = nodes.select("component", F.explode(F.array_remove("centres", F.col("component"))))
 
-    labels, *earlier = reversed(passes)
-    for step in earlier:
+    (labels, _), *earlier = reversed(passes)
+    for step, count in earlier:
         members = SaltedGroups(step, "component", spread_by="node")
         moves = members.summary().join(labels.toDF("component", "merged_into"), "component")
         merged = F.coalesce("merged_into", "component").alias("component")
-        labels = members.attach(moves, "left").select("node", merged)
+        labels = in_tasks_for(members.attach(moves, "left").select("node", merged), count)
     return labels
 
 

@@ -23,7 +23,7 @@ from shelfrank.llm.arrays import owners, weighted_slices
 from shelfrank.llm.components import connected_components, spanning_stars
 from shelfrank.llm.corpus import doc_id, keep_documents, text_hash, whole_text
 from shelfrank.llm.groups import SaltedGroups
-from shelfrank.llm.tasks import Batches, map_batches, slices
+from shelfrank.llm.tasks import Batches, in_tasks_for, map_batches, slices
 from shelfrank.operators.skew import union_all
 from shelfrank.sources.scratch import materialize, releases_scratch
 
@@ -110,21 +110,25 @@ def close_fingerprints(
     anchors = [_mask([b for b in range(_BYTES) if b // 2 in blocks]) for blocks in intact_blocks]
     members = distinct.select("fingerprint", F.explode(_longs(anchors)).alias("anchors"))
 
-    links = []
+    levels, searched_rows = [], 0
     for missing_matches in range(max_distance, -1, -1):
         members = members.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("anchors")))
         shards = SaltedGroups(members, ["anchors", "shard"], spread_by="fingerprint")
         shared = materialize(shards.attach(shards.summary(size=F.count("*")).where("size > 1")))
         # With max_distance free bytes left, a shard is bounded by the values that they can take.
         is_crowded = (F.col("size") > shard_members) & F.lit(missing_matches > 0)
-        gathered = shared.where(~is_crowded).groupBy("anchors", "shard")
-        search = partial(_search_shards, max_distance=max_distance)
-        listed = gathered.agg(F.collect_list("fingerprint").alias("members"))
-        links.append(map_batches(listed, search, "centre long, fingerprint long"))
-        if (crowded := shared.where(is_crowded)).isEmpty():
+        settled, crowded = shared.agg(F.count_if(~is_crowded), F.count_if(is_crowded)).first()
+        levels.append(shared.where(~is_crowded))
+        searched_rows += settled
+        if not crowded:
             break
-        members = crowded.select("fingerprint", _narrower_anchors(max_distance)).distinct()
-    return union_all(links)
+        split = shared.where(is_crowded).select("fingerprint", _narrower_anchors(max_distance))
+        members = in_tasks_for(split.distinct(), crowded)
+
+    gathered = union_all(levels).groupBy("anchors", "shard")
+    listed = gathered.agg(F.collect_list("fingerprint").alias("members"))
+    search = partial(_search_shards, max_distance=max_distance)
+    return map_batches(in_tasks_for(listed, searched_rows), search, "centre long, fingerprint long")
 
 
 def _mask(positions: list[int]) -> int:
@@ -136,7 +140,7 @@ def _longs(values: list[int]) -> Column:
 
 
 def _narrower_anchors(max_distance: int) -> Column:
-    """A close pair shares one of any ``max_distance + 1`` free bytes, so each is anchored in turn."""
+    """A close pair shares one of any ``max_distance + 1`` free bytes, so each is tried."""
     single_bytes = _longs([_mask([position]) for position in range(_BYTES)])
     free = F.filter(single_bytes, lambda byte: byte.bitwiseAND(F.col("anchors")) == 0)
     tried = F.slice(free, 1, max_distance + 1)

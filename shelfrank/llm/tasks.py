@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_BROADCAST_BYTES = 512 << 20
 SLICE_BYTES = 2 << 20
+TASK_ROWS = 10_000
 
 _LIBRARY = __name__.partition(".")[0]
 _ARCHIVE = f"{_LIBRARY}-sources.zip"
@@ -43,6 +44,14 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def in_tasks_for(frame: DataFrame, rows: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``frame`` in no more tasks than are worth starting for its ``rows``.
+
+    A session's partitions are sized for the corpus, of which links and collisions are a sliver.
+    """
+    return frame.coalesce(1 + rows // task_rows)
+
+
 def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:
     """The batches cut to about ``max_bytes`` of a text or binary column. No value is divided."""
     for batch in batches:
