@@ -24,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of texts that are equal up to white space. Null is empty."""
-    return exact_dedup.drop_exact_copies(docs, exact_dedup.DigestIndex(spark, scratch_folder(spark)))
+    index = exact_dedup.DigestIndex(spark, scratch_folder(spark))
+    return exact_dedup.drop_exact_copies(docs, index)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids.
     """
-    return jobs.token_digests(byte_bpe.encode_and_decode(docs, jobs.tokenizer_file(jobs.BYTE_RANKS)))
+    rank_file = jobs.tokenizer_file(jobs.BYTE_RANKS)
+    return jobs.token_digests(byte_bpe.encode_and_decode(docs, rank_file))
 
 
 STAGES = [

@@ -19,7 +19,8 @@ _IRREGULAR_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 def text_digest() -> Column:
     """The SHA-256 of ``text`` with each run of ASCII white space replaced by one space."""
-    return F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256))
+    normalised = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ")
+    return F.unhex(F.sha2(normalised, 256)).alias("digest")
 
 
 class DigestIndex:
@@ -51,7 +52,7 @@ class DigestIndex:
         No rows give no rows. Other columns are ignored.
         """
         serial = F.monotonically_increasing_id().alias("serial")
-        rows = materialize(docs.select(doc_id(), text_hash(), text_digest().alias("digest"), serial))
+        rows = materialize(docs.select(doc_id(), text_hash(), text_digest(), serial))
         copies = SaltedGroups(rows, "digest", spread_by="serial")
         seniority = F.struct(F.isnull("doc_id"), "doc_id", "serial")
         groups = materialize(copies.summary(group_size=F.count("*"), first=F.min(seniority)))

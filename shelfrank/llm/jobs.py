@@ -78,7 +78,9 @@ def shard_documents(
     return lookup_join(stored, sharding.read_buckets(spark, folder), "shard_id")
 
 
-def find_exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+def find_exact_copies(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Name the document that stays for each text, up to white space.
 
     With the ``index_dir`` of earlier runs, texts that they have seen count as copies too.
@@ -104,7 +106,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(coded: DataFrame) -> DataFrame:
-    """Encoded and decoded documents, with counts and SHA-256 digests in place of the decoded text."""
+    """Each document's ids, their number, and the SHA-256 of them and of what they decode to."""
     return coded.select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
@@ -140,7 +142,7 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(
     spark: SparkSession, data_dir: str, budget_share: float = mixing.BUDGET_SHARE
 ) -> DataFrame:
-    """Interleave the sources as evenly as they allow, giving every document its place in the mix."""
+    """Interleave the sources as evenly as they allow, giving every document its place."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.schedule_sources(docs, mixing.even_weights(docs, budget_share))
 

@@ -56,7 +56,7 @@ class NeighbourBrowser:
         self._members = [np.flatnonzero(leaf_of == leaf) for leaf in range(self._tree.leaves)]
 
     def nearest_first(self, query: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, float]]:
-        """Up to ``step`` rows at a time, each time with a squared distance that no later row is under.
+        """Up to ``step`` rows at a time, and a squared distance that no later row is under.
 
         Leaves are opened from the nearest on, twice as many each time. A point is due once it is
         nearer than every leaf that is still closed (Hjaltason and Samet, 1999).

@@ -191,7 +191,8 @@ def _symbol_table() -> np.ndarray:
     for point in range(1 << _SYMBOL_BITS):
         character = chr(point)
         is_blank = character.isspace() or unicodedata.category(character) == "Cc"
-        table[point] = ord(" " if is_blank else "0" if character.isdigit() else character.lower()[0])
+        symbol = " " if is_blank else "0" if character.isdigit() else character.lower()[0]
+        table[point] = ord(symbol)
     return table.astype(">u2")
 
 
@@ -221,7 +222,8 @@ def _draw_sample(labelled: DataFrame, max_documents: int) -> DataFrame:
 
 def _estimate(texts: DataFrame) -> dict[str, KneserNey]:
     counted = map_batches(texts, _count_grams, "lang string, gram long, count long")
-    levels = {ORDER: materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))}
+    totals = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    levels = {ORDER: materialize(totals)}
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(_suffix_mask(order)).alias("gram")
         levels[order] = levels[order + 1].groupBy("lang", suffix).count()
@@ -266,11 +268,11 @@ def _calibrate(
     return replace(identifier, usual_entropy=usual.to_dict(), max_deviation=limit)
 
 
-def _with_verdicts(rows: DataFrame, passed_schema: str, identifier: LanguageIdentifier) -> DataFrame:
+def _with_verdicts(rows: DataFrame, kept_schema: str, identifier: LanguageIdentifier) -> DataFrame:
     """``rows`` with their last column, the text, replaced by the verdict on it."""
     judge = partial(_judge, identifier=bounded_broadcast(rows.sparkSession, identifier))
     verdict = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return map_batches(rows, judge, f"{passed_schema}, {verdict}")
+    return map_batches(rows, judge, f"{kept_schema}, {verdict}")
 
 
 def _judge(batches: Batches, identifier: Broadcast) -> Iterator[tuple]:

@@ -34,7 +34,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, max_hashes: int = 128) -> "Banding":
-        """The most selective banding in which sets at ``threshold`` collide with chance ``recall``."""
+        """The most selective banding where sets at ``threshold`` collide with chance ``recall``."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if cls(bands, rows).collision_chance(threshold) >= recall:
@@ -176,6 +176,7 @@ def _link_tile(
         here = (first <= column) & (column < first + _SHINGLES_AT_ONCE)
         holds[row[here], column[here] - first] = 1
         differing -= 2 * (holds[left] @ holds[right].T).astype(np.int32)
-    one, other = np.nonzero(_is_similar(np.add.outer(sizes[left], sizes[right]), differing, threshold))
+    both_sizes = np.add.outer(sizes[left], sizes[right])
+    one, other = np.nonzero(_is_similar(both_sizes, differing, threshold))
     one, other = units[left[one]], units[right[other]]
     return spanning_stars(one[one != other], other[one != other])

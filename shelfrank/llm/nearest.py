@@ -57,7 +57,7 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """``(vec_id, vector)``, in double precision, for the rows of ``(vec_id, embedding)`` that count.
+    """``(vec_id, vector)``, in double precision, for the ``(vec_id, embedding)`` that count.
 
     A vector takes no part if it or its id is null, if it is empty or zero, or if a component is
     null or not finite. Of several vectors with one id, the first in sort order stands for it.
@@ -135,7 +135,8 @@ class ProjectedIndex:
         reaching = map_batches(
             bounded.select("vec_id", "vector", "bound", "cell", "part"),
             partial(_cells_in_reach, layout=self._layout, stretch=stretch),
-            "vec_id long, vector array<double>, bound double, home int, home_part int, cells array<int>",
+            "vec_id long, vector array<double>, bound double, "
+            "home int, home_part int, cells array<int>",
         )
         elsewhere = (
             reaching.withColumn("cell", F.explode("cells"))
@@ -209,7 +210,9 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def _projected_sample(vectors: DataFrame, directions: np.ndarray, size: int, count: int) -> np.ndarray:
+def _projected_sample(
+    vectors: DataFrame, directions: np.ndarray, size: int, count: int
+) -> np.ndarray:
     def project(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             yield batch["draw"], list(_matrix(batch) @ directions)
@@ -227,11 +230,12 @@ def _place(batches: Batches, layout: Broadcast) -> Iterator[tuple]:
 
 
 def _cells_in_reach(batches: Batches, layout: Broadcast, stretch: float) -> Iterator[tuple]:
+    top = layout.value.top
     for whole in batches:
         for start in range(0, whole.num_rows, _QUERIES_AT_ONCE):
             batch = whole.slice(start, _QUERIES_AT_ONCE)
             cells = [
-                np.flatnonzero(layout.value.top.gaps_to_leaves(point) <= _reach(point, bound, stretch))
+                np.flatnonzero(top.gaps_to_leaves(point) <= _reach(point, bound, stretch))
                 for point, bound in zip(layout.value.project(batch), batch["bound"].to_numpy())
             ]
             offsets = offsets_of(list(map(len, cells)))
@@ -239,13 +243,9 @@ def _cells_in_reach(batches: Batches, layout: Broadcast, stretch: float) -> Iter
 
 
 def _search_parts(batches: Batches, layout: Broadcast, k: int, stretch: float) -> Iterator[tuple]:
-    stretches = (
-        batch[rows]
-        for batch in batches
-        for rows in runs(batch["bound"].is_valid().to_numpy(zero_copy_only=False) + 2 * _part_key(batch))
-    )
-    for (_, is_visit), own in groupby(stretches, lambda b: (_part_key(b)[0], b["bound"][0].is_valid)):
-        if not is_visit:
+    pieces = (batch[rows] for batch in batches for rows in runs(_sections(batch)))
+    for section, own in groupby(pieces, lambda piece: _sections(piece[:1]).item()):
+        if section % 2 == 0:
             members = pa.concat_batches(list(own))
             continue
         part = Part(members["vec_id"].to_numpy(), _matrix(members), layout.value.directions)
@@ -253,8 +253,11 @@ def _search_parts(batches: Batches, layout: Broadcast, k: int, stretch: float) -
             query_ids = batch["vec_id"].to_numpy()
             visitors = zip(query_ids, _matrix(batch), batch["bound"].to_numpy())
             ids, squared = zip(*(part.search(*visitor, k, stretch) for visitor in visitors))
-            yield query_ids.repeat(list(map(len, ids))), np.concatenate(ids), np.concatenate(squared)
+            counts = list(map(len, ids))
+            yield query_ids.repeat(counts), np.concatenate(ids), np.concatenate(squared)
 
 
-def _part_key(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["cell"].to_numpy().astype(np.int64) << 32 | batch["part"].to_numpy()
+def _sections(batch: pa.RecordBatch) -> np.ndarray:
+    """An even number for the members of each part, and the next one for its visitors."""
+    part = batch["cell"].to_numpy().astype(np.int64) << 32 | batch["part"].to_numpy()
+    return 2 * part + batch["bound"].is_valid().to_numpy(zero_copy_only=False)

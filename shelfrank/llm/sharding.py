@@ -71,8 +71,11 @@ def assign_shards(docs: DataFrame, buckets: DataFrame) -> DataFrame:
     count, deepest = buckets.agg(F.count("*"), F.max("depth")).first()
     global_depth = min(deepest or 0, math.ceil(math.log2(1 + count * _DIRECTORY_SLOTS_PER_BUCKET)))
     first, last = (
-        _prefix(F.expr(f"shiftleft(prefix + {end}, {HASH_BITS} - depth) - {end}"), F.lit(global_depth))
-        for end in (0, 1)
+        _prefix(F.expr(outermost_hash), F.lit(global_depth))
+        for outermost_hash in (
+            f"shiftleft(prefix, {HASH_BITS} - depth)",
+            f"shiftleft(prefix + 1, {HASH_BITS} - depth) - 1",
+        )
     )
     directory = buckets.withColumn("slot", F.explode(F.sequence(first, last)))
     rows = docs.select(document_hash(), F.struct("*").alias("document"))

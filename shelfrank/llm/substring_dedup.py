@@ -137,7 +137,8 @@ def _clusters(colliding: DataFrame, rules: Rules) -> DataFrame:
 def _repeated_paragraphs(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
     copies = SaltedGroups(paragraphs, "unit", spread_by="doc_id")
     place = F.struct(*_DOCUMENT, "start")
-    units = copies.summary(earliest=F.min(place), latest=F.max(place)).join(clusters, "unit", "left")
+    units = copies.summary(earliest=F.min(place), latest=F.max(place))
+    units = units.join(clusters, "unit", "left")
     is_repeated = F.isnotnull("cluster") | (F.col("earliest") != F.col("latest"))
     units = units.where(is_repeated).withColumn("cluster", F.coalesce("cluster", "unit"))
     similar = SaltedGroups(materialize(units), "cluster", spread_by="unit")

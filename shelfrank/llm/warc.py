@@ -127,7 +127,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     )
     visits = SaltedGroups(rows.where(is_revisit).drop(*payload), "refers_to_record", "record_id")
     revisits = visits.attach(visits.summary().join(originals, "refers_to_record"), "left")
-    revisits = revisits.withColumn("problem", F.when(F.isnull("payload_digest"), "missing response"))
+    is_orphan = F.isnull("payload_digest")
+    revisits = revisits.withColumn("problem", F.when(is_orphan, "missing response"))
     resolved = rows.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
     return resolved.select("page_id", *payload, "record_type", "refers_to", "problem")
 
@@ -216,7 +217,7 @@ def _read_whole_records(batches: Batches) -> Iterator[Iterator]:
 
 def _read_segments(batches: Batches) -> Iterator[Iterator]:
     return _in_batches(
-        (fields.get("warc-segment-origin-id") or fields["warc-record-id"], int(number), fields, block)
+        (fields.get("warc-segment-origin-id", fields["warc-record-id"]), int(number), fields, block)
         for fields, block in _scan(batches)
         if (number := fields.get("warc-segment-number"))
     )
