@@ -10,6 +10,7 @@ Pairing is quadratic in a user's width, and almost all pairs end far below any u
    and is dropped before pairing.
 2. Crawlers are held back from pairing while their weight on an item stays within a reserve.
    It is added afterwards by lookup, only to the few pairs that it could lift over the support.
+   Pairs of items that no crawler touched are pruned as if there were none.
 3. Pairs cross the network as one array of partners per touch, and are summed and pruned in the
    task that unpacks them. An item with a large audience is split over several lanes.
 
@@ -57,8 +58,10 @@ def damped_touches(interactions: DataFrame, users: DataFrame) -> DataFrame:
 
 def cooccurrence(touches: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The unpruned ``co_weight`` of every pair ``item_id < neighbor_id`` that shares a user."""
-    lists = _partner_lists(touches.withColumn("lane", F.lit(0)), tile_items)
-    return _pair_totals(lists.select("item_id", "weight", F.explode("partners").alias("partner")))
+    unsplit = touches.withColumns({"lane": F.lit(0), "floor": F.lit(0.0)})
+    lists = _partner_lists(unsplit, touches.count(), tile_items)
+    pairs = lists.select("item_id", "weight", F.explode("partners").alias("partner"))
+    return pairs.groupBy(*_ascending("item_id", "partner")).agg(F.sum("weight").alias("co_weight"))
 
 
 def merge_cooccurrence(parts: Iterable[DataFrame]) -> DataFrame:
@@ -86,40 +89,108 @@ def supported_pairs(
     crawler_width: int = CRAWLER_WIDTH,
 ) -> DataFrame:
     """The same rows as ``prune_cooccurrence(cooccurrence(touches), min_support)``."""
-    touches = materialize(touches)
-    is_crawler = F.col("width") > crawler_width
-    size, has_crawlers = touches.agg(F.count("*"), F.bool_or(is_crawler)).first()
-    # An item is split only if it would fill more than a quarter of a task.
-    lane_users = max(min_lane_users, size // (4 * partition_count(touches.sparkSession)))
-    frequent = _frequent_touches(touches, min_support, lane_users)
+    touches = materialize(touches.withColumn("is_crawler", F.col("width") > crawler_width))
+    size, has_crawlers = touches.agg(F.count("*"), F.bool_or("is_crawler")).first()
+    reserve = min_support * 2 / 3
+    frequent = _frequent_touches(touches, size, min_support, reserve, min_lane_users)
     if not has_crawlers:
-        return _pairs_above(frequent, min_support, tile_items)
+        return prune_cooccurrence(_pairs_above_floor(frequent, size, tile_items), min_support)
 
-    reserve = min_support * 2 / 3
-    crawled = materialize(frequent.where(is_crawler))
-    held_back = materialize(_within_reserve(crawled, reserve))
-    paired = frequent.where(~is_crawler).unionByName(
-        crawled.join(held_back, USER_ITEM, "left_anti")
-    )
-    hopeful = materialize(_pairs_above(paired, min_support - reserve - _SLACK, tile_items))
+    paired, held_back, crawled = _hold_back_crawlers(frequent, reserve)
+    hopeful = materialize(_pairs_above_floor(paired, size, tile_items))
     owed = _held_back_weights(hopeful, held_back, crawled)
     return prune_cooccurrence(merge_cooccurrence([hopeful, owed]), min_support)
 
 
-def _frequent_touches(touches: DataFrame, min_support: float, lane_users: int) -> DataFrame:
-    """Touches of the items that could reach the support. Lane 0 means the item is not split."""
+def nearly_supported_pairs(
+    touches: DataFrame, max_shortfall: float, crawler_width: int, min_support: float = MIN_SUPPORT
+) -> DataFrame:
+    """Like :func:`supported_pairs`, but a weight may be up to ``max_shortfall`` too small.
+
+    Users wider than ``crawler_width`` are held back within that reserve, and never added again.
+    """
+    touches = materialize(touches.withColumn("is_crawler", F.col("width") > crawler_width))
+    size = touches.count()
+    frequent = _frequent_touches(touches, size, min_support, 0.0, MIN_LANE_USERS)
+    paired, _, _ = _hold_back_crawlers(frequent, max_shortfall)
+    return prune_cooccurrence(_pairs_above_floor(paired, size, TILE_ITEMS), min_support)
+
+
+def shared_users(pairs: DataFrame, touches: DataFrame) -> DataFrame:
+    """``(item_id, neighbor_id, one, other)`` per given pair and user who touched both its items.
+
+    ``one`` and ``other`` are the user's two rows of ``touches``, which should be stored. Nobody is
+    paired: the smaller of a pair's two audiences is looked up in the larger.
+    """
+    touch = touches.select(*USER_ITEM, F.struct("*").alias("touch"))
+    rarer_first = _with_audiences(pairs, touches).select(
+        F.col("rarer.id").alias("item_id"), F.col("commoner.id").alias("neighbor_id")
+    )
+    suspects = lookup_join(rarer_first, touch.toDF(*USER_ITEM, "one"), "item_id", how="inner")
+    both = suspects.join(touch.toDF("user_id", "neighbor_id", "other"), ["user_id", "neighbor_id"])
+    return both.select(*_ascending(*ITEM_PAIR), "one", "other")
+
+
+def lookups_needed(pairs: DataFrame, touches: DataFrame) -> int:
+    """How many rows :func:`shared_users` would have to look up."""
+    return _with_audiences(pairs, touches).agg(F.sum("rarer.audience")).first()[0] or 0
+
+
+def pairs_with_a_new_touch(touches: DataFrame) -> DataFrame:
+    """The distinct pairs of items that a user has touched, one of them marked as ``is_new``."""
+    new = touches.where("is_new").select("user_id", F.col("item_id").alias("neighbor_id"))
+    met = lookup_join(touches.select(*USER_ITEM), new, "user_id", how="inner")
+    return met.where("item_id != neighbor_id").select(*_ascending(*ITEM_PAIR)).distinct()
+
+
+def _with_audiences(pairs: DataFrame, touches: DataFrame) -> DataFrame:
+    """The ``rarer`` and the ``commoner`` item of each pair whose items were both touched."""
+    sized = F.struct(F.count("*").alias("audience"), F.col("item_id").alias("id"))
+    audiences = touches.groupBy("item_id").agg(sized)
+    for end, name in zip(ITEM_PAIR, ("first", "second")):
+        pairs = lookup_join(pairs, audiences.toDF(end, name), end, how="inner")
+    return pairs.select(
+        F.least("first", "second").alias("rarer"), F.greatest("first", "second").alias("commoner")
+    )
+
+
+def _frequent_touches(
+    touches: DataFrame, size: int, min_support: float, reserve: float, min_lane_users: int
+) -> DataFrame:
+    """Touches of the items that could reach the support. Lane 0 means the item is not split.
+
+    An item's ``floor`` is the support, less what its own crawlers can add within the ``reserve``.
+    """
+    # An item is split only if it would fill more than a quarter of a task.
+    lane_users = max(min_lane_users, size // (4 * partition_count(touches.sparkSession, size)))
+    crawled = F.sum(F.when(F.col("is_crawler"), F.col("weight")).otherwise(0))
     audiences = (
         touches.groupBy("item_id")
-        .agg(F.sum("weight").alias("support"), F.ceil(F.count("*") / lane_users).alias("lanes"))
+        .agg(
+            F.sum("weight").alias("support"),
+            F.ceil(F.count("*") / lane_users).alias("lanes"),
+            (min_support - _SLACK - F.least(crawled, F.lit(reserve))).alias("floor"),
+        )
         .where(F.col("support") > min_support - _SLACK)
     )
     lane = F.when(F.col("lanes") == 1, 0).otherwise(1 + F.pmod(F.xxhash64("user_id"), "lanes"))
     frequent = salted_join(touches, "inner", item_id=audiences)
-    return frequent.select(*touches.columns, lane.cast("int").alias("lane"))
+    return frequent.select(*touches.columns, lane.cast("int").alias("lane"), "floor")
+
+
+def _hold_back_crawlers(touches: DataFrame, reserve: float) -> tuple[DataFrame, ...]:
+    """The touches to pair, those held back, and all those of crawlers."""
+    crawled = materialize(touches.where("is_crawler"))
+    held_back = materialize(_within_reserve(crawled, reserve))
+    others = materialize(crawled.join(held_back, USER_ITEM, "left_anti").drop("width"))
+    # What is left of a history needs fewer tiles than the whole.
+    widths = others.groupBy("user_id").agg(F.count("*").alias("width"))
+    paired = touches.where("NOT is_crawler").unionByName(lookup_join(others, widths, "user_id"))
+    return paired, held_back, crawled
 
 
-def _partner_lists(touches: DataFrame, tile_items: int) -> DataFrame:
-    """``(item_id, lane, weight, partners)``, covering each pair of each user exactly once.
+def _partner_lists(touches: DataFrame, size: int, tile_items: int) -> DataFrame:
+    """``(item_id, lane, floor, weight, partners)``, covering each pair of each user exactly once.
 
     Items are put in one pseudo-random order that all users share, and a pair is listed under its
     earlier item. A history is cut along that order into blocks of about ``tile_items``; a tile
@@ -130,14 +201,14 @@ def _partner_lists(touches: DataFrame, tile_items: int) -> DataFrame:
     placed = touches.select(
         "user_id",
         "weight",
-        F.struct(order.alias("order"), "item_id", "lane").alias("entry"),
+        F.struct(order.alias("order"), "item_id", "lane", "floor").alias("entry"),
         F.floor(order * blocks / _HASH_RANGE).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     in_low_block = F.col("block") == F.col("low")
     tiles = (
-        spread(placed, "user_id", "low", "high")
+        spread(placed, "user_id", "low", "high", rows=size)
         .groupBy("user_id", "low", "high", "weight")
         .agg(
             F.sort_array(F.collect_list(F.when(in_low_block, F.col("entry")))).alias("owners"),
@@ -148,25 +219,22 @@ def _partner_lists(touches: DataFrame, tile_items: int) -> DataFrame:
     later_in_block = F.slice("low_items", F.col("place") + 2, F.size("low_items"))
     partners = F.when(F.col("low") == F.col("high"), later_in_block).otherwise(F.col("high_items"))
     per_owner = tiles.select("*", F.posexplode("owners").alias("place", "owner"))
-    return per_owner.select("owner.item_id", "owner.lane", "weight", partners.alias("partners"))
+    return per_owner.select("owner.*", "weight", partners.alias("partners")).drop("order")
 
 
-def _pairs_above(touches: DataFrame, floor: float, tile_items: int) -> DataFrame:
-    """Pair totals above ``floor``. Only survivors and split items' subtotals shuffle as rows."""
+def _pairs_above_floor(touches: DataFrame, size: int, tile_items: int) -> DataFrame:
+    """Pair totals above their floor. Only survivors and split items' subtotals shuffle as rows."""
     subtotals = (
-        spread(_partner_lists(touches, tile_items), "item_id", "lane")
-        .select("item_id", "lane", "weight", F.explode("partners").alias("partner"))
+        spread(_partner_lists(touches, size, tile_items), "item_id", "lane", rows=size)
+        .select("item_id", "lane", "floor", "weight", F.explode("partners").alias("partner"))
         .groupBy("item_id", "lane", "partner")
-        .agg(F.sum("weight").alias("weight"))
-        .where((F.col("lane") > 0) | (F.col("weight") > floor))
+        .agg(F.sum("weight").alias("weight"), F.max("floor").alias("floor"))
+        .where((F.col("lane") > 0) | (F.col("weight") > F.col("floor")))
     )
-    return prune_cooccurrence(_pair_totals(subtotals), floor)
-
-
-def _pair_totals(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_ascending("item_id", "partner")).agg(
-        F.sum("weight").alias("co_weight")
+    totals = subtotals.groupBy(*_ascending("item_id", "partner")).agg(
+        F.sum("weight").alias("co_weight"), F.max("floor").alias("floor")
     )
+    return totals.where(F.col("co_weight") > F.col("floor")).drop("floor")
 
 
 def _ascending(one: str, other: str) -> list[Column]:

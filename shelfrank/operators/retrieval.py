@@ -109,15 +109,16 @@ def _routes(
     """History rows with their neighbour lists: of ordinary users, then of wide ones if any."""
     lists = _neighbor_lists(index, decimals)
 
-    def linked(rows: DataFrame, *task_key: str) -> DataFrame:
+    def linked(rows: DataFrame, count: int, *task_key: str) -> DataFrame:
         if fits_broadcast(lists):
-            return spread(rows, *task_key).join(F.broadcast(lists), "item_id", "left")
-        return spread(salted_join(rows, item_id=lists), *task_key)
+            return spread(rows, *task_key, rows=count).join(F.broadcast(lists), "item_id", "left")
+        return spread(salted_join(rows, item_id=lists), *task_key, rows=count)
 
     is_wide = F.col("width") > local_width
-    routes = [linked(profiles.where(~is_wide), "user_id")]
-    if not profiles.where(is_wide).isEmpty():
-        routes.append(linked(profiles.where(is_wide), "user_id", "item_id"))
+    ordinary, wide = profiles.agg(F.count_if(~is_wide), F.count_if(is_wide)).first()
+    routes = [linked(profiles.where(~is_wide), ordinary, "user_id")]
+    if wide:
+        routes.append(linked(profiles.where(is_wide), wide, "user_id", "item_id"))
     return routes
 
 

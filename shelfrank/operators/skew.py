@@ -18,6 +18,9 @@ SALTED_KEYS = 256
 _SAMPLED_SHARE = 0.01
 _SALTS_PER_PARTITION = 16
 
+# A task that multiplies its rows a hundredfold starts from at most this many.
+FAN_OUT_ROWS = 500_000
+
 
 def salted_join(
     rows: DataFrame, how: str = "left", *, origin: DataFrame | None = None, **tables: DataFrame
@@ -82,19 +85,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left"
     return _own_columns_first(left.join(right, ["_key", *others], how).drop("_key"), rows)
 
 
-def partition_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, but at least one per core."""
+def partition_count(spark: SparkSession, rows: int = 0) -> int:
+    """The session's shuffle partitions, but at least one per core and enough for ``rows``."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, spark.sparkContext.defaultParallelism, math.ceil(rows / FAN_OUT_ROWS))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
     """Hash ``frame`` over every core before a step that multiplies its rows.
 
     Adaptive execution sizes tasks by their input bytes, and would pack a small input that is
-    about to fan out into a few long tasks. An explicit partition count prevents that.
+    about to fan out into a few long tasks. An explicit partition count prevents that, and grows
+    with the number of ``rows`` if the caller knows it.
     """
-    return frame.repartition(partition_count(frame.sparkSession), *keys)
+    return frame.repartition(partition_count(frame.sparkSession, rows), *keys)
 
 
 def top_k(
