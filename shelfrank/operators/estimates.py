@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.weights import DecayRamp
-from shelfrank.operators.cooccurrence import MIN_SUPPORT, supported_pairs
+from shelfrank.operators.cooccurrence import nearly_supported_pairs, supported_pairs
 from shelfrank.operators.events import of_items, per_entity
-from shelfrank.operators.skew import lookup_join, salted_join, spread
+from shelfrank.operators.skew import lookup_join, salted_join
 from shelfrank.sources.scratch import materialize
 
 # A reach sketch keeps 2**13 hashes: exact below that, about 1.1% standard error above.
@@ -16,7 +16,9 @@ MEDIAN_ACCURACY = 1000
 NOTICEABLE_SHARE = 0.001
 MIN_AUDIENCE = 10
 MIN_JACCARD = 0.25
-SAMPLED_WIDTH = 128
+# Co-occurrences of this weight or more are estimated within this share of it.
+STRONG_WEIGHT, STRONG_PAIR_ERROR = 5.0, 0.25
+VERY_ACTIVE_WIDTH = 128
 
 _SKETCH_MERGERS = 256
 
@@ -88,37 +90,15 @@ def frequent_items(events: DataFrame, min_share: float = NOTICEABLE_SHARE) -> Da
     return found.where(F.col("estimated_count") >= 0.75 * min_share * F.col("total_events"))
 
 
-def sampled_cooccurrence(
-    touches: DataFrame, min_support: float = MIN_SUPPORT, sampled_width: int = SAMPLED_WIDTH
-) -> DataFrame:
-    """Pairs whose ``estimated_weight`` is above ``min_support``, at a cost linear in the log.
+def estimated_cooccurrence(touches: DataFrame) -> DataFrame:
+    """Pairs whose ``estimated_weight`` is above the support, without pairing the widest users.
 
-    A history longer than ``sampled_width`` is dealt at random into groups of about that size,
-    and paired within them. A pair meets with a chance of one in the number of groups and is
-    scaled up to match. Two guards keep luck from making a pair: scaling lifts no user above half
-    the support, and a pair must show a third of the support unscaled.
+    On each item, those users are left out whose weights together stay within a quarter of a
+    strong pair's. They cause most of the work. An estimate is never too high, and that of every
+    strong pair is less than a quarter too low: a bound that sampling could only meet by chance.
     """
-    touches = materialize(touches)
-    supports = touches.groupBy("item_id").agg(F.sum("weight").alias("support"))
-    groups = F.ceil(F.col("width") / sampled_width)
-    scaled = F.greatest("weight", F.least(F.col("weight") * groups, F.lit(min_support / 2)))
-    dealt = of_items(touches, supports.where(F.col("support") > min_support)).withColumns(
-        {"group": F.pmod(F.xxhash64("user_id", "item_id"), groups), "scaled": scaled}
-    )
-    hands = (
-        spread(dealt, "user_id", "group")
-        .groupBy("user_id", "group", "weight", "scaled")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("hand"))
-    )
-    later = F.slice("hand", F.col("place") + 2, F.size("hand"))
-    return (
-        hands.select("*", F.posexplode("hand").alias("place", "item_id"))
-        .select("item_id", F.explode(later).alias("neighbor_id"), "weight", "scaled")
-        .groupBy("item_id", "neighbor_id")
-        .agg(F.sum("weight").alias("seen"), F.round(F.sum("scaled"), 6).alias("estimated_weight"))
-        .where((F.col("seen") >= min_support / 3) & (F.col("estimated_weight") > min_support))
-        .drop("seen")
-    )
+    pairs = nearly_supported_pairs(touches, STRONG_WEIGHT * STRONG_PAIR_ERROR, VERY_ACTIVE_WIDTH)
+    return pairs.select("item_id", "neighbor_id", F.round("co_weight", 9).alias("estimated_weight"))
 
 
 def audience_overlap(

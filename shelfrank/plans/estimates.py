@@ -34,10 +34,10 @@ def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the strong co-occurrences from a sample of very active users' pairs."""
+    """Estimate the strong co-occurrences without forming most pairs of very active users."""
     training = Workspace(spark, data_dir).training
     touches = damped_touches(training.interactions(SERVING_DAY), training.users)
-    return estimates.sampled_cooccurrence(touches)
+    return estimates.estimated_cooccurrence(touches)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,29 @@ def test_cooccurrence(spark, data):
     assert ((strong.estimated_weight / strong.true_weight - 1).abs() <= 0.3).mean() >= 0.95
 
 
-def test_sampled_pairs_are_the_same_on_every_run(spark, market, configure):
+def same_histories(spark, users: int, items: int, first_user: int = 0):
+    """Touches of users who each have one event on all of the same items."""
+    return spark.range(users * items).select(
+        (first_user + F.col("id") % users).alias("user_id"),
+        F.floor(F.col("id") / users).alias("item_id"),
+        F.lit(1 / np.log1p(items)).alias("weight"),
+        F.lit(items).cast("long").alias("width"),
+    )
+
+
+@pytest.mark.parametrize(("users", "items"), [(36, 400), (40, 1000)])
+def test_strong_pairs_of_very_active_users_keep_the_bound(spark, users, items):
+    share = F.col("estimated_weight") / (users / np.log1p(items))
+    found = sketches.estimated_cooccurrence(same_histories(spark, users, items))
+    assert found.where(share.between(0.75, 1)).count() == items * (items - 1) // 2
+
+
+def test_a_crawler_of_the_whole_catalog_is_not_paired(spark):
+    touches = same_histories(spark, 6, 2).union(same_histories(spark, 1, 300_000, first_user=6))
+    assert rows(sketches.estimated_cooccurrence(touches)) == [pytest.approx((0, 1, 6 / np.log(3)))]
+
+
+def test_estimated_pairs_are_the_same_on_every_run(spark, market, configure):
     first = rows(estimates.approx_cooccurrence(spark, market))
     configure({"spark.sql.shuffle.partitions": "13"})
     assert rows(estimates.approx_cooccurrence(spark, market)) == first
