@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import side_by_side
 from shelfrank.functions.clock import HOLDOUT_DAY, LOG_DAYS, SERVING_DAY
 from shelfrank.operators import cooccurrence as co
+from shelfrank.operators.cooccurrence_updates import acting_touches, changed_pairs
 from shelfrank.operators.events import of_items
 from shelfrank.operators.histories import interactions, item_popularity
 from shelfrank.operators.index import index_changes, neighbor_index, rounded_weights
 from shelfrank.operators.merging import changed_rows, matching
-from shelfrank.operators.skew import lookup_join, union_all
+from shelfrank.operators.skew import union_all
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.schemas import ITEM_PAIR, USER_ITEM
 from shelfrank.sources.scratch import materialize
@@ -85,10 +86,7 @@ def merge_and_prune_cooccurrence(
 class CooccurrenceState:
     """Supported pairs, stored with the interactions they come from so that they can be updated.
 
-    A new event lowers its user's weight on all of that user's pairs, so pairs can sink below the
-    support as well as rise above it. Keeping every weak pair for that would take quadratic
-    space. The interactions are linear, and an update recounts only among the *affected* items:
-    those in the histories of the users who acted.
+    See :mod:`shelfrank.operators.cooccurrence_updates` for how a batch changes them.
     """
 
     def __init__(self, workspace: Workspace, name: str):
@@ -113,16 +111,13 @@ class CooccurrenceState:
         """Count ``events``. After a stop, a repeat with the same ``tag`` does only what is left."""
         if self.pairs.holds(tag):
             return
-        self.interactions.accumulate(interactions(events), tag, events=F.sum)
-        affected = self.affected_items(events)
-        touches = of_items(co.damped_touches(self.interactions.read(), self._users), affected)
-        outdated = lookup_join(
-            of_items(self.pairs.read(), affected),
-            affected.toDF("neighbor_id"),
-            "neighbor_id",
-            how="left_semi",
-        )
-        self.pairs.upsert(co.supported_pairs(touches, self._min_support), tag, clear=outdated)
+        arrived = materialize(interactions(events))
+        current = self.interactions.accumulate(arrived, tag, events=F.sum).read()
+        acting = acting_touches(current, arrived, self._users)
+        audiences = matching(current, matching(current, acting, "item_id"), "user_id")
+        touches = co.damped_touches(materialize(audiences), self._users)
+        changed = materialize(changed_pairs(self.pairs.read(), acting, touches, self._min_support))
+        self.pairs.upsert(co.prune_cooccurrence(changed, self._min_support), tag, clear=changed)
 
 
 def refresh_item_index(

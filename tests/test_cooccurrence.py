@@ -13,7 +13,9 @@ from pytest import approx
 
 from shelfrank.operators import cooccurrence as co
 from shelfrank.operators.index import neighbor_index, rounded_weights
-from tests.support import rows
+from shelfrank.plans.indexing import CooccurrenceState
+from shelfrank.plans.workspace import Workspace
+from tests.support import rows, write_tables
 
 TOUCHES = "user_id long, item_id long, weight double, width long"
 PAIRS = "item_id long, neighbor_id long, co_weight double"
@@ -87,6 +89,42 @@ def test_a_crawler_of_the_whole_catalog_counts_without_being_paired(spark):
     assert as_dict(found) == approx({(1, 2): 2 / math.log(4) + 0.08})
 
 
+def test_a_crawler_lowers_the_floor_only_of_its_own_items(spark, monkeypatch):
+    looked_up, look_up = [], co._held_back_weights
+
+    def watched(hopeful, *crawlers):
+        looked_up.extend(rows(hopeful, "item_id", "neighbor_id"))
+        return look_up(hopeful, *crawlers)
+
+    monkeypatch.setattr(co, "_held_back_weights", watched)
+    histories = [{1, 2}, {1, 3}, {2, 3}, {7, 8, 20}, {7, 8, 21}, set(range(7, 19))]
+    found = co.supported_pairs(touches_of(spark, histories), crawler_width=10)
+    assert as_dict(found) == approx(brute_force(histories, 1.5)) and looked_up == [(7, 8)]
+
+
+@pytest.mark.parametrize("acting_users", [3, 300], ids=["small", "large"])
+def test_a_batch_changes_the_pairs_as_a_rebuild_would(spark, tmp_path, monkeypatch, acting_users):
+    rng = random.Random(4)
+    before = [set(rng.sample(range(60), 8)) for _ in range(300)]
+    after = [set(history) for history in before] + [{1, 2}]
+    for history in after[:acting_users]:
+        history.update(rng.sample(range(60), 3))
+    data = write_tables(tmp_path, shoppers=list(zip(range(len(after)))))
+    earlier, later = (touches_of(spark, each).drop("weight", "width") for each in (before, after))
+    state = CooccurrenceState(Workspace(spark, data), "state")
+    state.start(earlier)
+    if acting_users == 3:
+        # Nobody but the acting users may be paired.
+        monkeypatch.delattr(co, "supported_pairs")
+    state.fold_in(later.subtract(earlier), "batch")
+    old, new = brute_force(before, 1.5), brute_force(after, 1.5)
+    assert as_dict(state.pairs.read()) == approx(new) and new.keys() - old.keys()
+    if acting_users == 3:
+        own_pairs = brute_force([*after[:3], after[-1]])
+        written = spark.read.parquet(state.pairs.location())
+        assert set(rows(written, "item_id", "neighbor_id")) <= own_pairs.keys()
+
+
 def test_merged_user_groups_equal_the_whole(spark, crawled_histories):
     touches = touches_of(spark, crawled_histories)
     parts = [co.cooccurrence(touches.where(f"user_id % 3 = {n}"), tile_items=8) for n in range(3)]
