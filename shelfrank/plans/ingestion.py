@@ -10,6 +10,7 @@ from shelfrank.concurrency import side_by_side
 from shelfrank.functions import clock
 from shelfrank.operators import events as log
 from shelfrank.operators.merging import changed_rows, merge_outcomes
+from shelfrank.operators.skew import number_rows
 from shelfrank.plans.workspace import PreparedDataset, Workspace
 from shelfrank.sources import delivery, folders, schemas
 from shelfrank.sources.datasets import read_table
@@ -18,10 +19,15 @@ from shelfrank.sources.tables import Table, content_tag
 
 
 def _delivered_lines(workspace: Workspace, file_name: str, ordered: bool) -> tuple[DataFrame, str]:
-    """Lay one delivered file out on disk. Returns its lines and the tag of the delivery."""
+    """Lay one delivered file out on disk. Returns its lines and a tag made from them alone.
+
+    Where the order of the lines matters, it is part of the tag.
+    """
     spark, path = workspace.spark, f"{workspace.data_dir}/csv_lines.parquet"
     delivered = read_table(spark, path, schemas.DELIVERY_LINES)
-    tag, lines = content_tag(delivered), delivery.file_lines(delivered, file_name, ordered)
+    own = delivered.where(F.col("file_name") == file_name)
+    tag = content_tag((number_rows(own, ["line_id"], "place") if ordered else own).drop("line_id"))
+    lines = delivery.file_lines(delivered, file_name, ordered)
     landed = workspace.table(f"landing/{tag}/{file_name}", file_format="text").replace(lines, tag)
     return delivery.read_lines(spark, landed.location()), tag
 
@@ -31,7 +37,7 @@ def ingest_behavior_files(
 ) -> DataFrame:
     """Load a delivered behaviour file into the typed event table, quarantining bad lines.
 
-    Every line ends up in exactly one of the two. A delivery that was loaded before adds nothing.
+    Every line ends up in exactly one of the two. A file that was loaded before adds nothing.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     lines, tag = _delivered_lines(workspace, delivery.EVENT_FILE, ordered=False)

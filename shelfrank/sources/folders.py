@@ -55,6 +55,16 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
 
+def put_in_place(spark: SparkSession, file: str, path: str) -> None:
+    """Give a finished ``file`` the name ``path``, as the new version of any file of that name."""
+    system, target = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(hadoop.Path(qualified(spark, file)), system.makeQualified(target), options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, such as settings or a model."""
     system, location = _resolve(spark, path)

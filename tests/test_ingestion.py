@@ -11,6 +11,7 @@ import pytest
 from shelfrank.plans import histories, ingestion, recommending
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources import delivery, folders, schemas
+from shelfrank.sources.exports import export
 from shelfrank.sources.submission import InvalidSubmission, verify_submission
 from shelfrank.sources.tables import Table
 from tests import samples
@@ -72,17 +73,31 @@ def test_a_later_delivery_adds_events_and_updates_users(spark, tmp_path):
     view = ("user_behavior.csv", "1,2,pv,3")
     deliveries = {
         "monday": [view, ("user.csv", "1,0,20,1"), ("user.csv", "2,,,")],
-        "tuesday": [view, ("user.csv", "1,1,,2")],
+        "tuesday": [view, ("user_behavior.csv", "1,2,buy,4"), ("user.csv", "1,1,,2")],
     }
     for name, lines in deliveries.items():
         numbered = [(number, *line) for number, line in enumerate(lines)]
         data = write_tables(tmp_path / name, csv_lines=numbered)
         events = ingestion.ingest_behavior_files(spark, data, work)
         records = ingestion.ingest_user_and_item_files(spark, data, work)
-    assert rows(events) == [(1, 2, "pv", 3, 0)] * 2
+    assert rows(events) == [(1, 2, "buy", 4, 0), (1, 2, "pv", 3, 0), (1, 2, "pv", 3, 0)]
     assert rows(records, "id", "sex", "age", "ability") == [(1, 1, None, 2), (2, None, None, None)]
 
 
+def test_each_file_of_a_delivery_is_recognised_by_its_own_lines(spark, tmp_path):
+    work = str(tmp_path / "work")
+    views = [("user_behavior.csv", "1,2,pv,3")] * 2
+    young, old = ("user.csv", "1,0,20,1"), ("user.csv", "1,0,70,1")
+    deliveries = {"first": [*views, young, old], "corrected": [old, young, *views]}
+    for name, lines in deliveries.items():
+        numbered = [(number, *line) for number, line in enumerate(lines)]
+        data = write_tables(tmp_path / name, csv_lines=numbered)
+        events = ingestion.ingest_behavior_files(spark, data, work)
+        records = ingestion.ingest_user_and_item_files(spark, data, work)
+    assert rows(events) == [(1, 2, "pv", 3, 0)] * 2
+    assert rows(records, "id", "age") == [(1, 20)]
+
+
 def test_an_input_of_the_wrong_type_stops_the_job(spark, tmp_path):
     data = write_tables(tmp_path, **samples.small_shop())
     pq.write_table(pa.table({"user_id": ["1"]}), tmp_path / "shoppers.parquet")
@@ -136,8 +151,8 @@ def test_the_last_line_wins_when_a_file_is_split_across_tasks(spark, tmp_path, c
 def test_a_rerun_replaces_the_result_files(spark, awkward, small_shop, tmp_path):
     recommending.recommend_heuristic(spark, awkward, output_dir=str(tmp_path))
     recommending.recommend_heuristic(spark, small_shop, output_dir=str(tmp_path))
-    current = Path(Table(spark, str(tmp_path)).location())
-    lines = [line for part in current.glob("part-*") for line in part.read_text().splitlines()]
+    lines = [line for part in tmp_path.rglob("part-*") for line in part.read_text().splitlines()]
+    assert rows(spark.read.text(f"{tmp_path}/lists")) == sorted(zip(lines))
     assert sorted(lines) == [
         "1,30,10,20,50,60",
         "2,30,20,10,50,40,60",
@@ -147,6 +162,17 @@ def test_a_rerun_replaces_the_result_files(spark, awkward, small_shop, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("file_format", ["text", "csv"])
+def test_a_smaller_export_leaves_no_old_row_and_spares_other_files(spark, tmp_path, file_format):
+    (tmp_path / "notes.md").write_text("someone else's")
+    for size, parts in ((30, 3), (2, 1), (0, 1)):
+        numbers = spark.range(size, numPartitions=parts).selectExpr("string(id) AS number")
+        assert rows(export(numbers, str(tmp_path), file_format)) == rows(numbers)
+        assert spark.read.load(f"{tmp_path}/part-*", file_format, header=True).count() == size
+    assert (tmp_path / "notes.md").read_text() == "someone else's"
+    assert not [entry for entry in tmp_path.iterdir() if entry.is_dir()]
+
+
 @pytest.mark.parametrize(
     ("lines", "fault"),
     [
