@@ -24,8 +24,10 @@ from shelfrank.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-# Readers merge upserts on the fly; this many are folded into a new full version.
+# Readers merge upserts on the fly. After every so many, they are folded into a new full version
+# if they have reached this share of the last one, so rewriting follows the size of the changes.
 UPSERTS_PER_VERSION = 16
+_FOLDED_SHARE = 0.25
 
 _MARKER = "_COMMITTED"
 _LAYOUT_FILE = "_layout.json"
@@ -136,8 +138,11 @@ class Table:
             tombstones = clear.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._store("upsert", changes, schema, tag)
-        if len(self._current()) > UPSERTS_PER_VERSION:
-            self.replace(self.read())
+        base, *upserts = (f"{self.path}/{commit.folder}" for commit in self._current())
+        if upserts and len(upserts) % UPSERTS_PER_VERSION == 0:
+            changed_bytes = sum(folders.size(self.spark, folder) for folder in upserts)
+            if changed_bytes >= _FOLDED_SHARE * folders.size(self.spark, base):
+                self.replace(self.read())
         return self
 
     def accumulate(self, rows: DataFrame, tag: str, **merges: Callable[[str], Column]) -> "Table":

@@ -14,7 +14,8 @@ from shelfrank.operators.lists import HOT_ITEMS
 from shelfrank.operators.merging import matching
 from shelfrank.operators.skew import top_k
 from shelfrank.plans.workspace import Workspace
-from shelfrank.streaming.feed import consume, counted_feed, read_feed, valid_feed
+from shelfrank.sources.schemas import USER_ITEM
+from shelfrank.streaming.feed import consume, counted_feed, read_feed, starting_rows, valid_feed
 
 LATE_AFTER_SECONDS = 3600
 
@@ -43,16 +44,12 @@ def stream_latest_interactions(
 ) -> DataFrame:
     """Keep each user's latest event per item current; a late event never displaces a newer one."""
     workspace = Workspace(spark, data_dir, work_dir)
-    key = ["user_id", "item_id"]
-    table = workspace.table("live/latest_interactions/latest", key=key)
-    table.replace(latest_interactions(workspace.training.events), "initial")
-
-    def store(arrivals: DataFrame, tag: str) -> None:
-        arrived = latest_interactions(arrivals)
-        rivals = matching(table.read(), arrivals, *key)
-        table.upsert(latest_interactions(arrived.unionByName(rivals)), tag)
-
-    consume(workspace, "latest_interactions", valid_feed(workspace), store, every)
+    table = workspace.table("live/latest_interactions/latest", key=USER_ITEM)
+    logged = starting_rows(
+        workspace, "latest_interactions", lambda: latest_interactions(workspace.training.events)
+    )
+    changes = latest_interactions(logged.unionByName(valid_feed(workspace).select(*logged.columns)))
+    consume(workspace, "latest_interactions", changes, table.upsert, every)
     return table.read()
 
 
@@ -85,34 +82,25 @@ def stream_hourly_traffic(
 ) -> DataFrame:
     """Watch the feed per event hour and behaviour, counting apart what came over an hour late.
 
-    A stream cannot count distinct users exactly, so its state is kept per user and the hours
-    that a batch touches are summed up again from a table of that state.
+    A stream cannot count distinct users directly, so each user's first event in an hour and
+    behaviour joins the events as a row without a delay, and those rows are counted.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     hour = ["log_hour", "behavior"]
-    per_user = workspace.table("live/hourly_traffic/per_user", key=[*hour, "user_id"])
     table = workspace.table("live/hourly_traffic/hours", key=hour)
-    delay = F.col("received_ts") - F.col("ts")
-    counts = (
-        counted_feed(workspace)
-        .groupBy(clock.log_hour().alias("log_hour"), "behavior", "user_id")
+    feed = valid_feed(workspace).withColumn("log_hour", clock.log_hour())
+    events = feed.select(*hour, "event_id", (F.col("received_ts") - F.col("ts")).alias("delay"))
+    visitors = feed.select(*hour, "user_id").dropDuplicates()
+    totals = (
+        events.dropDuplicates(["event_id"])
+        .unionByName(visitors, allowMissingColumns=True)
+        .groupBy(*hour)
         .agg(
-            F.count_if(delay <= LATE_AFTER_SECONDS).alias("on_time_events"),
-            F.count_if(delay > LATE_AFTER_SECONDS).alias("late_events"),
-            F.max(delay).alias("max_delay"),
+            F.count_if(F.col("delay") <= LATE_AFTER_SECONDS).alias("on_time_events"),
+            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_events"),
+            F.count("user_id").alias("user_count"),
+            F.max("delay").alias("max_delay"),
         )
     )
-
-    def store(changed: DataFrame, tag: str) -> None:
-        per_user.upsert(changed, tag)
-        touched = matching(per_user.read(), changed, *hour)
-        totals = touched.groupBy(*hour).agg(
-            F.sum("on_time_events").alias("on_time_events"),
-            F.sum("late_events").alias("late_events"),
-            F.count("*").alias("user_count"),
-            F.max("max_delay").alias("max_delay"),
-        )
-        table.upsert(totals, tag)
-
-    consume(workspace, "hourly_traffic", counts, store, every)
+    consume(workspace, "hourly_traffic", totals, table.upsert, every)
     return table.read()

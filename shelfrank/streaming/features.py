@@ -1,16 +1,17 @@
-"""Streams that keep ranking features current. Only changed rows are written per batch."""
+"""Streams that keep ranking features current.
+
+The running totals live in the state store. A batch writes the rows that changed and reads none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.clock import SERVING_DAY
-from shelfrank.functions.weights import BEHAVIORS, FULL_RAMP
+from shelfrank.functions.weights import FULL_RAMP
 from shelfrank.operators.events import per_entity
-from shelfrank.operators.merging import matching
-from shelfrank.operators.skew import salted_join
 from shelfrank.operators.user_features import behavior_counts
 from shelfrank.plans.workspace import Workspace
-from shelfrank.streaming.feed import consume, counted_feed
+from shelfrank.streaming.feed import consume, counted_feed, with_catalog
 
 
 def stream_entity_features(
@@ -22,21 +23,17 @@ def stream_entity_features(
     everyone with every batch, so that is worked out on reading.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    catalog = workspace.training.items
     table = workspace.table("live/entity_features/features", key=["entity", "entity_id"])
-
-    def store(arrivals: DataFrame, tag: str) -> None:
-        per_item = arrivals.groupBy("item_id").agg(
+    totals = (
+        per_entity(with_catalog(workspace, counted_feed(workspace)))
+        .groupBy(*table.key)
+        .agg(
             F.count("*").alias("event_count"),
             F.sum(FULL_RAMP.points()).alias("points"),
             F.max("ts").alias("last_ts"),
         )
-        items = matching(catalog, arrivals, "item_id")
-        rows = per_entity(per_item.join(items, "item_id", "left"))
-        table.accumulate(rows, tag, event_count=F.sum, points=F.sum, last_ts=F.max)
-
-    events = counted_feed(workspace).select("item_id", "behavior", "ts")
-    consume(workspace, "entity_features", events, store, every)
+    )
+    consume(workspace, "entity_features", totals, table.upsert, every)
     newest = table.read().agg(F.max("last_ts")).scalar()
     return table.read().select(
         *table.key,
@@ -53,20 +50,14 @@ def stream_affinity_windows(
     workspace = Workspace(spark, data_dir, work_dir)
     key = ["target_day", "user_id", "category"]
     table = workspace.table("live/affinity_windows/counts", key=key)
-    categories = workspace.training.items.where(F.isnotnull("category"))
     farthest, nearest = workspace.settings.recent_days
     target_days = F.explode(F.sequence(F.col("day") + nearest, F.col("day") + farthest))
-    sums = dict.fromkeys(["event_count", *(f"count_{behavior}" for behavior in BEHAVIORS)], F.sum)
-
-    def store(arrivals: DataFrame, tag: str) -> None:
-        daily = (
-            salted_join(arrivals, "inner", item_id=matching(categories, arrivals, "item_id"))
-            .groupBy("user_id", "category", "day")
-            .agg(F.count("*").alias("event_count"), *behavior_counts())
-        )
-        rows = daily.withColumn("target_day", target_days).where(F.col("target_day") <= SERVING_DAY)
-        table.accumulate(rows, tag, **sums)
-
-    events = counted_feed(workspace).select("user_id", "item_id", "behavior", "day")
-    consume(workspace, "affinity_windows", events, store, every)
+    counts = (
+        with_catalog(workspace, counted_feed(workspace))
+        .withColumn("target_day", target_days)
+        .where(F.isnotnull("category") & (F.col("target_day") <= SERVING_DAY))
+        .groupBy(*key)
+        .agg(F.count("*").alias("event_count"), *behavior_counts())
+    )
+    consume(workspace, "affinity_windows", counts, table.upsert, every)
     return table.read()

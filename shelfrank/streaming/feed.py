@@ -1,13 +1,15 @@
 """Reading the live feed, and handing its micro-batches to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.operators.events import valid_events
+from shelfrank.operators.skew import salted_join
 from shelfrank.plans.workspace import Workspace
+from shelfrank.session import default_settings
 from shelfrank.sources import folders, schemas
 from shelfrank.sources.datasets import read_table
 from shelfrank.sources.scratch import materialize, scratch_scope
@@ -17,6 +19,9 @@ FEED_TABLE = "behavior_feed.parquet"
 # A micro-batch takes this much input per core, so a backlog is worked off in bounded steps.
 BATCH_BYTES_PER_CORE = 32 * 2**20
 
+# A user's history is kept in this many state rows, so that a crawler's is spread over as many.
+HISTORY_LANES = 8
+
 # An event counts however late it comes, so state cannot expire and must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,6 +57,32 @@ def counted_feed(workspace: Workspace) -> DataFrame:
     return valid_feed(workspace).dropDuplicates(["event_id"])
 
 
+def with_catalog(workspace: Workspace, events: DataFrame) -> DataFrame:
+    """Streamed feed events with their items' attributes. Items that are hot so far are salted."""
+    so_far = workspace.spark.read.schema(schemas.FEED).parquet(f"{workspace.data_dir}/{FEED_TABLE}")
+    origin = so_far.select("event_id", "item_id")
+    return salted_join(events, origin=origin, item_id=workspace.training.items)
+
+
+def starting_rows(workspace: Workspace, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A stage as a stream that gives all its rows in the first batch, to start a state from."""
+    schema = workspace.stage(name, build).schema
+    return workspace.spark.readStream.schema(schema).parquet(workspace.table(name).location())
+
+
+def whole_histories(entries: DataFrame) -> DataFrame:
+    """In each batch, all distinct ``entries`` so far of the users who have a new one.
+
+    The entries have a ``user_id`` and an ``item_id``. They come out of the state store by key, so
+    a batch reads nothing about other users. An entry is kept in one lane and wakes the others.
+    """
+    lanes = F.explode(F.lit(list(range(HISTORY_LANES))))
+    is_own_lane = F.col("lane") == F.pmod(F.hash("item_id"), F.lit(HISTORY_LANES))
+    kept = F.collect_set(F.when(is_own_lane, F.struct(*entries.drop("user_id").columns)))
+    by_lane = entries.withColumn("lane", lanes).groupBy("user_id", "lane").agg(kept.alias("kept"))
+    return by_lane.select("user_id", F.inline("kept"))
+
+
 def consume(
     workspace: Workspace,
     name: str,
@@ -81,7 +112,7 @@ def consume(
         .foreachBatch(handle)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _default_settings(workspace.spark, STATE_SETTINGS):
+    with _starting, default_settings(workspace.spark, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -90,16 +121,3 @@ def consume(
     if not folders.entries(workspace.spark, f"{progress}/commits"):
         # No file has arrived yet. An empty batch still gives readers tables to open.
         apply(workspace.spark.createDataFrame([], stream.schema), "no-batch")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a stream takes its copy of them."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import clock
 from shelfrank.functions.clock import HOLDOUT_DAY, SERVING_DAY
+from shelfrank.functions.numbers import share
 from shelfrank.functions.weights import FULL_RAMP
 from shelfrank.operators import retrieval
 from shelfrank.operators.events import day_window
@@ -17,23 +18,23 @@ from shelfrank.plans.retrieval import known_items
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.schemas import USER_ITEM
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import Table
-from shelfrank.streaming.feed import consume, counted_feed, valid_feed
+from shelfrank.streaming.feed import (
+    consume,
+    counted_feed,
+    starting_rows,
+    valid_feed,
+    whole_histories,
+)
 
 
-def _weighted_feed(workspace: Workspace) -> DataFrame:
-    return valid_feed(workspace).select(*USER_ITEM, FULL_RAMP.points().alias("points"))
+def _acting_users_events(workspace: Workspace) -> DataFrame:
+    weighted = valid_feed(workspace).select(*USER_ITEM, FULL_RAMP.points().alias("points"))
+    return whole_histories(weighted)
 
 
-def _refresh_profiles(table: Table, arrivals: DataFrame, items: DataFrame, tag: str) -> DataFrame:
-    """Replace the stored profiles of the users in ``arrivals``, and return those profiles."""
-    if table.exists():
-        earlier = matching(table.read(), arrivals, "user_id")
-        arrivals = arrivals.unionByName(earlier.select(*arrivals.columns))
-    peaks = materialize(arrivals.groupBy(*USER_ITEM).agg(F.max("points").alias("points")))
-    profiles = materialize(retrieval.user_profiles(peaks, matching(items, peaks, "item_id")))
-    table.upsert(profiles, tag)
-    return profiles
+def _profiles(events: DataFrame, items: DataFrame) -> DataFrame:
+    peaks = materialize(events.groupBy(*USER_ITEM).agg(F.max("points").alias("points")))
+    return retrieval.user_profiles(peaks, materialize(matching(items, peaks, "item_id")))
 
 
 def stream_user_profiles(
@@ -41,13 +42,13 @@ def stream_user_profiles(
 ) -> DataFrame:
     """Keep every user's peak weights and normalised item preferences current."""
     workspace = Workspace(spark, data_dir, work_dir)
-    catalog = workspace.training.items
+    catalog = workspace.training.items.select("item_id")
     table = workspace.table("live/user_profiles/profiles", key=["user_id"])
 
-    def store(arrivals: DataFrame, tag: str) -> None:
-        _refresh_profiles(table, arrivals, catalog, tag)
+    def store(events: DataFrame, tag: str) -> None:
+        table.upsert(_profiles(events, catalog), tag)
 
-    consume(workspace, "user_profiles", _weighted_feed(workspace), store, every)
+    consume(workspace, "user_profiles", _acting_users_events(workspace), store, every)
     peak = FULL_RAMP.weight(F.col("points")).alias("peak_weight")
     return retrieval.preferences(table.read()).select(*USER_ITEM, peak, "preference")
 
@@ -58,17 +59,16 @@ def stream_recommendations(
     """Refresh a user's 50 best unseen items from the stored index whenever they act."""
     workspace = Workspace(spark, data_dir, work_dir)
     index, items = item_index(workspace, SERVING_DAY), known_items(workspace)
-    profiles = workspace.table("live/recommendations/profiles", key=["user_id"])
     lists = workspace.table("live/recommendations/lists", key=["user_id"])
 
-    def store(arrivals: DataFrame, tag: str) -> None:
-        refreshed = _refresh_profiles(profiles, arrivals, items, tag)
+    def store(events: DataFrame, tag: str) -> None:
+        refreshed = materialize(_profiles(events, items))
         reachable = matching(index, refreshed, "item_id")
         best = retrieval.top_candidates(refreshed, reachable, LIST_LENGTH)
-        acting = arrivals.select("user_id").distinct()
+        acting = events.select("user_id").distinct()
         lists.upsert(best.select("user_id", "position", "item_id", "score"), tag, clear=acting)
 
-    consume(workspace, "recommendations", _weighted_feed(workspace), store, every)
+    consume(workspace, "recommendations", _acting_users_events(workspace), store, every)
     return lists.read()
 
 
@@ -87,35 +87,50 @@ def stream_cooccurrence(
 def stream_recall_monitor(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track the novel recall of lists made in advance, hour by hour through the target day."""
+    """Track the novel recall of lists made in advance, hour by hour through the target day.
+
+    Histories and lists start out in the state store. A batch takes its users' earlier share out of
+    the stored sums and puts their new share in.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
+    figures = workspace.table("live/recall_monitor/figures", key=["hour"])
+    counts = ("scored_users", "novel_pairs", "hits")
 
-    def profiles() -> DataFrame:
+    def histories_and_lists() -> DataFrame:
         history = workspace.training.interactions(HOLDOUT_DAY)
-        return retrieval.user_profiles(history, known_items(workspace))
-
-    known = workspace.stage(f"day_{HOLDOUT_DAY}/all_profiles", profiles)
-    lists = workspace.stage(
-        f"day_{HOLDOUT_DAY}/all_lists",
-        lambda: retrieval.top_candidates(known, item_index(workspace, HOLDOUT_DAY), LIST_LENGTH),
+        profiles = materialize(retrieval.user_profiles(history, known_items(workspace)))
+        lists = retrieval.top_candidates(profiles, item_index(workspace, HOLDOUT_DAY), LIST_LENGTH)
+        known = history.select(*USER_ITEM, F.lit(True).alias("is_known"))
+        return known.unionByName(lists.drop("score"), allowMissingColumns=True)
+
+    def signed_sums(entries: DataFrame, sign: int) -> DataFrame:
+        sums = {name: F.col(name) for name in counts}
+        sums["recall_sum"] = F.col("recall") * F.col("scored_users")
+        signed = ((sign * value).alias(name) for name, value in sums.items())
+        return hourly_recall(_novel_pairs(entries)).select("hour", *signed)
+
+    def store(entries: DataFrame, tag: str) -> None:
+        changes = signed_sums(entries, 1).union(signed_sums(entries.where("is_earlier"), -1))
+        figures.accumulate(changes, tag, **dict.fromkeys((*counts, "recall_sum"), F.sum))
+
+    # In a stream, the current time is that of the batch, also when the batch is replayed.
+    touches = day_window(valid_feed(workspace), HOLDOUT_DAY, HOLDOUT_DAY).select(
+        *USER_ITEM, clock.hour_of_day().alias("hour"), F.current_timestamp().alias("batch")
     )
-    pairs = workspace.table("live/recall_monitor/novel_pairs", key=USER_ITEM)
-    figures = workspace.table("live/recall_monitor/figures")
-
-    def store(arrivals: DataFrame, tag: str) -> None:
-        history = matching(known, arrivals, "user_id")
-        novel = (
-            matching(arrivals, history, "user_id")
-            .join(history, USER_ITEM, "left_anti")
-            .join(matching(lists, arrivals, *USER_ITEM), USER_ITEM, "left")
-            .select(*USER_ITEM, "hour", F.isnotnull("position").alias("hit"))
-        )
-        figures.replace(hourly_recall(pairs.upsert(novel, tag).read()), tag)
-
-    first_touches = (
-        day_window(valid_feed(workspace), HOLDOUT_DAY, HOLDOUT_DAY)
-        .groupBy(*USER_ITEM)
-        .agg(F.min(clock.hour_of_day()).alias("hour"))
+    fixed = starting_rows(workspace, f"day_{HOLDOUT_DAY}/histories_and_lists", histories_and_lists)
+    entries = whole_histories(touches.unionByName(fixed, allowMissingColumns=True))
+    is_earlier = ~F.equal_null("batch", F.current_timestamp())
+    consume(workspace, "recall_monitor", entries.withColumn("is_earlier", is_earlier), store, every)
+    recall = share(F.col("recall_sum"), F.col("scored_users"))
+    return figures.read().select("hour", *counts, recall.alias("recall"))
+
+
+def _novel_pairs(entries: DataFrame) -> DataFrame:
+    """What users with a history touched outside it: the first ``hour``, and if it is a ``hit``."""
+    pairs = entries.groupBy(*USER_ITEM).agg(
+        F.min("hour").alias("hour"),
+        (F.count("position") > 0).alias("hit"),
+        (F.count("is_known") > 0).alias("is_known"),
     )
-    consume(workspace, "recall_monitor", first_touches, store, every)
-    return figures.read()
+    novel = pairs.where(F.isnotnull("hour") & ~F.col("is_known"))
+    return matching(novel, entries.where("is_known"), "user_id")

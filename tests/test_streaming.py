@@ -63,6 +63,41 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward, tmp_path, j
     assert_same_rows(job(spark, channel.data_dir, work), sql_table(awkward, STREAMING_JOBS[job]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        events.stream_latest_interactions,
+        events.stream_hourly_traffic,
+        features.stream_entity_features,
+        features.stream_affinity_windows,
+        recommending.stream_user_profiles,
+        recommending.stream_recommendations,
+        recommending.stream_recall_monitor,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_reads_no_row_that_earlier_batches_stored(spark, awkward, tmp_path, job):
+    channel, work = Channel(awkward, tmp_path / "data"), tmp_path / "work"
+    first, second = channel.shuffled_parts(2)
+    channel.deliver(first)
+    job(spark, channel.data_dir, str(work))
+
+    # The index, the catalog's ids and the 24 hourly sums do not grow with the feed.
+    fixed = {"index", "known_items", "figures"}
+    parts = (part for part in work.rglob("part-*.parquet") if fixed.isdisjoint(part.parts))
+    stored = {part: part.read_bytes() for part in parts}
+    for part in stored:
+        part.write_text("made unreadable for this test")
+    channel.deliver(second)
+    job(spark, channel.data_dir, str(work))
+    for part, content in stored.items():
+        part.write_bytes(content)
+
+    found = job(spark, channel.data_dir, str(work))
+    assert stored
+    assert_same_rows(found, sql_table(awkward, STREAMING_JOBS[job]))
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(feed, "BATCH_BYTES_PER_CORE", 1)
     channel, work = Channel(awkward, tmp_path / "data"), tmp_path / "work"
