@@ -1,13 +1,18 @@
 """Joining the stored feature tables onto candidates, and the feature lists of the rankers."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import ENTITY_COLUMNS, age_buckets
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.events import ENTITY_COLUMNS, age_buckets, of_users, per_entity
+from shelfrank.operators.skew import lookup_join, salted_join
 from shelfrank.sources.schemas import ITEM_ATTRIBUTES, USER_ATTRIBUTES
+from shelfrank.sources.scratch import materialize
+
+# The most affinities of a user that are gathered unfiltered. It shapes the work, not the result.
+MAX_TIES = 4096
 
 
 def _names(prefixes: str, endings: str) -> tuple[str, ...]:
@@ -37,6 +42,13 @@ MAIN_FEATURES = (
     ),
 )
 
+# Ten more for production, so that model files which read the full set of 74 can be scored.
+PRODUCTION_FEATURES = (
+    *MAIN_FEATURES,
+    *_names("user_to_shop user_to_brand", "count_yestday count_5days"),
+    *_names("user_to_category user_to_shop user_to_brand", "count_fav_5days count_cart_5days"),
+)
+
 # The 36 inputs of the second ranker.
 SECOND_FEATURES = (
     "score",
@@ -75,6 +87,12 @@ class ItemSide:
         )
         return self.static[entity].join(recency, key, "left")
 
+    def audience(self, attribute: str) -> DataFrame:
+        """Each item's event count per value of one user attribute."""
+        counts = self.demographics.where(F.col("attribute") == attribute)
+        named = ("item_id", attribute, f"user_to_{attribute}_count")
+        return counts.select("item_id", "attribute_value", "event_count").toDF(*named)
+
     def audiences(self) -> DataFrame:
         """Per item and user attribute, a map from its handful of values to event counts."""
         entry = F.struct("attribute_value", "event_count")
@@ -99,48 +117,66 @@ class ItemSide:
 
 
 def assemble_features(
-    candidates: DataFrame, users: DataFrame, item_features: DataFrame, affinity: DataFrame
+    candidates: DataFrame,
+    users: DataFrame,
+    item_features: DataFrame,
+    affinity: DataFrame,
+    features: Sequence[str] = MAIN_FEATURES,
+    max_ties: int = MAX_TIES,
 ) -> DataFrame:
-    """Attach user attributes, :meth:`ItemSide.per_item` and affinities. A miss gives nulls.
+    """Add ``features`` from user attributes, :meth:`ItemSide.per_item` and affinities.
 
-    The item's many features are joined last, so they are never shuffled with the candidates.
-    Each table passes through the joins as one array, and all are unpacked in a single projection
-    that Spark does not fuse with the joins. Fused over so many columns, the generated code takes
-    the JVM longer to compile than most runs last.
+    A miss gives nulls, and features that are not asked for are never read. All four inputs should
+    be stored. The candidates are shuffled at most three times: by item for its category, shop and
+    brand, by user for everything about the user, and by item for its many features, which so
+    never travel with them.
     """
     shelves = item_features.select("item_id", *ITEM_ATTRIBUTES)
-    rows = salted_join(candidates, user_id=age_buckets(users), item_id=shelves)
-    features = []
-
-    measures = affinity.drop("user_id", "dimension", "dimension_id").columns
     endings = {"event_count": "count", "weight_sum": "sum"}
-    for dimension in ITEM_ATTRIBUTES:
-        names = {name: f"user_to_{dimension}_{endings.get(name, name)}" for name in measures}
-        table = affinity.where(F.col("dimension") == dimension).drop("dimension")
-        table = table.withColumnsRenamed({"dimension_id": dimension, **names})
-        packed, unpacking = _packed(table, ["user_id", dimension], f"of_{dimension}")
-        rows = rows.join(packed, ["user_id", dimension], "left")
-        features += unpacking
-
-    audiences = {name: f"events_by_{name}" for name in USER_ATTRIBUTES}
-    per_item = item_features.drop(*ITEM_ATTRIBUTES)
-    packed, unpacking = _packed(per_item, ["item_id", *audiences.values()], "of_item")
-    rows = salted_join(rows, origin=candidates, item_id=packed)
-    # The lambda is what keeps the projection out of whole-stage code generation.
-    peers = [
-        f"get(map_values(map_filter({counts}, (kind, events) -> kind = {name})), 0)"
-        f" AS user_to_{name}_count"
-        for name, counts in audiences.items()
-    ]
-    return rows.selectExpr(*candidates.columns, *USER_ATTRIBUTES, *unpacking, *peers, *features)
-
-
-def _packed(table: DataFrame, kept: list[str], name: str) -> tuple[DataFrame, list[str]]:
-    """``table`` with its other columns as one array, and the expressions that restore them."""
-    columns = table.drop(*kept).dtypes
-    values = ", ".join(f"double({column})" for column, _ in columns)
-    unpacking = [
-        f"CAST({name}[{place}] AS {kind}) AS {column}"
-        for place, (column, kind) in enumerate(columns)
-    ]
-    return table.selectExpr(*kept, f"array({values}) AS {name}"), unpacking
+    measures = {
+        dimension: {
+            name: measure
+            for measure in affinity.drop("user_id", "dimension", "dimension_id").columns
+            if (name := f"user_to_{dimension}_{endings.get(measure, measure)}") in features
+        }
+        for dimension in ITEM_ATTRIBUTES
+    }
+    ties = _ties_by_user(_relevant_ties(affinity, candidates, shelves, max_ties), measures)
+    per_user = ties.join(age_buckets(users), "user_id", "full")
+
+    # A user has a few hundred candidates at most, so only the item keys can be hot.
+    with_user = salted_join(candidates, item_id=shelves).join(per_user, "user_id", "left")
+    own_ties = [F.col(f"ties_{name}")[F.col(name)].alias(f"tie_{name}") for name in measures]
+    rows = with_user.select(*candidates.columns, *USER_ATTRIBUTES, *own_ties)
+    rows = salted_join(rows, origin=candidates, item_id=item_features.drop(*ITEM_ATTRIBUTES))
+
+    derived = {f"user_to_{name}_count": f"events_by_{name}[{name}]" for name in USER_ATTRIBUTES}
+    for dimension, wanted in measures.items():
+        derived |= {name: f"tie_{dimension}.{measure}" for name, measure in wanted.items()}
+    added = [f"{derived.get(name, name)} AS {name}" for name in features]
+    return rows.selectExpr(*(name for name in candidates.columns if name not in features), *added)
+
+
+def _relevant_ties(
+    affinity: DataFrame, candidates: DataFrame, shelves: DataFrame, max_ties: int
+) -> DataFrame:
+    """``affinity``, in which users with over ``max_ties`` rows keep only what a candidate needs."""
+    counts = affinity.groupBy("user_id").count()
+    crawlers = materialize(counts.where(F.col("count") > max_ties).select("user_id"))
+    if crawlers.isEmpty():
+        return affinity
+    offered = lookup_join(of_users(candidates, crawlers), shelves, "item_id")
+    key = ["user_id", "dimension", "dimension_id"]
+    needed = per_entity(offered, ITEM_ATTRIBUTES).select("user_id", "entity", "entity_id")
+    of_others = lookup_join(affinity, crawlers, "user_id", how="left_anti")
+    return of_others.unionByName(materialize(affinity.join(needed.toDF(*key), key, "left_semi")))
+
+
+def _ties_by_user(affinity: DataFrame, measures: dict[str, dict[str, str]]) -> DataFrame:
+    """Per user and dimension, a map from its ids to the wanted measures."""
+    maps = []
+    for dimension, wanted in measures.items():
+        entry = F.struct("dimension_id", F.struct(*wanted.values()))
+        entries = F.collect_list(F.when(F.col("dimension") == dimension, entry))
+        maps.append(F.map_from_entries(entries).alias(f"ties_{dimension}"))
+    return affinity.groupBy("user_id").agg(*maps)

@@ -4,7 +4,7 @@ Item-side features always come from the training dataset, and user-side features
 dataset whose users are being ranked. Both use only days before the target day.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +13,28 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import side_by_side
 from shelfrank.functions.clock import HOLDOUT_DAY, SERVING_DAY
 from shelfrank.operators import item_features
+from shelfrank.operators.events import ENTITY_COLUMNS
 from shelfrank.operators.feature_matrix import (
     MAIN_FEATURES,
+    PRODUCTION_FEATURES,
     STATIC_FEATURES,
     ItemSide,
     assemble_features,
 )
 from shelfrank.operators.retrieval import binarize_labels
 from shelfrank.operators.sampling import downsample_negatives
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import salted_join, union_all
 from shelfrank.operators.user_features import user_affinity
-from shelfrank.plans.retrieval import labelled_candidates, serving_candidates, training_candidates
+from shelfrank.plans.retrieval import (
+    exported_candidates,
+    labelled_candidates,
+    serving_candidates,
+    training_candidates,
+)
 from shelfrank.plans.workspace import PreparedDataset, Workspace
 from shelfrank.sources.datasets import read_candidate_shards
-from shelfrank.sources.schemas import ITEM_ATTRIBUTES
+from shelfrank.sources.exports import export
+from shelfrank.sources.schemas import ITEM_ATTRIBUTES, USER_ATTRIBUTES
 from shelfrank.sources.scratch import materialize
 
 
@@ -98,13 +106,17 @@ def _affinity(workspace: Workspace, dataset: PreparedDataset, target_day: int) -
     return user_affinity(history, dataset.items, dataset.ramp, target_day, end, recent_days)
 
 
-def _per_item(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:
-    """The stored item-side features, laid out along a dataset's own catalog."""
+def _item_side(workspace: Workspace, target_day: int) -> ItemSide:
     stages = [
         partial(stage, workspace, target_day)
         for stage in (static_features, recency_features, demographic_features)
     ]
-    return materialize(ItemSide(*side_by_side(workspace.spark, stages)).per_item(dataset.items))
+    return ItemSide(*side_by_side(workspace.spark, stages))
+
+
+def _per_item(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:
+    """The stored item-side features, laid out along a dataset's own catalog."""
+    return materialize(_item_side(workspace, target_day).per_item(dataset.items))
 
 
 def with_training_features(
@@ -123,7 +135,10 @@ def with_training_features(
 
 
 def _with_serving_features(
-    workspace: Workspace, candidates: Callable[[], DataFrame], target_day: int
+    workspace: Workspace,
+    candidates: Callable[[], DataFrame],
+    target_day: int,
+    features: Sequence[str],
 ) -> DataFrame:
     serving = workspace.serving
     rows, per_item, affinity = side_by_side(
@@ -134,7 +149,7 @@ def _with_serving_features(
             lambda: materialize(_affinity(workspace, serving, target_day)),
         ],
     )
-    return assemble_features(rows, serving.users, per_item, affinity)
+    return assemble_features(rows, serving.users, per_item, affinity, features)
 
 
 def _training_rows(
@@ -155,15 +170,18 @@ def training_set(workspace: Workspace, target_day: int = HOLDOUT_DAY) -> DataFra
     )
 
 
-def holdout_rows(workspace: Workspace) -> DataFrame:
-    """The serving dataset's labelled candidates for its held-out day, with all features."""
-    candidates = partial(labelled_candidates, workspace, workspace.serving, HOLDOUT_DAY)
-    return _with_serving_features(workspace, candidates, HOLDOUT_DAY)
+def holdout_rows(
+    workspace: Workspace, features: Sequence[str] = MAIN_FEATURES, target_day: int = HOLDOUT_DAY
+) -> DataFrame:
+    """The serving dataset's labelled candidates for a held-out day, with ``features``."""
+    candidates = partial(labelled_candidates, workspace, workspace.serving, target_day)
+    return _with_serving_features(workspace, candidates, target_day, features)
 
 
-def serving_rows(workspace: Workspace) -> DataFrame:
-    """The serving dataset's candidates for the day after its log, with all features."""
-    return _with_serving_features(workspace, partial(serving_candidates, workspace), SERVING_DAY)
+def serving_rows(workspace: Workspace, features: Sequence[str] = MAIN_FEATURES) -> DataFrame:
+    """The serving dataset's candidates for the day after its log, with ``features``."""
+    candidates = partial(serving_candidates, workspace)
+    return _with_serving_features(workspace, candidates, SERVING_DAY, features)
 
 
 def static_feature_rows(workspace: Workspace, target_day: int) -> DataFrame:
@@ -202,6 +220,39 @@ def item_demographics(
     return demographic_features(Workspace(spark, data_dir, work_dir), target_day)
 
 
+def export_feature_tables(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    output_dir: str | None = None,
+    target_day: int = SERVING_DAY,
+) -> DataFrame:
+    """Deliver the item-side feature tables as CSV with a header, and list the values they hold.
+
+    Items, shops, categories and brands get a subfolder each, and so do the items' event counts by
+    each user attribute. A rerun replaces the earlier files.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    folder = output_dir or f"{workspace.root}/results/features"
+    side = _item_side(workspace, target_day)
+
+    def deliver(name: str, entity: str, table: DataFrame, attribute: str = "") -> DataFrame:
+        stored, key = export(table, f"{folder}/{name}", "csv"), ENTITY_COLUMNS[entity]
+        features = [column for column in stored.columns if column not in (key, attribute)]
+        described = stored.select(
+            F.lit(entity).alias("entity"),
+            F.col(key).alias("entity_id"),
+            (F.col(attribute) if attribute else F.lit(0)).alias("attribute_value"),
+            *(F.col(feature).cast("double") for feature in features),
+        )
+        return described.unpivot(described.columns[:3], features, "feature", "value")
+
+    tables = [(entity, entity, side.of(entity)) for entity in ENTITY_COLUMNS]
+    tables += [(f"item_by_{name}", "item", side.audience(name), name) for name in USER_ATTRIBUTES]
+    values = union_all(side_by_side(spark, [partial(deliver, *table) for table in tables]))
+    return values.dropna().select("entity", "entity_id", "feature", "attribute_value", "value")
+
+
 def backfill_item_features(
     spark: SparkSession,
     data_dir: str,
@@ -231,20 +282,22 @@ def build_training_set(
 def training_set_from_files(
     spark: SparkSession,
     data_dir: str,
-    candidate_files: str,
     work_dir: str | None = None,
+    candidate_files: str | None = None,
     target_day: int = HOLDOUT_DAY,
 ) -> DataFrame:
-    """Build a training table from labelled candidates that were retrieved elsewhere.
+    """Build a training table from files of labelled candidates.
 
-    ``candidate_files`` is a folder or pattern of CSV files with user, item, score and label. Any
-    label other than empty or zero is positive, and a candidate that comes again counts once.
+    ``candidate_files`` is a folder or pattern of CSV files with user, item, score and label; by
+    default, those that ``retrieve_candidates`` exports. Any label other than empty or zero is
+    positive, and a candidate that comes again counts once.
     """
-    shards = binarize_labels(read_candidate_shards(spark, candidate_files))
+    workspace = Workspace(spark, data_dir, work_dir)
+    files = candidate_files or exported_candidates(workspace, target_day).location()
+    shards = binarize_labels(read_candidate_shards(spark, files))
     labelled = shards.groupBy("user_id", "item_id").agg(
         F.max("score").alias("score"), F.max("label").alias("label")
     )
-    workspace = Workspace(spark, data_dir, work_dir)
     return _training_rows(workspace, partial(materialize, labelled), target_day)
 
 
@@ -262,3 +315,11 @@ def serving_candidate_features(
     """Build the rows that rankers score in production: every serving candidate's 64 features."""
     rows = serving_rows(Workspace(spark, data_dir, work_dir))
     return rows.select("user_id", "item_id", *MAIN_FEATURES)
+
+
+def production_candidate_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Build every serving candidate's full set of 74 features, for a model run elsewhere."""
+    rows = serving_rows(Workspace(spark, data_dir, work_dir), PRODUCTION_FEATURES)
+    return rows.select("user_id", "item_id", *PRODUCTION_FEATURES)

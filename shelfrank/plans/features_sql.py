@@ -1,5 +1,7 @@
 """DuckDB SQL that states the results of :mod:`shelfrank.plans.features`."""
 
+from itertools import product
+
 from shelfrank.plans.ingestion_sql import valid, weighted
 from shelfrank.plans.retrieval_sql import SERVING_CANDIDATES, labelled_candidates
 
@@ -112,8 +114,10 @@ def _demographics(target_day: int) -> str:
     )"""
 
 
-def _with_features(rows: str, log: str, users: str, catalog: str, target_day: int) -> str:
-    """``rows`` without their position, followed by the remaining 63 features."""
+def _with_features(
+    rows: str, log: str, users: str, catalog: str, target_day: int, *further: tuple[str, str]
+) -> str:
+    """``rows`` without their position, then the other 63 features and ``further`` affinities."""
     columns, joins = [], []
     for name in ("sex", "ability", "age"):
         columns.append(f"by_{name}.event_count AS user_to_{name}_count")
@@ -137,6 +141,7 @@ def _with_features(rows: str, log: str, users: str, catalog: str, target_day: in
             f"affinity to_{name} ON to_{name}.dimension = '{name}'"
             f" AND to_{name}.user_id = c.user_id AND to_{name}.dimension_id = shelf.{name}"
         )
+    columns += [f"to_{name}.{measure} AS user_to_{name}_{measure}" for name, measure in further]
     return f"""
     WITH audience AS MATERIALIZED {_demographics(target_day)},
          recency AS MATERIALIZED {_recency(target_day)},
@@ -198,3 +203,32 @@ TRAINING_SET = _with_features(_SAMPLED_CANDIDATES, "behavior_log", "shoppers", "
 HOLDOUT_FEATURES = _with_features(labelled_candidates("serving_log", 15), *_SERVING_TABLES, 15)
 
 SERVING_FEATURES = _with_features(f"({SERVING_CANDIDATES})", *_SERVING_TABLES, 16)
+
+PRODUCTION_FEATURES = _with_features(
+    f"({SERVING_CANDIDATES})",
+    *_SERVING_TABLES,
+    16,
+    *product(("shop", "brand"), ("count_yestday", "count_5days")),
+    *product(("category", "shop", "brand"), ("count_fav_5days", "count_cart_5days")),
+)
+
+EXPORTED_FEATURES = f"""
+WITH statistics AS (
+    SELECT *, CASE
+            WHEN feature LIKE '%undercat' THEN 'category'
+            WHEN feature LIKE '%rank%' THEN 'item'
+            ELSE split_part(feature, '_', 1) END AS entity
+    FROM (UNPIVOT (SELECT item_id, COLUMNS(* EXCLUDE item_id)::DOUBLE FROM ({STATIC_FEATURES}))
+          ON COLUMNS(* EXCLUDE item_id) INTO NAME feature VALUE value)
+), recency AS MATERIALIZED {_recency(16)}
+SELECT DISTINCT entity,
+    CASE entity WHEN 'item' THEN item_id WHEN 'shop' THEN shop WHEN 'brand' THEN brand
+        ELSE category END AS entity_id,
+    feature, 0 AS attribute_value, value
+FROM statistics LEFT JOIN item_catalog USING (item_id)
+UNION ALL SELECT entity, entity_id, entity || '_last_time', 0, last_time FROM recency
+UNION ALL SELECT entity, entity_id, entity || '_last_time_hour', 0, last_time_hour FROM recency
+UNION ALL
+SELECT 'item', item_id, 'user_to_' || attribute || '_count', attribute_value, event_count
+FROM {_demographics(16)}
+"""

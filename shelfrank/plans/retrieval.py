@@ -11,6 +11,7 @@ from shelfrank.operators.retrieval import SERVING_CANDIDATES, TRAINING_CANDIDATE
 from shelfrank.plans.indexing import item_index
 from shelfrank.plans.workspace import PreparedDataset, Workspace
 from shelfrank.sources.scratch import materialize
+from shelfrank.sources.tables import Table
 
 
 def known_items(workspace: Workspace) -> DataFrame:
@@ -62,6 +63,15 @@ def training_candidates(
     )
 
 
+def exported_candidates(
+    workspace: Workspace, target_day: int, k: int = TRAINING_CANDIDATES
+) -> Table:
+    """Stage: the labelled candidates of the training dataset as CSV files with a header."""
+    name = f"day_{target_day}/candidates_{k}_csv"
+    workspace.stage(name, lambda: training_candidates(workspace, target_day, k), file_format="csv")
+    return workspace.table(name)
+
+
 def serving_candidates(
     workspace: Workspace, k: int = SERVING_CANDIDATES, target_day: int = SERVING_DAY
 ) -> DataFrame:
@@ -78,12 +88,7 @@ def retrieve_candidates(
     list_length: int = TRAINING_CANDIDATES,
 ) -> DataFrame:
     """Retrieve and label unseen items for the users of a held-out day, and export them as CSV."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    return workspace.stage(
-        f"day_{target_day}/candidates_{list_length}_csv",
-        lambda: training_candidates(workspace, target_day, list_length),
-        file_format="csv",
-    )
+    return exported_candidates(Workspace(spark, data_dir, work_dir), target_day, list_length).read()
 
 
 def retrieve_serving_candidates(

@@ -21,8 +21,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_candidate_shards(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Labelled candidates from CSV files with a header, as one table. Columns go by position."""
-    return spark.read.csv(paths, schemas.CANDIDATE_SHARD, header=True, mode="FAILFAST")
+    """Labelled candidates from CSV files that share a header, as one table.
+
+    Columns are picked by name. Files with four columns of other names are read by position.
+    """
+    declared = schemas.CANDIDATE_SHARD
+    texts = spark.read.csv(paths, header=True, enforceSchema=False, mode="FAILFAST")
+    if absent := [name for name in declared.names if name not in texts.columns]:
+        if len(texts.columns) != len(declared):
+            raise schemas.SchemaMismatch(f"{paths}: the header lacks {', '.join(absent)}")
+        texts = texts.toDF(*declared.names)
+    return texts.select(*(texts[field.name].cast(field.dataType) for field in declared))
 
 
 class Dataset:

@@ -63,6 +63,9 @@ BATCH_JOBS = {
     features.build_training_set: features_sql.TRAINING_SET,
     features.holdout_candidate_features: features_sql.HOLDOUT_FEATURES,
     features.serving_candidate_features: features_sql.SERVING_FEATURES,
+    features.production_candidate_features: features_sql.PRODUCTION_FEATURES,
+    features.training_set_from_files: features_sql.TRAINING_SET,
+    features.export_feature_tables: features_sql.EXPORTED_FEATURES,
     offline.run_offline_stages: offline_sql.STAGE_SIZES,
     recommending.recommend_retrieval_only: recommending_sql.RETRIEVAL_LISTS,
     recommending.recommend_heuristic: recommending_sql.HEURISTIC_LISTS,

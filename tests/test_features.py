@@ -1,16 +1,24 @@
 """Feature windows, leaks and the sampling of training rows."""
 
+from functools import partial
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.weights import FULL_RAMP
+from shelfrank.operators import feature_matrix
 from shelfrank.operators.events import valid_events
-from shelfrank.operators.feature_matrix import MAIN_FEATURES, SECOND_FEATURES
+from shelfrank.operators.feature_matrix import MAIN_FEATURES, PRODUCTION_FEATURES, SECOND_FEATURES
 from shelfrank.operators.item_features import entity_moments
 from shelfrank.operators.sampling import downsample_negatives
 from shelfrank.operators.user_features import user_affinity
 from shelfrank.plans import features_sql, retrieval_sql
-from shelfrank.plans.features import holdout_candidate_features, training_set_from_files
+from shelfrank.plans.features import (
+    export_feature_tables,
+    holdout_candidate_features,
+    training_set_from_files,
+)
 from shelfrank.sources import schemas
 from tests import samples
 from tests.support import assert_same_rows, at, rows, sql_frame, sql_table, write_tables
@@ -26,7 +34,19 @@ def labelled(spark, positives: int, negatives: int):
 
 def test_the_feature_lists():
     assert len(set(MAIN_FEATURES)) == len(MAIN_FEATURES) == 64
-    assert len(set(SECOND_FEATURES) & set(MAIN_FEATURES)) == len(SECOND_FEATURES) == 36
+    assert len(set(PRODUCTION_FEATURES)) == len(PRODUCTION_FEATURES) == 74
+    second = """
+        score age ability category_rank rank_percent item_count item_sum item_last_time shop_count
+        shop_sum brand_count category_count category_sum category_median category_std category_skew
+        user_to_age_count user_to_sex_count user_to_brand_count_pv user_to_brand_count_pv_5days
+        user_to_category_count_yestday user_to_category_count_5days user_to_category_count
+        user_to_category_sum user_to_category_count_pv user_to_category_count_buy
+        user_to_category_count_pv_yestday user_to_category_count_pv_5days user_to_category_lasttime
+        user_to_shop_count user_to_shop_sum user_to_shop_count_pv user_to_shop_count_buy
+        user_to_shop_count_pv_yestday user_to_shop_count_pv_5days user_to_shop_lasttime
+    """
+    assert sorted(SECOND_FEATURES) == sorted(second.split())
+    assert len(set(SECOND_FEATURES) & set(MAIN_FEATURES)) == 36
 
 
 @pytest.mark.parametrize(
@@ -93,10 +113,26 @@ def test_a_deck_that_comes_up_short_is_cut_deeper(spark):
         assert rows(sample.groupBy("label").sum("copies")) == [(0, 2), (1, 1)]
 
 
-def test_candidate_files_give_the_same_training_table(spark, awkward, awkward_work, tmp_path):
+def test_foreign_files_give_the_same_training_table(spark, awkward, awkward_work, tmp_path):
     found = sql_frame(awkward, retrieval_sql.TRAINING_CANDIDATES).drop(columns="position")
     found["label"] = found.label.map({1: 2.5})
     for number, shard in enumerate([found[::2], found[1::2], found.dropna()]):
         shard.to_csv(tmp_path / f"shard-{number}.csv", index=False, header=list("abcd"))
-    built = training_set_from_files(spark, awkward, f"{tmp_path}/shard-*.csv", awkward_work)
+    built = training_set_from_files(spark, awkward, awkward_work, f"{tmp_path}/shard-*.csv")
     assert_same_rows(built, sql_table(awkward, features_sql.TRAINING_SET))
+
+
+def test_cutting_a_crawlers_ties_changes_no_feature(spark, awkward, awkward_work, monkeypatch):
+    strict = partial(feature_matrix.assemble_features, max_ties=6)
+    monkeypatch.setattr("shelfrank.plans.features.assemble_features", strict)
+    found = holdout_candidate_features(spark, awkward, awkward_work)
+    assert_same_rows(found, sql_table(awkward, features_sql.HOLDOUT_FEATURES))
+
+
+def test_exported_tables_are_plain_csv_with_each_key_once(spark, awkward, small_shop, tmp_path):
+    for data in (awkward, small_shop):
+        export_feature_tables(spark, data, output_dir=str(tmp_path))
+    shops = pd.concat(map(pd.read_csv, tmp_path.glob("shop/*.csv"))).sort_values("shop")
+    assert list(shops.columns[:2]) == ["shop", "shop_count"]
+    assert shops.iloc[:, :2].to_numpy().tolist() == [[100, 9], [101, 4], [102, 3]]
+    assert any("\n60,,,,,,1,1.0,,\n" in part.read_text() for part in tmp_path.glob("item/*.csv"))

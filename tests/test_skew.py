@@ -5,7 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators import retrieval
-from shelfrank.operators.skew import lookup_join, number_rows, salted_join, top_k
+from shelfrank.operators.skew import (
+    FAN_OUT_ROWS,
+    lookup_join,
+    number_rows,
+    salted_join,
+    spread,
+    top_k,
+)
 from shelfrank.plans import features, recommending
 from shelfrank.plans.retrieval import profiles_and_index
 from shelfrank.plans.workspace import Workspace
@@ -102,6 +109,25 @@ def test_paths_of_ordinary_users_are_never_shuffled(spark, market, market_work,
     assert plan.index("Generate posexplode") < plan.index("Exchange")
 
 
+def test_candidates_are_shuffled_three_times_for_their_features(
+    spark, awkward, awkward_work, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assembled = features.serving_rows(Workspace(spark, awkward, awkward_work))
+
+    def shuffles_of_candidates(node) -> int:
+        is_one = node.nodeName() == "Exchange" and "score" in list(node.schema().fieldNames())
+        children = (node.children().apply(place) for place in range(node.children().size()))
+        return is_one + sum(map(shuffles_of_candidates, children))
+
+    assert shuffles_of_candidates(assembled._jdf.queryExecution().executedPlan().initialPlan()) == 3
+    assert "count_fav" not in final_plan(assembled)
+
+
+def test_tasks_that_fan_out_grow_in_number_with_the_rows(lopsided):
+    assert spread(lopsided, "key", rows=1000 * FAN_OUT_ROWS).rdd.getNumPartitions() == 1000
+
+
 def test_validity_and_day_filters_reach_the_scan(spark, market, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(Workspace(spark, market).training.truth(15))
