@@ -21,6 +21,8 @@ MISSING = -1e18
 # Each tree level merges one histogram per partition, so few well-filled partitions are fastest.
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
+# MLlib takes a leaf's least weight as a share of the whole, which has to be under a half.
+_MAX_LEAF_SHARE = 0.499
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,11 @@ class Ranker:
         description = {"features": self.features, "settings": asdict(self.settings)}
         folders.write_text(spark, f"{folder}/ranker.json", json.dumps(description, indent=2))
 
+    @staticmethod
+    def is_saved_in(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` is a folder that :meth:`save` wrote."""
+        return "ranker.json" in folders.entries(spark, path)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ranker":
         """Read what :meth:`save` wrote."""
@@ -104,10 +111,10 @@ def fit_ranker(rows: DataFrame, features: Sequence[str], settings: Boosting) ->
     """
     spark = rows.sparkSession
     shared_root(spark)
-    size = rows.count()
+    size, copies = rows.agg(F.count("*"), F.sum("copies")).first()
     if not size:
         warnings.warn("no training rows; the ranker will score all rows alike", stacklevel=2)
-        rows, size = _uninformative_rows(spark, features), 2
+        rows, size, copies = _uninformative_rows(spark, features), 2, 2
     partitions = max(
         min(math.ceil(size / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism),
         math.ceil(size / _MAX_PARTITION_ROWS),
@@ -126,7 +133,7 @@ def fit_ranker(rows: DataFrame, features: Sequence[str], settings: Boosting) ->
         seed=settings.seed,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(settings.feature_share),
-        minInstancesPerNode=settings.min_leaf_rows,
+        minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / copies, _MAX_LEAF_SHARE),
         maxBins=settings.bins,
     )
     return Ranker(learner.fit(examples), tuple(features), settings)

@@ -67,11 +67,23 @@ def test_the_first_trees_are_the_shorter_model(spark, planted, quick_ranker):
     assert rows(shorter.score(planted)) == rows(retrained.score(planted))
 
 
-def test_copies_weigh_like_repeated_rows(planted):
+def test_copies_shift_the_base_rate(planted):
     heavy = planted.withColumn("copies", 1 + 29 * F.col("label"))
     assert fit_ranker(heavy, ["constant"], QUICK).score(heavy).first().probability > 0.8
 
 
+def test_copies_weigh_like_repeated_rows(planted):
+    few_negatives = planted.where("label = 1 OR user_id < 53")
+    weighted = few_negatives.withColumn("copies", 25 - 24 * F.col("label"))
+    repeated = weighted.withColumn("copies", F.explode(F.array_repeat(F.lit(1), "copies")))
+    by_weight, by_repeat = (
+        rows(fit_ranker(each, ["signal"], QUICK).score(planted).select("probability").distinct())
+        for each in (weighted, repeated)
+    )
+    assert len(by_weight) == 2
+    np.testing.assert_allclose(by_weight, by_repeat, rtol=1e-9)
+
+
 def test_without_training_rows_all_candidates_score_alike(planted):
     with pytest.warns(UserWarning, match="no training rows"):
         ranker = fit_ranker(planted.limit(0), PLANTED, QUICK)
@@ -141,7 +153,7 @@ def test_the_production_lists_are_the_best_blends_filled_up(spark, market, marke
     assert_same_rows(lists.where("source = 'ranked'").select(*columns), best.select(*columns))
     fills = f"FROM ({recommending_sql.RETRIEVAL_LISTS}) WHERE source != 'retrieval'"
     assert_same_rows(lists.where("blend IS NULL").drop("blend"), sql_table(market, fills))
-    lines = Table(spark, f"{tmp_path}/out").read()
+    lines = spark.read.text(f"{tmp_path}/out/lists")
     assert lines.count() == lists.select("user_id").distinct().count()
 
 
@@ -158,6 +170,27 @@ def test_offline_evaluation_and_the_comparison_of_blends(spark, market, market_w
     assert methods.recall.between(methods.recall["retrieval"], exact.candidate_recall).all()
 
 
+def test_one_saved_model_is_measured_on_two_days(spark, market, market_work):
+    saved = ranking.main_model(Workspace(spark, market, market_work))
+    day_14, day_15 = rows(evaluation.evaluate_model_file(spark, market, market_work, None, saved))
+    for day, size, *_ in (day_14, day_15):
+        candidates = retrieval_sql.labelled_candidates("serving_log", day)
+        assert size == len(sql_frame(market, f"FROM {candidates}"))
+    exact = sql_frame(market, evaluation_sql.UNRANKED_HOLDOUT_RECALLS).iloc[0, :3]
+    assert (day_14[0], day_15[0], day_15[2:5]) == (14, 15, approx(tuple(exact)))
+    single = evaluation.evaluate_offline(spark, market, market_work, None, saved, target_day=14)
+    assert rows(single) == [approx(day_14[2:])]
+    assert not list(Path(market_work).glob("rankers/*day_14"))
+
+
+def test_without_a_model_file_one_is_learned_from_the_first_day(spark, awkward, tmp_path):
+    (tmp_path / "settings.json").write_text('{"rounds": 3}')
+    figures = evaluation.evaluate_model_file(spark, awkward, str(tmp_path)).toPandas()
+    assert figures.target_day.tolist() == [14, 15] and figures.ranked_recall.between(0, 1).all()
+    assert [folder.name for folder in tmp_path.glob("rankers/*")] == ["main_day_14"]
+    assert not (tmp_path / "day_15/training_set").exists()
+
+
 def test_tuning_stores_the_model_that_validates_best(spark, market, market_work, trained):
     trials = trained[ranking.tune_ranker].toPandas()
     assert set(zip(trials.depth, trials.rounds)) == {(d, r) for d in (3, 5) for r in (30, 100, 300)}
