@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.index import SIMILARITY_DECIMALS, similarity_units
 from shelfrank.operators.skew import lookup_join, spread, top_k, union_all
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, releases_scratch
 
 STRONG_RANK = 10
 MAX_HOPS = 3
@@ -22,6 +22,7 @@ def mutual_links(index: DataFrame, max_rank: int = STRONG_RANK) -> DataFrame:
     return strong.join(strong.toDF("neighbor_id", "item_id"), strong.columns, "left_semi")
 
 
+@releases_scratch
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     """``(item_id, component_id, component_size)`` for ``items``, given symmetric ``links``.
 
@@ -58,6 +59,7 @@ def _relabelled(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
+@releases_scratch
 def pagerank(index: DataFrame, relative_error: float = PAGERANK_ERROR) -> DataFrame:
     """``(item_id, pagerank)`` for a walk that follows links in proportion to their similarity.
 
