@@ -7,6 +7,65 @@ from tests.support import at
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
+def corner_shop() -> dict[str, list[tuple]]:
+    """Both datasets and a feed, with just enough overlap for an index at the default support."""
+    items = [
+        (10, 1, 100, 7),
+        (20, 1, 100, 8),
+        (30, 2, 101, 7),
+        (40, 2, 101, None),
+        (50, 3, 102, 9),
+        (60, None, 102, 9),
+    ]
+    history = [(7, 50, 0), (1, 10, 1), (1, 20, 2), (2, 10, 3), (2, 20, 4), (3, 30, 5), (3, 40, 6)]
+    history += [(4, 30, 7), (6, 20, 12), (4, 40, 13), (5, 30, 14), (6, 10, 14)]
+    redelivered = (1, 5, 20, "pv", at(15, 2), at(15, 2) + 10)
+    return {
+        "item_catalog": items,
+        "shoppers": [
+            (1, 0, 25, 3),
+            (2, 1, 34, 5),
+            (3, 0, 29, 3),
+            (4, 1, 41, 7),
+            (5, 1, 19, 1),
+            (6, 0, 33, 3),
+            (7, 0, None, 3),
+            (8, 1, 50, 2),
+        ],
+        "behavior_log": [
+            *((user, item, "pv", at(day)) for user, item, day in history),
+            (5, 10, "cart", at(12)),
+            (5, 40, "buy", at(15, 1)),
+            (5, 60, "pv", at(15, 2)),
+            (7, 20, "pv", at(15, 3)),
+            (1, 50, "pv", at(15, 3)),
+            (1, 10, "pv", at(15, 3)),
+            (None, 10, "PV", 5),
+            (1, 10, "pv", -1),
+        ],
+        "serving_catalog": [item for item in items if item[0] != 50],
+        "serving_shoppers": [(11, 0, 30, 2), (12, 1, 22, 4), (13, 1, 60, 9)],
+        "serving_log": [
+            (14, 99, "pv", at(8)),
+            (12, 60, "pv", at(9)),
+            (11, 10, "pv", at(10)),
+            (11, 20, "pv", at(15, 3)),
+            (11, 20, "pv", at(15, 3)),
+            (11, 10, "pv", at(15, 4)),
+            (12, 99, "pv", at(15, 4)),
+        ],
+        "behavior_feed": [
+            redelivered,
+            redelivered,
+            (2, 5, 60, "cart", at(15, 5), at(15, 7)),
+            (3, 9, 10, "fav", at(15, 2) + 60, at(15, 2) + 60),
+            (4, 1, 20, "buy", at(1), at(3)),
+            (5, 5, 20, "pv", at(15, 2) + 30, at(15, 2) + 30),
+            (6, None, 20, "pv", at(15), at(15)),
+        ],
+    }
+
+
 def small_shop() -> dict[str, list[tuple]]:
     """Five users and six items. The serving dataset lists the same users and has no events."""
     users = [(1, 0, 25, 3), (2, 1, 34, 5), (3, 0, 29, 3), (4, 1, 41, 7), (5, 1, 19, 1)]

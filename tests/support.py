@@ -31,7 +31,9 @@ TABLES = {
 
 def shared_data(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(folder, scale)
 
 
 def at(day: int, hour: int = 0) -> int:
