@@ -5,73 +5,26 @@ with its ids as little-endian integers of two bytes (four for larger vocabularie
 that lists each document's id and length. A manifest gives every file's range and first token.
 """
 
-import os
 from collections.abc import Collection, Iterator
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfrank.llm import files
-from shelfrank.llm.arrays import binary_array, byte_strings, offsets_of, weighted_slices
+from shelfrank.llm.arrays import offsets_of, weighted_slices
 from shelfrank.llm.corpus import doc_id, whole_text
 from shelfrank.llm.seekable import FrameReader, FrameWriter
 from shelfrank.llm.tasks import SLICE_BYTES, Batches, bounded_broadcast, map_batches, slices, tuples
-from shelfrank.llm.words import TOKEN_ID, WordCache
+from shelfrank.llm.text_encoder import TextEncoder
+from shelfrank.llm.words import TOKEN_ID
 from shelfrank.sources import folders
 
 _LISTING = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")])
-_BYTES_PER_CALL = 1 << 15
-_PROBE = "It's 9.5, isn't it?! Yes:\n\n  two  ΣΑΣ e\u0301 \u0301x;\t'll \u00a0end.\n1,000 a.b.c  \n"
-
-
-class TextEncoder:
-    """A tokenizer definition that turns Arrow texts into packed ids, without special tokens.
-
-    A tokenizer that encodes a probe text word by word just as it does whole is given each
-    distinct word only once. Any other is given whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, set to neither cut nor pad."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text."""
-        if self._cache:
-            return self._cache.encode(texts).to_pylist()
-        return self._encode_each(texts.cast(pa.binary()).to_pylist())
-
-    @cached_property
-    def _cache(self) -> WordCache | None:
-        cache = WordCache(self._encode_each)
-        by_word = cache.encode(pa.array([_PROBE])).to_pylist()
-        return cache if by_word == self._encode_each([_PROBE.encode()]) else None
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for part in weighted_slices([len(text) for text in texts], _BYTES_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[part]]
-            found = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            ids = [encoding.ids for encoding in found]
-            flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-            offsets = offsets_of(list(map(len, ids))) * TOKEN_ID.itemsize
-            packed += byte_strings(binary_array(flat, offsets))
-        return packed
 
 
 def write_tokens(
@@ -136,7 +89,7 @@ def _write_file(
     name, stream = files.create(folder, ".tokens.zst")
     with stream:
         frames = FrameWriter(stream, level)
-        for batch in slices(chain([first], batches), "text"):
+        for batch in slices(chain([first], batches), "text", 2 * SLICE_BYTES):
             encoded = [np.frombuffer(ids + end, TOKEN_ID) for ids in encoder.value.encode(batch[1])]
             for ids in encoded:
                 frames.add(ids.astype(f"<u{id_bytes}").tobytes())

@@ -20,7 +20,8 @@ def _byte_set(characters: str) -> np.ndarray:
 
 
 _ALPHANUMERIC = _byte_set(string.ascii_letters + string.digits)
-_ENDS_A_WORD = _byte_set(",.!?;:\n")
+_PUNCTUATION = _byte_set(string.punctuation)
+_ENDS_A_WORD = _byte_set(',.!?;:"()*&%$#\n')
 # ASCII white space and controls, and the first UTF-8 bytes of all other white space.
 _MAY_BEGIN_SPACE = _byte_set("".join(map(chr, range(33))) + "\xc2\xe1\xe2\xe3")
 
@@ -28,14 +29,18 @@ _MAY_BEGIN_SPACE = _byte_set("".join(map(chr, range(33))) + "\xc2\xe1\xe2\xe3")
 def word_starts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets in UTF-8 ``content`` that no token of a word-based tokenizer reaches across.
 
-    These are the ends of the texts, each space that precedes something visible, and each
-    punctuation mark or line break that follows an ASCII letter or digit.
+    These are the ends of the texts, each space that precedes something visible, each punctuation
+    mark or line break after a Latin letter or a digit, and each line break after punctuation.
     """
     is_start = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_start[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = True
-    marks = np.flatnonzero(_ENDS_A_WORD.take(content[1:])) + 1
-    is_start[marks[_ALPHANUMERIC[content[marks - 1]]]] = True
+    marks = np.flatnonzero(_ENDS_A_WORD.take(content[2:])) + 2
+    before = content[marks - 1]
+    # All characters that begin with this byte are letters, except for × and ÷.
+    is_accented = (content[marks - 2] == 0xC3) & (before != 0x97) & (before != 0xB7)
+    ends_line = (content[marks] == ord("\n")) & _PUNCTUATION[before]
+    is_start[marks[_ALPHANUMERIC[before] | is_accented | ends_line]] = True
     is_start[text_offsets] = True
     return np.flatnonzero(is_start)
 

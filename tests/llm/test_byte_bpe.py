@@ -47,7 +47,7 @@ def test_odd_documents_encode_as_tiktoken_does_and_decode_exactly(spark, rank_fi
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("aabs'lt9.,!\n\t  é\u00a0\u2003\u0085\x1c🙂"), min_size=1, max_size=6))
+@given(st.lists(st.text("abs'lt9.(×\n\t  é\u00a0\u2003\u0085\x1c🙂"), min_size=1, max_size=6))
 def test_any_text_encodes_as_tiktoken_does(codec, expected_ids, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
@@ -59,6 +59,12 @@ def test_long_words_merge_like_short_ones(codec, expected_ids):
     assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
 
 
+def test_every_word_of_the_vocabulary_is_reached_by_merging(codec, expected_ids):
+    tokens = codec.decode(pa.array([np.uint32(token).tobytes() for token in range(50_256)]))
+    words = [token.decode(errors="ignore") for token in tokens]
+    assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
+
+
 def test_the_leftmost_of_equal_pairs_is_merged_first():
     codec = byte_bpe.ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"aa": 256})
     assert np.frombuffer(codec.encode(pa.array(["aaa"]))[0].as_py(), "<u4").tolist() == [256, 97]
