@@ -60,8 +60,9 @@ def write_archives(
     hold are escaped. A row without a ``page_id`` is written without one. Rows that repeat both id
     and payload are written once. No rows give no files. Other columns are ignored.
     """
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload)
+    url, html = (F.col(name).cast("string").cast("binary") for name in ("url", "html"))
+    payload = F.coalesce(html, F.lit(b"")).alias("payload")
+    rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), payload)
     digest = F.unhex(F.sha1("payload")).alias("digest")
     large = rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", digest)
     equals = SaltedGroups(materialize(large.distinct()), "digest", spread_by="page_id")
