@@ -38,7 +38,9 @@ def distinct_rows(docs: DataFrame, *identity: Column) -> DataFrame:
     caller's columns from clashing with an operator's own.
     """
     packed = docs.select(F.struct(*identity).alias("identity"), F.struct("*").alias("row"))
-    return packed.dropDuplicates(["identity"])
+    # With any field that cannot be null, a join would cast the key and so shuffle the rows again.
+    nullable = F.col("identity").cast(packed.schema["identity"].dataType.simpleString())
+    return packed.withColumn("identity", nullable).dropDuplicates(["identity"])
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:

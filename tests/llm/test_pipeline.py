@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import corpus_pipeline
+from shelfrank.llm.corpus import keep_documents
 from shelfrank.sources.scratch import materialize
 from tests.llm.samples import documents, edited, prose
 from tests.support import rows
@@ -36,6 +37,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     assert rows(stages["byte_bpe"](spark, mixed, ""), "doc_id", "decoded_sha256") == digests
 
 
+def test_kept_documents_are_shuffled_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chosen = spark.createDataFrame([(1, 2)], "doc_id long, text_hash long")
+    keep_documents(documents(spark, [(1, "text")]), chosen).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
