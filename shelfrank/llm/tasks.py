@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.concurrency import exclusive
 from shelfrank.llm.arrays import weighted_slices
 from shelfrank.sources import folders
 from shelfrank.sources.scratch import lasting_folder
@@ -33,7 +34,8 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """Run ``function`` over each partition. It yields the columns of ``schema``, batch by batch."""
-    _ship_library(frame.sparkSession)
+    with exclusive(_ARCHIVE):
+        _ship_library(frame.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
