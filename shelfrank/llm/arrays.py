@@ -18,6 +18,18 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The integers from each of ``starts`` to its stop, one range after the other."""
+    offsets = offsets_of(stops - starts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
+
+
+def lists_by_owner(owner: np.ndarray, count: int, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """``count`` lists of structs with these ``fields``, dealt out by an ascending ``owner``."""
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(count + 1)), entries)
+
+
 def runs(keys: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbouring keys."""
     changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,21 +45,14 @@ class Banding:
         """How likely two sets of this Jaccard similarity are to collide."""
         return 1 - math.pow(1 - similarity**self.rows, self.bands)
 
-    def buckets(self, shingles: np.ndarray) -> np.ndarray:
-        """The bucket of a non-empty set of shingle hashes in each band."""
-        least = np.iinfo(np.uint64).max
-        for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            some = shingles[first : first + _SHINGLES_AT_ONCE].view(np.uint64)
-            least = np.minimum(least, (self._permutations * some).min(axis=1))
-        return (least * self._weights).reshape(self.bands, -1).sum(axis=1).view(np.int64)
-
-    @cached_property
-    def _permutations(self) -> np.ndarray:
-        return multipliers(self.bands * self.rows, "min-hash permutations")[:, None]
-
-    @cached_property
-    def _weights(self) -> np.ndarray:
-        return multipliers(self.bands * self.rows, "min-hash bands")
+    def buckets(self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The bucket in each band, for each ascending, non-empty range of shingle hashes."""
+        short, bounds = np.append(shingles >> 32, 0).astype(np.uint32), np.c_[starts, stops].ravel()
+        count = self.bands * self.rows
+        permutations = multipliers(count, "min-hash permutations").astype(np.uint32)
+        least = [np.minimum.reduceat(short * factor, bounds)[::2] for factor in permutations]
+        weighted = np.stack(least, axis=1) * multipliers(count, "min-hash bands")
+        return weighted.reshape(-1, self.bands, self.rows).sum(axis=2).view(np.int64)
 
 
 def collisions(signatures: DataFrame) -> DataFrame:

@@ -1,17 +1,57 @@
-"""Texts as hashed words, and hashes of the runs of words in them."""
+"""A batch of texts as one sequence of hashed words, and hashes of the runs of words in it."""
 
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfrank.llm.arrays import multipliers
+from shelfrank.llm.arrays import flat_bytes, multipliers
 
+_STIR = multipliers(1, "words")
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_WORD_BYTES = 64
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word. Words lie between ASCII white space, and A to Z are lowered."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
+
+class Words:
+    """The words of some texts, which lie between ASCII white space.
+
+    Word ``i`` is ``content[starts[i]:stops[i]]``, and text ``t`` has the words from ``offsets[t]``
+    to ``offsets[t + 1]``.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self.content, self.byte_offsets = flat_bytes(texts)
+        is_visible = (self.content != ord(" ")) & (self.content - np.uint8(9) > 4)
+        before, after = np.append(False, is_visible), np.append(is_visible, False)
+        is_edge = before != after
+        is_edge[self.byte_offsets] = True
+        self.starts, self.stops = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+        self.offsets = np.searchsorted(self.starts, self.byte_offsets)
+
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """The text that the word at each position belongs to."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
+    def line_offsets(self) -> np.ndarray:
+        """Like ``offsets``, for the lines that have a word."""
+        breaks = np.flatnonzero((self.content == ord("\n")) | (self.content == ord("\r")))
+        return np.union1d(self.offsets, np.searchsorted(self.starts, breaks))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word with A to Z lowered, taken eight bytes at a time."""
+        lowered, lengths = self.content.tobytes().lower() + bytes(8), self.stops - self.starts
+        eight_from = np.ndarray(len(self.content), "<u8", lowered, strides=1)
+        hashes, left = lengths.view(np.uint64) * _STIR, np.arange(len(lengths))
+        for done in range(0, _LONG_WORD_BYTES, 8):
+            remaining = lengths[left] - done
+            piece = eight_from[self.starts[left] + done] & _LOW_BYTES.take(remaining, mode="clip")
+            hashes[left] = _stirred(_stirred(hashes[left] ^ piece))
+            left = left[remaining > 8]
+        for word in left:
+            hashes[word] = xxhash.xxh3_64_intdigest(lowered[self.starts[word] : self.stops[word]])
+        return hashes
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -27,10 +67,23 @@ def run_anchors(words: np.ndarray, length: int) -> np.ndarray:
     Equal runs have equal anchors, and so do most neighbouring runs (Schleimer et al., 2003). The
     few distinct anchors of a text therefore stand in for all of its runs.
     """
-    if len(words) < length:
-        return np.empty(0, np.int64)
-    inner = (length + 1) // 2
-    return sliding_window_view(run_hashes(words, inner), len(words) - length + 1).min(axis=0)
+    covered = inner = (length + 1) // 2
+    least = run_hashes(words, inner)
+    while step := min(covered - inner + 1, length - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of the words from each of ``starts`` to its stop."""
+    view, bounds = memoryview(words), zip(starts.tolist(), stops.tolist())
+    hashed = (xxhash.xxh3_64_intdigest(view[start:stop]) for start, stop in bounds)
+    return np.fromiter(hashed, np.uint64, len(starts)).view(np.int64)
+
+
+def _stirred(values: np.ndarray) -> np.ndarray:
+    values = values * _STIR
+    return values ^ values >> 32
 
 
 @cache

@@ -6,36 +6,39 @@ component only the first occurrence stays.
 
 A passage that was pasted into a longer line, or that runs over short ones, is no paragraph of its
 own, and no comparison of paragraphs can find it. So the same passes also note every run of
-``min_words`` words that another document has word for word.
+``min_words`` words that another document has word for word. Neighbouring runs with one anchor form
+a *stretch*. Stretches are compared whole, and single runs only where stretches of an anchor differ.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
 
 import numpy as np
-import xxhash
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import minhash
-from shelfrank.llm.arrays import offsets_of
+from shelfrank.llm.arrays import lists_by_owner, offsets_of, ranges
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.corpus import doc_id, whole_text
 from shelfrank.llm.groups import SaltedGroups
-from shelfrank.llm.shingles import run_anchors, run_hashes, word_hashes
-from shelfrank.llm.tasks import Batches, map_batches, slices, tuples
+from shelfrank.llm.shingles import Words, run_anchors, run_hashes, span_hashes
+from shelfrank.llm.tasks import Batches, map_batches, slices
+from shelfrank.operators.skew import union_all
 from shelfrank.session import default_settings
 from shelfrank.sources.scratch import materialize, releases_scratch
 
 # A document is its id and, in case the id is used for several texts, a short hash of its text.
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = "struct<start: int, stop: int>"
-# Each step is stored, so its shuffle files need not wait for the next garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_GAPS = re.compile(rb"(\s+)")
+_SETTINGS = {
+    # Each step is stored, so its shuffle files need not wait for the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Postings need no sorting where the few keys that they are joined to prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,8 @@ class Rules:
     recall: float = 0.999
 
     def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words:
-            raise ValueError("a paragraph must be at least one shingle long")
+        if not 1 <= self.shingle_words < self.min_words:
+            raise ValueError("a paragraph must be longer than a shingle")
 
     @cached_property
     def banding(self) -> minhash.Banding:
@@ -71,7 +74,7 @@ def remove_repeats(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     text = whole_text().cast("binary")
     texts = docs.select(doc_id(), F.hash(text).alias("version"), text.alias("text"))
-    with default_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(docs.sparkSession, _SETTINGS):
         marked = texts.join(_repeats_by_document(texts, rules), _DOCUMENT, "left")
     return map_batches(
         marked.drop("version"),
@@ -88,25 +91,34 @@ def _repeats_by_document(texts: DataFrame, rules: Rules) -> DataFrame:
         map_batches(
             texts.where(F.isnotnull("doc_id")),
             partial(_sketch, rules=rules),
-            "doc_id long, version int, anchors array<long>, "
-            "paragraphs array<struct<start: int, stop: int, unit: long, buckets: array<long>>>",
+            "doc_id long, version int, "
+            "paragraphs array<struct<start: int, stop: int, unit: long, buckets: array<long>>>, "
+            "stretches array<struct<start: int, stop: int, anchor: long, stretch: long>>",
         )
     )
     paragraphs = sketches.select(*_DOCUMENT, F.inline("paragraphs"))
-    wanted = _colliding_paragraphs(paragraphs).join(_shared_anchors(sketches), _DOCUMENT, "full")
+    stretches = _shared_stretches(sketches.select(*_DOCUMENT, F.inline("stretches")))
+    doubtful = stretches.where("is_varied AND doc_id = first").groupBy(*_DOCUMENT)
+    wanted = _colliding_paragraphs(paragraphs).join(
+        doubtful.agg(F.collect_set(F.struct("start", "stop")).alias("stretches")), _DOCUMENT, "full"
+    )
     details = materialize(
         map_batches(
-            texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT),
+            texts.join(materialize(wanted), _DOCUMENT).dropDuplicates(_DOCUMENT),
             partial(_look_closer, rules=rules),
-            "doc_id long, version int, starts array<int>, runs array<long>, colliding "
+            "doc_id long, version int, runs array<struct<start: int, run: long>>, colliding "
             "array<struct<unit: long, buckets: array<long>, company: long, shingles: array<long>>>",
         )
     )
     clusters = _clusters(details.select(F.inline("colliding")), rules)
-    repeats = _repeated_paragraphs(paragraphs.drop("buckets"), clusters).unionByName(
-        _repeated_runs(details, rules)
+    repeats = union_all(
+        [
+            _repeated_paragraphs(paragraphs.drop("buckets"), clusters),
+            stretches.where("first < last").select(*_DOCUMENT, "start", "stop", _is_later()),
+            _repeated_runs(details.select(*_DOCUMENT, F.inline("runs")), rules),
+        ]
     )
-    found = F.collect_list(F.struct("start", "stop", "is_later"))
+    found = F.collect_set(F.struct("start", "stop", "is_later"))
     return repeats.groupBy(*_DOCUMENT).agg(found.alias("repeats"))
 
 
@@ -120,17 +132,23 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
 
 
 @releases_scratch
-def _shared_anchors(sketches: DataFrame) -> DataFrame:
-    """Per document, the anchors that another document has too."""
-    postings = sketches.select(*_DOCUMENT, F.explode("anchors").alias("anchor"))
-    anchors = SaltedGroups(postings, "anchor", spread_by="doc_id")
-    shared = materialize(anchors.summary(size=F.count("*")).where("size > 1").drop("size"))
-    return anchors.attach(shared).groupBy(*_DOCUMENT).agg(F.collect_set("anchor").alias("anchors"))
+def _shared_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches whose anchor occurs again, and whether its stretches differ at all.
+
+    ``first`` and ``last`` are the documents that hold the very same stretch.
+    """
+    anchors = SaltedGroups(stretches, "anchor", spread_by="doc_id")
+    sizes = anchors.summary(size=F.count("*"), is_varied=F.min("stretch") != F.max("stretch"))
+    shared = anchors.attach(materialize(sizes.where("size > 1").drop("size"))).drop("anchor")
+    copies = SaltedGroups(materialize(shared), "stretch", spread_by="doc_id")
+    holders = copies.summary(first=F.min("doc_id"), last=F.max("doc_id"))
+    return copies.attach(holders).drop("stretch")
 
 
 @releases_scratch
 def _clusters(colliding: DataFrame, rules: Rules) -> DataFrame:
-    links = minhash.verified_links(colliding, rules.similarity)
+    sets = colliding.withColumn("shingles", F.array_distinct("shingles"))
+    links = minhash.verified_links(sets, rules.similarity)
     return connected_components(links).toDF("unit", "cluster")
 
 
@@ -144,91 +162,129 @@ def _repeated_paragraphs(paragraphs: DataFrame, clusters: DataFrame) -> DataFram
     similar = SaltedGroups(materialize(units), "cluster", spread_by="unit")
     occurrences = copies.attach(similar.attach(similar.summary(first=F.min("earliest"))))
     is_later = (place != F.col("first")).alias("is_later")
-    return occurrences.select(*_DOCUMENT, "start", "stop", is_later).distinct()
+    return occurrences.select(*_DOCUMENT, "start", "stop", is_later)
 
 
-def _repeated_runs(details: DataFrame, rules: Rules) -> DataFrame:
-    postings = details.select(*_DOCUMENT, F.inline(F.arrays_zip("starts", "runs")))
-    runs = SaltedGroups(postings.toDF(*_DOCUMENT, "start", "run"), "run", spread_by="doc_id")
+def _repeated_runs(postings: DataFrame, rules: Rules) -> DataFrame:
+    runs = SaltedGroups(postings, "run", spread_by="doc_id")
     holders = runs.summary(first=F.min("doc_id"), last=F.max("doc_id"))
     shared = runs.attach(materialize(holders.where("first < last").drop("last")))
     # Runs that start within one run's length overlap, so their outer ends describe them all.
-    is_later = (F.col("doc_id") > F.col("first")).alias("is_later")
-    stretch = F.floor(F.col("start") / rules.min_words).alias("stretch")
-    joined = shared.groupBy(*_DOCUMENT, is_later, stretch).agg(
+    section = F.floor(F.col("start") / rules.min_words).alias("section")
+    joined = shared.groupBy(*_DOCUMENT, _is_later(), section).agg(
         F.min("start").alias("start"), (F.max("start") + rules.min_words).alias("stop")
     )
-    return joined.drop("stretch")
+    return joined.drop("section")
+
+
+def _is_later() -> Column:
+    return (F.col("doc_id") > F.col("first")).alias("is_later")
+
+
+def _by_text(words: Words, start: np.ndarray, stop: np.ndarray | None, **fields) -> pa.Array:
+    """Each text's list of these ascending ranges of words, counted from its own first word."""
+    text = words.text_of(start)
+    ends = {"start": start} if stop is None else {"start": start, "stop": stop}
+    own = {name: (end - words.offsets[text]).astype(np.int32) for name, end in ends.items()}
+    return lists_by_owner(text, len(words.offsets) - 1, **own, **fields)
+
+
+def _in_batch(words: Words, lists: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+    """The inverse of :func:`_by_text`: the starts and stops of all entries, and the entries."""
+    entries, first_word = lists.flatten(), words.offsets[lists.value_parent_indices().to_numpy()]
+    start, stop = (first_word + entries.field(end).to_numpy() for end in ("start", "stop"))
+    return start, stop, entries
 
 
 def _sketch(batches: Batches, rules: Rules) -> Iterator[tuple]:
     for batch in slices(batches, "text"):
-        anchors, paragraphs = [], []
-        for text in batch["text"].to_pylist():
-            words = word_hashes(text)
-            anchors.append(np.unique(run_anchors(words, rules.min_words)))
-            paragraphs.append(list(_banded_paragraphs(text, words, rules)))
-        yield batch["doc_id"], batch["version"], anchors, paragraphs
+        words = Words(batch["text"])
+        yield *batch.columns[:2], _banded_paragraphs(words, rules), _stretches(words, rules)
+
 
+def _banded_paragraphs(words: Words, rules: Rules) -> pa.Array:
+    lines = words.line_offsets()
+    is_long = np.diff(lines) >= rules.min_words
+    start, stop = lines[:-1][is_long], lines[1:][is_long]
+    shingles = run_hashes(words.hashes, rules.shingle_words)
+    buckets = rules.banding.buckets(shingles, start, stop - rules.shingle_words + 1)
+    listed = pa.ListArray.from_arrays(np.arange(len(start) + 1) * buckets.shape[1], buckets.ravel())
+    return _by_text(words, start, stop, unit=span_hashes(words.hashes, start, stop), buckets=listed)
 
-def _banded_paragraphs(text: bytes, words: np.ndarray, rules: Rules) -> Iterator[tuple]:
-    line_starts = offsets_of([len(line.split()) for line in text.splitlines()])
-    for start, stop in pairwise(line_starts.tolist()):
-        if stop - start >= rules.min_words:
-            own = words[start:stop]
-            unit = int.from_bytes(xxhash.xxh3_64_digest(own), signed=True)
-            yield start, stop, unit, rules.banding.buckets(run_hashes(own, rules.shingle_words))
 
+def _stretches(words: Words, rules: Rules) -> pa.Array:
+    firsts, anchors = words.offsets[:-1], run_anchors(words.hashes, rules.min_words)
+    runs = ranges(firsts, np.maximum(firsts, words.offsets[1:] - rules.min_words + 1))
+    is_edge = np.ones(len(runs) + 1, bool)
+    is_edge[1:-1] = (np.diff(runs) > 1) | (np.diff(anchors[runs]) != 0)
+    start, stop = runs[is_edge[:-1]], runs[is_edge[1:]] + rules.min_words
+    hashes = span_hashes(words.hashes, start, stop)
+    return _by_text(words, start, stop, anchor=anchors[start], stretch=hashes)
 
-def _look_closer(batches: Batches, rules: Rules) -> Iterator[Iterator]:
-    """The runs behind a document's shared anchors, and the shingles of its colliding paragraphs."""
+
+def _look_closer(batches: Batches, rules: Rules) -> Iterator[tuple]:
+    """The runs in a document's doubtful stretches, and the shingles of its colliding paragraphs."""
     for batch in slices(batches, "text"):
-        rows = []
-        for *document, text, paragraphs, anchors in tuples(batch):
-            words = word_hashes(text)
-            is_shared = np.isin(run_anchors(words, rules.min_words), np.array(anchors or [], int))
-            starts = np.flatnonzero(is_shared).astype(np.int32)
-            for paragraph in paragraphs or []:
-                own = words[paragraph["start"] : paragraph["stop"]]
-                paragraph["shingles"] = np.unique(run_hashes(own, rules.shingle_words))
-            rows.append((*document, starts, run_hashes(words, rules.min_words)[starts], paragraphs))
-        yield zip(*rows)
-
-
-def _cut(batches: Batches) -> Iterator[Iterator]:
+        words = Words(batch["text"])
+        start, stop, _ = _in_batch(words, batch["stretches"])
+        at = ranges(start, stop - rules.min_words + 1)
+        runs = _by_text(words, at, None, run=run_hashes(words.hashes, rules.min_words)[at])
+
+        start, stop, paragraphs = _in_batch(words, batch["paragraphs"])
+        stop = stop - rules.shingle_words + 1
+        shingles = run_hashes(words.hashes, rules.shingle_words)[ranges(start, stop)]
+        colliding = lists_by_owner(
+            words.text_of(start),
+            batch.num_rows,
+            **{name: paragraphs.field(name) for name in ("unit", "buckets", "company")},
+            shingles=pa.ListArray.from_arrays(offsets_of(stop - start), shingles),
+        )
+        yield *batch.columns[:2], runs, colliding
+
+
+def _cut(batches: Batches) -> Iterator[tuple]:
     for batch in slices(batches, "text"):
-        rows = []
-        for document, text, repeats in tuples(batch):
-            repeated = _union(repeats or [])
-            removed = _union([repeat for repeat in repeats or [] if repeat["is_later"]])
-            sizes = [sum(stop - start for start, stop in spans) for spans in (repeated, removed)]
-            left = without_words(text, removed).decode(errors="replace")
-            rows.append((document, len(text.split()), *sizes, removed, left))
-        yield zip(*rows)
-
-
-def _union(ranges: list[dict]) -> list[tuple[int, int]]:
-    merged = []
-    for start, stop in sorted((each["start"], each["stop"]) for each in ranges):
-        if merged and start <= merged[-1][1]:
-            start, stop = merged[-1][0], max(stop, merged.pop()[1])
-        merged.append((start, stop))
-    return merged
-
-
-def without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """``text`` without these separate ranges of words, and then without white space at its ends.
-
-    Of the two gaps around a range, the one with more line breaks stays. Without any range, the
-    text is returned untouched.
+        words = Words(batch["text"])
+        start, stop, repeats = _in_batch(words, batch["repeats"])
+        is_later = repeats.field("is_later").to_numpy(zero_copy_only=False)
+        repeated = _union(words, start, stop)
+        removed = _union(words, start[is_later], stop[is_later])
+        sizes = (
+            np.bincount(words.text_of(first), end - first, batch.num_rows).astype(np.int64)
+            for first, end in (repeated, removed)
+        )
+        texts = texts_without(words, *removed)
+        yield batch["doc_id"], np.diff(words.offsets), *sizes, _by_text(words, *removed), texts
+
+
+def _union(words: Words, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges, with those joined that overlap or touch within one text."""
+    start, stop = np.sort(start), np.sort(stop)
+    is_edge = np.ones(len(start) + 1, bool)
+    is_edge[1:-1] = (stop[:-1] < start[1:]) | (np.diff(words.text_of(start)) > 0)
+    return start[is_edge[:-1]], stop[is_edge[1:]]
+
+
+def texts_without(words: Words, start: np.ndarray, stop: np.ndarray) -> list[str]:
+    """The texts without these ascending, separate ranges of words.
+
+    Of the two gaps around a range, the one with more line breaks stays. At an end of a text, the
+    outer one does.
     """
-    if not spans:
-        return text
-    # Word i is piece 2i + 1, between its two gaps.
-    pieces = [b"", *_GAPS.split(text.strip()), b""]
-    kept, position = [], 0
-    for start, stop in spans:
-        gap = max(pieces[2 * start], pieces[2 * stop], key=lambda space: space.count(b"\n"))
-        kept += [*pieces[position : 2 * start], gap]
-        position = 2 * stop + 1
-    return b"".join(kept + pieces[position:]).strip()
+    content, bounds = words.content.tobytes(), words.byte_offsets.tolist()
+    kept, resume = [[] for _ in bounds[1:]], bounds[:-1]
+    for text, first, end in zip(words.text_of(start).tolist(), start.tolist(), stop.tolist()):
+        left, right, gaps = words.starts[first], words.stops[end - 1], []
+        if first > words.offsets[text]:
+            gaps.append(content[words.stops[first - 1] : left])
+            left -= len(gaps[-1])
+        if end < words.offsets[text + 1]:
+            gaps.append(content[right : words.starts[end]])
+            right += len(gaps[-1])
+        gap = max(gaps, key=lambda space: space.count(b"\n")) if len(gaps) == 2 else b""
+        kept[text] += [content[resume[text] : left], gap]
+        resume[text] = right
+    return [
+        b"".join([*pieces, content[first:end]]).decode(errors="replace")
+        for pieces, first, end in zip(kept, resume, bounds[1:])
+    ]

@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.llm import minhash
-from shelfrank.llm.substring_dedup import Rules, remove_repeats, without_words
+from shelfrank.llm.shingles import Words
+from shelfrank.llm.substring_dedup import Rules, remove_repeats, texts_without
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, smallest_reachable
 from tests.support import rows
 
@@ -90,16 +92,24 @@ def test_tuned_bands_catch_pairs_at_the_threshold_and_few_others():
     assert banding.collision_chance(0.8) >= 0.999 > 0.05 > banding.collision_chance(0.3)
 
     def share_colliding(own: int) -> float:
-        pools = rng.integers(-(2**63), 2**63, (3000, 100))
-        agreeing = [banding.buckets(pool[own:]) == banding.buckets(pool[:-own]) for pool in pools]
-        return np.any(agreeing, axis=1).mean()
+        pools, starts = rng.integers(-(2**63), 2**63, 300_000), np.arange(0, 300_000, 100)
+        one = banding.buckets(pools, starts + own, starts + 100)
+        return (one == banding.buckets(pools, starts, starts + 100 - own)).any(axis=1).mean()
 
     assert share_colliding(10) >= 0.997 and share_colliding(35) < 0.06
 
 
 def test_cutting_keeps_line_breaks():
-    assert without_words(b" a b\nc d  e\n", [(1, 2), (3, 4)]) == b"a\nc e"
-    assert without_words(b"a b", [(0, 2)]) == b""
+    words = Words(pa.array([" a b\nc d  e\n", "f g", "", "h i j"]))
+    start, stop = np.transpose([(1, 2), (3, 4), (5, 7), (7, 8), (9, 10)])
+    assert texts_without(words, start, stop) == [" a\nc e\n", "", "", "i"]
+
+
+def test_words_hash_alike_exactly_if_they_are_equal_but_for_case():
+    texts = [*ODD_TEXTS, " ".join("a" * n + end for n in range(80) for end in "bBc\0")]
+    words = [word for text in texts for word in (text or "").encode().lower().split()]
+    hashes = Words(pa.array(texts)).hashes.tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
 
 
 def test_no_rows(spark):
