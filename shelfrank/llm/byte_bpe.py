@@ -17,7 +17,14 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.arrays import binary_array, flat_bytes, offsets_of, owners, weighted_slices
+from shelfrank.llm.arrays import (
+    binary_array,
+    byte_strings,
+    flat_bytes,
+    offsets_of,
+    owners,
+    weighted_slices,
+)
 from shelfrank.llm.corpus import doc_id, whole_text
 from shelfrank.llm.tasks import Batches, bounded_broadcast, map_batches, slices
 from shelfrank.llm.words import TOKEN_ID, WordCache
@@ -151,7 +158,7 @@ class ByteBpe:
         starts = np.flatnonzero(token_at >= 0)
         bounds = np.searchsorted(starts, word_offsets[offsets_of(list(map(len, matches)))])
         ids = token_at[starts].astype(TOKEN_ID)
-        return binary_array(ids, bounds * TOKEN_ID.itemsize).to_pylist()
+        return byte_strings(binary_array(ids, bounds * TOKEN_ID.itemsize))
 
     def _merge(self, content: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         """For each byte of the words, the id of the token that starts there, or -1."""
