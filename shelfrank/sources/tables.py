@@ -84,21 +84,16 @@ class Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         names = [name for name in folders.entries(spark, path) if name.startswith("commit=")]
-        attempts = [_Commit.of_folder(name) for name in names]
-        self._last_number = max((attempt.number for attempt in attempts), default=0)
-        self._commits = [
-            attempt
-            for attempt in attempts
-            if folders.exists(spark, f"{path}/{attempt.folder}/{_MARKER}")
-        ]
+        self._attempts = sorted(_Commit.of_folder(name) for name in names)
+        self._has_marker: dict[_Commit, bool] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits)
+        return self._newest() is not None
 
     def holds(self, tag: str | None) -> bool:
         """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self._commits)
+        return any(self._is_finished(attempt) for attempt in self._attempts if attempt.tag == tag)
 
     def location(self) -> str:
         """The folder of the newest finished write."""
@@ -118,7 +113,7 @@ class Table:
             raise ValueError(f"{self.path} has a key; upsert into it")
         if not self.exists():
             return self.replace(frame, tag)
-        schema = self._layout(self._commits[-1]).schema
+        schema = self._layout(self._newest()).schema
         return self._store("append", conform(frame, schema, self.path), schema, tag)
 
     def upsert(
@@ -132,7 +127,7 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         if not self.exists():
             return self.replace(frame, tag)
-        schema = self._layout(self._commits[-1]).schema
+        schema = self._layout(self._newest()).schema
         changes = conform(frame, schema, self.path).withColumn("_live", F.lit(True))
         if clear is not None:
             tombstones = clear.select(*self.key, F.lit(False).alias("_live"))
@@ -180,16 +175,32 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders whose data files no longer count. Their markers still guard against repeats."""
-        current = self._current()
-        return [f"{self.path}/{commit.folder}" for commit in self._commits[: -len(current)]]
+        older = self._attempts[: self._attempts.index(self._current()[0])]
+        return [f"{self.path}/{commit.folder}" for commit in filter(self._is_finished, older)]
+
+    def _is_finished(self, attempt: _Commit) -> bool:
+        """Markers are looked for on demand, so a long history costs no more than its listing."""
+        if attempt not in self._has_marker:
+            marker = f"{self.path}/{attempt.folder}/{_MARKER}"
+            self._has_marker[attempt] = folders.exists(self.spark, marker)
+        return self._has_marker[attempt]
+
+    def _newest(self) -> _Commit | None:
+        return next(filter(self._is_finished, reversed(self._attempts)), None)
 
     def _current(self, before: str | None = None) -> list[_Commit]:
         """The newest full version and the writes on top of it."""
-        commits = list(takewhile(lambda commit: commit.tag != before, self._commits))
-        if not commits:
+        earlier = takewhile(
+            lambda attempt: attempt.tag != before or not self._is_finished(attempt), self._attempts
+        )
+        newest_first = []
+        for commit in filter(self._is_finished, reversed(list(earlier))):
+            newest_first.append(commit)
+            if commit.kind == "full":
+                break
+        if not newest_first:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        versions = [place for place, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(versions, default=0) :]
+        return newest_first[::-1]
 
     def _layout(self, commit: _Commit) -> _Layout:
         path = f"{self.path}/{commit.folder}/{_LAYOUT_FILE}"
@@ -209,11 +220,13 @@ class Table:
         if self.holds(tag):
             _log.info("%s already holds %s", self.path, tag)
             return self
-        self._last_number += 1
-        commit = _Commit(self._last_number, kind, tag or "untagged")
+        number = self._attempts[-1].number + 1 if self._attempts else 1
+        commit = _Commit(number, kind, tag or "untagged")
+        self._has_marker[commit] = False
+        self._attempts.append(commit)
         folder, start = f"{self.path}/{commit.folder}", time.monotonic()
         write(folder)
         folders.write_text(self.spark, f"{folder}/{_MARKER}")
-        self._commits.append(commit)
+        self._has_marker[commit] = True
         _log.info("wrote %s in %.1f s", folder, time.monotonic() - start)
         return self
