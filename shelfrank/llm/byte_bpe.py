@@ -8,7 +8,7 @@ Decoding joins ids to the vocabulary and concatenates their bytes by position.
 import base64
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import duckdb
 import numpy as np
@@ -133,6 +133,14 @@ class ByteBpe:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_fragments)
 
+    @cached_property
+    def _is_seam(self) -> np.ndarray:
+        """For any two bytes, whether no token has them side by side."""
+        is_seam = np.ones((256, 256), bool)
+        for pair in set(chain.from_iterable(map(pairwise, self._ranks))):
+            is_seam[pair] = False
+        return is_seam
+
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
         ranks = self._ranks
@@ -154,12 +162,19 @@ class ByteBpe:
         matches = [self._pattern.findall(text.decode(errors="replace")) for text in fragments]
         words = pa.array(list(chain.from_iterable(matches)), pa.large_string())
         content, word_offsets = flat_bytes(words)
-        token_at = self._merge(content, word_offsets)
+        token_at = self._merge(content, self._cut_at_seams(content, word_offsets))
         starts = np.flatnonzero(token_at >= 0)
         bounds = np.searchsorted(starts, word_offsets[offsets_of(list(map(len, matches)))])
         ids = token_at[starts].astype(TOKEN_ID)
         return byte_strings(binary_array(ids, bounds * TOKEN_ID.itemsize))
 
+    def _cut_at_seams(self, content: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+        """The words, cut where no merge can reach across. The pieces settle in far fewer steps."""
+        is_start = np.zeros(len(content) + 1, bool)
+        is_start[1:-1] = self._is_seam[content[:-1], content[1:]]
+        is_start[word_offsets] = True
+        return np.flatnonzero(is_start)
+
     def _merge(self, content: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         """For each byte of the words, the id of the token that starts there, or -1."""
         tokens, lengths = self._byte_ids[content], np.diff(word_offsets)

@@ -59,6 +59,14 @@ def test_long_words_merge_like_short_ones(codec, expected_ids):
     assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
 
 
+def test_scripts_without_spaces_encode_as_tiktoken_does(codec, expected_ids):
+    # Made-up runs of Chinese, Japanese, Thai and Cyrillic letters.
+    scripts = [(0x4E00, 0x9FA5), (0x3041, 0x30FA), (0xE01, 0xE2E), (0x430, 0x450)]
+    rng = np.random.default_rng(0)
+    texts = ["".join(map(chr, rng.integers(*script, 30_000))) for script in scripts]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_every_word_of_the_vocabulary_is_reached_by_merging(codec, expected_ids):
     tokens = codec.decode(pa.array([np.uint32(token).tobytes() for token in range(50_256)]))
     words = [token.decode(errors="ignore") for token in tokens]
