@@ -76,7 +76,8 @@ def verified_links(
     ``colliding`` is a stored result of :func:`collisions`, with each unit's distinct ``shingles``.
     A bucket's members are first compared with its pivot, the one with the most company. That
     settles a group of near copies of any size in one comparison each. Only *strays*, which are not
-    similar to the pivot, are compared with the other members as well.
+    similar to the pivot, are compared with the other members as well, unless so many of their
+    shingles are theirs alone that no member can be similar.
     """
     postings = colliding.select("unit", "company", F.explode("buckets").alias("bucket"))
     buckets = SaltedGroups(postings, "bucket", spread_by="unit")
@@ -99,7 +100,7 @@ def verified_links(
         .select("unit", "pivot", "buckets", "size", "difference", "is_stray")
     )
     stray_links = map_batches(
-        _stray_tiles(compared, block_members),
+        _stray_tiles(_without_loners(compared, threshold, block_members), block_members),
         partial(_link_tiles, threshold=threshold),
         "pivot long, unit long",
     )
@@ -113,19 +114,57 @@ def _is_similar(
     return both_sizes - differing >= (both_sizes + differing) * (threshold - _TOLERANCE)
 
 
+def _blocks_for(chosen: Column, block_members: int) -> Column:
+    """How many blocks of bounded size a group's ``chosen`` members fill."""
+    count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.size("difference")))
+    needed = F.greatest(count / block_members, shingles / _BLOCK_SHINGLES)
+    return F.least(count, F.ceil(needed))
+
+
+def _without_loners(compared: DataFrame, threshold: float, block_members: int) -> DataFrame:
+    """Leave out the strays that provably resemble no other follower of their pivot.
+
+    Texts that share boilerplate collide by the million without being similar. A shingle in which
+    just one follower differs from the pivot sets it apart from all the others, and counting those
+    is linear. A follower's *slack* is its part of Jaccard's test with only them counted, so two
+    can be similar only if their slacks add up to zero or more. One block of strays is left as it
+    is, since comparing it with the rest is linear too.
+    """
+    followers, pair = SaltedGroups(compared, "pivot", spread_by="unit"), ["pivot", "unit"]
+    crowds = followers.summary(blocks=_blocks_for(F.col("is_stray"), block_members))
+    if (crowds := materialize(crowds.where("blocks > 1"))).isEmpty():
+        return compared
+    crowded = followers.attach(crowds)
+    lone = (
+        crowded.select(*pair, F.explode("difference").alias("shingle"))
+        .groupBy("pivot", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("unit").alias("unit"))
+        .where("holders = 1")
+        .groupBy(*pair)
+        .agg(F.count("*").alias("lone"))
+    )
+    bar = threshold - _TOLERANCE
+    allowance = (1 - bar) * F.col("size")
+    slack = (allowance - (1 + bar) * F.coalesce("lone", F.lit(0))).alias("slack")
+    rated = crowded.join(lone, pair, "left").select(*pair, "size", "is_stray", slack)
+    peers = SaltedGroups(materialize(rated), "pivot", spread_by="unit")
+    # A similar set is at most 1 / bar times as large, which limits its slack too.
+    partner_slack = F.least("most_slack", allowance / bar)
+    loners = peers.attach(peers.summary(most_slack=F.max("slack"))).where(
+        F.col("is_stray") & (F.col("slack") + partner_slack < 0)
+    )
+    return materialize(compared.join(loners, pair, "left_anti"))
+
+
 def _stray_tiles(compared: DataFrame, block_members: int) -> DataFrame:
     """Deal each bucket with strays into blocks, and pair each block of strays with every block."""
     members = compared.withColumn("bucket", F.explode("buckets")).drop("buckets", "pivot")
     buckets = SaltedGroups(members, "bucket", spread_by="unit")
-
-    def blocks_for(chosen: Column) -> Column:
-        count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.size("difference")))
-        needed = F.greatest(count / block_members, shingles / _BLOCK_SHINGLES)
-        return F.least(count, F.ceil(needed))
-
     is_stray = F.col("is_stray")
     plans = buckets.summary(
-        members=F.count("*"), stray_blocks=blocks_for(is_stray), other_blocks=blocks_for(~is_stray)
+        members=F.count("*"),
+        stray_blocks=_blocks_for(is_stray, block_members),
+        other_blocks=_blocks_for(~is_stray, block_members),
     )
     strays, others = F.col("stray_blocks"), F.col("other_blocks")
     lot = F.hash("unit")

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,15 @@ def removed_by_hand(texts: list[str | None]) -> dict[int, set[int]]:
     return removed
 
 
+def assert_linked_as_by_brute_force(spark, sets: list[set], threshold: float, block_members: int):
+    records = [(unit, [7], unit % 5, list(shingles)) for unit, shingles in enumerate(sets)]
+    schema = "unit long, buckets array<long>, company long, shingles array<long>"
+    colliding, units = spark.createDataFrame(records, schema), range(len(sets))
+    similar = [p for p in combinations(units, 2) if jaccard(sets[p[0]], sets[p[1]]) >= threshold]
+    links = rows(minhash.verified_links(colliding, threshold, block_members))
+    assert smallest_reachable(units, links) == smallest_reachable(units, similar)
+
+
 def test_repeats_of_every_kind_equal_brute_force(spark):
     paragraph, pasted, too_short = prose("p", 100), prose("q", 51), prose("r", 49)
     texts = [
@@ -79,12 +89,20 @@ def test_no_link_is_lost_in_a_bucket_of_barely_similar_sets(spark, threshold, bl
     rng = random.Random(5)
     sets = [set(range(40)) ^ set(rng.sample(range(30, 50), rng.randint(3, 16))) for _ in range(90)]
     sets += [set(range(100, 105)), set(range(100, 104)), set(range(100, 103))]
-    records = [(unit, [7], unit % 5, list(shingles)) for unit, shingles in enumerate(sets)]
-    schema = "unit long, buckets array<long>, company long, shingles array<long>"
-    colliding, units = spark.createDataFrame(records, schema), range(len(sets))
-    similar = [p for p in combinations(units, 2) if jaccard(sets[p[0]], sets[p[1]]) >= threshold]
-    links = rows(minhash.verified_links(colliding, threshold, block_members))
-    assert smallest_reachable(units, links) == smallest_reachable(units, similar)
+    assert_linked_as_by_brute_force(spark, sets, threshold, block_members)
+
+
+def test_sets_that_share_only_boilerplate_are_not_compared_with_each_other(spark):
+    def with_boilerplate(first: int, count: int) -> set[int]:
+        return {*range(60), *range(first, first + count)}
+
+    just_similar = [with_boilerplate(100, 30), with_boilerplate(110, 30)]
+    just_contained = [with_boilerplate(200, 40), with_boilerplate(200, 20)]
+    assert jaccard(*just_similar) == jaccard(*just_contained) == 0.8
+    unrelated = [with_boilerplate(1000 + 100 * n, 30 + n % 20) for n in range(300)]
+    with patch.object(minhash, "_stray_tiles", wraps=minhash._stray_tiles) as tiling:
+        assert_linked_as_by_brute_force(spark, just_similar + just_contained + unrelated, 0.8, 16)
+    assert rows(tiling.call_args.args[0], "unit") == [(0,), (1,), (2,), (3,)]
 
 
 def test_tuned_bands_catch_pairs_at_the_threshold_and_few_others():
