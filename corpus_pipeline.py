@@ -5,10 +5,9 @@ the last return rows of ``docs`` with every column, whatever its name. An empty
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.llm import byte_bpe, exact_dedup, jobs, language_id, mixing, simhash
-from shelfrank.llm.corpus import keep_documents, read_table
+from shelfrank.llm.corpus import read_table
 from shelfrank.sources.scratch import materialize, scratch_folder
 
 
@@ -16,10 +15,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that fit none of the languages learned from the labelled ones.
 
     Null and empty texts and those without a letter go too. A null ``lang`` is no reason to go, but
-    without any label nothing stays. Of rows that repeat both id and text, one stays.
+    without any label nothing stays. Repeated rows stay or go together.
     """
-    verdicts = language_id.identify_languages(docs, language_id.train_identifier(docs))
-    return keep_documents(docs, materialize(verdicts.where(~F.col("rejected"))))
+    return language_id.drop_rejected(docs, language_id.train_identifier(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

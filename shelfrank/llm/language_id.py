@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import multipliers, offsets_of
 from shelfrank.llm.corpus import doc_id, text_hash, whole_text
-from shelfrank.llm.tasks import Batches, bounded_broadcast, map_batches, slices
+from shelfrank.llm.tasks import Batches, bounded_broadcast, filter_batches, map_batches, slices
 from shelfrank.operators.skew import union_all
 from shelfrank.sources.scratch import materialize, scratch_scope
 
@@ -159,6 +159,15 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return _with_verdicts(rows, "doc_id long, text_hash long", identifier)
 
 
+def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The rows of ``docs`` that :func:`identify_languages` accepts, with all their columns.
+
+    Each row is judged where it is read, so nothing is shuffled and repeated rows share one fate.
+    """
+    accepts = partial(_accepts, identifier=bounded_broadcast(docs.sparkSession, identifier))
+    return filter_batches(docs, whole_text(), accepts)
+
+
 def packed_grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The n-gram that ends at each character, and at one closing space, in bounded steps.
 
@@ -280,5 +289,10 @@ def _judge(batches: Batches, identifier: Broadcast) -> Iterator[tuple]:
         yield *batch.columns[:-1], *identifier.value.identify(_decoded(batch["text"]))
 
 
+def _accepts(texts: pa.Array, identifier: Broadcast) -> Iterator[bool]:
+    for *_, rejected in _judge(iter(pa.table({"text": texts}).to_batches()), identifier):
+        yield from (~rejected).tolist()
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]

@@ -11,7 +11,8 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,20 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def filter_batches(
+    frame: DataFrame, column: Column, accepts: Callable[[pa.Array], Iterable[bool]]
+) -> DataFrame:
+    """The rows whose ``column`` passes ``accepts``. No other column leaves the JVM."""
+    with exclusive(_ARCHIVE):
+        _ship_library(frame.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_accepted(values: pa.Array) -> pa.Array:
+        return pa.array(accepts(values), pa.bool_())
+
+    return frame.where(is_accepted(column))
+
+
 def in_tasks_for(frame: DataFrame, rows: int, task_rows: int = TASK_ROWS) -> DataFrame:
     """``frame`` in no more tasks than are worth starting for its ``rows``.
 

@@ -4,9 +4,10 @@ import hashlib
 from collections import Counter
 
 import corpus_pipeline
+from shelfrank.llm import language_id
 from shelfrank.llm.corpus import keep_documents
 from shelfrank.sources.scratch import materialize
-from tests.llm.samples import documents, edited, prose
+from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 from tests.support import rows
 
 
@@ -17,16 +18,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     clean += [(200, long, None, "books"), (None, prose("no id", 80), None, "books")]
     planted = {
         "language_id": [(300, None), (301, ""), (302, "1 2 3"), (303, prose(0, 80, "unknown"))],
-        "exact_dedup": [(400, clean[0][1]), (401, clean[1][1].replace(" ", "\n"))],
+        "exact_dedup": [(400, clean[0][1]), (401, clean[1][1].replace(" ", "\n")), clean[0]],
         "simhash_near_dedup": [(500, edited(long, 7)), (501, clean[2][1].upper())],
     }
-    records = clean + clean[:1] + [record for cases in planted.values() for record in cases]
+    records = clean + [record for cases in planted.values() for record in cases]
     docs = original = documents(spark, records)
-    left, stages = {record[0] for record in records}, dict(corpus_pipeline.STAGES)
+    left, stages = Counter(record[0] for record in records), dict(corpus_pipeline.STAGES)
     for name, cases in planted.items():
         docs = materialize(stages[name](spark, docs, ""))
-        left -= {doc_id for doc_id, _ in cases}
-        assert Counter(row.doc_id for row in docs.collect()) == Counter(left)
+        left -= Counter(record[0] for record in cases)
+        assert Counter(row.doc_id for row in docs.collect()) == left
 
     mixed = materialize(stages["source_mixing"](spark, docs, ""))
     assert mixed.columns == original.columns and set(rows(mixed)) <= set(rows(original))
@@ -37,6 +38,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     assert rows(stages["byte_bpe"](spark, mixed, ""), "doc_id", "decoded_sha256") == digests
 
 
+def test_the_language_filter_follows_the_verdicts_without_a_shuffle(spark, capsys):
+    known = [(n, prose(n, 80), "aa") for n in range(100, 220)]
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *known, known[0], (None, prose("no id", 80))])
+    verdicts = language_id.identify_languages(docs, language_id.train_identifier(docs))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id") == rows(verdicts.where("NOT rejected"), "doc_id")
+    assert len(known) <= kept.count() < docs.count()
+
+
 def test_kept_documents_are_shuffled_once(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chosen = spark.createDataFrame([(1, 2)], "doc_id long, text_hash long")
