@@ -23,6 +23,7 @@ from shelfrank.llm.arrays import (
     flat_bytes,
     offsets_of,
     owners,
+    ranges,
     weighted_slices,
 )
 from shelfrank.llm.corpus import doc_id, whole_text
@@ -162,7 +163,7 @@ class ByteBpe:
         matches = [self._pattern.findall(text.decode(errors="replace")) for text in fragments]
         words = pa.array(list(chain.from_iterable(matches)), pa.large_string())
         content, word_offsets = flat_bytes(words)
-        token_at = self._merge(content, self._cut_at_seams(content, word_offsets))
+        token_at = self._merge_in_pieces(content, self._cut_at_seams(content, word_offsets))
         starts = np.flatnonzero(token_at >= 0)
         bounds = np.searchsorted(starts, word_offsets[offsets_of(list(map(len, matches)))])
         ids = token_at[starts].astype(TOKEN_ID)
@@ -175,6 +176,27 @@ class ByteBpe:
         is_start[word_offsets] = True
         return np.flatnonzero(is_start)
 
+    def _merge_in_pieces(self, content: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+        """What :meth:`_merge` gives, without carrying a long word through a round per rank.
+
+        Tokens are a word's encoding exactly if any two neighbours are the encoding of their own
+        bytes. So a long word is merged in pieces, and then the tokens around each cut are merged
+        anew. Where that changes an outermost one, the place beyond it is mended in turn, with twice
+        the reach.
+        """
+        place = np.arange(len(content)) - word_offsets[owners(word_offsets)]
+        cuts, reach = np.flatnonzero((place > 0) & (place % LONG_WORD_BYTES == 0)), 2
+        token_at = self._merge(content, np.sort(np.append(word_offsets, cuts)))
+        while len(cuts):
+            starts = np.append(np.flatnonzero(token_at >= 0), len(content))
+            first, stop = _around(cuts, reach, starts, word_offsets)
+            outermost = np.append(first, starts[np.searchsorted(starts, stop) - 1])
+            before, inside = token_at[outermost], ranges(first, stop)
+            token_at[inside] = self._merge(content[inside], offsets_of(stop - first))
+            unsettled = np.append(first, stop)[token_at[outermost] != before]
+            cuts, reach = np.setdiff1d(unsettled, word_offsets), 2 * reach
+        return token_at
+
     def _merge(self, content: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         """For each byte of the words, the id of the token that starts there, or -1."""
         tokens, lengths = self._byte_ids[content], np.diff(word_offsets)
@@ -199,6 +221,17 @@ class ByteBpe:
         return token_at
 
 
+def _around(
+    cuts: np.ndarray, reach: int, token_offsets: np.ndarray, word_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of ``reach`` tokens on both sides of each cut in a word, overlaps joined."""
+    token, word = np.searchsorted(token_offsets, cuts), np.searchsorted(word_offsets, cuts)
+    first = np.maximum(token_offsets.take(token - reach, mode="clip"), word_offsets[word - 1])
+    stop = np.minimum(token_offsets.take(token + reach, mode="clip"), word_offsets[word])
+    is_apart = stop[:-1] <= first[1:]
+    return first[np.append(True, is_apart)], stop[np.append(is_apart, True)]
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``(doc_id, ids)`` for every row, the ids packed as little-endian unsigned 32-bit integers.
 

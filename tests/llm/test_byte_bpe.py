@@ -2,6 +2,7 @@
 
 import base64
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,26 @@ def test_long_words_merge_like_short_ones(codec, expected_ids):
     assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789", "etaoinshr", "ACGT"])
+def test_a_huge_irregular_word_is_merged_in_short_pieces(codec, expected_ids, alphabet):
+    word = "".join(np.random.default_rng(0).choice(list(alphabet), 300_000))
+    with patch.object(codec, "_merge", wraps=codec._merge) as merge:
+        assert codec.encode(pa.array([word])).to_pylist() == [expected_ids(word)]
+    assert max(np.diff(call.args[1]).max() for call in merge.call_args_list) < 1000
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 3, 7, 64])
+def test_where_words_are_cut_changes_no_id(rank_file, expected_ids, monkeypatch, piece_bytes):
+    monkeypatch.setattr(byte_bpe, "LONG_WORD_BYTES", piece_bytes)
+    rng = np.random.default_rng(piece_bytes)
+    texts = [prose(2, 300), prose(3, 300).replace(" ", "")]
+    for alphabet in ("ab", "01", "-=", "-_*.#", "the", " \n") * 20:
+        runs = np.repeat(rng.choice(list(alphabet), 40), rng.geometric(rng.uniform(0.05, 1), 40))
+        texts.append("".join(runs))
+    fresh = byte_bpe.ByteBpe.parse(Path(rank_file).read_text())
+    assert fresh.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_scripts_without_spaces_encode_as_tiktoken_does(codec, expected_ids):
     # Made-up runs of Chinese, Japanese, Thai and Cyrillic letters.
     scripts = [(0x4E00, 0x9FA5), (0x3041, 0x30FA), (0xE01, 0xE2E), (0x430, 0x450)]
