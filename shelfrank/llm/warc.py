@@ -17,14 +17,14 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import files, warc_format
 from shelfrank.llm.corpus import distinct_rows
 from shelfrank.llm.groups import SaltedGroups
 from shelfrank.llm.tasks import SLICE_BYTES, Batches, map_batches, slices, tuples
-from shelfrank.llm.warc_format import DamagedRecord
+from shelfrank.llm.warc_format import DamagedRecord, whole_number
 from shelfrank.sources import folders
 from shelfrank.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ _CAPTURE = (
     "record_id string, record_type string, page_id long, url string, refers_to_record string, "
     "payload binary, problem string"
 )
-_SEGMENT = "origin_id string, number int, fields map<string, string>, block binary"
+_SEGMENT = "origin_id string, number long, fields map<string, string>, block binary"
 
 
 def write_archives(
@@ -95,14 +95,15 @@ def read_captures(archives: DataFrame) -> DataFrame:
     Returns ``(record_id, record_type, page_id, url, refers_to_record, payload, problem)``. A
     revisit has no payload of its own. Neither has a response with a missing segment, a wrong total
     length, broken chunks or a wrong digest; its ``problem`` says which. A segment that occurs
-    twice counts once. A file that is not a whole archive fails the job.
+    twice counts once, and one with an unreadable number as missing. A file that is not a whole
+    archive fails the job.
 
     The files are scanned twice, so that only segmented records have to be shuffled.
     """
     listing = files.dealt_to_readers(archives).select("location")
     segments = map_batches(listing, _read_segments, _SEGMENT)
     collected = F.collect_list(F.struct("number", "fields", "block"))
-    ordered = F.array_sort(collected, lambda one, other: one["number"] - other["number"])
+    ordered = F.array_sort(collected, _by_segment_number)
     records = segments.groupBy("origin_id").agg(ordered.alias("segments"))
     whole = map_batches(listing, _read_whole_records, _CAPTURE)
     return whole.unionByName(map_batches(records, _reassemble, _CAPTURE))
@@ -218,12 +219,22 @@ def _read_whole_records(batches: Batches) -> Iterator[Iterator]:
 
 def _read_segments(batches: Batches) -> Iterator[Iterator]:
     return _in_batches(
-        (fields.get("warc-segment-origin-id", fields["warc-record-id"]), int(number), fields, block)
+        (*_place_of_segment(fields), fields, block)
         for fields, block in _scan(batches)
-        if (number := fields.get("warc-segment-number"))
+        if "warc-segment-number" in fields
     )
 
 
+def _place_of_segment(fields: dict[str, str]) -> tuple[str, int]:
+    """A segment's origin and its number, which is 0 unless it can be read as a positive one."""
+    number = whole_number(fields["warc-segment-number"]) or 0
+    return fields.get("warc-segment-origin-id", fields["warc-record-id"]), max(number, 0)
+
+
+def _by_segment_number(one: Column, other: Column) -> Column:
+    return F.signum(one["number"] - other["number"]).cast("int")
+
+
 def _reassemble(batches: Batches) -> Iterator[Iterator]:
     records = (
         _joined(origin_id.as_py(), segments.as_py())
@@ -242,7 +253,7 @@ def _joined(origin_id: str, ordered: list[dict]) -> tuple[dict[str, str], bytes,
     total_length = dict(ordered[-1]["fields"]).get("warc-segment-total-length")
     if total_length is None or list(segments) != list(range(1, len(segments) + 1)):
         return fields, block, "missing segment"
-    return fields, block, None if len(block) == int(total_length) else "wrong total length"
+    return fields, block, None if len(block) == whole_number(total_length) else "wrong total length"
 
 
 def _is_capture(fields: dict[str, str]) -> bool:
@@ -259,7 +270,7 @@ def _capture(fields: dict[str, str], block: bytes, problem: str | None = None) -
     return (
         fields["warc-record-id"],
         fields["warc-type"],
-        int(fields["page-id"]) if "page-id" in fields else None,
+        whole_number(fields.get("page-id")),
         fields.get("warc-target-uri"),
         fields.get("warc-refers-to"),
         payload,
@@ -268,8 +279,9 @@ def _capture(fields: dict[str, str], block: bytes, problem: str | None = None) -
 
 
 def _verified(payload: bytes, stated: str | None) -> bytes:
-    digest = hashlib.sha1(payload).digest()
-    is_sha1 = stated is not None and stated.startswith("sha1:")
-    if is_sha1 and stated not in (_labelled(digest), f"sha1:{digest.hex()}"):
+    """Crawlers spell a SHA-1 in base 32 or in hexadecimal, and in either case."""
+    digest, stated = hashlib.sha1(payload).digest(), (stated or "").lower()
+    spellings = _labelled(digest).lower(), f"sha1:{digest.hex()}"
+    if stated.startswith("sha1:") and stated not in spellings:
         raise DamagedRecord("wrong payload digest")
     return payload

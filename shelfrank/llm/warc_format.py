@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 _LINE_END = b"\r\n"
+_INTEGER = re.compile(r"-?[0-9]{1,32}")
 _CHUNK_HEADER = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked\b", re.IGNORECASE | re.MULTILINE)
 
@@ -20,6 +21,12 @@ def format_record(fields: dict[str, object], block: bytes) -> bytes:
     return header.encode() + block + 2 * _LINE_END
 
 
+def whole_number(value: str | None) -> int | None:
+    """A header's value as a 64-bit integer, or None if it is missing or is anything else."""
+    is_integer = value is not None and _INTEGER.fullmatch(value)
+    return int(value) if is_integer and -(2**63) <= int(value) < 2**63 else None
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, by lower-case name, and the block of each record in ``stream``."""
     while line := stream.readline():
@@ -34,8 +41,10 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
-        length = int(fields.get("content-length", -1))
-        if length < 0 or len(block := stream.read(length)) < length:
+        length = whole_number(fields.get("content-length"))
+        if length is None or length < 0 or "warc-record-id" not in fields:
+            raise DamagedRecord("a record lacks its id or its length")
+        if len(block := stream.read(length)) < length:
             raise DamagedRecord("the archive ends inside a record")
         yield fields, block
 

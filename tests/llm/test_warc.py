@@ -47,12 +47,12 @@ def test_damaged_and_shuffled_segments_from_elsewhere(spark, tmp_path):
         named |= {"WARC-Type": kind, "WARC-Record-ID": name}
         return warc_format.format_record(named, content)
 
-    def segments(name: str, total: int) -> list[bytes]:
+    def segments(name: str, total: int | str, middle: int | str = 2) -> list[bytes]:
         later = {"kind": "continuation", "Segment_Origin_ID": name}
         last = {**later, "Segment_Total_Length": total}
         return [
             record(name, "response", block[:-20], Segment_Number=1),
-            record(f"{name}2", content=block[-20:-9], Segment_Number=2, **later),
+            record(f"{name}2", content=block[-20:-9], Segment_Number=middle, **later),
             record(f"{name}3", content=block[-9:], Segment_Number=3, **last),
         ]
 
@@ -63,12 +63,17 @@ def test_damaged_and_shuffled_segments_from_elsewhere(spark, tmp_path):
     records += [record("chunks", "response", HEAD + b"9\r\nabc\r\n0\r\n\r\n")]
     records += [record("digest", "response", block, Payload_Digest="sha1:AAAA")]
     records += [record("plain", "response", b"HTTP/1.1 200 OK\r\n\r\n3\r\n")]
+    records += segments("unnumbered", len(block), "two") + segments("vast", len(block), 2**40)
+    records += segments("untotalled", "many")
+    capitals = f"sha1:{hashlib.sha1(b'abc0123456789').hexdigest().upper()}"
+    records += [record("capitals", "response", block, Payload_Digest=capitals)]
     records += [record("orphan", "revisit", HEAD, Refers_To="gone")]
     (tmp_path / "a.warc").write_bytes(b"".join(records[::2]))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
 
     captures = warc.read_captures(warc.list_archives(spark, str(tmp_path)))
     assert rows(captures, "record_id", "payload", "problem") == [
+        ("capitals", b"abc0123456789", None),
         ("chunks", None, "broken chunk framing"),
         ("digest", None, "wrong payload digest"),
         ("gap", None, "missing segment"),
@@ -78,12 +83,23 @@ def test_damaged_and_shuffled_segments_from_elsewhere(spark, tmp_path):
         ("plain", b"3\r\n", None),
         ("short", None, "wrong total length"),
         ("tail", None, "missing segment"),
+        ("unnumbered", None, "missing segment"),
+        ("untotalled", None, "wrong total length"),
+        ("vast", None, "missing segment"),
     ]
     revisits = warc.resolve_revisits(captures).where("record_type = 'revisit'")
     assert rows(revisits, "payload_bytes", "problem") == [(None, "missing response")]
 
 
-@pytest.mark.parametrize("content", [b"<html>", warc_format.format_record({}, b"12345678")[:-6]])
+@pytest.mark.parametrize(
+    "content",
+    [
+        b"<html>",
+        warc_format.format_record({"WARC-Record-ID": "cut off"}, b"12345678")[:-6],
+        warc_format.format_record({}, b"without an id"),
+        b"WARC/1.1\r\nWARC-Record-ID: a\r\nContent-Length: some\r\n\r\n",
+    ],
+)
 def test_what_is_no_whole_archive_is_refused(content):
     with pytest.raises(warc_format.DamagedRecord):
         list(warc_format.parse_records(io.BytesIO(content)))
