@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,13 +17,17 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without one. It gets a new folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="shelfrank-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
