@@ -65,16 +65,21 @@ def put_in_place(spark: SparkSession, file: str, path: str) -> None:
     context.rename(hadoop.Path(qualified(spark, file)), system.makeQualified(target), options)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as settings or a model."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode(errors="replace")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode(errors="replace")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the present state of a file or folder, taken without reading its data."""
     system, location = _resolve(spark, path)
