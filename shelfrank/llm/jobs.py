@@ -26,6 +26,7 @@ from shelfrank.llm import (
 from shelfrank.llm.corpus import read_table
 from shelfrank.llm.words import TOKEN_ID
 from shelfrank.operators.skew import lookup_join
+from shelfrank.sources import folders
 from shelfrank.sources.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,10 +97,21 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from three quarters of the documents, and predict them for all."""
+def predict_languages(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all.
+
+    The first run with a ``model_file`` stores what it learned there. Later runs judge by that file,
+    so their documents need no labels.
+    """
     docs = read_table(spark, data_dir, "documents")
-    identifier = language_id.train_identifier(docs.where(~is_held_out()))
+    if model_file and folders.exists(spark, model_file):
+        identifier = language_id.LanguageIdentifier.load(spark, model_file)
+    else:
+        identifier = language_id.train_identifier(docs.where(~is_held_out()))
+        if model_file and identifier.models:
+            identifier.save(spark, model_file)
     return language_id.identify_languages(docs, identifier).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
     )

@@ -5,23 +5,27 @@ sorted by n-gram hash. A text gets the language under which it has the lowest cr
 character. It is rejected if even that is higher than in almost all known texts of the language.
 """
 
+import io
+import json
 import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import batched, chain, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import multipliers, offsets_of
 from shelfrank.llm.corpus import doc_id, text_hash, whole_text
 from shelfrank.llm.tasks import Batches, bounded_broadcast, filter_batches, map_batches, slices
 from shelfrank.operators.skew import union_all
+from shelfrank.sources import folders
 from shelfrank.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -64,28 +68,33 @@ class HashArray:
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
+@dataclass(frozen=True)
 class KneserNey:
-    """One language's model, from the distinct n-grams of each order and their counts.
+    """One language's model: per order, each n-gram's own share and what each context passes on."""
 
-    ``levels`` start with the unigrams. The last counts occurrences, and each other one the
-    distinct symbols that precede its n-grams.
-    """
+    levels: tuple[tuple[HashArray, HashArray], ...]
+
+    @classmethod
+    def of(cls, counted: list[tuple[np.ndarray, np.ndarray]]) -> "KneserNey":
+        """From the distinct n-grams of each order and their counts, starting with the unigrams.
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self._levels = []
-        for grams, counts in levels:
+        The last order counts occurrences, and each other one the distinct preceding symbols.
+        """
+        levels = []
+        for grams, counts in counted:
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
             discount = (once + 1) / (once + 2 * twice + 2)
             contexts, context_of = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
             totals = np.bincount(context_of, counts)
             own_share = HashArray.of(grams, (counts - discount) / totals[context_of])
             passed_on = HashArray.of(contexts, discount * np.bincount(context_of) / totals)
-            self._levels.append((own_share, passed_on))
+            levels.append((own_share, passed_on))
+        return cls(tuple(levels))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The chance of each n-gram's last symbol after its other symbols."""
         chance = np.full(len(grams), 2.0**-_SYMBOL_BITS)
-        for order, (own_share, passed_on) in enumerate(self._levels, 1):
+        for order, (own_share, passed_on) in enumerate(self.levels, 1):
             suffix = grams & np.uint64(_suffix_mask(order))
             chance = own_share.get(suffix, 0) + passed_on.get(suffix >> _SYMBOL_BITS, 1) * chance
         return chance
@@ -126,6 +135,24 @@ class LanguageIdentifier:
             is_strange | ~has_letter,
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the sorted arrays and the calibration into a new NumPy archive."""
+        tables = chain.from_iterable(chain(*model.levels) for model in self.models.values())
+        arrays = chain.from_iterable((table.hashes, table.values) for table in tables)
+        description = json.dumps([list(self.models), self.usual_entropy, self.max_deviation])
+        np.savez(archive := io.BytesIO(), *arrays, description=description)
+        folders.write_bytes(spark, path, archive.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """Read what :meth:`save` wrote."""
+        archive = np.load(io.BytesIO(folders.read_bytes(spark, path)))
+        languages, usual_entropy, max_deviation = json.loads(archive["description"].item())
+        arrays = (archive[f"arr_{number}"] for number in range(len(archive) - 1))
+        levels = batched(starmap(HashArray, batched(arrays, 2)), 2)
+        models = dict(zip(languages, map(KneserNey, batched(levels, ORDER)), strict=True))
+        return cls(models, usual_entropy, max_deviation)
+
 
 def train_identifier(
     labelled: DataFrame,
@@ -241,7 +268,7 @@ def _estimate(texts: DataFrame) -> dict[str, KneserNey]:
     if len(table) > MAX_GRAMS:
         raise ValueError(f"the models have over {MAX_GRAMS} n-grams; lower max_documents")
     return {
-        lang: KneserNey(
+        lang: KneserNey.of(
             [
                 (level["gram"].to_numpy().view(np.uint64), level["count"].to_numpy())
                 for _, level in own.groupby("order")
