@@ -1,11 +1,12 @@
 """Cutting repeated passages out of documents, and leaving each where it first occurs.
 
-A *paragraph* is a line of at least ``min_words`` words. Paragraphs are banded by MinHash, those
-that collide are verified by the exact Jaccard similarity of their shingles, and of each connected
-component only the first occurrence stays.
+A *paragraph* is a line of any length. Paragraphs are banded by MinHash, those that collide are
+verified by the exact Jaccard similarity of their shingles, and each connected component is a
+*cluster*. A paragraph too short for a shingle matches only its copies. A *chain* of adjacent
+paragraphs with ``min_words`` words in all is cut if its clusters came earlier in the same order.
 
-A passage that was pasted into a longer line, or that runs over short ones, is no paragraph of its
-own, and no comparison of paragraphs can find it. So the same passes also note every run of
+A passage that was pasted into a longer line, or whose lines are broken elsewhere, has no paragraphs
+in common with its origin, so comparing them cannot find it. The same passes also note every run of
 ``min_words`` words that another document has word for word. Neighbouring runs with one anchor form
 a *stretch*. Stretches are compared whole, and single runs only where stretches of an anchor differ.
 """
@@ -33,6 +34,8 @@ from shelfrank.sources.scratch import materialize, releases_scratch
 # A document is its id and, in case the id is used for several texts, a short hash of its text.
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = "struct<start: int, stop: int>"
+# The buckets of a short line outweigh its text, so only this many bands are shuffled at a time.
+_BANDS_AT_ONCE = 6
 _SETTINGS = {
     # Each step is stored, so its shuffle files need not wait for the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -52,7 +55,7 @@ class Rules:
 
     def __post_init__(self):
         if not 1 <= self.shingle_words < self.min_words:
-            raise ValueError("a paragraph must be longer than a shingle")
+            raise ValueError("a passage must be longer than a shingle")
 
     @cached_property
     def banding(self) -> minhash.Banding:
@@ -99,7 +102,7 @@ def _repeats_by_document(texts: DataFrame, rules: Rules) -> DataFrame:
     paragraphs = sketches.select(*_DOCUMENT, F.inline("paragraphs"))
     stretches = _shared_stretches(sketches.select(*_DOCUMENT, F.inline("stretches")))
     doubtful = stretches.where("is_varied AND doc_id = first").groupBy(*_DOCUMENT)
-    wanted = _colliding_paragraphs(paragraphs).join(
+    wanted = _colliding_paragraphs(paragraphs, rules).join(
         doubtful.agg(F.collect_set(F.struct("start", "stop")).alias("stretches")), _DOCUMENT, "full"
     )
     details = materialize(
@@ -113,7 +116,7 @@ def _repeats_by_document(texts: DataFrame, rules: Rules) -> DataFrame:
     clusters = _clusters(details.select(F.inline("colliding")), rules)
     repeats = union_all(
         [
-            _repeated_paragraphs(paragraphs.drop("buckets"), clusters),
+            _repeated_chains(_matched_paragraphs(paragraphs.drop("buckets"), clusters), rules),
             stretches.where("first < last").select(*_DOCUMENT, "start", "stop", _is_later()),
             _repeated_runs(details.select(*_DOCUMENT, F.inline("runs")), rules),
         ]
@@ -123,14 +126,28 @@ def _repeats_by_document(texts: DataFrame, rules: Rules) -> DataFrame:
 
 
 @releases_scratch
-def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
+def _colliding_paragraphs(paragraphs: DataFrame, rules: Rules) -> DataFrame:
     """Per document, the colliding paragraphs to read from it. Copies are one *unit*, read once."""
-    units = materialize(paragraphs.dropDuplicates(["unit"]))
-    colliding = minhash.collisions(units).join(units.drop("buckets"), "unit")
+    shared = union_all(
+        _shared_buckets(paragraphs.withColumn("buckets", F.slice("buckets", band, _BANDS_AT_ONCE)))
+        for band in range(1, rules.banding.bands + 1, _BANDS_AT_ONCE)
+    )
+    signatures = materialize(shared.groupBy("unit").agg(F.collect_set("bucket").alias("buckets")))
+    units = paragraphs.drop("buckets").dropDuplicates(["unit"])
+    colliding = minhash.collisions(signatures).join(units, "unit")
     request = F.struct("start", "stop", "unit", "buckets", "company")
     return colliding.groupBy(*_DOCUMENT).agg(F.collect_list(request).alias("paragraphs"))
 
 
+@releases_scratch
+def _shared_buckets(paragraphs: DataFrame) -> DataFrame:
+    """``(unit, bucket)`` for the buckets that hold more than one unit."""
+    postings = paragraphs.select("doc_id", "unit", F.explode("buckets").alias("bucket"))
+    buckets = SaltedGroups(postings, "bucket", spread_by="doc_id")
+    shared = buckets.summary(is_shared=F.min("unit") != F.max("unit")).where("is_shared")
+    return buckets.attach(materialize(shared)).select("unit", "bucket").distinct()
+
+
 @releases_scratch
 def _shared_stretches(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor occurs again, and whether its stretches differ at all.
@@ -152,17 +169,37 @@ def _clusters(colliding: DataFrame, rules: Rules) -> DataFrame:
     return connected_components(links).toDF("unit", "cluster")
 
 
-def _repeated_paragraphs(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
+@releases_scratch
+def _matched_paragraphs(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per document, the paragraphs that match another, with their cluster's range of lengths."""
     copies = SaltedGroups(paragraphs, "unit", spread_by="doc_id")
-    place = F.struct(*_DOCUMENT, "start")
-    units = copies.summary(earliest=F.min(place), latest=F.max(place))
+    units = copies.summary(size=F.count("*"), words=F.max(F.col("stop") - F.col("start")))
     units = units.join(clusters, "unit", "left")
-    is_repeated = F.isnotnull("cluster") | (F.col("earliest") != F.col("latest"))
+    is_repeated = F.isnotnull("cluster") | (F.col("size") > 1)
     units = units.where(is_repeated).withColumn("cluster", F.coalesce("cluster", "unit"))
     similar = SaltedGroups(materialize(units), "cluster", spread_by="unit")
-    occurrences = copies.attach(similar.attach(similar.summary(first=F.min("earliest"))))
-    is_later = (place != F.col("first")).alias("is_later")
-    return occurrences.select(*_DOCUMENT, "start", "stop", is_later)
+    lengths = similar.summary(shortest=F.min("words"), longest=F.max("words"))
+    occurrences = copies.attach(materialize(similar.attach(lengths)))
+    matched = F.collect_set(F.struct("start", "stop", "cluster", "shortest", "longest"))
+    return occurrences.groupBy(*_DOCUMENT).agg(F.sort_array(matched).alias("paragraphs"))
+
+
+@releases_scratch
+def _repeated_chains(matched: DataFrame, rules: Rules) -> DataFrame:
+    """The chains of ``min_words`` words whose clusters recur in a place that they don't overlap."""
+    found = map_batches(
+        matched,
+        partial(_chains, min_words=rules.min_words),
+        "doc_id long, version int, start int, stop int, chain long",
+    )
+    chains = SaltedGroups(materialize(found), "chain", spread_by="doc_id")
+    start, stop = (F.struct(*_DOCUMENT, F.col(end).alias("word")) for end in ("start", "stop"))
+    ends = chains.summary(first_stop=F.min(stop), last_start=F.max(start))
+    shared = chains.attach(materialize(ends.where("first_stop <= last_start")))
+    is_later, is_earlier = start >= F.col("first_stop"), stop <= F.col("last_start")
+    is_long = F.col("stop") - F.col("start") >= rules.min_words
+    passages = shared.where(is_long & (is_later | is_earlier))
+    return passages.select(*_DOCUMENT, "start", "stop", is_later.alias("is_later"))
 
 
 def _repeated_runs(postings: DataFrame, rules: Rules) -> DataFrame:
@@ -204,11 +241,10 @@ def _sketch(batches: Batches, rules: Rules) -> Iterator[tuple]:
 
 def _banded_paragraphs(words: Words, rules: Rules) -> pa.Array:
     lines = words.line_offsets()
-    is_long = np.diff(lines) >= rules.min_words
-    start, stop = lines[:-1][is_long], lines[1:][is_long]
-    shingles = run_hashes(words.hashes, rules.shingle_words)
-    buckets = rules.banding.buckets(shingles, start, stop - rules.shingle_words + 1)
-    listed = pa.ListArray.from_arrays(np.arange(len(start) + 1) * buckets.shape[1], buckets.ravel())
+    start, stop, has_shingle = lines[:-1], lines[1:], np.diff(lines) >= rules.shingle_words
+    shingles, ends = run_hashes(words.hashes, rules.shingle_words), stop - rules.shingle_words + 1
+    buckets = rules.banding.buckets(shingles, start[has_shingle], ends[has_shingle])
+    listed = pa.ListArray.from_arrays(offsets_of(has_shingle * buckets.shape[1]), buckets.ravel())
     return _by_text(words, start, stop, unit=span_hashes(words.hashes, start, stop), buckets=listed)
 
 
@@ -242,6 +278,38 @@ def _look_closer(batches: Batches, rules: Rules) -> Iterator[tuple]:
         yield *batch.columns[:2], runs, colliding
 
 
+def _chains(batches: Batches, min_words: int) -> Iterator[tuple]:
+    """The chains that just reach ``min_words`` words, forwards and backwards from each paragraph.
+
+    Together they cover every longer one. Similar paragraphs differ in length, so a chain is listed
+    if it just reaches the minimum with any members of its clusters.
+    """
+    for batch in batches:
+        lists = batch["paragraphs"]
+        row = lists.value_parent_indices().to_numpy()
+        start, stop, cluster, *lengths = (field.to_numpy() for field in lists.flatten().flatten())
+        is_gap = (np.diff(row) > 0) | (start[1:] != stop[:-1])
+        forwards = _reaching(min_words, is_gap, *lengths)
+        backwards = _reaching(min_words, is_gap[::-1], *(length[::-1] for length in lengths))
+        first, end = np.unique(np.hstack([forwards, len(row) - backwards[::-1]]), axis=1)
+        document = (batch[name].take(row[first]) for name in _DOCUMENT)
+        yield *document, start[first], stop[end - 1], span_hashes(cluster, first, end)
+
+
+def _reaching(
+    min_words: int, is_gap: np.ndarray, shortest: np.ndarray, longest: np.ndarray
+) -> np.ndarray:
+    """Starts and stops of the gapless ranges whose last paragraph can complete ``min_words``."""
+    first, gaps = np.arange(len(shortest)), np.flatnonzero(np.append(is_gap, True)) + 1
+    soonest, latest = (
+        np.searchsorted(words, words[:-1] + min_words)
+        for words in map(offsets_of, (longest, shortest))
+    )
+    next_gap = gaps[np.searchsorted(gaps, first, side="right")]
+    beyond = np.maximum(soonest, np.minimum(latest, next_gap) + 1)
+    return np.stack([np.repeat(first, beyond - soonest), ranges(soonest, beyond)])
+
+
 def _cut(batches: Batches) -> Iterator[tuple]:
     for batch in slices(batches, "text"):
         words = Words(batch["text"])

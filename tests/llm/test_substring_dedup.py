@@ -84,6 +84,29 @@ def test_repeats_of_every_kind_equal_brute_force(spark):
     assert by_id[2].text == f"{prose(3, 9)}\n\n{prose(4, 9)}"
 
 
+def test_near_repeats_over_short_paragraphs_go_and_lone_short_ones_stay(spark):
+    # All texts and their edits are made up for the test.
+    a, b, c, heading = prose("a", 31), prose("b", 26), prose("c", 10), prose("h", 2)
+    d, e, f, refrain = prose("d", 23), prose("e", 24), prose("f", 8), prose("r", 10)
+    cases = [
+        ([a, b, c], []),
+        ([prose(1, 7), edited(a, 30), b, c, prose(2, 7)], [(7, 74)]),
+        ([a, prose(3, 30), b, c], []),
+        ([b, a], []),
+        ([d, heading, e, f], []),
+        ([d, heading, e], []),
+        ([f"{d} more", heading, e], [(0, 50)]),
+        ([edited(d, 22), heading, e, f], [(0, 57)]),
+        ([a, e], []),
+        ([refrain] * 6, []),
+        ([prose("s", 10)] * 11, [(50, 110)]),
+    ]
+    docs = documents(spark, [(doc, "\n".join(lines)) for doc, (lines, _) in enumerate(cases)])
+    found = sorted(remove_repeats(docs).collect())
+    assert [list(map(tuple, row.removed_spans)) for row in found] == [cut for _, cut in cases]
+    assert found[0].repeated_words == 67 and found[1].text == f"{prose(1, 7)}\n{prose(2, 7)}"
+
+
 @pytest.mark.parametrize(("threshold", "block_members"), [(0.8, 1024), (0.9, 7)])
 def test_no_link_is_lost_in_a_bucket_of_barely_similar_sets(spark, threshold, block_members):
     rng = random.Random(5)
