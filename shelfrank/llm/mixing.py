@@ -5,51 +5,56 @@ is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)`
 to the released block with the earliest deadline. All deadlines are then met, so after any number
 ``t`` of slots each source is less than one block away from its share ``w * t``.
 
-With whole-number weights that schedule repeats. One period is worked out ahead, and every
-document finds its slot from it by arithmetic, without a sequential pass over the corpus.
+Weights, release times, deadlines and slots are all worked out in Spark, for any number of sources
+and without a sequential pass over the corpus.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfrank.llm.corpus import distinct_rows, doc_id
-from shelfrank.operators.skew import number_rows
+from shelfrank.llm.deadlines import JOB, Job, assign_slots, serve
+from shelfrank.llm.groups import SaltedGroups
+from shelfrank.llm.tasks import TASK_ROWS, Batches, map_batches, tuples
+from shelfrank.operators.skew import number_rows, partition_count
 from shelfrank.sources.scratch import materialize
 
 # As a key of the weights, this stands for the null source and all that are not named.
 OTHER_SOURCES = "*"
 BLOCK_DOCUMENTS = 4
 BUDGET_SHARE = 0.8
-MAX_SOURCES = 1000
 # The longest period. Thousandths, thirds, sevenths and ninths divide it exactly.
 RESOLUTION = 126_000
 
 
-def even_weights(docs: DataFrame, budget_share: float = BUDGET_SHARE) -> dict[str, float]:
+def even_weights(
+    docs: DataFrame, budget_share: float = BUDGET_SHARE, block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
     """The most even weights with which ``budget_share`` of the corpus is mixed without repeats.
 
     Small sources are used in full, and the large ones get equal parts of the rest (Chung et al.,
-    2023). Sources with under a thousandth of the documents share :data:`OTHER_SOURCES`.
+    2023). Every source, null included, has a row ``(source, weight, ratio)``. ``weight`` is its
+    share of the slots, since a short last block takes a whole one, and ``ratio`` is the same share
+    as the text of an exact fraction.
     """
-    sizes = materialize(_members(docs).groupBy("source").count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    is_named = (F.col("count") * MAX_SOURCES >= total) & (F.col("source") != OTHER_SOURCES)
-    supply = dict(sizes.where(is_named).collect())
-    if rest := total - sum(supply.values()):
-        supply[OTHER_SOURCES] = rest
-
-    weights, unspent = {}, 1.0
-    for source in sorted(supply, key=lambda name: (supply[name], name)):
-        equal_part = unspent / (len(supply) - len(weights))
-        weights[source] = min(supply[source] / (budget_share * total), equal_part)
-        unspent -= weights[source]
-    return weights
+    sizes = materialize(_members(docs).groupBy("source").agg(F.count("*").alias("size")))
+    # Among n documents, sources have fewer than sqrt(2 * n) different sizes.
+    sources = dict(sizes.groupBy("size").count().collect())
+    unspent = _fraction(budget_share) * sum(size * count for size, count in sources.items())
+    blocks, left = {}, sum(sources.values())
+    for size, count in sorted(sources.items()):
+        used = min(Fraction(size), unspent / left)
+        blocks[size] = math.ceil(used / block_documents) if used == size else used / block_documents
+        unspent, left = unspent - used * count, left - count
+    slots = sum(blocks[size] * count for size, count in sources.items())
+    shares = {size: Fraction(part, slots) for size, part in blocks.items()}
+    return _with_shares(sizes, "size", shares).select("source", "weight", "ratio")
 
 
 def period_quotas(weights: Mapping[str, float]) -> dict[str, int]:
@@ -65,68 +70,54 @@ def period_quotas(weights: Mapping[str, float]) -> dict[str, int]:
 def earliest_deadline_first(quotas: Mapping[str, int]) -> list[tuple[str, int, int, int]]:
     """``(source, block, release, deadline)`` for each slot of one period. Ties go by name."""
     period = sum(quotas.values())
-    releases = defaultdict(list)
-    for source, quota in quotas.items():
-        for block in range(quota):
-            release, deadline = block * period // quota, -(-(block + 1) * period // quota)
-            releases[release].append((deadline, source, block, release))
-    ready, slots = [], []
-    for slot in range(period):
-        for released in releases[slot]:
-            heapq.heappush(ready, released)
-        deadline, source, block, release = heapq.heappop(ready)
-        slots.append((source, block, release, deadline))
-    return slots
+    jobs = [
+        _job(source, block, Fraction(quota, period))
+        for source, quota in quotas.items()
+        for block in range(quota)
+    ]
+    served = serve(sorted(jobs, key=lambda job: job.release))
+    return [(job.lane, job.block, job.release, job.deadline) for job, _ in served]
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str, float],
+    weights: Mapping[str, float] | DataFrame,
     block_documents: int = BLOCK_DOCUMENTS,
     seed: int = 0,
 ) -> DataFrame:
     """``(doc_id, source, weight, block, release, deadline, slot, position, selected)``.
 
-    ``weights`` are shares of the documents. The mix ends at the first slot whose source has run
-    out, and the documents before that are ``selected``. ``position`` orders them; it skips numbers
-    only after a source's last block, which may be short.
+    ``weights`` are shares of the blocks, by name or as :func:`even_weights` gives them. The mix
+    ends at the first slot whose source has run out, and the documents before that are ``selected``.
+    ``position`` orders them; it skips numbers only after a source's last block, which may be short.
 
     There is one row per distinct ``doc_id`` and source, so repeated rows count once, and a null id
     counts as an id. A null source belongs to :data:`OTHER_SOURCES`. Documents of a source without
     weight have no slot and are not selected. Texts play no part. No rows give no rows. Other
     columns are ignored. A source that has weight but no documents is an error, unless none has any.
     """
-    quotas = period_quotas(weights)
-    slots = earliest_deadline_first(quotas)
-    lane = F.when(F.col("source").isin(*weights), F.col("source")).otherwise(OTHER_SOURCES)
-    members = materialize(_members(docs).withColumn("lane", lane))
-    end = _first_empty_slot(members, quotas, slots, block_documents)
+    is_table = isinstance(weights, DataFrame)
+    members = _members(docs).withColumn("lane", _own_lane() if is_table else _named_lane(weights))
+    members = materialize(members)
+    sizes = members.groupBy("lane").agg(F.count("*").alias("size"))
+    lanes = _tabled_lanes(sizes, weights) if is_table else _named_lanes(sizes, weights)
+    slots = _slots(lanes, block_documents)
+    end = slots.where("is_empty").agg(F.min("slot")).first()[0] or 0
 
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
-    entries = [F.lit(entry) for pair in quotas.items() for entry in pair]
-    blocks = number_rows(members, shuffled, "rank", by=["lane"]).withColumns(
-        {
-            "block": F.expr(f"rank div {block_documents:d}"),
-            "quota": F.create_map(*entries).cast("map<string, long>")[F.col("lane")],
-        }
-    )
-    names = ["lane", "turn", "release", "deadline", "slot"]
-    layout = pa.schema({name: pa.string() if name == "lane" else pa.int64() for name in names})
-    records = [dict(zip(names, (*job, slot))) for slot, job in enumerate(slots)]
-    one_period = docs.sparkSession.createDataFrame(pa.Table.from_pylist(records, layout))
-    placed = blocks.withColumn("turn", F.col("block") % F.col("quota")).join(
-        F.broadcast(one_period), ["lane", "turn"], "left"
-    )
-    elapsed = F.expr("block div quota") * len(slots)
-    slot = elapsed + F.col("slot")
-    return placed.select(
+    by_lane = SaltedGroups(members, "lane", spread_by="doc_id")
+    shares = by_lane.summary().join(lanes.select("lane", "weight"), "lane")
+    ranked = number_rows(materialize(by_lane.attach(shares, "left")), shuffled, "rank", by=["lane"])
+    blocks = ranked.withColumn("block", F.expr(f"rank div {block_documents:d}"))
+    slot = F.col("slot")
+    return blocks.join(slots, ["lane", "block"], "left").select(
         "doc_id",
         "source",
-        F.try_divide("quota", F.lit(len(slots))).alias("weight"),
+        "weight",
         "block",
-        (elapsed + F.col("release")).alias("release"),
-        (elapsed + F.col("deadline")).alias("deadline"),
-        slot.alias("slot"),
+        "release",
+        "deadline",
+        "slot",
         (slot * block_documents + F.col("rank") % block_documents).alias("position"),
         F.coalesce(slot < end, F.lit(False)).alias("selected"),
     )
@@ -149,15 +140,66 @@ def _members(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), _source()).distinct()
 
 
-def _first_empty_slot(
-    members: DataFrame, quotas: Mapping[str, int], slots: list[tuple], block_documents: int
-) -> int:
-    sizes = dict(members.groupBy("lane").count().collect())
-    if sizes and (absent := quotas.keys() - sizes.keys()):
+def _fraction(number: float) -> Fraction:
+    """A fraction that equals ``number`` as a float, and a simple one such as 1/3 if there is."""
+    exact = Fraction(float(number))
+    simple = exact.limit_denominator()
+    return simple if float(simple) == number else exact
+
+
+def _with_shares(rows: DataFrame, key: str, shares: Mapping[str | int, Fraction]) -> DataFrame:
+    """The ``rows`` whose ``key`` has a share, with it as ``weight`` and ``ratio``."""
+    columns = {
+        key: pa.array(list(shares), to_arrow_type(rows.schema[key].dataType)),
+        "weight": pa.array(map(float, shares.values()), pa.float64()),
+        "ratio": pa.array(map(str, shares.values()), pa.string()),
+    }
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns))), key)
+
+
+def _own_lane() -> Column:
+    """A non-null name for each source. A leading star is doubled, which leaves one for null."""
+    return F.coalesce(F.regexp_replace("source", r"^\*", "**"), F.lit(OTHER_SOURCES))
+
+
+def _named_lane(names: Iterable[str]) -> Column:
+    return F.when(F.col("source").isin(*names), F.col("source")).otherwise(OTHER_SOURCES)
+
+
+def _tabled_lanes(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    lanes = materialize(weights.withColumn("lane", _own_lane()).join(sizes, "lane", "left"))
+    if (absent := lanes.where(F.isnull("size")).first()) and not sizes.isEmpty():
+        raise ValueError(f"a source has weight but no documents: {absent.source!r}")
+    return lanes.where(F.isnotnull("size"))
+
+
+def _named_lanes(sizes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    quotas = period_quotas(weights)
+    period = sum(quotas.values())
+    shares = {name: Fraction(quota, period) for name, quota in quotas.items()}
+    lanes = materialize(_with_shares(sizes, "lane", shares))
+    if (absent := quotas.keys() - {row.lane for row in lanes.collect()}) and not sizes.isEmpty():
         raise ValueError(f"these sources have weight but no documents: {sorted(absent)}")
-    slot_of = {(source, block): slot for slot, (source, block, _, _) in enumerate(slots)}
-    ends = []
-    for source, quota in quotas.items():
-        periods, turn = divmod(-(-sizes.get(source, 0) // block_documents), quota)
-        ends.append(periods * len(slots) + slot_of[source, turn])
-    return min(ends, default=0)
+    return lanes
+
+
+def _slots(lanes: DataFrame, block_documents: int) -> DataFrame:
+    """Each lane's blocks with their slots, and then one empty block that marks where it ends."""
+    lanes = lanes.withColumn("blocks", F.expr(f"(size - 1) div {block_documents:d} + 1"))
+    count, blocks = lanes.agg(F.count("*"), F.coalesce(F.sum("blocks"), F.lit(0))).first()
+    first = F.explode(F.sequence(F.lit(0), "blocks", F.lit(TASK_ROWS)))
+    pieces = lanes.select("lane", "ratio", "blocks", first)
+    tasks = min(1 + blocks // TASK_ROWS, partition_count(lanes.sparkSession, blocks))
+    return assign_slots(materialize(map_batches(pieces.repartition(tasks), _jobs, JOB)), count)
+
+
+def _jobs(batches: Batches) -> Iterator[Iterable]:
+    for batch in batches:
+        for lane, ratio, blocks, first in tuples(batch):
+            share, piece = Fraction(ratio), range(first, min(first + TASK_ROWS, blocks + 1))
+            yield map(list, zip(*(_job(lane, block, share, block == blocks) for block in piece)))
+
+
+def _job(lane: str, block: int, share: Fraction, is_empty: bool = False) -> Job:
+    quota, period = share.as_integer_ratio()
+    return Job(-(-(block + 1) * period // quota), lane, block, block * period // quota, is_empty)

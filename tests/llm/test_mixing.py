@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm import mixing
+from shelfrank.llm import deadlines, mixing
 from tests.llm.samples import documents, prose
 from tests.support import rows
 
@@ -51,9 +51,30 @@ def test_the_mix_equals_a_sequential_schedule_and_ends_with_the_scarcest_source(
     assert [row.source for row in mixed.collect()] == in_order
 
 
-def test_even_weights_use_small_sources_in_full_and_pool_tiny_ones(spark):
-    weights = mixing.even_weights(corpus(spark, huge=1500, large=798, small=200, x=1, y=1), 0.4)
-    assert weights == pytest.approx({"*": 0.002, "small": 0.2, "large": 0.399, "huge": 0.399})
+def test_even_weights_use_small_sources_in_full_however_tiny(spark):
+    docs = corpus(spark, huge=1500, large=798, small=200, x=1, y=1)
+    weights = dict(rows(mixing.even_weights(docs, 0.4, block_documents=1), "source", "weight"))
+    expected = {"x": 0.001, "y": 0.001, "small": 0.2, "large": 0.399, "huge": 0.399}
+    assert weights == pytest.approx(expected)
+
+
+def test_thousands_of_small_sources_stay_whole_and_the_largest_is_thinned(spark):
+    sizes = {"hot": 6500, None: 3, "*": 2, **{f"s{n}": 1 + n % 12 for n in range(2000)}}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [(n, None, None, source) for n, source in enumerate(sources)])
+    schedule = mixing.schedule_sources(docs, mixing.even_weights(docs)).collect()
+    kept = Counter(row.source for row in schedule if row.selected)
+    assert abs(kept.pop("hot") - (sizes.pop("hot") - 0.2 * len(sources))) < 4
+    assert kept == sizes
+    assert all(row.release <= row.slot < row.deadline for row in schedule)
+    assert len({row.position for row in schedule}) == len(sources)
+
+    slots, lanes = {}, {None: "*", "*": "**"}
+    for row in filter(lambda row: row.selected, schedule):
+        lane = lanes.get(row.source, row.source)
+        slots[deadlines.Job(row.deadline, lane, row.block, row.release, False)] = row.slot
+    assert slots == dict(deadlines.serve(sorted(slots, key=lambda job: job.release)))
+    assert sorted(slots.values()) == list(range(len(slots)))
 
 
 def test_odd_rows(spark):
