@@ -6,7 +6,7 @@ to the released block with the earliest deadline. All deadlines are then met, so
 ``t`` of slots each source is less than one block away from its share ``w * t``.
 
 Weights, release times, deadlines and slots are all worked out in Spark, for any number of sources
-and without a sequential pass over the corpus.
+and without a sequential pass over the corpus. Weights are exact fractions and are never rounded.
 """
 
 import math
@@ -29,8 +29,6 @@ from shelfrank.sources.scratch import materialize
 OTHER_SOURCES = "*"
 BLOCK_DOCUMENTS = 4
 BUDGET_SHARE = 0.8
-# The longest period. Thousandths, thirds, sevenths and ninths divide it exactly.
-RESOLUTION = 126_000
 
 
 def even_weights(
@@ -58,11 +56,12 @@ def even_weights(
 
 
 def period_quotas(weights: Mapping[str, float]) -> dict[str, int]:
-    """The blocks of each source in one period. A share under ``1 / RESOLUTION`` gets none."""
+    """The blocks of each source in the shortest period that has exactly these proportions."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    total = math.fsum(weights.values()) or 1
-    quotas = {name: int(weights[name] / total * RESOLUTION + 1e-6) for name in sorted(weights)}
+    exact = {name: _fraction(weights[name]) for name in sorted(weights)}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    quotas = {name: int(weight * scale) for name, weight in exact.items()}
     common = math.gcd(*quotas.values())
     return {name: quota // common for name, quota in quotas.items() if quota}
 

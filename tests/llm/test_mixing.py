@@ -77,6 +77,13 @@ def test_thousands_of_small_sources_stay_whole_and_the_largest_is_thinned(spark)
     assert sorted(slots.values()) == list(range(len(slots)))
 
 
+def test_a_tiny_weight_is_not_rounded_away(spark):
+    docs = corpus(spark, common=200_000, rare=1)
+    schedule = mixing.schedule_sources(docs, {"common": 199_999, "rare": 1}, block_documents=1)
+    rare = schedule.where("source = 'rare' AND selected")
+    assert rows(rare, "weight", "deadline", "slot") == [(1 / 200_000, 200_000, 199_999)]
+
+
 def test_odd_rows(spark):
     records = [(1, "", None, "a"), (1, "", None, "a"), (None, prose(0, 100_000), None, "a")]
     docs = documents(spark, [*records, (2, None, None, None), (3, "x", None, "")])
