@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from shelfrank.operators.events import of_users
 from shelfrank.operators.histories import user_activity
 from shelfrank.operators.skew import (
+    heavy_keys,
     lookup_join,
     partition_count,
+    salt_counts,
     salted_join,
     spread,
     top_k,
@@ -56,17 +58,47 @@ def damped_touches(interactions: DataFrame, users: DataFrame) -> DataFrame:
     return salted_join(interactions.select("user_id", "item_id"), "inner", user_id=per_user)
 
 
-def cooccurrence(touches: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """The unpruned ``co_weight`` of every pair ``item_id < neighbor_id`` that shares a user."""
+def cooccurrence(
+    touches: DataFrame, tile_items: int = TILE_ITEMS, min_lane_users: int = MIN_LANE_USERS
+) -> DataFrame:
+    """The unpruned ``co_weight`` of every pair ``item_id < neighbor_id`` that shares a user.
+
+    Pairs are summed in the task that unpacks their lists. Only those of an item that would
+    overfill a task are shuffled as rows, after each task has added up its own.
+    """
+    size, pair_count = touches.agg(F.count("*"), _pair_count(F.col("width"))).first()
+    tasks = partition_count(touches.sparkSession, size, pair_count)
     unsplit = touches.withColumns({"lane": F.lit(0), "floor": F.lit(0.0)})
-    lists = _partner_lists(unsplit, touches.count(), tile_items)
-    pairs = lists.select("item_id", "weight", F.explode("partners").alias("partner"))
-    return pairs.groupBy(*_ascending("item_id", "partner")).agg(F.sum("weight").alias("co_weight"))
+    lists = _partner_lists(unsplit, size, tile_items).select("item_id", "weight", "partners")
+
+    def summed(own: DataFrame) -> DataFrame:
+        return _sums_in_runs(own.withColumn("partner", F.explode("partners")))
 
+    if not (hot_items := heavy_keys(touches, "item_id", max(min_lane_users, size // tasks))):
+        return summed(lists.repartition(tasks, "item_id"))
+    is_hot = F.col("item_id").isin(hot_items)
+    ordinary = lists.where(~is_hot).repartition(tasks, "item_id")
+    return summed(ordinary).unionByName(summed(lists.where(is_hot)))
 
-def merge_cooccurrence(parts: Iterable[DataFrame]) -> DataFrame:
-    """Add up unpruned tables that were counted over different users."""
-    return union_all(parts).groupBy(*ITEM_PAIR).agg(F.sum("co_weight").alias("co_weight"))
+
+def merge_cooccurrence(parts: Iterable[DataFrame], *, are_stored: bool = False) -> DataFrame:
+    """Add up unpruned tables that were counted over different users.
+
+    Tables that ``are_stored`` are measured first, so that no task gets more than it can hold.
+    An item's pairs then stay together, unless they are too many.
+    """
+    pairs = union_all(parts)
+    if not are_stored:
+        return pairs.groupBy(*ITEM_PAIR).agg(F.sum("co_weight").alias("co_weight"))
+    one, other = map(F.col, ITEM_PAIR)
+    in_order = _order(one) <= _order(other)
+    owned = pairs.select(
+        F.when(in_order, one).otherwise(other).alias("item_id"),
+        F.when(in_order, other).otherwise(one).alias("partner"),
+        F.col("co_weight").alias("weight"),
+    )
+    dealt = owned.withColumn("lane", F.pmod(F.hash("partner"), salt_counts(owned, "item_id")))
+    return _sums_in_runs(spread(dealt, "item_id", "lane", groups=pairs.count()), "lane")
 
 
 def prune_cooccurrence(pairs: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -143,6 +175,23 @@ def pairs_with_a_new_touch(touches: DataFrame) -> DataFrame:
     return met.where("item_id != neighbor_id").select(*_ascending(*ITEM_PAIR)).distinct()
 
 
+def _pair_count(width: Column) -> Column:
+    """Over touches: how many pairs their users form, if each has ``width`` items."""
+    return F.coalesce(F.ceil(F.sum(width - 1) / 2), F.lit(0))
+
+
+def _order(item: Column) -> Column:
+    """An item's place in the pseudo-random order that decides which item lists a pair."""
+    return F.pmod(F.xxhash64(item), F.lit(_HASH_RANGE))
+
+
+def _sums_in_runs(pairs: DataFrame, *lane: str) -> DataFrame:
+    """Each pair's total, in sorted runs that share an item, which compress well."""
+    totals = pairs.groupBy("item_id", *lane, "partner").agg(F.sum("weight").alias("co_weight"))
+    runs = totals.sortWithinPartitions("item_id", "partner")
+    return runs.select(*_ascending("item_id", "partner"), "co_weight")
+
+
 def _with_audiences(pairs: DataFrame, touches: DataFrame) -> DataFrame:
     """The ``rarer`` and the ``commoner`` item of each pair whose items were both touched."""
     sized = F.struct(F.count("*").alias("audience"), F.col("item_id").alias("id"))
@@ -197,7 +246,7 @@ def _partner_lists(touches: DataFrame, size: int, tile_items: int) -> DataFrame:
     is one block with itself or with a later one. Most users have a single tile.
     """
     blocks = F.ceil(F.col("width") / tile_items)
-    order = F.pmod(F.xxhash64("item_id"), F.lit(_HASH_RANGE))
+    order = _order(F.col("item_id"))
     placed = touches.select(
         "user_id",
         "weight",

@@ -20,6 +20,8 @@ _SALTS_PER_PARTITION = 16
 
 # A task that multiplies its rows a hundredfold starts from at most this many.
 FAN_OUT_ROWS = 500_000
+# A task can aggregate and sort this many narrow rows in about half a gigabyte, without spilling.
+GROUPS_PER_TASK = 2_500_000
 
 
 def salted_join(
@@ -37,7 +39,7 @@ def salted_join(
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
             continue
-        salts = _salt_counts(origin, key)
+        salts = salt_counts(origin, key)
         dealt = joined.withColumn("_salt", F.pmod(F.hash(*origin.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = dealt.join(repeated, [key, "_salt"], how).drop("_salt")
@@ -50,7 +52,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _salt_counts(rows: DataFrame, key: str) -> Column:
+def salt_counts(rows: DataFrame, key: str) -> Column:
     """How many salts a value of ``key`` gets: 1, or more in proportion to its share of a sample."""
     counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*"))
     hottest = counts.toDF("key", "size").orderBy(F.desc("size"), "key").limit(SALTED_KEYS + 1)
@@ -64,6 +66,12 @@ def _salt_counts(rows: DataFrame, key: str) -> Column:
     return F.when(F.isnull(key), for_nulls).when(F.col(key).isin(*salts), for_hot_keys).otherwise(1)
 
 
+def heavy_keys(rows: DataFrame, key: str, limit: int) -> list:
+    """The values of ``key`` on over ``limit`` rows. Pass a task's load, so that they are few."""
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
+    return [value for value, _ in sizes.where(F.col("count") > limit).collect()]
+
+
 def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
@@ -85,20 +93,21 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left"
     return _own_columns_first(left.join(right, ["_key", *others], how).drop("_key"), rows)
 
 
-def partition_count(spark: SparkSession, rows: int = 0) -> int:
-    """The session's shuffle partitions, but at least one per core and enough for ``rows``."""
+def partition_count(spark: SparkSession, rows: int = 0, groups: int = 0) -> int:
+    """The session's shuffle partitions, but one per core and enough for ``rows`` and ``groups``."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism, math.ceil(rows / FAN_OUT_ROWS))
+    needed = math.ceil(max(rows / FAN_OUT_ROWS, groups / GROUPS_PER_TASK))
+    return max(configured, spark.sparkContext.defaultParallelism, needed)
 
 
-def spread(frame: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, rows: int = 0, groups: int = 0) -> DataFrame:
     """Hash ``frame`` over every core before a step that multiplies its rows.
 
     Adaptive execution sizes tasks by their input bytes, and would pack a small input that is
     about to fan out into a few long tasks. An explicit partition count prevents that, and grows
-    with the number of ``rows`` if the caller knows it.
+    with the number of ``rows``, or of the ``groups`` that they turn into, if the caller knows it.
     """
-    return frame.repartition(partition_count(frame.sparkSession, rows), *keys)
+    return frame.repartition(partition_count(frame.sparkSession, rows, groups), *keys)
 
 
 def top_k(

@@ -16,7 +16,7 @@ from shelfrank.operators.merging import changed_rows, matching
 from shelfrank.operators.skew import union_all
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.schemas import ITEM_PAIR, USER_ITEM
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, releasing_shuffles
 
 USER_GROUPS = 8
 
@@ -54,7 +54,9 @@ def partial_cooccurrence(workspace: Workspace) -> list[DataFrame]:
         members = grouped.where(F.col("user_group") == number)
         return workspace.stage(f"cooccurrence/parts/{number}", lambda: co.cooccurrence(members))
 
-    return side_by_side(workspace.spark, [partial(part, number) for number in range(USER_GROUPS)])
+    parts = [partial(part, number) for number in range(USER_GROUPS)]
+    with releasing_shuffles(workspace.spark):
+        return side_by_side(workspace.spark, parts)
 
 
 def build_partial_cooccurrence(
@@ -76,9 +78,12 @@ def merge_and_prune_cooccurrence(
 ) -> DataFrame:
     """Add the user groups' tables into one, and keep the supported pairs in both directions."""
     workspace = Workspace(spark, data_dir, work_dir)
-    merged = workspace.stage(
-        "cooccurrence/merged", lambda: co.merge_cooccurrence(partial_cooccurrence(workspace))
-    )
+
+    def merge() -> DataFrame:
+        return co.merge_cooccurrence(partial_cooccurrence(workspace), are_stored=True)
+
+    with releasing_shuffles(spark):
+        merged = workspace.stage("cooccurrence/merged", merge)
     kept = co.prune_cooccurrence(merged, workspace.settings.min_support)
     return workspace.stage("cooccurrence/pruned", lambda: co.both_directions(rounded_weights(kept)))
 

@@ -5,12 +5,13 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import default_settings
 from shelfrank.sources.folders import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -59,6 +60,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark drops a step's shuffle files as soon as its result is stored.
+
+    Otherwise they wait for a garbage collection, and a job needs the disk of all its steps at once.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return default_settings(spark, cleanup)
+
+
 def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a scan of shared Parquet files.
 

@@ -31,7 +31,7 @@ _FOLDED_SHARE = 0.25
 
 _MARKER = "_COMMITTED"
 _LAYOUT_FILE = "_layout.json"
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}, "text": {}}
+_FORMAT_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": {"header": True}, "text": {}}
 
 
 def content_tag(rows: DataFrame) -> str:

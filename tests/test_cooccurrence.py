@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfrank.operators import cooccurrence as co
+from shelfrank.operators import skew
 from shelfrank.operators.index import neighbor_index, rounded_weights
 from shelfrank.plans.indexing import CooccurrenceState
 from shelfrank.plans.workspace import Workspace
@@ -131,6 +132,23 @@ def test_merged_user_groups_equal_the_whole(spark, crawled_histories):
     assert as_dict(co.merge_cooccurrence(parts)) == approx(brute_force(crawled_histories))
 
 
+def test_counting_and_merging_take_more_tasks_for_more_pairs(spark, monkeypatch, crawled_histories):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 100)
+    expected = brute_force(crawled_histories)
+    counted = co.cooccurrence(touches_of(spark, crawled_histories))
+    assert counted.rdd.getNumPartitions() >= len(expected) / 100
+    part = spark.createDataFrame(counted.collect(), PAIRS)
+    merged = co.merge_cooccurrence([part, part], are_stored=True)
+    assert merged.rdd.getNumPartitions() >= 2 * len(expected) / 100
+    assert as_dict(merged) == approx({pair: 2 * total for pair, total in expected.items()})
+
+
+def test_items_that_everybody_touches_keep_all_their_pairs(spark):
+    histories = [{0, 1, 2 + user % 20, 30 + user % 23} for user in range(60)]
+    found = co.cooccurrence(touches_of(spark, histories), min_lane_users=5)
+    assert as_dict(found) == approx(brute_force(histories))
+
+
 def test_support_is_tested_strictly_and_before_rounding(spark):
     pairs = spark.createDataFrame([(1, 2, 1.5), (1, 3, 1.5004), (1, 4, 1.4996)], PAIRS)
     kept = co.both_directions(rounded_weights(co.prune_cooccurrence(pairs)))
