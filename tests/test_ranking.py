@@ -99,6 +99,15 @@ def test_ties_count_half_and_one_class_has_no_area(spark):
     assert area_under_roc(scored.where("label = 1")) is None
 
 
+def test_the_area_is_exact_over_many_ranges_without_leaving_sql(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.delattr("pyspark.ml.evaluation.Evaluator.evaluate")
+    labelled = spark.range(3000).selectExpr("id", "int(id % 7 = 0) AS label")
+    scored = labelled.selectExpr("label", "(pmod(hash(id), 80) + 20 * label) / 100 AS probability")
+    expected = scored.toPandas()
+    assert area_under_roc(scored) == approx(auc(expected.label, expected.probability), abs=1e-12)
+
+
 def test_a_zero_probability_blends_to_zero(spark):
     pairs = spark.createDataFrame([(0.0, 0.5), (0.5, 0.0), (0.0, 0.0)], "a double, b double")
     blends = [blend(pairs.a, pairs.b) for blend in (harmonic_blend, geometric_blend, blend_scores)]
