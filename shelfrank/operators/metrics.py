@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.clock import HOURS_PER_DAY
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import list_join, lookup_join
 from shelfrank.sources.schemas import USER_ITEM
 
 
@@ -26,7 +26,7 @@ def list_hits(lists: DataFrame, wanted: DataFrame, cutoffs: Sequence[int] = ())
     ``hits_at_<cutoff>`` counts only the head of the list. A user without a list stays, with no
     hits; leaving such users out would overstate recall.
     """
-    marked = lists.join(wanted.select(*USER_ITEM, F.lit(True).alias("hit")), USER_ITEM, "left")
+    marked = list_join(lists, wanted.select(*USER_ITEM, F.lit(True).alias("hit")), *USER_ITEM)
     listed = marked.groupBy("user_id").agg(
         F.count("*").alias("list_length"),
         F.count("hit").alias("hits"),

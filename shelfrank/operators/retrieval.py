@@ -16,6 +16,7 @@ from shelfrank.functions.numbers import fixed_point, share
 from shelfrank.operators.index import SIMILARITY_DECIMALS
 from shelfrank.operators.skew import (
     fits_broadcast,
+    list_join,
     lookup_join,
     number_rows,
     partition_count,
@@ -76,10 +77,12 @@ def top_candidates(
     contenders = _paths(_with_entry_bar(local, k), decimals)
     if not explain:
         contenders = contenders.where(F.col("strength") >= F.col("bar"))
-    return union_all(
+    ordinary, *wide = (
         top_k(_best_paths(paths, explain), "user_id", _best_first(), k)
         for paths in (contenders, *(_paths(route, decimals) for route in scattered))
     )
+    # With both routes partitioned alike, later steps by user need no shuffle.
+    return union_all([ordinary, *(lists.repartition(tasks[0], "user_id") for lists in wide)])
 
 
 def all_candidates(
@@ -195,7 +198,7 @@ def _best_paths(paths: DataFrame, explain: bool) -> DataFrame:
 def label_candidates(candidates: DataFrame, truth: DataFrame) -> DataFrame:
     """Add ``label``: 1 if the user has any event on the item in ``truth``, else 0."""
     touched = truth.select("user_id", "item_id").distinct().withColumn("label", F.lit(1))
-    return binarize_labels(candidates.join(touched, USER_ITEM, "left"))
+    return binarize_labels(list_join(candidates, touched, *USER_ITEM))
 
 
 def binarize_labels(candidates: DataFrame) -> DataFrame:

@@ -93,6 +93,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left"
     return _own_columns_first(left.join(right, ["_key", *others], how).drop("_key"), rows)
 
 
+def list_join(lists: DataFrame, table: DataFrame, owner: str, entry: str) -> DataFrame:
+    """Left join on ``owner`` and ``entry``, for ``lists`` of a few hundred rows per owner at most.
+
+    Lists are already partitioned by their owner once they are ranked, but Spark would shuffle them
+    again for a join on two keys. Stating the second as a range leaves them where they are.
+    """
+    marks = table.withColumnsRenamed({owner: "_owner", entry: "_entry"})
+    same_entry = F.col(entry).between(F.col("_entry"), F.col("_entry"))
+    joined = lists.join(marks, (F.col(owner) == F.col("_owner")) & same_entry, "left")
+    return joined.select(owner, entry, *joined.drop(owner, entry, "_owner", "_entry").columns)
+
+
 def partition_count(spark: SparkSession, rows: int = 0, groups: int = 0) -> int:
     """The session's shuffle partitions, but one per core and enough for ``rows`` and ``groups``."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

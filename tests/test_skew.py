@@ -109,6 +109,20 @@ def test_paths_of_ordinary_users_are_never_shuffled(spark, market, market_work,
     assert plan.index("Generate posexplode") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("local_width", [retrieval.LOCAL_WIDTH, 20])
+def test_lists_are_labelled_where_they_are_cut(spark, market, market_work, configure, local_width):
+    workspace = Workspace(spark, market, market_work)
+    inputs = profiles_and_index(workspace, workspace.serving, 15)
+    truth = workspace.serving.truth(15)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = retrieval.top_candidates(*inputs, 20, local_width=local_width)
+    labelled = retrieval.label_candidates(found, truth)
+    plan = final_plan(labelled)
+    assert plan.index("Generate posexplode") < plan.index("Exchange")
+    touched = set(rows(truth, "user_id", "item_id"))
+    assert rows(labelled) == [(*row, int(row[:2] in touched)) for row in rows(found)]
+
+
 def test_candidates_are_shuffled_three_times_for_their_features(
     spark, awkward, awkward_work, configure
 ):
