@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.weights import BEHAVIORS, DecayRamp
 from shelfrank.operators.events import per_entity
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import FAN_OUT_ROWS, heavy_keys, salted_join, spread, union_all
 from shelfrank.sources.schemas import ITEM_ATTRIBUTES
 
 # The recent period, as its first and last day counted back from the target day.
@@ -34,6 +34,9 @@ def user_affinity(
 
     All three dimensions and all periods come out of one aggregation. ``lasttime`` is the seconds
     from the group's last event to ``history_end``.
+
+    Events are dealt by user into tasks of bounded size, so the wide groups are never shuffled.
+    Only users whose events would overfill a task are aggregated across the cluster.
     """
     days_back = target_day - F.col("day")
     periods = {
@@ -48,15 +51,21 @@ def user_affinity(
             *behavior_counts(suffix, period),
         )
     ]
-    rows = per_entity(salted_join(history, "inner", item_id=items), ITEM_ATTRIBUTES)
-    affinity = rows.groupBy(
-        "user_id", F.col("entity").alias("dimension"), F.col("entity_id").alias("dimension_id")
-    ).agg(
+    measures = [
         F.count("*").alias("event_count"),
         ramp.weight(F.sum(ramp.points())).alias("weight_sum"),
         *behavior_counts(),
         *period_counts,
-        F.max("ts").alias("lasttime"),
+        (history_end - F.max("ts")).alias("lasttime"),
         F.max("day").alias("lastday"),
+    ]
+    shelved, size = salted_join(history, "inner", item_id=items), history.count()
+    if crawlers := heavy_keys(history, "user_id", FAN_OUT_ROWS):
+        crawls = F.col("user_id").isin(crawlers)
+        routes = [spread(shelved.where(~crawls), "user_id", rows=size), shelved.where(crawls)]
+    else:
+        routes = [spread(shelved, "user_id", rows=size)]
+    key = "user_id", F.col("entity").alias("dimension"), F.col("entity_id").alias("dimension_id")
+    return union_all(
+        per_entity(events, ITEM_ATTRIBUTES).groupBy(*key).agg(*measures) for events in routes
     )
-    return affinity.withColumn("lasttime", history_end - F.col("lasttime"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators import retrieval
+from shelfrank.operators import retrieval, skew, user_features
 from shelfrank.operators.skew import (
     FAN_OUT_ROWS,
     lookup_join,
@@ -142,6 +142,19 @@ def test_tasks_that_fan_out_grow_in_number_with_the_rows(lopsided):
     assert spread(lopsided, "key", rows=1000 * FAN_OUT_ROWS).rdd.getNumPartitions() == 1000
 
 
+def test_affinities_take_more_tasks_for_more_events(spark, market, monkeypatch):
+    training = Workspace(spark, market).training
+    history = training.history(15)
+    inputs = history, training.items, training.ramp, 15, training.history_end(15)
+    expected = user_features.user_affinity(*inputs)
+    limit = max(count for _, count in rows(history.groupBy("user_id").count())) - 1
+    monkeypatch.setattr(user_features, "FAN_OUT_ROWS", limit)
+    monkeypatch.setattr(skew, "FAN_OUT_ROWS", history.count() // 30)
+    found = user_features.user_affinity(*inputs)
+    assert found.rdd.getNumPartitions() >= 30
+    assert_same_rows(found, expected)
+
+
 def test_validity_and_day_filters_reach_the_scan(spark, market, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(Workspace(spark, market).training.truth(15))
