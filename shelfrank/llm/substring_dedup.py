@@ -17,7 +17,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm import minhash
@@ -36,6 +36,9 @@ _DOCUMENT = ["doc_id", "version"]
 _SPAN = "struct<start: int, stop: int>"
 # The buckets of a short line outweigh its text, so only this many bands are shuffled at a time.
 _BANDS_AT_ONCE = 6
+# The fullest buckets of a sample are never gathered. Any other holds a small share of the postings.
+_CROWDED_BUCKETS = 4096
+_SAMPLED_SHARE = 0.01
 _SETTINGS = {
     # Each step is stored, so its shuffle files need not wait for the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -141,11 +144,27 @@ def _colliding_paragraphs(paragraphs: DataFrame, rules: Rules) -> DataFrame:
 
 @releases_scratch
 def _shared_buckets(paragraphs: DataFrame) -> DataFrame:
-    """``(unit, bucket)`` for the buckets that hold more than one unit."""
-    postings = paragraphs.select("doc_id", "unit", F.explode("buckets").alias("bucket"))
-    buckets = SaltedGroups(postings, "bucket", spread_by="doc_id")
-    shared = buckets.summary(is_shared=F.min("unit") != F.max("unit")).where("is_shared")
-    return buckets.attach(materialize(shared)).select("unit", "bucket").distinct()
+    """``(unit, bucket)`` for the buckets that hold more than one unit.
+
+    Postings are shuffled once, and those of crowded buckets not at all: one member of such a
+    bucket is ``known`` from the sample, so any other member proves on its own that both share it.
+    """
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("unit", F.explode("buckets").alias("bucket"))
+
+    sampled = postings(paragraphs.sample(_SAMPLED_SHARE, seed=0)).groupBy("bucket")
+    sizes = sampled.agg(F.count("*").alias("size"), F.min("unit").alias("known")).where("size > 1")
+    fullest = sizes.orderBy(F.desc("size"), "bucket").limit(_CROWDED_BUCKETS).drop("size")
+    crowded = F.broadcast(materialize(fullest))
+    proofs = postings(paragraphs).join(crowded, "bucket").where("unit != known")
+    proven = proofs.select(F.explode(F.array("unit", "known")).alias("unit"), "bucket")
+
+    members = Window.partitionBy("bucket")
+    is_shared = F.min("unit").over(members) != F.max("unit").over(members)
+    others = postings(paragraphs).join(crowded, "bucket", "left_anti")
+    gathered = others.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared")
+    return proven.unionByName(gathered).distinct()
 
 
 @releases_scratch

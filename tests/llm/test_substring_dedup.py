@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.llm import minhash
+from shelfrank.llm import minhash, substring_dedup
 from shelfrank.llm.shingles import Words
 from shelfrank.llm.substring_dedup import Rules, remove_repeats, texts_without
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, smallest_reachable
@@ -155,3 +155,13 @@ def test_words_hash_alike_exactly_if_they_are_equal_but_for_case():
 
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("share", [0.0, 0.01, 1.0])
+def test_shared_buckets_do_not_depend_on_which_ones_count_as_crowded(spark, monkeypatch, share):
+    monkeypatch.setattr(substring_dedup, "_SAMPLED_SHARE", share)
+    copies, crowd = [(1, [10, 11])] * 900, [(unit, [20, -unit]) for unit in range(100, 900)]
+    lines = [*copies, (2, [11, 12]), (3, [12, 13]), (4, []), *crowd]
+    paragraphs = spark.createDataFrame(lines, "unit long, buckets array<long>")
+    expected = [(1, 11), (2, 11), (2, 12), (3, 12), *((unit, 20) for unit, _ in crowd)]
+    assert rows(substring_dedup._shared_buckets(paragraphs)) == expected
