@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import chain, pairwise
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
@@ -143,7 +142,10 @@ class ByteBpe:
         return is_seam
 
     @cached_property
-    def _database(self) -> duckdb.DuckDBPyConnection:
+    def _database(self):
+        # Imported here, so that the other corpus jobs start where DuckDB is not installed.
+        import duckdb
+
         ranks = self._ranks
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)

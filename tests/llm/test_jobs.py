@@ -70,3 +70,9 @@ def test_the_command_line_works_where_executors_lack_the_library(spark, market,
     subprocess.run(command, cwd=tmp_path, env=environment, check=True)
     _, starts, lengths, _ = zip(*rows(spark.read.parquet(str(tmp_path / "saved"))))
     assert list(starts) == [0, *np.cumsum(lengths)[:-1]] and list(tmp_path.glob("out/*.zst"))
+
+
+def test_the_jobs_load_without_duckdb():
+    start = "import sys; sys.modules['duckdb'] = None; import shelfrank.llm.jobs"
+    library = Path(shelfrank.__file__).parents[1]
+    subprocess.run([sys.executable, "-c", start], cwd=library, check=True)
