@@ -10,7 +10,7 @@ from pytest import approx
 
 from shelfrank.functions.blends import blend_scores, geometric_blend, harmonic_blend
 from shelfrank.operators.feature_matrix import MAIN_FEATURES, SECOND_FEATURES
-from shelfrank.operators.rankers import Boosting, Ranker, area_under_roc, fit_ranker
+from shelfrank.operators.rankers import Boosting, Ranker, area_under_roc, feature_vector, fit_ranker
 from shelfrank.plans import (
     evaluation,
     evaluation_sql,
@@ -67,6 +67,28 @@ def test_the_first_trees_are_the_shorter_model(spark, planted, quick_ranker):
     assert rows(shorter.score(planted)) == rows(retrained.score(planted))
 
 
+@pytest.mark.parametrize("depth", [1, 5, 8, 9])
+def test_scoring_by_batches_gives_the_probabilities_of_mllib(spark, monkeypatch, depth):
+    examples = spark.range(2001).selectExpr(
+        "id AS user_id",
+        "1 AS item_id",
+        "1 AS copies",
+        "int(pmod(hash(id), 40) < id % 13 + id % 7) AS label",
+        "nullif(id % 13, 3) AS whole",
+        "(id % 7 - 3) * 1e-9 AS tiny",
+        "xxhash64(id) AS huge",
+    )
+    settings = Boosting(rounds=4, depth=depth, feature_share=1.0, min_leaf_rows=20)
+    ranker = fit_ranker(examples, ["whole", "tiny", "huge"], settings)
+    # Halves lie exactly on the thresholds.
+    cases = examples.withColumn("whole", F.expr("if(user_id % 50 = 0, double('nan'), whole / 2)"))
+    walked = ranker.model.transform(cases.withColumn("features", feature_vector(ranker.features)))
+    expected = {row.user_id: row.probability[1] for row in walked.collect()}
+    if depth <= 8:
+        monkeypatch.delattr("pyspark.ml.base.Transformer.transform")
+    assert dict(rows(ranker.score(cases), "user_id", "probability")) == approx(expected, abs=1e-13)
+
+
 def test_copies_shift_the_base_rate(planted):
     heavy = planted.withColumn("copies", 1 + 29 * F.col("label"))
     assert fit_ranker(heavy, ["constant"], QUICK).score(heavy).first().probability > 0.8
