@@ -130,6 +130,24 @@ def test_the_area_is_exact_over_many_ranges_without_leaving_sql(spark, configure
     assert area_under_roc(scored) == approx(auc(expected.label, expected.probability), abs=1e-12)
 
 
+def test_the_area_stores_nothing_and_is_exact_with_a_frequent_score(spark, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.readwriter.DataFrameWriter.parquet")
+    labelled = spark.range(30_000).selectExpr("id", "int(id % 7 = 0) AS label")
+    scored = labelled.selectExpr(
+        "label", "if(id % 3 = 0, 0.25D, hash(id) % 9000 / 1e4 + label / 10) AS probability"
+    )
+    expected = scored.toPandas()
+    assert area_under_roc(scored) == approx(auc(expected.label, expected.probability), abs=1e-12)
+    assert area_under_roc(scored.limit(0)) is None
+
+
+def test_odd_scores_are_ordered_as_spark_sorts_them(spark):
+    negatives, positives = [None, -np.inf, 0.0, np.inf], [-0.0, np.nan]
+    records = [(0, score) for score in negatives] + [(1, score) for score in positives]
+    scored = spark.createDataFrame(records, "label int, probability double")
+    assert area_under_roc(scored) == (2.5 + 4) / 8
+
+
 def test_a_zero_probability_blends_to_zero(spark):
     pairs = spark.createDataFrame([(0.0, 0.5), (0.5, 0.0), (0.0, 0.0)], "a double, b double")
     blends = [blend(pairs.a, pairs.b) for blend in (harmonic_blend, geometric_blend, blend_scores)]
