@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import ENTITY_COLUMNS, age_buckets, of_users, per_entity
-from shelfrank.operators.skew import lookup_join, salted_join
-from shelfrank.sources.schemas import ITEM_ATTRIBUTES, USER_ATTRIBUTES
+from shelfrank.operators.skew import lookup_join, partition_count, salted_join
+from shelfrank.sources.schemas import ITEM_ATTRIBUTES, USER_ATTRIBUTES, USER_ITEM
 from shelfrank.sources.scratch import materialize
 
 # The most affinities of a user that are gathered unfiltered. It shapes the work, not the result.
 MAX_TIES = 4096
+# A row with features takes about as much memory as this many narrow ones.
+_ROW_WEIGHT = 3
 
 
 def _names(prefixes: str, endings: str) -> tuple[str, ...]:
@@ -141,14 +144,23 @@ def assemble_features(
         }
         for dimension in ITEM_ATTRIBUTES
     }
-    ties = _ties_by_user(_relevant_ties(affinity, candidates, shelves, max_ties), measures)
-    per_user = ties.join(age_buckets(users), "user_id", "full")
+    size = sum(table.count() for table in (candidates, item_features, affinity))
+    tasks = partition_count(candidates.sparkSession, groups=_ROW_WEIGHT * size)
+    relevant = _relevant_ties(affinity, candidates, shelves, max_ties)
+    ties = _ties_by_user(relevant.repartition(tasks, "user_id"), measures)
+    attributes = age_buckets(users).repartition(tasks, "user_id")
 
     # A user has a few hundred candidates at most, so only the item keys can be hot.
-    with_user = salted_join(candidates, item_id=shelves).join(per_user, "user_id", "left")
+    by_item = partial(salted_join, origin=candidates.select(*USER_ITEM), tasks=tasks)
+    with_user = (
+        by_item(candidates, item_id=shelves)
+        .repartition(tasks, "user_id")
+        .join(attributes, "user_id", "left")
+        .join(ties, "user_id", "left")
+    )
     own_ties = [F.col(f"ties_{name}")[F.col(name)].alias(f"tie_{name}") for name in measures]
     rows = with_user.select(*candidates.columns, *USER_ATTRIBUTES, *own_ties)
-    rows = salted_join(rows, origin=candidates, item_id=item_features.drop(*ITEM_ATTRIBUTES))
+    rows = by_item(rows, item_id=item_features.drop(*ITEM_ATTRIBUTES))
 
     derived = {f"user_to_{name}_count": f"events_by_{name}[{name}]" for name in USER_ATTRIBUTES}
     for dimension, wanted in measures.items():

@@ -25,7 +25,12 @@ GROUPS_PER_TASK = 2_500_000
 
 
 def salted_join(
-    rows: DataFrame, how: str = "left", *, origin: DataFrame | None = None, **tables: DataFrame
+    rows: DataFrame,
+    how: str = "left",
+    *,
+    origin: DataFrame | None = None,
+    tasks: int | None = None,
+    **tables: DataFrame,
 ) -> DataFrame:
     """Join each of ``tables`` on the integer column it is passed as, spreading out hot keys.
 
@@ -33,6 +38,9 @@ def salted_join(
     keys are dealt over many partitions, and only the table's rows for those keys are repeated.
     Finding them takes a pass over one column, so this is for ``rows`` that come straight from
     files, or that only add columns to such an ``origin``. Otherwise use :func:`lookup_join`.
+
+    ``tasks`` fixes the number of partitions. Adaptive execution goes by compressed bytes instead,
+    and can give a task more wide rows than it can sort in memory.
     """
     joined, origin = rows, rows if origin is None else origin
     for key, table in tables.items():
@@ -42,6 +50,9 @@ def salted_join(
         salts = salt_counts(origin, key)
         dealt = joined.withColumn("_salt", F.pmod(F.hash(*origin.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        if tasks:
+            dealt = dealt.repartition(tasks, key, "_salt")
+            repeated = repeated.repartition(tasks, key, "_salt")
         joined = dealt.join(repeated, [key, "_salt"], how).drop("_salt")
     return _own_columns_first(joined, rows)
 

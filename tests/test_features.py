@@ -136,3 +136,19 @@ def test_exported_tables_are_plain_csv_with_each_key_once(spark, awkward, small_
     assert list(shops.columns[:2]) == ["shop", "shop_count"]
     assert shops.iloc[:, :2].to_numpy().tolist() == [[100, 9], [101, 4], [102, 3]]
     assert any("\n60,,,,,,1,1.0,,\n" in part.read_text() for part in tmp_path.glob("item/*.csv"))
+
+
+def test_features_are_joined_in_more_tasks_for_more_candidates(
+    spark, awkward, awkward_work, configure, monkeypatch
+):
+    expected = sql_table(awkward, features_sql.HOLDOUT_FEATURES)
+
+    def in_small_tasks(*inputs):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr("shelfrank.operators.skew.GROUPS_PER_TASK", expected.num_rows // 10)
+        return feature_matrix.assemble_features(*inputs)
+
+    monkeypatch.setattr("shelfrank.plans.features.assemble_features", in_small_tasks)
+    found = holdout_candidate_features(spark, awkward, awkward_work)
+    assert found.rdd.getNumPartitions() >= 30
+    assert_same_rows(found, expected)
