@@ -57,9 +57,14 @@ def salted_join(
     return _own_columns_first(joined, rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that Spark broadcasts by itself; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size that Spark estimates from the files is within the broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(table.sparkSession)
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 

@@ -75,6 +75,15 @@ def stop_before_commit(*path_parts: str) -> Iterator[None]:
         yield
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the jobs of ``action`` write to shuffle files in a local session."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = metrics.head().metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    action()
+    return written.getCount() - before
+
+
 def auc(labels: pd.Series, scores: pd.Series) -> float:
     """The area under the ROC curve, from the ranks of the positives."""
     positives, negatives = (labels == 1).sum(), (labels == 0).sum()
