@@ -14,6 +14,14 @@ def top_recommendations(scored: DataFrame, score: Column | str, n: int = LIST_LE
     return top_k(scored, "user_id", [F.desc(score), "item_id"], n)
 
 
+def gathered(lists: DataFrame, *columns: str) -> DataFrame:
+    """One row per user with an array for each of the non-null ``columns``, all in one order.
+
+    Stored lists cross the network in this form at about half the size of rows or structs.
+    """
+    return lists.groupBy("user_id").agg(*(F.collect_list(name).alias(name) for name in columns))
+
+
 def hot_items(events: DataFrame, n: int = HOT_ITEMS) -> DataFrame:
     """The ``n`` items with the most events: ``(position, item_id, event_count)``."""
     busiest = [F.desc("event_count"), "item_id"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import fixed_point, share
 from shelfrank.operators.index import SIMILARITY_DECIMALS
+from shelfrank.operators.lists import gathered
 from shelfrank.operators.skew import (
     broadcast_limit,
     list_join,
@@ -231,8 +232,9 @@ def binarize_labels(candidates: DataFrame) -> DataFrame:
 
 def nest_candidates(candidates: DataFrame) -> DataFrame:
     """One row per user with the cut list as ``candidates``, an array of item and score."""
-    entries = F.collect_list(F.struct("position", F.struct("item_id", "score").alias("entry")))
-    return candidates.groupBy("user_id").agg(F.sort_array(entries)["entry"].alias("candidates"))
+    lists = gathered(candidates, "position", "item_id", "score")
+    entries = F.arrays_zip("position", F.arrays_zip("item_id", "score").alias("entry"))
+    return lists.select("user_id", F.sort_array(entries)["entry"].alias("candidates"))
 
 
 def flatten_candidates(nested: DataFrame) -> DataFrame:
