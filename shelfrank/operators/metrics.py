@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.clock import HOURS_PER_DAY
+from shelfrank.operators.lists import gathered
 from shelfrank.operators.skew import list_join, lookup_join
 from shelfrank.sources.schemas import USER_ITEM
 
@@ -66,7 +67,7 @@ def retrieval_quality(candidates: DataFrame, wanted: DataFrame, cutoff: int) ->
 
 
 def recall_curve(candidates: DataFrame, wanted: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """One row per cutoff, all from a single pass over the candidates."""
+    """One row per cutoff, from the places of the distinct ``wanted`` items in the cut lists."""
     points = [
         F.struct(
             F.lit(cutoff).alias("cutoff"),
@@ -77,7 +78,12 @@ def recall_curve(candidates: DataFrame, wanted: DataFrame, cutoffs: Sequence[int
         )
         for cutoff in cutoffs
     ]
-    curve = list_hits(candidates, wanted, cutoffs).agg(F.array(*points).alias("points"))
+    lists = gathered(candidates, "item_id", "position").toDF("user_id", "items", "positions")
+    place = F.array_position("items", F.col("item_id")).cast("int")
+    found = wanted.join(lists, "user_id").select(
+        *USER_ITEM, F.get("positions", place - 1).alias("position")
+    )
+    curve = list_hits(found.dropna(), wanted, cutoffs).agg(F.array(*points).alias("points"))
     return curve.select(F.inline("points"))
 
 
