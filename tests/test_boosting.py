@@ -50,3 +50,14 @@ def test_neither_partitions_nor_caching_change_the_model(examples, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 4)
     found = fit_ranker(examples.repartition(3), FEATURES, settings)
     assert rows(found.score(examples)) == rows(expected.score(examples))
+
+
+def test_each_tree_draws_its_own_share_of_the_rows(examples, monkeypatch):
+    settings = replace(UNDRAWN, rounds=3, row_share=0.8)
+    keyed = examples.selectExpr("huge AS key", "label", "1 AS copies", "double(tiny)")
+    roots = [root for _, root in boosting.boost(keyed, 3001, settings)]
+    assert [root.weight for root in roots] == approx([2400] * 3, abs=80)
+    assert len({root.weight for root in roots}) > 1
+    assert all(root.weight == sum(child.weight for child in root.children) for root in roots)
+    boost_by_columns(monkeypatch)
+    assert rankers.area_under_roc(fit_ranker(examples, FEATURES, settings).score(examples)) > 0.65
