@@ -1,7 +1,14 @@
 """Measuring several orders of the same candidates without sorting them."""
 
+from pytest import approx
+
 from shelfrank.operators.lists import top_recommendations
 from shelfrank.operators.metrics import list_positions
+from shelfrank.plans import evaluation
+from shelfrank.plans.recommending import filled_lists
+from shelfrank.plans.retrieval import labelled_candidates
+from shelfrank.plans.workspace import Workspace
+from shelfrank.sources.scratch import materialize
 from tests.support import rows
 
 
@@ -16,3 +23,15 @@ def test_counted_positions_are_those_of_the_sorted_lists(spark):
     for score in ("tied", "odd"):
         ranked = top_recommendations(lists, score, 600).where("item_id % 3 = 0")
         assert rows(found, "item_id", score) == rows(ranked, "item_id", "position")
+
+
+def test_a_day_is_measured_without_ranking_the_lists_again(spark, market, market_work, monkeypatch):
+    workspace = Workspace(spark, market, market_work)
+    candidates = labelled_candidates(workspace, workspace.serving, 15)
+    scored = materialize(candidates.selectExpr("*", "pmod(hash(item_id), 9) / 9 AS probability"))
+    history, wanted = workspace.serving.history(15), evaluation.novel_items(workspace.serving)
+    orders = ("score", "probability")
+    lists = [scored, *(filled_lists(top_recommendations(scored, by), by, history) for by in orders)]
+    expected = tuple(evaluation._recall(each, wanted).recall for each in lists)
+    monkeypatch.delattr("shelfrank.operators.lists.top_k")
+    assert evaluation._measure_day(workspace, scored, 15)[3:] == approx(expected, rel=1e-12)
