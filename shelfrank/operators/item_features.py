@@ -14,7 +14,7 @@ from shelfrank.functions import clock
 from shelfrank.functions.numbers import denoised
 from shelfrank.functions.weights import DecayRamp
 from shelfrank.operators.events import age_buckets, day_ends, per_entity
-from shelfrank.operators.skew import lookup_join, number_rows, salted_join
+from shelfrank.operators.skew import lookup_join, number_rows, salted_join, spread
 from shelfrank.sources.schemas import USER_ATTRIBUTES
 
 
@@ -44,6 +44,9 @@ def entity_moments(histogram: DataFrame, key: str, ramp: DecayRamp) -> DataFrame
     entity = key.removesuffix("_id")
     events, points = F.col("events"), F.col("points")
     group = Window.partitionBy(key)
+    if key == "item_id":
+        # An item's bins are few and summed already, so they go straight to the task of their item.
+        histogram = spread(histogram, key, groups=histogram.count())
     bins = (
         histogram.where(F.isnotnull(key))
         .groupBy(key, "points")
