@@ -11,17 +11,19 @@ Pairing is quadratic in a user's width, and almost all pairs end far below any u
 2. Crawlers are held back from pairing while their weight on an item stays within a reserve.
    It is added afterwards by lookup, only to the few pairs that it could lift over the support.
    Pairs of items that no crawler touched are pruned as if there were none.
-3. Pairs cross the network as one array of partners per touch, and are summed and pruned in the
-   task that unpacks them. An item with a large audience is split over several lanes.
+3. Pairs cross the network as one packed list of partners per touch, and are summed and pruned in
+   the task that unpacks them. An item with a large audience is split over several lanes.
 
 No step gathers a whole history: long ones are cut into tiles that different tasks pair.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.id_lists import packed_lists, partner_sums
 from shelfrank.operators.events import of_users
 from shelfrank.operators.histories import user_activity
 from shelfrank.operators.skew import (
@@ -68,17 +70,18 @@ def cooccurrence(
     """
     size, pair_count = touches.agg(F.count("*"), _pair_count(F.col("width"))).first()
     tasks = partition_count(touches.sparkSession, size, pair_count)
-    unsplit = touches.withColumns({"lane": F.lit(0), "floor": F.lit(0.0)})
-    lists = _partner_lists(unsplit, size, tile_items).select("item_id", "weight", "partners")
+    unsplit = touches.withColumns({"lane": F.lit(0), "floor": F.lit(-math.inf)})
+    lists = _partner_lists(unsplit, size, tile_items)
 
     def summed(own: DataFrame) -> DataFrame:
-        return _sums_in_runs(own.withColumn("partner", F.explode("partners")))
+        totals = partner_sums(own.repartition(tasks, "item_id"))
+        return totals.select(*_ascending("item_id", "partner"), F.col("weight").alias("co_weight"))
 
     if not (hot_items := heavy_keys(touches, "item_id", max(min_lane_users, size // tasks))):
-        return summed(lists.repartition(tasks, "item_id"))
+        return summed(lists)
     is_hot = F.col("item_id").isin(hot_items)
-    ordinary = lists.where(~is_hot).repartition(tasks, "item_id")
-    return summed(ordinary).unionByName(summed(lists.where(is_hot)))
+    of_hot_items = _sums_in_runs(partner_sums(lists.where(is_hot)))
+    return summed(lists.where(~is_hot)).unionByName(of_hot_items)
 
 
 def merge_cooccurrence(parts: Iterable[DataFrame], *, are_stored: bool = False) -> DataFrame:
@@ -254,9 +257,11 @@ def _partner_lists(touches: DataFrame, size: int, tile_items: int) -> DataFrame:
     """
     blocks = F.ceil(F.col("width") / tile_items)
     order = _order(F.col("item_id"))
-    placed = touches.select(
+    # Spark slices and sorts arrays without boxing only if their type rules out nulls.
+    known = touches.dropna(subset="item_id").withColumn("item_id", F.coalesce("item_id", F.lit(0)))
+    placed = known.select(
         "user_id",
-        "weight",
+        F.col("weight").cast("double"),
         F.struct(order.alias("order"), "item_id", "lane", "floor").alias("entry"),
         F.floor(order * blocks / _HASH_RANGE).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
@@ -275,7 +280,8 @@ def _partner_lists(touches: DataFrame, size: int, tile_items: int) -> DataFrame:
     later_in_block = F.slice("low_items", F.col("place") + 2, F.size("low_items"))
     partners = F.when(F.col("low") == F.col("high"), later_in_block).otherwise(F.col("high_items"))
     per_owner = tiles.select("*", F.posexplode("owners").alias("place", "owner"))
-    return per_owner.select("owner.*", "weight", partners.alias("partners")).drop("order")
+    lists = per_owner.select("owner.*", "weight", partners.alias("partners")).drop("order")
+    return packed_lists(lists, "partners")
 
 
 def _pairs_above_floor(
@@ -283,13 +289,7 @@ def _pairs_above_floor(
 ) -> DataFrame:
     """Pair totals above their floor. Only survivors and split items' subtotals shuffle as rows."""
     lists = _partner_lists(touches, size, tile_items)
-    subtotals = (
-        spread(lists, "item_id", "lane", rows=size, groups=pair_count)
-        .select("item_id", "lane", "floor", "weight", F.explode("partners").alias("partner"))
-        .groupBy("item_id", "lane", "partner")
-        .agg(F.sum("weight").alias("weight"), F.max("floor").alias("floor"))
-        .where((F.col("lane") > 0) | (F.col("weight") > F.col("floor")))
-    )
+    subtotals = partner_sums(spread(lists, "item_id", "lane", rows=size, groups=pair_count))
     totals = subtotals.groupBy(*_ascending("item_id", "partner")).agg(
         F.sum("weight").alias("co_weight"), F.max("floor").alias("floor")
     )
