@@ -5,6 +5,7 @@ all rows. Aggregations cope through map-side combining. These helpers cover the
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -98,15 +99,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left"
 
     Spark splits a skewed join only if both sides come straight from its own shuffles and no
     later step counts on its partitioning. Joining rows to their own aggregate, or grouping by
-    the key afterwards, silently turns that off. Matching on the bitwise complement of the first
-    key, an integer, is the same join with a partitioning that no neighbouring step shares.
+    the key afterwards, silently turns that off. Flipping some bits of the first key, an integer, is
+    the same join with a partitioning that no neighbouring step shares. They are flipped in the
+    condition, so the shuffled rows grow no wider. The keys of the result are those of ``rows``.
     Whether ``table`` is small enough to broadcast instead is left to Spark's size check.
     """
     first, *others = keys
-    complement = F.bitwise_not(first)
-    left = rows.withColumn("_key", complement)
-    right = table.withColumn("_key", complement).drop(first)
-    return _own_columns_first(left.join(right, ["_key", *others], how).drop("_key"), rows)
+    mask = zlib.crc32(repr((rows.columns, table.columns, how)).encode())
+    names = {key: f"_key_{key}" for key in keys}
+    matches = [F.col(first).bitwiseXOR(mask) == F.col(names[first]).bitwiseXOR(mask)]
+    matches += [F.col(key) == F.col(names[key]) for key in others]
+    return rows.join(table.withColumnsRenamed(names), matches, how).drop(*names.values())
 
 
 def list_join(lists: DataFrame, table: DataFrame, owner: str, entry: str) -> DataFrame:
