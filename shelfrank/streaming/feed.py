@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import valid_events
@@ -70,6 +70,11 @@ def starting_rows(workspace: Workspace, name: str, build: Callable[[], DataFrame
     return workspace.spark.readStream.schema(schema).parquet(workspace.table(name).location())
 
 
+def item_lane() -> Column:
+    """The part of a user's history that holds the entries of ``item_id``."""
+    return F.pmod(F.hash("item_id"), F.lit(HISTORY_LANES))
+
+
 def whole_histories(entries: DataFrame) -> DataFrame:
     """In each batch, all distinct ``entries`` so far of the users who have a new one.
 
@@ -77,7 +82,7 @@ def whole_histories(entries: DataFrame) -> DataFrame:
     a batch reads nothing about other users. An entry is kept in one lane and wakes the others.
     """
     lanes = F.explode(F.lit(list(range(HISTORY_LANES))))
-    is_own_lane = F.col("lane") == F.pmod(F.hash("item_id"), F.lit(HISTORY_LANES))
+    is_own_lane = F.col("lane") == item_lane()
     kept = F.collect_set(F.when(is_own_lane, F.struct(*entries.drop("user_id").columns)))
     by_lane = entries.withColumn("lane", lanes).groupBy("user_id", "lane").agg(kept.alias("kept"))
     return by_lane.select("user_id", F.inline("kept"))

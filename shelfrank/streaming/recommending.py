@@ -1,6 +1,6 @@
 """Streams that keep profiles, co-occurrence, lists and their measured recall current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions import clock
@@ -13,6 +13,7 @@ from shelfrank.operators.index import rounded_weights
 from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.merging import matching
 from shelfrank.operators.metrics import hourly_recall
+from shelfrank.operators.skew import spread
 from shelfrank.plans.indexing import CooccurrenceState, item_index
 from shelfrank.plans.retrieval import known_items
 from shelfrank.plans.workspace import Workspace
@@ -21,6 +22,7 @@ from shelfrank.sources.scratch import materialize
 from shelfrank.streaming.feed import (
     consume,
     counted_feed,
+    item_lane,
     starting_rows,
     valid_feed,
     whole_histories,
@@ -103,14 +105,15 @@ def stream_recall_monitor(
         known = history.select(*USER_ITEM, F.lit(True).alias("is_known"))
         return known.unionByName(lists.drop("score"), allowMissingColumns=True)
 
-    def signed_sums(entries: DataFrame, sign: int) -> DataFrame:
+    def signed_sums(pairs: DataFrame, sign: int) -> DataFrame:
         sums = {name: F.col(name) for name in counts}
         sums["recall_sum"] = F.col("recall") * F.col("scored_users")
         signed = ((sign * value).alias(name) for name, value in sums.items())
-        return hourly_recall(_novel_pairs(entries)).select("hour", *signed)
+        return hourly_recall(pairs).select("hour", *signed)
 
     def store(entries: DataFrame, tag: str) -> None:
-        changes = signed_sums(entries, 1).union(signed_sums(entries.where("is_earlier"), -1))
+        now, earlier = _novel_pairs(entries)
+        changes = signed_sums(now, 1).union(signed_sums(earlier, -1))
         figures.accumulate(changes, tag, **dict.fromkeys((*counts, "recall_sum"), F.sum))
 
     # In a stream, the current time is that of the batch, also when the batch is replayed.
@@ -125,12 +128,30 @@ def stream_recall_monitor(
     return figures.read().select("hour", *counts, recall.alias("recall"))
 
 
-def _novel_pairs(entries: DataFrame) -> DataFrame:
-    """What users with a history touched outside it: the first ``hour``, and if it is a ``hit``."""
-    pairs = entries.groupBy(*USER_ITEM).agg(
-        F.min("hour").alias("hour"),
-        (F.count("position") > 0).alias("hit"),
-        (F.count("is_known") > 0).alias("is_known"),
+def _novel_pairs(entries: DataFrame) -> list[DataFrame]:
+    """What users with a history touched outside it: the first ``hour``, and if it is a ``hit``.
+
+    One aggregation gives the pairs both as they are now and as they were before the batch.
+    """
+    moments = {"now": F.lit(True), "earlier": F.col("is_earlier")}
+
+    def novelty(counts: Column) -> Column:
+        hour = F.min(F.when(counts, F.col("hour")))
+        hit, is_known = (F.bool_or(counts & F.isnotnull(mark)) for mark in ("position", "is_known"))
+        return F.when(hour.isNotNull() & ~is_known, F.struct(hour.alias("hour"), hit.alias("hit")))
+
+    # A lane's entries lie side by side. Kept together, they compress well among many tasks too.
+    in_lanes = entries.withColumn("lane", item_lane())
+    dealt = spread(in_lanes, "user_id", "lane", groups=entries.count())
+    pairs = dealt.groupBy(*USER_ITEM, "lane").agg(
+        *(novelty(counts).alias(name) for name, counts in moments.items())
     )
-    novel = pairs.where(F.isnotnull("hour") & ~F.col("is_known"))
-    return matching(novel, entries.where("is_known"), "user_id")
+    novel = materialize(pairs.where(F.isnotnull("now") | F.isnotnull("earlier")))
+    return [
+        matching(
+            novel.where(F.isnotnull(name)).select(*USER_ITEM, f"{name}.*"),
+            entries.where(counts & F.col("is_known")),
+            "user_id",
+        )
+        for name, counts in moments.items()
+    ]
