@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import fixed_point, share
 from shelfrank.operators.index import SIMILARITY_DECIMALS
 from shelfrank.operators.lists import gathered
+from shelfrank.operators.sieve import Sieve
 from shelfrank.operators.skew import (
     broadcast_limit,
     list_join,
     lookup_join,
     number_rows,
     partition_count,
+    salt_counts,
     salted_join,
+    spread,
     top_k,
     union_all,
 )
@@ -248,6 +251,21 @@ def binarize_labels(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", F.when(F.col("label") != 0, 1).otherwise(0))
 
 
+def distinct_candidates(labelled: DataFrame) -> DataFrame:
+    """One row per user and item, with the greatest ``score`` and ``label``, cheap to read again.
+
+    Repeats are found from the keys alone, which are dealt by user into tasks of bounded size. Whole
+    rows are shuffled only for the users who may have one.
+    """
+    stored = materialize(labelled.select(*USER_ITEM, "score", "label"))
+    lane = F.pmod(F.hash("item_id"), salt_counts(stored, "user_id")).alias("lane")
+    keys = spread(stored.select(*USER_ITEM, lane), "user_id", "lane", groups=stored.count())
+    repeaters = Sieve(keys.groupBy(*keys.columns).count().where(F.col("count") > 1), "user_id")
+    peaks = (F.max(name).alias(name) for name in ("score", "label"))
+    merged = materialize(repeaters.passing(stored).groupBy(*USER_ITEM).agg(*peaks))
+    return repeaters.stopped(stored).unionByName(merged)
+
+
 def nest_candidates(candidates: DataFrame) -> DataFrame:
     """One row per user with the cut list as ``candidates``, an array of item and score."""
     lists = gathered(candidates, "position", "item_id", "score")

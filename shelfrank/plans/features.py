@@ -21,7 +21,7 @@ from shelfrank.operators.feature_matrix import (
     ItemSide,
     assemble_features,
 )
-from shelfrank.operators.retrieval import binarize_labels
+from shelfrank.operators.retrieval import binarize_labels, distinct_candidates
 from shelfrank.operators.sampling import downsample_negatives
 from shelfrank.operators.skew import salted_join, union_all
 from shelfrank.operators.user_features import user_affinity
@@ -295,10 +295,7 @@ def training_set_from_files(
     workspace = Workspace(spark, data_dir, work_dir)
     files = candidate_files or exported_candidates(workspace, target_day).location()
     shards = binarize_labels(read_candidate_shards(spark, files))
-    labelled = shards.groupBy("user_id", "item_id").agg(
-        F.max("score").alias("score"), F.max("label").alias("label")
-    )
-    return _training_rows(workspace, partial(materialize, labelled), target_day)
+    return _training_rows(workspace, partial(distinct_candidates, shards), target_day)
 
 
 def holdout_candidate_features(
