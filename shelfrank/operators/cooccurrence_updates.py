@@ -7,6 +7,8 @@ as well as rise above it. Keeping every weak pair for that would take quadratic
 2. A pair that is not stored can only rise if it has gained a user. Just those are counted in full.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from shelfrank.sources.scratch import materialize
 # Looking a user up for a pair takes a shuffled row, which costs about as much as forming this many
 # pairs inside a task.
 _PAIRS_PER_LOOKUP = 4
+# A large batch's lookups are foreseen from this many pairs. It shapes the work, not the result.
+_TRIAL_PAIRS = 100_000
 
 
 def acting_touches(interactions: DataFrame, arrived: DataFrame, users: DataFrame) -> DataFrame:
@@ -53,9 +57,9 @@ def changed_pairs(
     # Pairing leaves crawlers to a lookup of its own.
     pairing_work = touches.agg(F.sum(F.least("width", F.lit(co.CRAWLER_WIDTH)) / 2)).first()[0]
     affordable = (pairing_work or 0) / _PAIRS_PER_LOOKUP
-    if (acting.where("is_new").agg(F.sum("width")).first()[0] or 0) <= affordable:
-        gained = materialize(co.pairs_with_a_new_touch(acting))
-        hopeful = materialize(gained.join(matching(stored, gained, *ITEM_PAIR), ITEM_PAIR, "anti"))
+    gains = acting.where("is_new").agg(F.sum("width")).first()[0] or 0
+    if gains <= affordable and _foreseen_lookups(stored, acting, touches, gains) <= affordable:
+        hopeful = _hopeful_pairs(stored, acting)
         if co.lookups_needed(hopeful, touches) <= affordable:
             risen = co.prune_cooccurrence(_counted_in_full(hopeful, touches), min_support)
             return shifted_pairs(stored, acting).unionByName(risen)
@@ -78,6 +82,25 @@ def recounted_pairs(stored: DataFrame, touches: DataFrame, min_support: float) -
     return co.merge_cooccurrence([outdated, co.supported_pairs(touches, min_support)])
 
 
+def _hopeful_pairs(stored: DataFrame, acting: DataFrame) -> DataFrame:
+    """The pairs that have gained a user and are not stored."""
+    gained = materialize(co.pairs_with_a_new_touch(acting))
+    return materialize(gained.join(matching(stored, gained, *ITEM_PAIR), ITEM_PAIR, "anti"))
+
+
+def _foreseen_lookups(stored: DataFrame, acting: DataFrame, touches: DataFrame, gains: int) -> int:
+    """About how many lookups the hopeful pairs need, from those among a share of the items.
+
+    Listing them all to find that out can cost more than a recount. It is 0 where the ``gains`` are
+    so few that it cannot.
+    """
+    if (step := math.isqrt(gains // _TRIAL_PAIRS)) < 2:
+        return 0
+    item, neighbor = (F.pmod(F.xxhash64(end), F.lit(step)) == 0 for end in ITEM_PAIR)
+    hopeful = _hopeful_pairs(stored.where(item & neighbor), acting.where(item))
+    return step**2 * co.lookups_needed(hopeful, touches.where(item))
+
+
 def _counted_in_full(pairs: DataFrame, touches: DataFrame) -> DataFrame:
     shared = co.shared_users(pairs, touches)
     return shared.groupBy(*ITEM_PAIR).agg(F.sum("one.weight").alias("co_weight"))

@@ -13,6 +13,7 @@ from shelfrank.operators.events import of_items
 from shelfrank.operators.histories import interactions, item_popularity
 from shelfrank.operators.index import index_changes, neighbor_index, rounded_weights
 from shelfrank.operators.merging import changed_rows, matching
+from shelfrank.operators.sieve import Sieve
 from shelfrank.operators.skew import union_all
 from shelfrank.plans.workspace import Workspace
 from shelfrank.sources.schemas import ITEM_PAIR, USER_ITEM
@@ -119,7 +120,9 @@ class CooccurrenceState:
         arrived = materialize(interactions(events))
         current = self.interactions.accumulate(arrived, tag, events=F.sum).read()
         acting = acting_touches(current, arrived, self._users)
-        audiences = matching(current, matching(current, acting, "item_id"), "user_id")
+        # Whole histories of a few more users do no harm, so a scan can take the place of a join.
+        reached = Sieve(acting, "item_id").passing(current)
+        audiences = Sieve(reached, "user_id").passing(current)
         touches = co.damped_touches(materialize(audiences), self._users)
         changed = materialize(changed_pairs(self.pairs.read(), acting, touches, self._min_support))
         self.pairs.upsert(co.prune_cooccurrence(changed, self._min_support), tag, clear=changed)
