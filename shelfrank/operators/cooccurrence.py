@@ -13,6 +13,7 @@ Pairing is quadratic in a user's width, and almost all pairs end far below any u
    Pairs of items that no crawler touched are pruned as if there were none.
 3. Pairs cross the network as one packed list of partners per touch, and are summed and pruned in
    the task that unpacks them. An item with a large audience is split over several lanes.
+4. Where pairs are many, items travel as their rank by audience, which packs tighter than an id.
 
 No step gathers a whole history: long ones are cut into tiles that different tasks pair.
 """
@@ -29,6 +30,7 @@ from shelfrank.operators.histories import user_activity
 from shelfrank.operators.skew import (
     heavy_keys,
     lookup_join,
+    number_rows,
     partition_count,
     salt_counts,
     salted_join,
@@ -41,11 +43,12 @@ from shelfrank.sources.scratch import materialize
 
 MIN_SUPPORT = 1.5
 
-# These four shape the work and never the result.
+# These five shape the work and never the result.
 TILE_ITEMS = 256
 MIN_LANE_USERS = 1000
 CRAWLER_WIDTH = 2048
 MAX_HELD_BACK = 64
+MIN_RANKED_PAIRS = 2_000_000
 
 _HASH_RANGE = 2**31
 # Sums that decide what may be skipped get this much room for floating-point error.
@@ -127,15 +130,21 @@ def supported_pairs(
     touches = materialize(touches.withColumn("is_crawler", F.col("width") > crawler_width))
     size, pair_count, has_crawlers = _workload(touches, crawler_width)
     reserve = min_support * 2 / 3
-    frequent = _frequent_touches(touches, size, min_support, reserve, min_lane_users)
-    if not has_crawlers:
-        pairs = _pairs_above_floor(frequent, size, pair_count, tile_items)
-        return prune_cooccurrence(pairs, min_support)
+    items = _frequent_items(touches, size, min_support, reserve, min_lane_users)
 
-    paired, held_back, crawled = _hold_back_crawlers(frequent, reserve)
-    hopeful = materialize(_pairs_above_floor(paired, size, pair_count, tile_items))
-    owed = _held_back_weights(hopeful, held_back, crawled)
-    return prune_cooccurrence(merge_cooccurrence([hopeful, owed]), min_support)
+    def counted(frequent: DataFrame) -> DataFrame:
+        if not has_crawlers:
+            pairs = _pairs_above_floor(frequent, size, pair_count, tile_items)
+            return prune_cooccurrence(pairs, min_support)
+        paired, held_back, crawled = _hold_back_crawlers(frequent, reserve)
+        hopeful = materialize(_pairs_above_floor(paired, size, pair_count, tile_items))
+        owed = _held_back_weights(hopeful, held_back, crawled)
+        return prune_cooccurrence(merge_cooccurrence([hopeful, owed]), min_support)
+
+    if pair_count < MIN_RANKED_PAIRS:
+        return counted(_frequent_touches(touches, items))
+    ranked = materialize(number_rows(items, [F.desc("audience"), "item_id"], "rank"))
+    return _with_item_ids(counted(_frequent_touches(touches, ranked, "rank")), ranked)
 
 
 def nearly_supported_pairs(
@@ -147,8 +156,8 @@ def nearly_supported_pairs(
     """
     touches = materialize(touches.withColumn("is_crawler", F.col("width") > crawler_width))
     size, pair_count, _ = _workload(touches, crawler_width)
-    frequent = _frequent_touches(touches, size, min_support, 0.0, MIN_LANE_USERS)
-    paired, _, _ = _hold_back_crawlers(frequent, max_shortfall)
+    items = _frequent_items(touches, size, min_support, 0.0, MIN_LANE_USERS)
+    paired, _, _ = _hold_back_crawlers(_frequent_touches(touches, items), max_shortfall)
     return prune_cooccurrence(_pairs_above_floor(paired, size, pair_count, TILE_ITEMS), min_support)
 
 
@@ -213,30 +222,43 @@ def _with_audiences(pairs: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_touches(
+def _frequent_items(
     touches: DataFrame, size: int, min_support: float, reserve: float, min_lane_users: int
 ) -> DataFrame:
-    """Touches of the items that could reach the support. Lane 0 means the item is not split.
+    """The items that could reach the support, with their ``audience`` and number of ``lanes``.
 
     An item's ``floor`` is the support, less what its own crawlers can add within the ``reserve``.
     """
     # An item is split only if it would fill more than a quarter of a task.
     lane_users = max(min_lane_users, size // (4 * partition_count(touches.sparkSession, size)))
     crawled = F.sum(F.when(F.col("is_crawler"), F.col("weight")).otherwise(0))
-    audiences = (
+    return (
         touches.groupBy("item_id")
         .agg(
             F.sum("weight").alias("support"),
+            F.count("*").alias("audience"),
             F.ceil(F.count("*") / lane_users).alias("lanes"),
             (min_support - _SLACK - F.least(crawled, F.lit(reserve))).alias("floor"),
         )
         .where(F.col("support") > min_support - _SLACK)
+        .drop("support")
     )
+
+
+def _frequent_touches(touches: DataFrame, items: DataFrame, name: str = "item_id") -> DataFrame:
+    """Touches of ``items``, which go by their column ``name``. Lane 0 means one is not split."""
     lane = F.when(F.col("lanes") == 1, 0).otherwise(1 + F.pmod(F.xxhash64("user_id"), "lanes"))
-    frequent = salted_join(touches, "inner", item_id=audiences)
+    frequent = salted_join(touches, "inner", item_id=items).withColumn("item_id", F.col(name))
     return frequent.select(*touches.columns, lane.cast("int").alias("lane"), "floor")
 
 
+def _with_item_ids(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Pairs of ranks as pairs of the items that hold them."""
+    for end, name in zip(ITEM_PAIR, ("one", "other")):
+        pairs = lookup_join(pairs, ranked.select("rank", "item_id").toDF(end, name), end)
+    return pairs.select(*_ascending("one", "other"), "co_weight")
+
+
 def _hold_back_crawlers(touches: DataFrame, reserve: float) -> tuple[DataFrame, ...]:
     """The touches to pair, those held back, and all those of crawlers."""
     crawled = materialize(touches.where("is_crawler"))
@@ -262,18 +284,21 @@ def _partner_lists(touches: DataFrame, size: int, tile_items: int) -> DataFrame:
     placed = known.select(
         "user_id",
         F.col("weight").cast("double"),
-        F.struct(order.alias("order"), "item_id", "lane", "floor").alias("entry"),
+        "item_id",
+        "lane",
+        "floor",
         F.floor(order * blocks / _HASH_RANGE).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     in_low_block = F.col("block") == F.col("low")
+    entry = F.struct(order.alias("order"), "item_id", "lane", "floor")
     tiles = (
         spread(placed, "user_id", "low", "high", rows=size)
         .groupBy("user_id", "low", "high", "weight")
         .agg(
-            F.sort_array(F.collect_list(F.when(in_low_block, F.col("entry")))).alias("owners"),
-            F.collect_list(F.when(~in_low_block, F.col("entry.item_id"))).alias("high_items"),
+            F.sort_array(F.collect_list(F.when(in_low_block, entry))).alias("owners"),
+            F.collect_list(F.when(~in_low_block, F.col("item_id"))).alias("high_items"),
         )
         .withColumn("low_items", F.col("owners.item_id"))
     )
