@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import ENTITY_COLUMNS, age_buckets, of_users, per_entity
+from shelfrank.operators.sieve import Sieve
 from shelfrank.operators.skew import (
     broadcast_limit,
     fits_broadcast,
@@ -91,13 +92,14 @@ class ItemSide:
 
     def of(self, entity: str) -> DataFrame:
         """Static and recency features of items, shops, categories or brands."""
-        key = ENTITY_COLUMNS[entity]
-        recency = self.recency.where(F.col("entity") == entity).select(
-            F.col("entity_id").alias(key),
+        return self.static[entity].join(self._recency_of(entity), ENTITY_COLUMNS[entity], "left")
+
+    def _recency_of(self, entity: str) -> DataFrame:
+        return self.recency.where(F.col("entity") == entity).select(
+            F.col("entity_id").alias(ENTITY_COLUMNS[entity]),
             F.col("last_time").alias(f"{entity}_last_time"),
             F.col("last_time_hour").alias(f"{entity}_last_time_hour"),
         )
-        return self.static[entity].join(recency, key, "left")
 
     def audience(self, attribute: str) -> DataFrame:
         """Each item's event count per value of one user attribute."""
@@ -116,15 +118,17 @@ class ItemSide:
             *(counts.alias(f"events_by_{name}") for name, counts in maps.items())
         )
 
-    def per_item(self, items: DataFrame) -> DataFrame:
+    def per_item(self, items: DataFrame, candidates: DataFrame) -> DataFrame:
         """Everything in one row per item, with shops, categories and brands as ``items`` has them.
 
-        These joins run at the size of the catalog, so candidates need only one.
+        These joins run once per item, so candidates need only one. Most of a catalog is offered to
+        nobody, and items outside the stored ``candidates`` are sieved out before any shuffle.
         """
-        shelved = salted_join(
-            items, category=self.static["category"], shop=self.of("shop"), brand=self.of("brand")
-        )
-        own = self.of("item").join(self.audiences(), "item_id", "left")
+        tables = items, self.static["item"], self._recency_of("item"), self.audiences()
+        offered, static, recency, audiences = map(Sieve(candidates, "item_id").passing, tables)
+        shelves = {name: self.of(name) for name in ("shop", "brand")}
+        shelved = salted_join(offered, category=self.static["category"], **shelves)
+        own = static.join(recency, "item_id", "left").join(audiences, "item_id", "left")
         return own.join(shelved, "item_id", "full")
 
 

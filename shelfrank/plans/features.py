@@ -114,23 +114,19 @@ def _item_side(workspace: Workspace, target_day: int) -> ItemSide:
     return ItemSide(*side_by_side(workspace.spark, stages))
 
 
-def _per_item(workspace: Workspace, dataset: PreparedDataset, target_day: int) -> DataFrame:
-    """The stored item-side features, laid out along a dataset's own catalog."""
-    return materialize(_item_side(workspace, target_day).per_item(dataset.items))
-
-
 def with_training_features(
     workspace: Workspace, candidates: Callable[[], DataFrame], target_day: int
 ) -> DataFrame:
     """Attach all features to training users' ``candidates``, which are made at the same time."""
-    rows, per_item, affinity = side_by_side(
+    rows, item_side, affinity = side_by_side(
         workspace.spark,
         [
             candidates,
-            lambda: _per_item(workspace, workspace.training, target_day),
+            lambda: _item_side(workspace, target_day),
             lambda: affinity_features(workspace, target_day),
         ],
     )
+    per_item = materialize(item_side.per_item(workspace.training.items, rows))
     return assemble_features(rows, workspace.training.users, per_item, affinity)
 
 
@@ -141,14 +137,15 @@ def _with_serving_features(
     features: Sequence[str],
 ) -> DataFrame:
     serving = workspace.serving
-    rows, per_item, affinity = side_by_side(
+    rows, item_side, affinity = side_by_side(
         workspace.spark,
         [
             lambda: materialize(candidates()),
-            lambda: _per_item(workspace, serving, target_day),
+            lambda: _item_side(workspace, target_day),
             lambda: materialize(_affinity(workspace, serving, target_day)),
         ],
     )
+    per_item = materialize(item_side.per_item(serving.items, rows))
     return assemble_features(rows, serving.users, per_item, affinity, features)
 
 
